@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import SALT, hot_keys, lookup, replicated, salted
+from starloom.operators.measures import sum_or_zero
 from starloom.sources.scratch import checkpointed
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node with its `score`; the scores add up to 1.
 
-    `nodes` has one column of distinct ids. `edges` has `source`, `target` and `weight`, one row
-    per pair, and should be stored because it is read more than once. A node without outgoing
-    edges passes its score on evenly to all nodes.
+    `nodes` has one column of distinct ids, ideally integers. `edges` has `source`, `target` and
+    `weight`, one row per pair, and should be stored because it is read more than once. A node
+    without outgoing edges passes its score on evenly to all nodes.
 
     The edges are partitioned once and stay in place. An iteration moves only what nodes received
     along edges; what all of them get alike is a single number, `base`.
@@ -25,7 +26,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     shares = lookup(edges, totals, "source", "inner", spread_by="target", hot=hot).select(
         "source", "target", (F.col("weight") / F.col("total")).alias("share")
     )
-    key = ["source", SALT]
+    key = ["source", SALT] if hot else ["source"]
     shares = salted(shares, "source", hot, "target").repartition(*key).sortWithinPartitions(*key)
     shares.persist()
 
@@ -34,14 +35,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     from_edges = damping * F.coalesce("received", F.lit(0.0))
     try:
         for _ in range(iterations):
-            passed = Observation()
-            received = checkpointed(
+            seen = Observation()
+            # `base` is applied afterwards, so that every iteration reuses the same compiled code.
+            flows = checkpointed(
                 shares.join(replicated(received, "source", hot).hint("merge"), key, "left")
                 .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("share") * (base + from_edges)).alias("received"))
-                .observe(passed, F.sum("received").alias("total"))
+                .agg(F.sum("share").alias("bases"), F.sum(F.col("share") * from_edges).alias("rest"))
+                .observe(seen, sum_or_zero("bases").alias("bases"), sum_or_zero("rest").alias("rest"))
             )
-            base = (1 - damping * (passed.get["total"] or 0.0)) / count
+            received = flows.select("source", (base * flows.bases + flows.rest).alias("received"))
+            passed_on = base * seen.get["bases"] + seen.get["rest"]
+            base = (1 - damping * passed_on) / count
     finally:
         shares.unpersist()
     scores = nodes.join(received.withColumnRenamed("source", node), node, "left")

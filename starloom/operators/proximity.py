@@ -19,8 +19,10 @@ from starloom.operators.lookup import lookup
 from starloom.operators.rows import first_per_key
 from starloom.sources.scratch import staged
 
-# A cube is crowded above this many distinct positions, and opens into this many parts per side.
-MAX_SITES_PER_CUBE = 24
+# A cube is crowded above this many distinct positions. The top level tolerates more, so that
+# ordinary data needs no other level.
+MAX_SITES_PER_TOP_CUBE = 16
+MAX_SITES_PER_INNER_CUBE = 4
 _PARTS_PER_SIDE = 4
 # Distances that agree to a micrometre are ties, and smaller cubes are not worth opening.
 _RESOLUTION_KM = 1e-9
@@ -38,10 +40,9 @@ def nearest_within(places: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     for level in deeper:
         to_example = _length(*(F.col(axis) - F.col(f"site.{axis}") for axis in _AXES))
         best = F.min(to_example).over(Window.partitionBy("id"))
-        hopeful = candidates.withColumn("best", best).where(_within(F.col("best")))
-        hopeful = staged(hopeful.drop("best"))
+        hopeful = staged(candidates.withColumn("best", best).where(_within(F.col("best"))))
         settled.append(hopeful.where("cube IS NULL"))
-        candidates = _opened(hopeful, places.columns, level, radius_km)
+        candidates = _opened(hopeful, [*places.columns, "best"], level, F.col("best"))
     pairs = [
         found.select("id", F.col("site.id").alias("site_id"), _distance().alias("distance_km"))
         for found in [*settled, candidates]
@@ -72,7 +73,7 @@ def links_within(places: DataFrame, radius_km: float) -> DataFrame:
         edges.append(staged(links_of(candidates)))
         crowded = candidates.where("cube IS NOT NULL").withColumn("other", F.col("site.anchor"))
         undecided = lookup(crowded, edges[-1], ["anchor", "other"], "left_anti", spread_by="id")
-        candidates = _opened(staged(undecided), positions.columns, level, radius_km)
+        candidates = _opened(staged(undecided), positions.columns, level, F.lit(radius_km))
     return reduce(DataFrame.union, [*edges, links_of(candidates)])
 
 
@@ -114,11 +115,12 @@ def _cube_levels(sites: DataFrame, radius_km: float) -> list[DataFrame]:
     sites = sites.withColumn("parent", F.lit(0))
     while side > _RESOLUTION_KM:
         sites = sites.withColumn("cube", _cube(side))
+        limit = MAX_SITES_PER_INNER_CUBE if levels else MAX_SITES_PER_TOP_CUBE
         cubes = sites.groupBy("group", "parent", "cube").agg(
             F.min(site).alias("site"),
             F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
             F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-            (F.count("*") > MAX_SITES_PER_CUBE).alias("is_crowded"),
+            (F.count("*") > limit).alias("is_crowded"),
         )
         crowded = staged(cubes.where("is_crowded"))
         if crowded.isEmpty():
@@ -144,14 +146,10 @@ def _candidates(places: DataFrame, top: DataFrame, radius_km: float) -> DataFram
     return lookup(places, top, ["group", "area"], "inner", spread_by="id", where=in_reach)
 
 
-def _opened(
-    candidates: DataFrame, place_columns: list[str], level: DataFrame, radius_km: float
-) -> DataFrame:
-    """Replace the crowded cubes among the candidates by their parts that are in reach."""
-    crowded = candidates.where("cube IS NOT NULL")
-    places = crowded.select(*place_columns, F.col("cube").alias("parent"))
-    in_reach = _within(F.lit(radius_km))
-    return lookup(places, level, ["group", "parent"], "inner", spread_by="id", where=in_reach)
+def _opened(candidates: DataFrame, kept: list[str], level: DataFrame, km: Column) -> DataFrame:
+    """Replace the crowded cubes among the candidates by their parts that are within `km`."""
+    places = candidates.where("cube IS NOT NULL").select(*kept, F.col("cube").alias("parent"))
+    return lookup(places, level, ["group", "parent"], "inner", spread_by="id", where=_within(km))
 
 
 def _within(km: Column) -> Column:

@@ -67,12 +67,15 @@ class Scd2:
             .drop("_opens", "_next_start")
         )
 
-    def merge(self, table: Table, extracts: DataFrame, loads: Sequence[datetime]) -> None:
+    def merge(
+        self, table: Table, extracts: DataFrame, loads: Sequence[datetime], *, stepwise: bool = True
+    ) -> None:
         """Merge the extracts taken at the times `loads`, from `pending_loads`, into the table.
 
-        A backlog is compared with the stored versions in one pass, and then committed extract by
-        extract. So the work does not multiply with the number of extracts, and after a stop the
-        table is exactly as of the last committed one. The table's key is `(key, scd_version)`.
+        A backlog is compared with the stored versions in one pass, so the work does not multiply
+        with the number of extracts. If `stepwise`, it is committed extract by extract, and after a
+        stop the table is exactly as of one of them. Otherwise it is committed at once, which is
+        cheaper to read back. The table's key must be `(key, scd_version)`.
         """
         if not loads:
             return
@@ -82,6 +85,9 @@ class Scd2:
         is_new = F.col("extracted_at").isNotNull()
         changes = self.versions(extracts, active).where(is_new | ~F.col("scd_active"))
         changes = self._with_keys(changes, stored) if self.surrogate_key else staged(changes)
+        if not stepwise:
+            table.upsert(changes, position=loads[-1])
+            return
         for load in loads:
             table.upsert(_changes_of(changes, local_time(load)), position=load)
 

@@ -40,7 +40,8 @@ def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Each file with its `countries`, which are null unless it is one well-formed country list."""
-    text = F.col("xml_text")
+    # Parsing costs far more than a shuffle, and XML packs so well that a scan has few tasks.
+    files, text = files.repartition("file_id"), F.col("xml_text")
     document = F.when(text.rlike(_ONE_COUNTRY_LIST), F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
     is_well_formed = F.isnotnull("document") & F.isnull("document.unreadable")
     countries = F.when(is_well_formed, F.coalesce("document.country", F.array()))

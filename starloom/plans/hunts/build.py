@@ -67,7 +67,7 @@ def load_dimensions(
 
     loaded = run_together(
         sources.spark,
-        lambda: users.load_users(sources, warehouse),
+        lambda: users.load_users(sources, warehouse, stepwise=False),
         treasures,
         lambda: dimensions.load_days(sources, warehouse),
         rain,

@@ -12,6 +12,7 @@ from starloom.functions.dates import duration_seconds, local_time, month_start
 from starloom.functions.labels import NO_RAIN, UNKNOWN_WEATHER
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.numbering import number_rows
+from starloom.operators.rows import with_values
 from starloom.operators.scd import valid_at
 from starloom.plans.hunts.dimensions import hunt_days, treasure_types, typed_treasures
 from starloom.plans.hunts.users import user_versions
@@ -23,6 +24,13 @@ from starloom.sources.warehouse import TableSpec, Warehouse
 
 # Facts are numbered in this order.
 FACT_ORDER = ("log_time", "log_id")
+# The reasons to reject a log, in order of precedence, with the column that is then missing.
+_REQUIRED = {
+    "user": "user_id",
+    "treasure_type": "treasure_type_sk",
+    "day": "day_sk",
+    "log_time": "log_time",
+}
 
 # `city_id` and `log_time` are kept so that the rain key can be restated without the sources.
 FACT_TREASURE_FOUND = TableSpec(
@@ -89,22 +97,13 @@ class FactLookups:
             {
                 "duration": duration_seconds(F.col("session_start"), F.col("log_time")),
                 "session_month": month_start("date"),
-                "reason": _rejection_reason(),
+                "reason": F.coalesce(*(F.when(F.isnull(c), why) for why, c in _REQUIRED.items())),
             }
         )
 
     def facts(self, logs: DataFrame, *, every_version: bool = False) -> DataFrame:
         """The rows of `resolve` that passed every lookup."""
-        return self.resolve(logs, every_version=every_version).where("reason IS NULL")
-
-
-def _rejection_reason() -> Column:
-    return (
-        F.when(F.isnull("user_id"), "user")
-        .when(F.isnull("treasure_type_sk"), "treasure_type")
-        .when(F.isnull("day_sk"), "day")
-        .when(F.isnull("log_time"), "log_time")
-    )
+        return with_values(self.resolve(logs, every_version=every_version), *_REQUIRED.values())
 
 
 def load_facts(

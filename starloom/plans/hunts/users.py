@@ -152,15 +152,18 @@ def user_versions(sources: Sources) -> DataFrame:
     return versions.drop("extracted_at", "first_start")
 
 
-def load_users(sources: Sources, warehouse: Warehouse, *, initial_only: bool = False) -> DataFrame:
-    """Merge the extracts that `dim_user` has not seen, or only the very first one."""
+def load_users(
+    sources: Sources, warehouse: Warehouse, *, initial_only: bool = False, stepwise: bool = True
+) -> DataFrame:
+    """Merge the extracts that `dim_user` has not seen, or only the very first; see `Scd2.merge`."""
     table = warehouse.table(DIM_USER)
     is_empty = table.loaded_until() is None
     loads = pending_loads(table, sources.read("user_table"))
     if initial_only:
         loads = loads[:1] if is_empty else []
     if loads:
-        USER_VERSIONING.merge(table, _dimension_extracts(sources, loads, is_empty), loads)
+        extracts = _dimension_extracts(sources, loads, is_empty)
+        USER_VERSIONING.merge(table, extracts, loads, stepwise=stepwise)
     return table.read()
 
 

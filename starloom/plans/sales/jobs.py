@@ -14,9 +14,9 @@ def sales_warehouse_run(
 ) -> DataFrame:
     """Run every pending load of the star, or resume a stopped one, and show what each added."""
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
-    loads.load_star(sources, warehouse)
-    reps, facts = warehouse.table(loads.DIM_SALES_REP), warehouse.table(loads.FACT_SALES)
-    return reports.run_log(sources.read("sales_rep"), reps.read(), facts.read())
+    days, reps = loads.load_days(sources, warehouse), loads.load_reps(sources, warehouse)
+    facts = loads.load_orders(sources, warehouse, days, reps)
+    return reports.run_log(sources.read("sales_rep"), reps, facts)
 
 
 def dim_sales_day(
@@ -35,9 +35,10 @@ def dim_sales_rep_scd2(
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the orders that the fact lacks; a loaded order never changes."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    loads.load_star(Sources(spark, data_dir), warehouse)
-    return warehouse.table(loads.FACT_SALES).read()
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    days = loads.load_days(sources, warehouse)
+    reps = loads.load_reps(sources, warehouse, stepwise=False)
+    return loads.load_orders(sources, warehouse, days, reps)
 
 
 def rejected_orders(

@@ -51,10 +51,10 @@ def load_days(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return warehouse.fill_once(DIM_SALES_DAY, sales_days(sources))
 
 
-def load_reps(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Merge the extracts that the rep dimension has not seen."""
+def load_reps(sources: Sources, warehouse: Warehouse, *, stepwise: bool = True) -> DataFrame:
+    """Merge the extracts that the rep dimension has not seen; see `Scd2.merge`."""
     table, extracts = warehouse.table(DIM_SALES_REP), sources.read("sales_rep")
-    REP_VERSIONING.merge(table, extracts, pending_loads(table, extracts))
+    REP_VERSIONING.merge(table, extracts, pending_loads(table, extracts), stepwise=stepwise)
     return table.read()
 
 
@@ -94,18 +94,19 @@ def place_all_orders(sources: Sources, days: DataFrame, reps: DataFrame) -> Data
     return place_orders(sources.read("sales_order"), days, reps, runs)
 
 
-def load_star(sources: Sources, warehouse: Warehouse) -> None:
-    """Store the calendar, the reps, and then the unseen orders of each pending run.
+def load_orders(
+    sources: Sources, warehouse: Warehouse, days: DataFrame, reps: DataFrame
+) -> DataFrame:
+    """Append the unseen orders of each pending run, given the stored dimensions.
 
     The orders that are still skipped are stored before the facts, so that the last run's commit
     marks the whole load as done.
     """
-    days = load_days(sources, warehouse).select("date", "date_sk")
-    reps = load_reps(sources, warehouse).drop("name", "office")
     facts = warehouse.table(FACT_SALES)
     runs = pending_loads(facts, sources.read("sales_rep"))
     if not runs:
-        return
+        return facts.read()
+    days, reps = days.select("date", "date_sk"), reps.drop("name", "office")
     orders = place_orders(sources.read("sales_order"), days, reps, runs)
     loaded = facts.read().select(F.col("sales_id").alias("order_id"))
     # Sorted, each run's rows lie together in the files and its append skips the others.
@@ -115,3 +116,4 @@ def load_star(sources: Sources, warehouse: Warehouse) -> None:
     for run in runs:
         batch = orders.where(F.col("loaded_at") == local_time(run))
         facts.append(batch.withColumns(measures), position=run)
+    return facts.read()

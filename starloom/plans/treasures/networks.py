@@ -76,18 +76,21 @@ def trails(sources: Sources) -> DataFrame:
 
 def ranking(sources: Sources, iterations: int, damping: float) -> DataFrame:
     """PageRank of the treasures, where each step from a hunter's find to their next is a vote."""
-    finds = with_treasure(with_values(sources.finds(), "hunter_id", "log_time"), sources)
-    finds = finds.select("hunter_id", "log_time", "log_id", F.col("treasure_id").alias("target"))
+    # Integer ids make every iteration cheaper; storing them fixes them.
+    treasures = sources.read("treasure").select("treasure_id")
+    nodes = staged(treasures.withColumn("target", F.monotonically_increasing_id()))
+    finds = with_values(sources.finds(), "hunter_id", "log_time")
+    finds = lookup(finds, nodes, "treasure_id", "inner", spread_by="log_id")
+    order = ["log_time", "log_id"]
     moves = staged(
-        with_previous(finds, "hunter_id", ["log_time", "log_id"], ["target"])
+        with_previous(finds.select("hunter_id", *order, "target"), "hunter_id", order, ["target"])
         .where("previous_target != target")
         .groupBy(F.col("previous_target").alias("source"), "target")
         .agg(F.count("*").alias("weight"))
     )
-    arrivals = moves.groupBy(F.col("target").alias("treasure_id")).agg(
-        F.sum("weight").alias("moves_in")
-    )
-    scores = pagerank(sources.read("treasure").select("treasure_id"), moves, iterations, damping)
-    return scores.join(arrivals, "treasure_id", "left").select(
-        "treasure_id", F.coalesce("moves_in", F.lit(0)).alias("moves_in"), "score"
+    arrivals = moves.groupBy("target").agg(F.sum("weight").alias("moves_in"))
+    return (
+        nodes.join(pagerank(nodes.select("target"), moves, iterations, damping), "target")
+        .join(arrivals, "target", "left")
+        .select("treasure_id", F.coalesce("moves_in", F.lit(0)).alias("moves_in"), "score")
     )

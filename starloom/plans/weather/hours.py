@@ -48,24 +48,31 @@ def hourly_rows(replies: DataFrame) -> DataFrame:
     A good reply gives a row for every position that all its arrays have and whose time can be
     read. Any other reply gives 24 placeholders for the first day asked for, so that the gap shows.
     """
-    hourly = F.col("_parsed.reply.hourly")
+    kept = [name for name in replies.columns if name != "body"]
+    hourly = F.col("parsed.reply.hourly")
     length = F.least(*(F.size(hourly[name]) for name in HOURLY_SERIES))
     series = [hourly[name].alias(name) for name in ("time", "precipitation", "weathercode")]
-    readings = F.when(F.col("_is_good"), F.slice(F.arrays_zip(*series), 1, length))
-    time = F.col("time")
-    label = F.when(F.col("_is_good"), weather_type(F.col("precipitation")))
+    is_good, time = F.col("is_good"), F.col("reading.time")
+    readings = F.when(is_good, F.slice(F.arrays_zip(*series), 1, length))
+    readings = readings.otherwise(F.array_repeat(F.lit(None), 24))
+    by_position = F.expr("CAST(start_date AS timestamp_ntz) + position * INTERVAL 1 HOUR")
+    observed_at = F.when(F.col("is_regular") | ~is_good, by_position).when(
+        time.rlike(_MINUTE_TIME), time.try_cast("timestamp_ntz")
+    )
+    label = F.when(is_good, weather_type(F.col("reading.precipitation")))
     return (
-        replies.withColumn("_parsed", _parse_body())
-        .withColumn("_is_good", _is_good(F.col("_parsed")))
-        .select("*", F.inline(readings.otherwise(_placeholders())))
-        .withColumn("observed_at", time.try_cast("timestamp_ntz"))
-        .where(time.rlike(_MINUTE_TIME) & F.isnotnull("observed_at"))
+        replies.withColumn("parsed", _parse_body())
+        .withColumn("is_regular", _is_regular(hourly["time"]))
+        .withColumn("is_good", _is_good(F.col("parsed")))
+        .select(*kept, "is_regular", is_good, F.posexplode(readings).alias("position", "reading"))
+        .withColumn("observed_at", observed_at)
+        .where("is_regular OR observed_at IS NOT NULL")
         .select(
-            *(name for name in replies.columns if name != "body"),
+            *kept,
             "observed_at",
             F.dayofmonth("observed_at").alias("day"),
             F.hour("observed_at").alias("hour"),
-            F.col("weathercode").alias("weather_code"),
+            F.col("reading.weathercode").alias("weather_code"),
             label.otherwise(UNKNOWN_WEATHER).alias("weather_type"),
         )
     )
@@ -89,27 +96,25 @@ def _parse_body() -> Column:
     return F.when(F.col("status_code") == HTTP_OK, F.from_json(envelope, schema, _STRICT_JSON))
 
 
+def _is_regular(times: Column) -> Column:
+    """Whether the times run hour by hour from `start_date`, as they do in nearly every reply.
+
+    One comparison of texts then saves parsing each time, which costs more than the JSON itself.
+    """
+    one_day = F.lit("".join(f"#T{hour:02d}:00," for hour in range(24)))
+    days = F.sequence("start_date", F.date_add("start_date", (F.size(times) / 24).cast("int")))
+    regular = F.transform(days, lambda day: F.replace(one_day, F.lit("#"), day.cast("string")))
+    length = F.size(times) * len("2024-01-31T13:00,") - 1
+    return F.array_join(times, ",", "") == F.left(F.array_join(regular, ""), length)
+
+
 def _is_good(parsed: Column) -> Column:
-    hourly = parsed["reply"]["hourly"]
-    is_good = parsed["complete"] & parsed["unreadable"].isNull()
+    is_whole = parsed["complete"] & parsed["unreadable"].isNull()
     for name in HOURLY_SERIES:
-        is_good &= hourly[name].isNotNull()
-    # Spark reads any JSON value into a string. Only times that do not look like times warrant the
-    # second parse that tells whether they were written as text.
-    look_like_times = F.forall(hourly["time"], lambda time: time.substr(11, 1) == "T")
-    written_as = F.schema_of_variant(
+        is_whole &= parsed["reply"]["hourly"][name].isNotNull()
+    # Spark reads any JSON value into a string, so irregular times get a second look at their type.
+    time_type = F.schema_of_variant(
         F.try_variant_get(F.try_parse_json("body"), "$.hourly.time", "variant")
     )
-    are_texts = look_like_times | written_as.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(is_good, are_texts)
-
-
-def _placeholders() -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(23)),
-        lambda hour: F.struct(
-            F.format_string("%sT%02d:00", F.col("start_date").cast("string"), hour).alias("time"),
-            F.lit(None).cast("double").alias("precipitation"),
-            F.lit(None).cast("int").alias("weathercode"),
-        ),
-    )
+    are_texts = F.col("is_regular") | time_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.coalesce(is_whole & are_texts, F.lit(False))

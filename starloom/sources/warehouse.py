@@ -11,6 +11,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -24,6 +25,8 @@ from starloom.sources import files
 from starloom.sources.inline import inline_rows
 from starloom.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 Position = datetime | int
 
 # Reading has to apply all upserts since the last full write, so their number is kept low.
@@ -176,12 +179,15 @@ class Table:
             self._save(rows, mode, self._position())
         elif not self.has_reached(position):
             self._save(rows, mode, _as_number(position))
+        else:
+            log.info("%s: already holds %s, nothing written", self.spec.name, position)
 
     def _save(self, rows: DataFrame, mode: str, position: int | None) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:09d}_{mode}_{'' if position is None else position}_{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/write={name}", partitionBy=self.spec.partition_by)
+        log.info("%s: committed write %d (%s)", self.spec.name, number, mode)
 
 
 class Warehouse:
