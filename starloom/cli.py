@@ -43,7 +43,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
                 default=argparse.SUPPRESS,
                 help=None if is_required else f"default: {parameter.default}",
             )
-    command.add_argument("--output", help="a new folder for the result as Parquet; else it is shown")
+    command.add_argument("--output", help="write the result to this new folder, as Parquet")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from starloom.sources.files import file_size
 
+# The hash of each key that would overload a task, with the number of pieces to cut it into.
+HotKeys = dict[int, int]
+
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 # A key outside the heaviest thousand holds under a thousandth of the rows and is joined as usual.
@@ -35,7 +38,7 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     where: Column | None = None,
-    hot: dict[int, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """`rows.join(table, on, how)`, with the rows of each hot key spread over many tasks.
 
@@ -60,19 +63,19 @@ def lookup(
 
 
 def salted(
-    rows: DataFrame, on: str | Sequence[str], hot: dict[int, int], spread_by: str | Sequence[str]
+    rows: DataFrame, on: str | Sequence[str], hot: HotKeys, spread_by: str | Sequence[str]
 ) -> DataFrame:
     """Add the `SALT` column, which cuts the rows of each hot key into pieces and is else 0."""
     return rows.withColumn(SALT, F.pmod(F.hash(*_names(spread_by)), _pieces(on, hot)))
 
 
-def replicated(table: DataFrame, on: str | Sequence[str], hot: dict[int, int]) -> DataFrame:
+def replicated(table: DataFrame, on: str | Sequence[str], hot: HotKeys) -> DataFrame:
     """Add the `SALT` column, repeating the rows of each hot key for every one of its pieces."""
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), _pieces(on, hot) - 1)))
 
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would overload a task, with the number of pieces to cut it in."""
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
+    """Find the hot keys from a sample of the rows; a small input has none that matter."""
     return {} if is_small(rows) else hot_keys_of_sample(key_sample(rows), on)
 
 
@@ -81,7 +84,7 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
-def hot_keys_of_sample(sample: DataFrame, on: str | Sequence[str]) -> dict[int, int]:
+def hot_keys_of_sample(sample: DataFrame, on: str | Sequence[str]) -> HotKeys:
     """`hot_keys` for a key that takes a join to get at: draw `key_sample` first, then join it."""
     counts = sample.select(F.xxhash64(*_names(on)).alias("key")).rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
@@ -105,7 +108,7 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _pieces(on: str | Sequence[str], hot: dict[int, int]) -> Column:
+def _pieces(on: str | Sequence[str], hot: HotKeys) -> Column:
     if not hot:
         return F.lit(1)
     key_hash = F.xxhash64(*_names(on))

@@ -40,8 +40,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             flows = checkpointed(
                 shares.join(replicated(received, "source", hot).hint("merge"), key, "left")
                 .groupBy(F.col("target").alias("source"))
-                .agg(F.sum("share").alias("bases"), F.sum(F.col("share") * from_edges).alias("rest"))
-                .observe(seen, sum_or_zero("bases").alias("bases"), sum_or_zero("rest").alias("rest"))
+                .agg(F.sum("share").alias("bases"), F.sum(shares.share * from_edges).alias("rest"))
+                .observe(seen, *(sum_or_zero(name).alias(name) for name in ("bases", "rest")))
             )
             received = flows.select("source", (base * flows.bases + flows.rest).alias("received"))
             passed_on = base * seen.get["bases"] + seen.get["rest"]

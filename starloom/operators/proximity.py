@@ -105,11 +105,11 @@ def _cube_levels(sites: DataFrame, radius_km: float) -> list[DataFrame]:
     `cube` is null for a single site, and else is the `parent` of rows on the next level.
     """
     site = F.struct("id", *(c for c in sites.columns if c not in ("id", "group"))).alias("site")
-    point = F.struct(*_AXES)
+    own_box = F.struct(*_AXES).alias("low"), F.struct(*_AXES).alias("high")
 
     def singly(rows: DataFrame) -> DataFrame:
         no_cube = F.when(F.lit(False), _cube(1.0)).alias("cube")
-        return rows.select("group", "parent", no_cube, site, point.alias("low"), point.alias("high"))
+        return rows.select("group", "parent", no_cube, site, *own_box)
 
     levels, side = [], _top_side(radius_km)
     sites = sites.withColumn("parent", F.lit(0))
@@ -154,10 +154,7 @@ def _opened(candidates: DataFrame, kept: list[str], level: DataFrame, km: Column
 
 def _within(km: Column) -> Column:
     """Whether a place may be that close to a site in the box; a chord never exceeds its arc."""
-    gaps = [
-        F.greatest(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}"), F.lit(0))
-        for axis in _AXES
-    ]
+    gaps = [F.expr(f"greatest(low.{axis} - {axis}, {axis} - high.{axis}, 0)") for axis in _AXES]
     return _length(*gaps) <= km + 2 * _RESOLUTION_KM
 
 
@@ -166,4 +163,5 @@ def _length(x: Column, y: Column, z: Column) -> Column:
 
 
 def _distance() -> Column:
-    return great_circle_km(*map(F.col, ("latitude", "longitude", "site.latitude", "site.longitude")))
+    ends = "latitude", "longitude", "site.latitude", "site.longitude"
+    return great_circle_km(*map(F.col, ends))

@@ -17,7 +17,7 @@ from starloom.functions.choices import bounds_reached, pick
 from starloom.functions.dates import local_time
 from starloom.operators.numbering import highest_key, number_rows
 from starloom.sources.inline import batch_labels
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table
 
 # The end that the active version of a key is given.
@@ -67,6 +67,7 @@ class Scd2:
             .drop("_opens", "_next_start")
         )
 
+    @temporary_stages()
     def merge(
         self, table: Table, extracts: DataFrame, loads: Sequence[datetime], *, stepwise: bool = True
     ) -> None:
@@ -168,7 +169,8 @@ def extract_changes(extracts: DataFrame, key: str, columns: Sequence[str]) -> Da
 
     def change(happens: Column, at: Column, kind: str, detail: Column | None = None) -> Column:
         detail = F.lit(detail).cast("string").alias("changed_columns")
-        return F.when(happens, F.struct(at.alias("extracted_at"), F.lit(kind).alias("change"), detail))
+        fields = at.alias("extracted_at"), F.lit(kind).alias("change"), detail
+        return F.when(happens, F.struct(*fields))
 
     is_later = now > local_time(min(loads, default=OPEN_END))
     was_there, differences = F.col("_was_there"), F.col("_differing")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.quality import count_violations, foreign_key, not_null, unique
 from starloom.operators.rows import hex_ids
 from starloom.operators.scd import extract_changes
+from starloom.plans.audits import losses
 from starloom.sources.operational import Sources
 
 SOURCE_RULES = (
@@ -37,3 +38,23 @@ def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which users appeared, vanished or changed from one extract to the next, and in what."""
     users = Sources(spark, data_dir).raw("user_table").withColumnRenamed("id", "user_id")
     return hex_ids(extract_changes(users, "user_id", USER_COLUMNS))
+
+
+def resent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hunts that were logged again under a new id, and so count more than once in the fact."""
+    return hex_ids(losses.resent_logs(Sources(spark, data_dir).read("treasure_log")))
+
+
+def untyped_treasures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treasures that fit no type, with what to repair and the finds that the fact loses."""
+    return hex_ids(losses.untyped_treasures(Sources(spark, data_dir)))
+
+
+def unbooked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were corrected at the source, which the insert-only sales fact never shows."""
+    return losses.unbooked_corrections(Sources(spark, data_dir))
+
+
+def fact_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily number of facts changes when moving from the legacy load to this one."""
+    return losses.migration_differences(Sources(spark, data_dir))

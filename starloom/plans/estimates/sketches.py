@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.operators.rows import with_values
 from starloom.plans.hunts.star import Star
+from starloom.plans.logs import with_treasure
 from starloom.plans.surveys.datasets import of_participants
-from starloom.plans.treasures.networks import with_treasure
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import TableSpec
 

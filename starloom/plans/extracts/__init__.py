@@ -1 +1 @@
-"""Getting data out of the operational database."""
+"""Getting data in from the operational database and from delivered files."""

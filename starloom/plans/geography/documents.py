@@ -23,7 +23,7 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord":
 _FILLER = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
 _PROLOG = rf"(?s)^\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?"
 _ROOT = r"<CountryList(?=[\s/>])(?>[^<>]*/>|.*?</CountryList\s*>)"
-_ONE_COUNTRY_LIST = rf"{_PROLOG}{_ROOT}{_FILLER}\z"
+_COUNTRY_LIST = rf"{_PROLOG}{_ROOT}{_FILLER}\z"
 
 
 def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """Each file with its `countries`, which are null unless it is one well-formed country list."""
     # Parsing costs far more than a shuffle, and XML packs so well that a scan has few tasks.
     files, text = files.repartition("file_id"), F.col("xml_text")
-    document = F.when(text.rlike(_ONE_COUNTRY_LIST), F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
+    document = F.when(text.rlike(_COUNTRY_LIST), F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
     is_well_formed = F.isnotnull("document") & F.isnull("document.unreadable")
     countries = F.when(is_well_formed, F.coalesce("document.country", F.array()))
     # Behind a generator the document is parsed once; filters that Spark pushed through a plain

@@ -15,7 +15,7 @@ from starloom.sources.operational import Sources
 
 def _as_places(cities: DataFrame, group: Column) -> DataFrame:
     placed = cities.where(is_placed(F.col("latitude"), F.col("longitude")))
-    return placed.select(F.col("city_id").alias("id"), "latitude", "longitude", group.alias("group"))
+    return placed.select(placed.city_id.alias("id"), "latitude", "longitude", group.alias("group"))
 
 
 def nearest_weather_cities(sources: Sources, radius_km: float) -> DataFrame:

@@ -78,7 +78,7 @@ def load_dimensions(
 def build_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
     """Store dimensions and weather, then the fact, and raise if a key of the star is broken."""
     lookups = load_dimensions(sources, warehouse, lambda: load_hours(sources, warehouse, load_time))
-    facts.load_facts(sources.finds(), lookups, warehouse, load_time)
+    facts.load_facts(sources.finds(), lookups, warehouse, load_time, resume=True)
     specs = {spec.name: spec for spec in STAR_TABLES}
     enforce(lambda name: warehouse.table(specs[name]).read(), STAR_RULES)
 

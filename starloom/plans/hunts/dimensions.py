@@ -49,8 +49,8 @@ def treasure_types(spark: SparkSession, domains: Mapping[str, range] = TYPE_DOMA
     return combinations(spark, domains, "treasure_type_sk")
 
 
-def typed_treasures(sources: Sources, types: DataFrame) -> DataFrame:
-    """The treasures that match one of the `types`, with their city and that type's columns.
+def treasure_shapes(sources: Sources) -> DataFrame:
+    """The treasures with their `size` and `visibility`, both null for one without stages.
 
     Every bridge row adds to a treasure's size, also a repeated one or one whose stage is unknown.
     Its visibility is that of its most visible stage.
@@ -66,12 +66,13 @@ def typed_treasures(sources: Sources, types: DataFrame) -> DataFrame:
     shapes = stages.groupBy("treasure_id").agg(
         F.sum("count").try_cast("int").alias("size"), F.max("visibility").alias("visibility")
     )
-    return (
-        sources.read("treasure")
-        .join(shapes, "treasure_id")
-        .join(F.broadcast(types), list(TYPE_DOMAINS))
-        .select("treasure_id", "city_id", *types.columns)
-    )
+    return sources.read("treasure").join(shapes, "treasure_id", "left")
+
+
+def typed_treasures(sources: Sources, types: DataFrame) -> DataFrame:
+    """The treasures that match one of the `types`, with their city and that type's columns."""
+    typed = treasure_shapes(sources).join(F.broadcast(types), list(TYPE_DOMAINS))
+    return typed.select("treasure_id", "city_id", *types.columns)
 
 
 def load_days(sources: Sources, warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import duration_seconds, local_time, month_start
@@ -19,7 +19,8 @@ from starloom.plans.hunts.users import user_versions
 from starloom.plans.weather.hours import current_hours
 from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_days, rain_days, with_rain
 from starloom.session import run_together
-from starloom.sources.operational import Sources
+from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.scratch import temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 # Facts are numbered in this order.
@@ -85,11 +86,11 @@ class FactLookups:
             logs,
             self.users.withColumn("hunter_id", F.col("user_id")),
             "hunter_id",
-            spread_by="log_id",
+            spread_by=ROW_NO,
             where=valid_at(F.col("log_time")) if is_dated else None,
         )
         hot = hot_keys(logs, "treasure_id")
-        rows = lookup(rows, self.treasures, "treasure_id", spread_by="log_id", hot=hot)
+        rows = lookup(rows, self.treasures, "treasure_id", spread_by=ROW_NO, hot=hot)
         if self.rain is not None:
             rows = with_rain(rows, self.rain, hot_city_days(logs, self.treasures))
         rows = rows.withColumn("date", F.to_date("session_start"))
@@ -106,25 +107,34 @@ class FactLookups:
         return with_values(self.resolve(logs, every_version=every_version), *_REQUIRED.values())
 
 
+@temporary_stages()
 def load_facts(
-    finds: DataFrame, lookups: FactLookups, warehouse: Warehouse, load_time: datetime
+    finds: DataFrame,
+    lookups: FactLookups,
+    warehouse: Warehouse,
+    load_time: datetime,
+    *,
+    resume: bool = False,
 ) -> None:
-    """Replace the stored facts and rejected finds, unless this `load_time` has been loaded.
+    """Replace the stored facts and rejected finds; with `resume`, only once per `load_time`.
 
     The finds are resolved once for both tables. Rejected ones sort last, so the facts get 1 to n.
     """
     facts, rejects = warehouse.table(FACT_TREASURE_FOUND), warehouse.table(REJECTED_FINDS)
-    if facts.has_reached(load_time) and rejects.has_reached(load_time):
+    if resume and facts.has_reached(load_time) and rejects.has_reached(load_time):
         return
     resolved = lookups.resolve(finds)
     needed = [name for name in resolved.columns if name in facts.columns + rejects.columns]
-    order = [F.isnotnull("reason"), *FACT_ORDER]
-    numbered = number_rows(resolved.select(*needed), order, "treasure_found_id")
+    is_rejected = F.isnotnull("reason")
+    only_if_rejected = {c: F.when(is_rejected, F.col(c)) for c in ("hunter_id", "treasure_id")}
+    resolved = resolved.select(*needed).withColumns(only_if_rejected)
+    numbered = number_rows(resolved, [is_rejected, *FACT_ORDER], "treasure_found_id")
     audit = {"creation_date": local_time(load_time), "constant": F.lit(1)}
+    position = load_time if resume else None
     run_together(
         warehouse.spark,
-        lambda: facts.replace(numbered.where("reason IS NULL").withColumns(audit), load_time),
-        lambda: rejects.replace(numbered.where("reason IS NOT NULL"), load_time),
+        lambda: facts.replace(numbered.where(~is_rejected).withColumns(audit), position),
+        lambda: rejects.replace(numbered.where(is_rejected), position),
     )
 
 

@@ -145,10 +145,14 @@ def fact_incremental_load(
 def fact_rain_restatement(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Correct facts that were stored with the first weather replies, and list what changed."""
+    """Correct the rain key of the stored facts to the latest replies, and list what changed.
+
+    A warehouse without facts is first given them as they stood after the first replies.
+    """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     replies = sources.read("weather_response")
-    stored = warehouse.table(upkeep.FACT_WEATHER)
+    has_star = warehouse.holds(facts.FACT_TREASURE_FOUND)
+    stored = warehouse.table(facts.FACT_TREASURE_FOUND if has_star else upkeep.FACT_WEATHER)
     if not stored.is_loaded():
         first_hours = hourly_rows(first_per_key(replies, REQUEST_KEY, "fetched_at"))
         lookups = replace(FactLookups.from_sources(sources), rain=rain_days(first_hours))
@@ -170,8 +174,10 @@ def daily_summary_refresh(
 
 def finds_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store dashboard totals for every subset of difficulty, weekday, rain and tier."""
-    cube = reports.finds_cube(LiveStar(Sources(spark, data_dir)))
-    return Warehouse(spark, warehouse_dir).replace(reports.FINDS_CUBE, cube)
+    warehouse = Warehouse(spark, warehouse_dir)
+    has_star = warehouse.holds(facts.FACT_TREASURE_FOUND)
+    star = _star(spark, data_dir, warehouse_dir if has_star else None)
+    return warehouse.replace(reports.FINDS_CUBE, reports.finds_cube(star))
 
 
 def filter_facts(

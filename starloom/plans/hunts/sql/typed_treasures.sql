@@ -1,5 +1,6 @@
 -- The treasures that have a type.
-SELECT *, (45 * difficulty + 9 * terrain + 3 * (size - 1) + visibility + 1)::BIGINT AS treasure_type_sk
+SELECT *,
+       (45 * difficulty + 9 * terrain + 3 * (size - 1) + visibility + 1)::BIGINT AS treasure_type_sk
 FROM (
     SELECT t.id AS treasure_id, t.city_city_id AS city_id, t.difficulty, t.terrain,
            (SELECT count(*) FROM treasure_stages b WHERE b.treasure_id = t.id)::INT AS size,

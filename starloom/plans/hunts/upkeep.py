@@ -15,7 +15,7 @@ from starloom.operators.numbering import highest_key, number_rows
 from starloom.plans.hunts.facts import FACT_ORDER, FactLookups
 from starloom.plans.weather.rain import with_rain
 from starloom.sources.inline import batch_labels
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec
 
 FACT_BY_ARRIVAL = TableSpec(
@@ -43,6 +43,7 @@ RAIN_RESTATEMENTS = TableSpec(
 _SUMMARY_COMBINERS = {"found_count": F.sum, "total_duration": F.sum, "last_batch": F.max}
 
 
+@temporary_stages()
 def append_new_facts(table: Table, finds: DataFrame, lookups: FactLookups) -> None:
     """Append the finds that the table lacks, numbered on from its highest key."""
     facts = lookups.facts(finds).withColumn("batch_month", month_start("received_at"))
@@ -57,6 +58,7 @@ def append_new_facts(table: Table, finds: DataFrame, lookups: FactLookups) -> No
         table.append(numbered.where(F.col("batch_month") == month))
 
 
+@temporary_stages()
 def refresh_daily_summary(table: Table, finds: DataFrame, lookups: FactLookups) -> None:
     """Add the finds received since the last refresh to the totals per day, difficulty and terrain.
 
@@ -81,6 +83,7 @@ def refresh_daily_summary(table: Table, finds: DataFrame, lookups: FactLookups)
         table.replace(combine(rows, table.spec.key, _SUMMARY_COMBINERS), position=end)
 
 
+@temporary_stages()
 def restate_rain(facts: Table, rain: DataFrame, restatements: Table) -> None:
     """Correct the `rain_id` of the stored facts to the given `rain_days`, and record each change.
 
@@ -88,7 +91,7 @@ def restate_rain(facts: Table, rain: DataFrame, restatements: Table) -> None:
     same changes are found and recorded again rather than lost.
     """
     stored = facts.read().withColumnRenamed("rain_id", "old_rain_id")
-    changed = staged(with_rain(stored, rain).where("rain_id != old_rain_id"))
+    changed = staged(with_rain(stored, rain, spread_by="log_id").where("rain_id != old_rain_id"))
     if not changed.isEmpty():
         restatements.upsert(changed.withColumn("new_rain_id", F.col("rain_id")))
         facts.upsert(changed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.choices import pick
 from starloom.functions.dates import local_time
 from starloom.operators.rows import with_values
-from starloom.plans.treasures.networks import with_treasure
+from starloom.plans.logs import with_treasure
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged
 
@@ -19,7 +19,7 @@ HALF_LIFE_DAYS = 28
 
 
 def forecast_finds(sources: Sources, cutoff: date, days: int) -> DataFrame:
-    """The true and predicted finds on each of `days` days from `cutoff`, for cities with history."""
+    """True and predicted finds on each of `days` days from `cutoff`, for cities with history."""
     end = cutoff + timedelta(days=days)
     finds = sources.finds().where(F.col("log_time") < local_time(end))
     daily = staged(

@@ -19,7 +19,7 @@ from starloom.functions.dates import local_time
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import count_up_to, number_rows
 from starloom.operators.rows import top_per_group, with_values
-from starloom.plans.treasures.networks import with_treasure
+from starloom.plans.logs import with_treasure
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged
 

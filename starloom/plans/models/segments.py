@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import is_weekend
 from starloom.operators.rows import with_values
-from starloom.plans.treasures.networks import with_treasure
+from starloom.plans.logs import with_treasure
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged
 
@@ -38,7 +38,8 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     habits = staged(habits)
     features = [F.log("found_count"), *map(F.col, habits.columns[2:])]
     moments = habits.agg(*(F.array(F.avg(f), F.stddev_pop(f)) for f in features)).first()
-    if moments[0][0] is None:
+    if not any(sd for _, sd in moments):
+        # There is nothing to tell apart, and k-means fails on fewer than two distinct points.
         return habits.withColumn("segment", F.lit(0))
     point = [(f - mean) / sd if sd else F.lit(0.0) for f, (mean, sd) in zip(features, moments)]
     points = habits.withColumn("features", array_to_vector(F.array(*point)))

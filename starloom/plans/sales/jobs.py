@@ -45,10 +45,7 @@ def rejected_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the orders that no run can load, for want of a calendar day or a known rep."""
-    sources = Sources(spark, data_dir)
-    reps = loads.REP_VERSIONING.versions(sources.read("sales_rep")).drop("name", "office")
-    orders = loads.place_all_orders(sources, loads.sales_days(sources).select("date"), reps)
-    rejected = orders.where("reason IS NOT NULL")
+    rejected = loads.place_all_orders(Sources(spark, data_dir)).where("reason IS NOT NULL")
     return Warehouse(spark, warehouse_dir).replace(loads.REJECTED_ORDERS, rejected)
 
 

@@ -14,8 +14,8 @@ from starloom.operators.lookup import lookup
 from starloom.operators.rows import first_per_key
 from starloom.operators.scd import VERSION_SCHEMA, Scd2, next_load, pending_loads, valid_at
 from starloom.sources.inline import batch_labels
-from starloom.sources.operational import Sources
-from starloom.sources.scratch import staged
+from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 DIM_SALES_DAY = TableSpec(
@@ -71,29 +71,27 @@ def place_orders(
     """
     seen_at = next_load(F.col("entered_at"), runs, same_instant=True)
     seen = orders.drop("customer_name").withColumn("seen_at", seen_at).where("seen_at IS NOT NULL")
-    rows = lookup(
-        seen,
-        reps,
-        "sales_rep_id",
-        spread_by=["order_id", "entered_at"],
-        where=valid_at(F.col("seen_at")),
-    )
+    rows = lookup(seen, reps, "sales_rep_id", spread_by=ROW_NO, where=valid_at(F.col("seen_at")))
     reason = F.when(F.isnull("date"), "date").when(F.isnull("scd_version"), "sales_rep")
     loaded_at = F.when(reason.isNull(), F.greatest("seen_at", "scd_start"))
     rows = (
         rows.join(F.broadcast(days), F.col("order_date") == F.col("date"), "left")
         .withColumns({"reason": reason, "loaded_at": loaded_at})
-        .drop("date", "seen_at", "scd_start", "scd_end", "scd_active")
+        .drop(ROW_NO, "date", "seen_at", "scd_start", "scd_end", "scd_active")
     )
     return first_per_key(rows, ["order_id"], F.isnotnull("reason"), "loaded_at", "entered_at")
 
 
-def place_all_orders(sources: Sources, days: DataFrame, reps: DataFrame) -> DataFrame:
-    """`place_orders` for the whole history of runs."""
-    runs = batch_labels(sources.read("sales_rep"), "extracted_at")
+def place_all_orders(sources: Sources, reps: DataFrame | None = None) -> DataFrame:
+    """`place_orders` for all runs so far, straight from the sources and without surrogate keys."""
+    extracts = sources.read("sales_rep")
+    if reps is None:
+        reps = REP_VERSIONING.versions(extracts).drop("name", "office", "extracted_at")
+    days, runs = sales_days(sources).select("date"), batch_labels(extracts, "extracted_at")
     return place_orders(sources.read("sales_order"), days, reps, runs)
 
 
+@temporary_stages()
 def load_orders(
     sources: Sources, warehouse: Warehouse, days: DataFrame, reps: DataFrame
 ) -> DataFrame:

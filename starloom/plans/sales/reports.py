@@ -41,11 +41,11 @@ def revenue_by_office_quarter(sources: Sources) -> DataFrame:
         .withColumn("current", F.first("office").over(newest_first))
         .withColumnRenamed("office", "booked")
     )
-    days = loads.sales_days(sources).select("date", "year", "quarter")
     views = ["booked", "current"]
     totals = (
-        loads.place_all_orders(sources, days, reps)
+        loads.place_all_orders(sources, reps)
         .where("reason IS NULL")
+        .withColumns({"year": F.year("order_date"), "quarter": F.quarter("order_date")})
         .unpivot(["year", "quarter", "amount"], views, "view", "office")
     )
     measures = []

@@ -1,6 +1,6 @@
 -- 2023-01-01 was a Sunday.
 SELECT date_sk,
-       CASE WHEN dayofweek BETWEEN 0 AND 6 THEN dayname(DATE '2023-01-01' + dayofweek) END AS day_name,
+       if(dayofweek BETWEEN 0 AND 6, dayname(DATE '2023-01-01' + dayofweek), NULL) AS day_name,
        count(DISTINCT user_sk) AS people_count
 FROM survey_response
 GROUP BY ALL

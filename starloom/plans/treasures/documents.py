@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import hot_keys, lookup
-from starloom.sources.operational import Sources
+from starloom.sources.operational import ROW_NO, Sources
 
 STAGE_FIELDS = {
     "container_size": "int",
@@ -32,11 +32,12 @@ def stage_documents(sources: Sources) -> DataFrame:
     countries = sources.read("country").toDF("country_code", "code3", "country_name")
     cities = sources.read("city").select("city_id", "city_name", "country_code")
     cities = lookup(cities, countries, "country_code", "inner", spread_by="city_id")
-    treasures = lookup(sources.read("treasure"), cities, "city_id", "inner", spread_by="treasure_id")
+    treasures = sources.read("treasure")
+    treasures = lookup(treasures, cities, "city_id", "inner", spread_by="treasure_id")
     stages = sources.read("stage").select("stage_id", F.struct(*STAGE_FIELDS).alias("stage"))
     rows = bridge = sources.read("treasure_stages")
     for table, key in ((treasures, "treasure_id"), (stages, "stage_id")):
-        rows = lookup(rows, table, key, "inner", spread_by=bridge.columns, hot=hot_keys(bridge, key))
+        rows = lookup(rows, table, key, "inner", spread_by=ROW_NO, hot=hot_keys(bridge, key))
     return rows.select(
         "treasure_id",
         "difficulty",

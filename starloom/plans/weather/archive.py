@@ -14,7 +14,7 @@ from starloom.operators.rows import with_values
 from starloom.plans.weather.hours import HOURLY_SERIES, HTTP_OK, REQUEST_KEY
 from starloom.sources.inline import batch_labels
 from starloom.sources.operational import SCHEMAS, Sources
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec
 from starloom.sources.web import Transport, fetch_all
 
@@ -63,7 +63,8 @@ def open_requests(sources: Sources, replies: DataFrame, start_year: int, today:
 def request_url(archive_url: str) -> Column:
     """The address that asks for a request row's hourly series."""
     series = ",".join(name for name in HOURLY_SERIES if name != "time")
-    fixed = archive_url + ("&" if "?" in archive_url else "?") + urlencode({"hourly": series, **UNITS})
+    separator = "&" if "?" in archive_url else "?"
+    fixed = archive_url + separator + urlencode({"hourly": series, **UNITS})
     # As decimals, small coordinates are written without an exponent.
     place = {name: F.col(name).try_cast("decimal(9,6)") for name in ("latitude", "longitude")}
     days = {name: F.col(name) for name in ("start_date", "end_date")}
@@ -72,6 +73,7 @@ def request_url(archive_url: str) -> Column:
     return F.concat(F.lit(fixed), fill_template(template, **values))
 
 
+@temporary_stages()
 def send_requests(
     requests: DataFrame,
     replies: Table,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from starloom.operators.rows import last_per_key, top_rows
 from starloom.plans.weather.archive import monthly_requests
 from starloom.plans.weather.hours import REQUEST_KEY, hourly_rows
 from starloom.sources.operational import Sources
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec
 
 WEATHER_HISTORY = TableSpec(
@@ -35,16 +35,14 @@ def busiest_cities(sources: Sources, count: int) -> DataFrame:
     return top_rows(cities, count, -F.col("log_count"), "city_id")
 
 
+@temporary_stages()
 def load_history(
     table: Table, sources: Sources, city_count: int, start_year: int, today: date
 ) -> None:
-    """Replace the history with one that ends yesterday, unless that has been done today.
+    """Replace the history with one that ends yesterday.
 
     The stored replies answer the requests; one that has none counts as failed.
     """
-    position = datetime.combine(today, time())
-    if table.has_reached(position):
-        return
     cities = busiest_cities(sources, city_count).select("city_id", F.col("city_name").alias("city"))
     requests = staged(monthly_requests(cities, start_year, today))
     asked_for = sources.read("weather_response").join(requests, list(REQUEST_KEY), "left_semi")
@@ -52,4 +50,4 @@ def load_history(
     hours = hourly_rows(requests.join(replies, list(REQUEST_KEY), "left"))
     hours = hours.select(*(name for name in table.columns if name != "id"))
     order = ["city_id", "observed_at", "weather_code", "weather_type"]
-    table.replace(number_rows(hours, order, "id"), position)
+    table.replace(number_rows(hours, order, "id"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starloom.functions.choices import pick
 from starloom.functions.dates import month_start
 from starloom.functions.labels import RAIN, UNKNOWN_WEATHER
-from starloom.operators.lookup import hot_keys_of_sample, is_small, key_sample, lookup
+from starloom.operators.lookup import HotKeys, hot_keys_of_sample, is_small, key_sample, lookup
+from starloom.sources.operational import ROW_NO
 
 # The members of the rain dimension.
 DRY_ID, WET_ID, UNKNOWN_ID = 1, 2, 3
@@ -38,8 +39,10 @@ def rain_days(hours: DataFrame) -> DataFrame:
     )
 
 
-def with_rain(logs: DataFrame, days: DataFrame, hot: dict[int, int] | None = None) -> DataFrame:
-    """Add `rain_id` and `rain_category` for each log's `city_id` and `log_time`."""
+def with_rain(
+    logs: DataFrame, days: DataFrame, hot: HotKeys | None = None, spread_by: str = ROW_NO
+) -> DataFrame:
+    """Add `rain_id` and `rain_category` for each log's `city_id` and `log_time`; see `lookup`."""
     dated = logs.withColumn("weather_date", F.to_date("log_time"))
     bit = _hour_bit("log_time")
     rain_id = (
@@ -49,13 +52,13 @@ def with_rain(logs: DataFrame, days: DataFrame, hot: dict[int, int] | None = Non
     )
     category = pick(rain_id - 1, list(RAIN_CATEGORIES.values()))
     return (
-        lookup(dated, days, _CITY_DAY, spread_by="log_id", hot=hot)
+        lookup(dated, days, _CITY_DAY, spread_by=spread_by, hot=hot)
         .withColumns({"rain_id": rain_id.cast("bigint"), "rain_category": category})
         .drop("weather_date", "wet_mask", "known_mask")
     )
 
 
-def hot_city_days(logs: DataFrame, treasures: DataFrame) -> dict[int, int]:
+def hot_city_days(logs: DataFrame, treasures: DataFrame) -> HotKeys:
     """The `hot` keys for `with_rain` on logs that get their city from their treasure."""
     if is_small(logs):
         return {}

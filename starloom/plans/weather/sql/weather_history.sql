@@ -11,7 +11,8 @@ WITH requests AS (
     SELECT city, city_id, start_date + to_hours(unnest(range(24))), NULL, 'UNKNOWN'
     FROM requests ANTI JOIN weather_response USING (city_id, start_date)
 )
-SELECT row_number() OVER (ORDER BY city_id, observed_at, weather_code NULLS FIRST, weather_type) AS id,
+SELECT row_number() OVER (ORDER BY city_id, observed_at, weather_code NULLS FIRST, weather_type)
+           AS id,
        city, hex(city_id) AS city_id, observed_at, day(observed_at)::INT AS day,
        hour(observed_at)::INT AS hour, weather_code, weather_type
 FROM answered

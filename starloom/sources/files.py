@@ -1,4 +1,4 @@
-"""Folder listings and file sizes on whatever file system the session can reach."""
+"""Folders and file sizes, on whatever file system the session can reach."""
 
 from __future__ import annotations
 
@@ -22,6 +22,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its content. Only for scratch folders that this run made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     file_system, location = _locate(spark, path)

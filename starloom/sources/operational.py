@@ -50,6 +50,11 @@ _KEY_NAMES = {
     "treasure_log": {"id": "log_id"},
 }
 
+# The big tables get each row's place in its file as a column. It makes the best salt for their
+# joins: it costs no reading, is the same on a retry, and tells even exact copies apart.
+ROW_NO = "row_no"
+_NUMBERED_TABLES = {"treasure_log", "treasure_stages", "sales_order"}
+
 
 def is_find() -> Column:
     """Whether a log reports that the treasure was found."""
@@ -74,7 +79,7 @@ class Sources:
 
     def read(self, name: str) -> DataFrame:
         """The table with its keys under their warehouse names, such as `log_id` for `id`."""
-        return self.raw(name).withColumnsRenamed(_KEY_NAMES.get(name, {}))
+        return _for_warehouse(self.raw(name), name)
 
     def finds(self) -> DataFrame:
         """The logs that report a find."""
@@ -86,5 +91,10 @@ class Sources:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        return rows.withColumnsRenamed(_KEY_NAMES.get(name, {}))
+        return _for_warehouse(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
+
+
+def _for_warehouse(rows: DataFrame, name: str) -> DataFrame:
+    if name in _NUMBERED_TABLES:
+        rows = rows.selectExpr("*", f"_metadata.row_index AS {ROW_NO}")
+    return rows.withColumnsRenamed(_KEY_NAMES[name]) if name in _KEY_NAMES else rows

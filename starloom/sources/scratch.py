@@ -5,10 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.files import remove_folder
+
 _SETTING = "spark.checkpoint.dir"
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -28,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet and read them back.
 
     Later steps then read only the columns and partitions that they need, and Spark knows the
@@ -36,10 +42,23 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove_folder, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the folders that `staged` makes in this block, or decorated function, at its end.
+
+    For steps whose results end up in tables: no frame that reads a stage may outlive the block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint; cheaper than `staged` in a tight loop."""
     _scratch_root(rows.sparkSession)

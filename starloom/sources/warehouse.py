@@ -172,7 +172,8 @@ class Table:
     def _with_changes(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.spec.key]
         kept = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
-        return kept.select(*self.columns).union(changes.where("NOT _cleared").select(*self.columns))
+        added = changes.where("NOT _cleared")
+        return kept.select(*self.columns).union(added.select(*self.columns))
 
     def _write(self, rows: DataFrame, mode: str, position: Position | None) -> None:
         if position is None:
@@ -203,12 +204,15 @@ class Warehouse:
         files.make_folder(self.spark, path)
         return Table(self.spark, path, spec)
 
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether the table has been loaded."""
+        return Table(self.spark, f"{self.root}/{spec.name}", spec).is_loaded()
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table that an earlier job must have loaded."""
-        table = Table(self.spark, f"{self.root}/{spec.name}", spec)
-        if not table.is_loaded():
+        if not self.holds(spec):
             raise FileNotFoundError(f"{spec.name} has not been loaded into {self.root}")
-        return table.read()
+        return self.table(spec).read()
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make the rows the content of a table, and return them as stored."""

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import sys
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -40,7 +40,7 @@ class HttpGet:
         for retry in range(self.attempts - 1):
             if reply[0] not in _WORTH_RETRYING:
                 break
-            time.sleep(self.first_pause_seconds * 2**retry)
+            sleep(self.first_pause_seconds * 2**retry)
             reply = self._once(url)
         return reply
 

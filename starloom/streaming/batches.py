@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.measures import Combiners, combine
 from starloom.sources.operational import Sources
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec, Warehouse
 
 
@@ -41,7 +41,7 @@ class Feed:
         interval = self.pace.interval
         query = (
             self.sources.stream(source, self.pace.files_per_batch)
-            .writeStream.foreachBatch(apply)
+            .writeStream.foreachBatch(temporary_stages()(apply))
             .option("checkpointLocation", self.warehouse.stream_checkpoint(target.name))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()

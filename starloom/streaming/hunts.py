@@ -10,14 +10,15 @@ from starloom.functions.labels import experience_level
 from starloom.operators.measures import combine
 from starloom.operators.rows import with_values
 from starloom.plans.hunts.facts import REJECTED_FINDS, FactLookups
-from starloom.plans.treasures.networks import with_treasure
+from starloom.plans.logs import with_treasure
 from starloom.sources.operational import is_find
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec
 from starloom.streaming.batches import Feed, with_stored_totals
 
-# A log is late if it arrives more than this after the hunt; a longer pause than this ends an outing.
+# A log is late if it arrives more than this long after the hunt.
 LATE_AFTER_HOURS = 1
+# A longer pause than this ends an outing.
 OUTING_GAP_HOURS = 2
 
 LIVE_FACTS = TableSpec(

@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM treasure_log
     WHERE hunter_id IS NOT NULL AND log_time IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY hunter_id ORDER BY log_time) AS outing
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY hunter_id ORDER BY log_time) AS outing
     FROM gaps
 )
 SELECT hex(hunter_id) AS hunter_id, min(log_time) AS first_log, max(log_time) AS last_log,

@@ -44,7 +44,6 @@ def follow_weather(feed: Feed) -> DataFrame:
         applied.upsert(requests, batch)
 
     feed.run("weather_response", LIVE_HOURS, apply)
-    counts = [
-        F.count_if(F.col("weather_type") == label).alias(name) for name, label in _ROW_COUNTS.items()
-    ]
+    label = F.col("weather_type")
+    counts = [F.count_if(label == counted).alias(name) for name, counted in _ROW_COUNTS.items()]
     return applied.read().join(hours.read().groupBy(key).agg(*counts), key, "left").fillna(0)
