@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import staged
@@ -25,14 +25,12 @@ def number_rows(
     the partitions before it gives the number. Since the places are stored, a lost executor cannot
     change them. `order` should end in a unique column, which also splits hot values.
     """
-    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = staged(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _INDEX_BITS).cast("int")
-    seen = Observation()
-    placed = staged(placed.observe(seen, F.max(partition).alias("last_partition")))
-    last_partition = seen.get["last_partition"] or 0
-    sizes = dict(placed.groupBy(partition).count().collect()) if last_partition else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(last_partition)), initial=after + 1)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
+    # One count per partition comes back, and a single file needs none.
+    sizes = dict(placed.groupBy(partition).count().collect()) if placed.inputFiles()[1:] else {}
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition if sizes else 0]
     index = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
     return placed.withColumn(name, start + index).drop("_place")
 

@@ -9,6 +9,8 @@ from starloom.operators.lookup import SALT, hot_keys, lookup, replicated, salted
 from starloom.operators.measures import sum_or_zero
 from starloom.sources.scratch import checkpointed
 
+_EDGES_PER_PARTITION = 5_000_000
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node with its `score`; the scores add up to 1.
@@ -27,8 +29,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         "source", "target", (F.col("weight") / F.col("total")).alias("share")
     )
     key = ["source", SALT] if hot else ["source"]
-    shares = salted(shares, "source", hot, "target").repartition(*key).sortWithinPartitions(*key)
-    shares.persist()
+    shares = salted(shares, "source", hot, "target").repartition(_partitions_for(edges), *key)
+    shares = shares.sortWithinPartitions(*key).persist()
 
     base = 1 / count
     received = nodes.select(F.col(node).alias("source"), F.lit(0.0).alias("received")).limit(0)
@@ -50,3 +52,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         shares.unpersist()
     scores = nodes.join(received.withColumnRenamed("source", node), node, "left")
     return scores.select(node, (base + from_edges).alias("score"))
+
+
+def _partitions_for(edges: DataFrame) -> int:
+    """Spark does not adapt the partitions of a persisted frame to its size, so choose them here."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return max(cores, edges.count() // _EDGES_PER_PARTITION)

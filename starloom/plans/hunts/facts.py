@@ -15,7 +15,7 @@ from starloom.operators.numbering import number_rows
 from starloom.operators.rows import with_values
 from starloom.operators.scd import valid_at
 from starloom.plans.hunts.dimensions import hunt_days, treasure_types, typed_treasures
-from starloom.plans.hunts.users import user_versions
+from starloom.plans.hunts.users import known_users, user_versions
 from starloom.plans.weather.hours import current_hours
 from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_days, rain_days, with_rain
 from starloom.session import run_together
@@ -65,15 +65,18 @@ class FactLookups:
     def from_sources(
         cls, sources: Sources, *, versions: bool = False, rain: bool = False
     ) -> FactLookups:
-        """Derive the lookups on the fly. User versions and rain never reject a log, so they are
-        left out unless asked for."""
-        known_users = sources.read("user_table").select("user_id").distinct()
-        return cls(
-            user_versions(sources) if versions else known_users,
-            typed_treasures(sources, treasure_types(sources.spark)),
-            hunt_days(sources),
-            rain_days(current_hours(sources.read("weather_response"))) if rain else None,
+        """Derive the lookups on the fly.
+
+        User versions and rain never reject a log, so they are left out unless asked for.
+        """
+        lookups = run_together(
+            sources.spark,
+            lambda: user_versions(sources) if versions else known_users(sources),
+            lambda: typed_treasures(sources, treasure_types(sources.spark)),
+            lambda: hunt_days(sources),
+            lambda: rain_days(current_hours(sources.read("weather_response"))) if rain else None,
         )
+        return cls(*lookups)
 
     def resolve(self, logs: DataFrame, *, every_version: bool = False) -> DataFrame:
         """Each log with the columns of all lookups, its `duration`, and a `reason`.
@@ -82,17 +85,23 @@ class FactLookups:
         version valid at its time, or is repeated for each of them with `every_version`.
         """
         is_dated = "scd_version" in self.users.columns and not every_version
+        hot_hunters, hot_treasures, hot_days = run_together(
+            logs.sparkSession,
+            lambda: hot_keys(logs, "hunter_id"),
+            lambda: hot_keys(logs, "treasure_id"),
+            lambda: {} if self.rain is None else hot_city_days(logs, self.treasures),
+        )
         rows = lookup(
             logs,
             self.users.withColumn("hunter_id", F.col("user_id")),
             "hunter_id",
             spread_by=ROW_NO,
             where=valid_at(F.col("log_time")) if is_dated else None,
+            hot=hot_hunters,
         )
-        hot = hot_keys(logs, "treasure_id")
-        rows = lookup(rows, self.treasures, "treasure_id", spread_by=ROW_NO, hot=hot)
+        rows = lookup(rows, self.treasures, "treasure_id", spread_by=ROW_NO, hot=hot_treasures)
         if self.rain is not None:
-            rows = with_rain(rows, self.rain, hot_city_days(logs, self.treasures))
+            rows = with_rain(rows, self.rain, hot_days)
         rows = rows.withColumn("date", F.to_date("session_start"))
         return rows.join(F.broadcast(self.days), "date", "left").withColumns(
             {
@@ -145,9 +154,12 @@ def legacy_facts(sources: Sources) -> DataFrame:
     matched only logs of hour 0, and gave them all the first category whose name occurs among the
     weather labels, which `With Rain` never does.
     """
-    label = F.col("weather_type")
-    matched_id = F.when(label == NO_RAIN, DRY_ID).when(label == UNKNOWN_WEATHER, UNKNOWN_ID)
-    rain_id = current_hours(sources.read("weather_response")).agg(F.min(matched_id)).first()[0]
+    hours = current_hours(sources.read("weather_response"))
+
+    def occurs(label: str) -> bool:
+        return not hours.where(F.col("weather_type") == label).isEmpty()
+
+    rain_id = DRY_ID if occurs(NO_RAIN) else UNKNOWN_ID if occurs(UNKNOWN_WEATHER) else None
     logs = sources.read("treasure_log").where(F.hour("log_time") == 0)
     facts = FactLookups.from_sources(sources, versions=True).facts(logs, every_version=True)
     return facts.withColumn("rain_id", F.lit(rain_id).cast("bigint")).where("rain_id IS NOT NULL")

@@ -46,13 +46,13 @@ _SUMMARY_COMBINERS = {"found_count": F.sum, "total_duration": F.sum, "last_batch
 @temporary_stages()
 def append_new_facts(table: Table, finds: DataFrame, lookups: FactLookups) -> None:
     """Append the finds that the table lacks, numbered on from its highest key."""
-    facts = lookups.facts(finds).withColumn("batch_month", month_start("received_at"))
-    facts = facts.select("log_time", *(name for name in table.columns if name in facts.columns))
     after = 0
     if table.is_loaded():
         stored = table.read()
-        facts = facts.join(stored, "log_id", "left_anti")
+        finds = staged(finds.join(stored, "log_id", "left_anti"))
         after = highest_key(stored, "treasure_found_id")
+    facts = lookups.facts(finds).withColumn("batch_month", month_start("received_at"))
+    facts = facts.select("log_time", *(name for name in table.columns if name in facts.columns))
     numbered = number_rows(facts, ["batch_month", *FACT_ORDER], "treasure_found_id", after)
     for month in batch_labels(numbered, "batch_month"):
         table.append(numbered.where(F.col("batch_month") == month))
@@ -63,7 +63,8 @@ def refresh_daily_summary(table: Table, finds: DataFrame, lookups: FactLookups)
     """Add the finds received since the last refresh to the totals per day, difficulty and terrain.
 
     Each merge records the arrival time of its last find. A replayed batch is therefore ignored,
-    while the rest of a month that was merged in part still counts.
+    while the rest of a month that was merged in part still counts. A find is judged once, against
+    the lookups of that run; truncate the table to count again after the dimensions were repaired.
     """
     if merged_until := table.loaded_until():
         finds = finds.where(F.col("received_at") > local_time(merged_until))

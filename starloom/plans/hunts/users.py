@@ -49,6 +49,11 @@ def with_home(users: DataFrame, sources: Sources) -> DataFrame:
     return homes.withColumn("address", address)
 
 
+def known_users(sources: Sources) -> DataFrame:
+    """The id of every user that any extract has."""
+    return sources.read("user_table").select("user_id").distinct()
+
+
 def latest_users(sources: Sources, *columns: str) -> DataFrame:
     """Each user's id with the given columns of the last extract that had them."""
     users = sources.read("user_table").select("user_id", "extracted_at", *columns)

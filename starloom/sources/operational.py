@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.files import matching_paths
+from starloom.sources.warehouse import Table, TableSpec
+
 # Values of `treasure_log.log_type`; 0 is a note.
 NOT_FOUND, FOUND = 1, 2
 
@@ -66,16 +67,32 @@ def is_search() -> Column:
     return F.col("log_type").isin(NOT_FOUND, FOUND)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """A folder that holds each table as `<name>.parquet`, a file or a folder of files."""
+    """The operational tables in a data folder.
+
+    A table is what another system delivers as `<name>.parquet`, a file or a folder of files, plus
+    what jobs have landed. Its files are listed once, so all steps of a job see the same rows.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, str(folder).rstrip("/")
+        self._listed: dict[str, DataFrame] = {}
+
+    def landed(self, name: str) -> Table:
+        """Where jobs put rows of the table, by appending or replacing."""
+        return Table(self.spark, f"{self.folder}/{name}", TableSpec(name, SCHEMAS[name]))
+
+    def has(self, name: str) -> bool:
+        """Whether the table is there."""
+        return bool(self._paths(name))
 
     def raw(self, name: str) -> DataFrame:
         """The table under the column names of the operational system."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._listed:
+            if not (paths := self._paths(name)):
+                raise FileNotFoundError(f"there is no table {name} in {self.folder}")
+            self._listed.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(*paths))
+        return self._listed[name]
 
     def read(self, name: str) -> DataFrame:
         """The table with its keys under their warehouse names, such as `log_id` for `id`."""
@@ -86,13 +103,18 @@ class Sources:
         return self.read("treasure_log").where(is_find())
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as `read`, as a stream that picks up files as they arrive."""
+        """Like `read`, but as a stream that picks up delivered files as they arrive."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return _for_warehouse(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
 
+    def _paths(self, name: str) -> list[str]:
+        found = matching_paths(self.spark, f"{self.folder}/{name}{{,.parquet}}")
+        delivered = [path for path in found if path.endswith(".parquet")]
+        return delivered if delivered == found else delivered + self.landed(name).folders()
+
 
 def _for_warehouse(rows: DataFrame, name: str) -> DataFrame:
     if name in _NUMBERED_TABLES:

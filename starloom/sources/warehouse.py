@@ -140,11 +140,14 @@ class Table:
         if len(self._live_writes()) > 1:
             self.replace(self.read())
 
+    def folders(self) -> list[str]:
+        """The writes that make up the current rows; plain Parquet unless there are open upserts."""
+        return [write.folder for write in self._live_writes()]
+
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention job to remove while no load runs."""
-        live = {write.folder for write in self._live_writes()}
-        folders = files.matching_paths(self.spark, f"{self.path}/write=*")
-        return [folder for folder in folders if folder not in live]
+        written = files.matching_paths(self.spark, f"{self.path}/write=*")
+        return sorted(set(written) - set(self.folders()))
 
     def _writes(self) -> list[_Write]:
         markers = files.matching_paths(self.spark, f"{self.path}/write=*/_SUCCESS")

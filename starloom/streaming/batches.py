@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.measures import Combiners, combine
+from starloom.sources.inline import batch_labels
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec, Warehouse
@@ -53,10 +55,14 @@ class Feed:
 
 
 def with_stored_totals(table: Table, additions: DataFrame, combiners: Combiners) -> DataFrame:
-    """The new totals of the keys in `additions`, which has one row per key of the table."""
+    """The new totals of the keys in `additions`, which has one row per key of the table.
+
+    Of a partitioned table, only the partitions that the additions fall in are read.
+    """
     if not table.is_loaded():
         return additions
-    key = list(table.spec.key)
-    additions = staged(additions)
-    stored = table.read().join(additions, key, "left_semi").select(*additions.columns)
-    return combine(stored.union(additions), key, combiners)
+    key, additions, stored = list(table.spec.key), staged(additions), table.read()
+    if partition := table.spec.partition_by:
+        stored = stored.where(F.col(partition).isin(batch_labels(additions, partition)))
+    touched = stored.join(additions, key, "left_semi").select(*additions.columns)
+    return combine(touched.union(additions), key, combiners)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import hour_number, hour_start
+from starloom.functions.dates import hour_number, hour_start, month_start
 from starloom.functions.labels import experience_level
 from starloom.operators.measures import combine
 from starloom.operators.rows import with_values
 from starloom.plans.hunts.facts import REJECTED_FINDS, FactLookups
 from starloom.plans.logs import with_treasure
-from starloom.sources.operational import is_find
+from starloom.sources.operational import Sources, is_find
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec
 from starloom.streaming.batches import Feed, with_stored_totals
@@ -30,8 +30,9 @@ LIVE_REJECTED_FINDS = TableSpec("live_rejected_finds", REJECTED_FINDS.schema)
 CITY_ACTIVITY = TableSpec(
     "live_city_activity",
     """city_id binary, hour_start timestamp_ntz, log_count bigint, found_count bigint,
-    late_count bigint""",
-    key=("city_id", "hour_start"),
+    late_count bigint, month date""",
+    key=("month", "city_id", "hour_start"),
+    partition_by="month",
 )
 HUNTER_TIERS = TableSpec(
     "live_hunter_tiers",
@@ -71,7 +72,8 @@ def follow_city_activity(feed: Feed) -> DataFrame:
     table = feed.warehouse.table(CITY_ACTIVITY)
 
     def apply(logs: DataFrame, batch: int) -> None:
-        logs = with_treasure(with_values(logs, "log_time"), feed.sources, "city_id")
+        as_of_now = Sources(feed.sources.spark, feed.sources.folder)
+        logs = with_treasure(with_values(logs, "log_time"), as_of_now, "city_id")
         due = F.col("log_time") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
         counts = (
             with_values(logs, "city_id")
@@ -81,11 +83,12 @@ def follow_city_activity(feed: Feed) -> DataFrame:
                 F.count_if(is_find()).alias("found_count"),
                 F.count_if(F.col("received_at") > due).alias("late_count"),
             )
+            .withColumn("month", month_start("hour_start"))
         )
         table.upsert(with_stored_totals(table, counts, _ACTIVITY_TOTALS), batch)
 
     feed.run("treasure_log", CITY_ACTIVITY, apply)
-    return table.read()
+    return table.read().drop("month")
 
 
 def follow_hunter_tiers(feed: Feed) -> DataFrame:

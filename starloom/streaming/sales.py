@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import local_time, month_start
 from starloom.operators.rows import first_per_key, with_values
 from starloom.operators.scd import VERSION_SCHEMA
 from starloom.plans.sales.loads import REP_VERSIONING
@@ -28,23 +29,31 @@ COUNTED_ORDERS = TableSpec(
 )
 DAILY_REVENUE = TableSpec(
     "live_daily_revenue",
-    "order_date date, sales_rep_id bigint, order_count bigint, revenue decimal(28,2)",
-    key=("order_date", "sales_rep_id"),
+    "order_date date, sales_rep_id bigint, order_count bigint, revenue decimal(28,2), month date",
+    key=("month", "order_date", "sales_rep_id"),
+    partition_by="month",
 )
 
+_REVENUE_TOTALS = {"order_count": F.sum, "revenue": F.sum}
+
 
 def follow_reps(feed: Feed) -> DataFrame:
     """Keep the versions of each rep.
 
     Files do not always arrive in the order of their extracts, and a late row can split a version.
-    So the rows are kept, and a batch replaces the versions of its reps with ones from all of them.
+    So the rows are kept, and a batch redoes its reps' versions from its earliest extract on.
     """
     seen, versions = feed.warehouse.table(REP_EXTRACT_ROWS), feed.warehouse.table(LIVE_REPS)
 
     def apply(rows: DataFrame, batch: int) -> None:
         seen.append(rows, batch)
-        history = seen.read().join(rows, "sales_rep_id", "left_semi")
-        versions.upsert(REP_VERSIONING.versions(history), batch)
+        if versions.is_loaded() and (earliest := rows.agg(F.min("extracted_at")).first()[0]):
+            is_redone = F.col("extracted_at") >= local_time(earliest)
+            openings = versions.read().withColumnRenamed("scd_start", "extracted_at")
+            settled = openings.where(~is_redone).select(*seen.columns)
+            history = settled.union(seen.read().where(is_redone))
+            rows = history.join(rows, "sales_rep_id", "left_semi")
+        versions.upsert(REP_VERSIONING.versions(rows), batch)
 
     feed.run("sales_rep", LIVE_REPS, apply)
     return versions.read()
@@ -59,22 +68,30 @@ def follow_daily_revenue(feed: Feed) -> DataFrame:
     counted, totals = feed.warehouse.table(COUNTED_ORDERS), feed.warehouse.table(DAILY_REVENUE)
 
     def apply(orders: DataFrame, batch: int) -> None:
-        orders = with_values(orders, *DAILY_REVENUE.key).select(*counted.columns)
+        orders = with_values(orders, "order_date", "sales_rep_id").select(*counted.columns)
         changes = staged(
             first_per_key(orders, ["order_id"], "entered_at")
             .join(counted.read().select("order_id", F.struct("*").alias("old")), "order_id", "left")
             .where("old IS NULL OR entered_at < old.entered_at")
         )
-        added = changes.select(*counted.columns, F.lit(1).alias("sign"))
-        removed = changes.where("old IS NOT NULL").select("old.*", F.lit(-1).alias("sign"))
-        differences = added.union(removed).groupBy(*DAILY_REVENUE.key)
-        differences = differences.agg(
-            F.sum("sign").alias("order_count"),
-            money_total(F.col("sign") * F.col("amount")).alias("revenue"),
-        )
-        new = with_stored_totals(totals, differences, {"order_count": F.sum, "revenue": F.sum})
+        new = with_stored_totals(totals, _revenue_differences(changes), _REVENUE_TOTALS)
         totals.upsert(new.where("order_count > 0"), batch, cleared=new.where("order_count = 0"))
         counted.upsert(changes, batch)
 
     feed.run("sales_order", DAILY_REVENUE, apply)
-    return totals.read()
+    return totals.read().drop("month")
+
+
+def _revenue_differences(changes: DataFrame) -> DataFrame:
+    """What the changed orders add to the totals, less what their `old` rows had added."""
+    added = changes.drop("old").withColumn("sign", F.lit(1))
+    removed = changes.where("old IS NOT NULL").select("old.*").withColumn("sign", F.lit(-1))
+    return (
+        added.unionByName(removed)
+        .withColumn("month", month_start("order_date"))
+        .groupBy(*DAILY_REVENUE.key)
+        .agg(
+            F.sum("sign").alias("order_count"),
+            money_total(F.col("sign") * F.col("amount")).alias("revenue"),
+        )
+    )

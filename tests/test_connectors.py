@@ -4,7 +4,7 @@ import io
 import json
 import uuid
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 from pathlib import Path
 from urllib.error import HTTPError
@@ -15,13 +15,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans.extracts import jobs as extracts
+from starloom.plans.extracts.landing import RESPONSE_DIMENSIONS, RESPONSE_FACT, schema_at_source
+from starloom.plans.sales.jobs import sales_warehouse_run
 from starloom.plans.treasures.jobs import treasure_documents
 from starloom.plans.weather.archive import UNITS, monthly_requests
-from starloom.plans.weather.jobs import fetch_weather
+from starloom.plans.weather.jobs import fetch_weather, weather_hours
 from starloom.sources import web
 from starloom.sources.database import Database
+from starloom.sources.inline import inline_rows
 from starloom.sources.operational import Sources
-from tests.support import assert_same_rows, duck, tuples, uid, write_tables
+from tests.odd_tables import weather_body
+from tests.support import add_file, assert_same_rows, duck, tuples, uid, write_tables
 
 
 @pytest.fixture
@@ -93,6 +97,18 @@ def test_fetching_again_asks_only_for_what_failed(spark, tmp_path, warehouse_dir
     }
 
 
+def test_replies_fetched_into_the_data_folder_feed_the_hourly_rows(spark, tmp_path):
+    add_file(tmp_path, "city", [{"city_id": uid(1), "latitude": 1.0, "longitude": 1.0}])
+    add_file(tmp_path, "treasure", [{"id": uid(1), "city_city_id": uid(1)}])
+    data, body = str(tmp_path), weather_body(datetime(2024, 1, 1), [0.0, 2.0])
+    with pytest.raises(FileNotFoundError, match="weather_response"):
+        weather_hours(spark, data)
+    plan = {"archive_url": "", "start_year": 2024, "today": date(2024, 1, 2)}
+    fetch_weather(spark, data, data, transport=lambda url: (200, body), **plan)
+    hours = weather_hours(spark, data).select("hour", "weather_type")
+    assert_same_rows(hours, [(0, "NO RAIN"), (1, "RAIN")])
+
+
 @pytest.mark.parametrize("readers", [1, 5])
 def test_an_extract_has_every_row_once(spark, data_sets, database, readers):
     logs = Sources(spark, data_sets["odd"]).raw("treasure_log")
@@ -121,6 +137,44 @@ def test_the_database_evaluates_a_query(spark, database, split_by):
     assert_same_rows(result, [(0, 4), (1, 3), (2, 3)])
 
 
+def test_the_sales_star_follows_a_database_that_is_landed_day_by_day(spark, database, tmp_path):
+    data, warehouse = str(tmp_path / "data"), str(tmp_path / "warehouse")
+    first, corrected, second = ((n, "2024-01-01", "Bo", 7, x) for n, x in ((1, 5), (1, 6), (2, 9)))
+    days = {
+        datetime(2024, 1, 2): ([(7, "Ada", "East")], [first]),
+        datetime(2024, 1, 3): ([(7, "Ada", "West")], [first, corrected, second]),
+    }
+    for day, tables in days.items():
+        for name, rows in zip(("sales_rep", "sales_order"), tables):
+            table = f"{name}_{day.day}"
+            database.append(inline_rows(spark, rows, schema_at_source(name)), table, writers=1)
+            extracts.land_table(spark, database.url, data, name=name, table=table, load_time=day)
+        runs = sales_warehouse_run(spark, data, warehouse)
+    assert_same_rows(runs, [(min(days), 1, 0, 1, 5), (max(days), 0, 1, 1, 9)])
+    assert Sources(spark, data).read("sales_order").count() == 3
+
+
+def test_a_landed_log_keeps_the_time_of_its_first_arrival(spark, database, tmp_path):
+    name, days = "treasure_log", [datetime(2024, 1, 1), datetime(2024, 1, 2)]
+    for day in days:
+        log = [(uid(day.day), *[None] * 5)]
+        database.append(inline_rows(spark, log, schema_at_source(name)), name, writers=1)
+        landed = extracts.land_table(spark, database.url, str(tmp_path), name=name, load_time=day)
+    assert [log.received_at for log in landed.orderBy("id").collect()] == days
+
+
+def test_responses_survive_a_round_trip_through_their_star(spark, data_sets, database, tmp_path):
+    responses = Sources(spark, data_sets["odd"]).read("survey_response")
+    dimensions = RESPONSE_DIMENSIONS.values()
+    keys = {key: F.hash(F.to_json(F.struct(*names))) for key, *names in dimensions}
+    fact = responses = responses.withColumns(keys)
+    for table, (key, *names) in RESPONSE_DIMENSIONS.items():
+        database.append(responses.select(key, *names).distinct(), table, writers=1)
+        fact = fact.drop(*names)
+    database.append(fact, RESPONSE_FACT, writers=1)
+    assert_same_rows(extracts.land_responses(spark, database.url, str(tmp_path), 2), responses)
+
+
 def test_documents_are_nested_keep_nulls_and_lie_in_ranges(spark, data_sets, warehouse_dir):
     treasure_documents(spark, data_sets["usual"], warehouse_dir, shards=4)
     names = defaultdict(list)

@@ -9,7 +9,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from starloom.plans.extracts.jobs import read_geo_xml
+from starloom.plans.extracts.jobs import land_xml_files
 from starloom.plans.geography import imports, jobs
 from starloom.sources.warehouse import Warehouse
 from tests.odd_tables import city_element
@@ -200,5 +200,5 @@ def test_a_folder_of_files_imports_like_the_table_of_documents(spark, data_sets,
     not_utf8 = f"<CountryList><country>{city_element(1, 'Å')}</country></CountryList>"
     (tmp_path / "latin.xml").write_bytes(not_utf8.encode("latin-1"))
     expected = [(file_id + 1, *rest) for file_id, *rest in xml_geography(data_sets["odd"])]
-    columns = "file_id position city_id city_name country_name country_code status".split()
-    assert_same_rows(read_geo_xml(spark, str(tmp_path)).select(columns), expected)
+    land_xml_files(spark, str(tmp_path), str(tmp_path / "data"))
+    assert_same_rows(jobs.xml_geography(spark, str(tmp_path / "data")), expected)
