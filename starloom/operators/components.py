@@ -61,7 +61,8 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     joined = edges
     for end, other in ("ab", "ba"):
         table = leaders.toDF(end, f"leader_of_{end}")
-        joined = lookup(joined, table, end, "inner", spread_by=other, hot=hot_keys(edges, end))
+        hot = hot_keys(edges, end, table)
+        joined = lookup(joined, table, end, "inner", spread_by=other, hot=hot)
     return joined.select("leader_of_a", "leader_of_b").toDF("a", "b")
 
 

@@ -52,7 +52,7 @@ class EffectsModel:
         scored = rows.withColumn("prediction", F.lit(self.mean))
         with_effect = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
         for factor, effects in self.effects.items():
-            hot = hot_keys(rows, factor)
+            hot = hot_keys(rows, factor, effects)
             scored = lookup(scored, effects, factor, spread_by=spread_by, hot=hot)
             scored = scored.withColumn("prediction", with_effect).drop("effect")
         return scored

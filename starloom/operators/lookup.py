@@ -44,11 +44,11 @@ def lookup(
 
     `how` is left, inner, left_semi or left_anti, and `where` an extra join condition. `spread_by`
     names columns that vary among the rows of one key; the salt is their hash, so a retried task
-    sends each row to the same place. `hot` defaults to `hot_keys(rows, on)`; pass it where `rows`
-    is expensive and a plain scan has the same keys. It affects balance only, never the result.
+    sends each row to the same place. `hot` comes from `hot_keys`; pass it where `rows` is expensive
+    and a plain scan has the same keys. It affects balance only, never the result.
     """
     keys = _names(on)
-    hot = hot_keys(rows, keys) if hot is None else hot
+    hot = hot_keys(rows, keys, table) if hot is None else hot
     if hot:
         types = {key: rows.schema[key].dataType for key in keys}
         table = table.withColumns({key: F.col(key).cast(types[key]) for key in keys})
@@ -74,9 +74,14 @@ def replicated(table: DataFrame, on: str | Sequence[str], hot: HotKeys) -> DataF
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), _pieces(on, hot) - 1)))
 
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
-    """Find the hot keys from a sample of the rows; a small input has none that matter."""
-    return {} if is_small(rows) else hot_keys_of_sample(key_sample(rows), on)
+def hot_keys(rows: DataFrame, on: str | Sequence[str], table: DataFrame | None = None) -> HotKeys:
+    """Find the hot keys from a sample of the rows.
+
+    None matter if the rows are few, or if the `table` to be joined is small enough to broadcast.
+    """
+    if is_small(rows) or (table is not None and is_small(table)):
+        return {}
+    return hot_keys_of_sample(key_sample(rows), on)
 
 
 def key_sample(rows: DataFrame) -> DataFrame:

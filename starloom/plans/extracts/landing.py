@@ -70,6 +70,7 @@ def joined_responses(database: Database, readers: int) -> DataFrame:
     attributes = {name for _, *names in RESPONSE_DIMENSIONS.values() for name in names}
     rows = fact = fetch(RESPONSE_FACT, *(name for name in fields.names if name not in attributes))
     for table, (key, *names) in RESPONSE_DIMENSIONS.items():
-        dimension, hot = fetch(table, key, *names), hot_keys(fact, key)
+        dimension = fetch(table, key, *names)
+        hot = hot_keys(fact, key, dimension)
         rows = lookup(rows, dimension, key, spread_by="survey_sk", hot=hot)
     return rows

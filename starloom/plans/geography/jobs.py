@@ -9,7 +9,7 @@ from starloom.operators.rows import hex_ids
 from starloom.plans.geography import documents, imports, places, scripts
 from starloom.sources.exports import write_lines
 from starloom.sources.operational import Sources
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Warehouse
 
 _COUNTRY_COLUMNS = ("code", "code3", "name")
@@ -30,6 +30,7 @@ def _export_script(script: DataFrame, name: str, warehouse_dir: str | None) -> D
     return script
 
 
+@temporary_stages()
 def xml_countries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def xml_countries(
     return warehouse.replace(imports.IMPORTED_COUNTRIES, documents.countries(accepted))
 
 
+@temporary_stages()
 def xml_cities(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Import every city element of the delivered documents, decoding ids and coordinates."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -46,6 +48,7 @@ def xml_cities(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return hex_ids(warehouse.replace(imports.IMPORTED_CITIES, documents.cities(accepted)))
 
 
+@temporary_stages()
 def xml_geography(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

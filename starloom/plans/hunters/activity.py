@@ -86,7 +86,7 @@ def finds_between_countries(sources: Sources) -> DataFrame:
     )
     treasures = with_country(sources.read("treasure"), "treasure_id", "treasure_country")
     finds = with_values(sources.finds(), "log_time")
-    at_the_time, hot = valid_at(F.col("log_time")), hot_keys(finds, "hunter_id")
+    at_the_time, hot = valid_at(F.col("log_time")), hot_keys(finds, "hunter_id", homes)
     rows = lookup(finds, treasures, "treasure_id", "inner", spread_by=ROW_NO)
     rows = lookup(rows, homes, "hunter_id", "inner", spread_by=ROW_NO, where=at_the_time, hot=hot)
     return rows.groupBy("home_country", "treasure_country").agg(
@@ -97,11 +97,9 @@ def finds_between_countries(sources: Sources) -> DataFrame:
 def find_rate_by_rain_terrain(sources: Sources) -> DataFrame:
     """How searches spread over the terrains, and how often they succeed, in each weather."""
     searches = with_values(sources.read("treasure_log").where(is_search()), "log_time")
-    searches = with_rain(
-        with_treasure(searches, sources, "terrain", "city_id"),
-        rain_days(current_hours(sources.read("weather_response"))),
-        hot_city_days(searches, sources.read("treasure")),
-    )
+    days = rain_days(current_hours(sources.read("weather_response")))
+    hot = hot_city_days(searches, sources.read("treasure"), days)
+    searches = with_rain(with_treasure(searches, sources, "terrain", "city_id"), days, hot)
     in_category = F.sum("search_count").over(Window.partitionBy("rain_category"))
     return (
         searches.groupBy("terrain", "rain_category")

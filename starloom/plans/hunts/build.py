@@ -18,7 +18,7 @@ from starloom.plans.weather.hours import WEATHER_HOURS, current_hours, load_hour
 from starloom.plans.weather.rain import rain_days
 from starloom.session import run_together
 from starloom.sources.operational import Sources
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Warehouse
 
 STAR_TABLES = (
@@ -75,6 +75,7 @@ def load_dimensions(
     return facts.FactLookups(*loaded)
 
 
+@temporary_stages()
 def build_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
     """Store dimensions and weather, then the fact, and raise if a key of the star is broken."""
     lookups = load_dimensions(sources, warehouse, lambda: load_hours(sources, warehouse, load_time))

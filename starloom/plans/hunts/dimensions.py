@@ -56,13 +56,10 @@ def treasure_shapes(sources: Sources) -> DataFrame:
     Its visibility is that of its most visible stage.
     """
     bridge = sources.read("treasure_stages")
-    stages = lookup(
-        bridge.groupBy("treasure_id", "stage_id").count(),
-        sources.read("stage").select("stage_id", "visibility"),
-        "stage_id",
-        spread_by="treasure_id",
-        hot=hot_keys(bridge, "stage_id"),
-    )
+    known = sources.read("stage").select("stage_id", "visibility")
+    uses = bridge.groupBy("treasure_id", "stage_id").count()
+    hot = hot_keys(bridge, "stage_id", known)
+    stages = lookup(uses, known, "stage_id", spread_by="treasure_id", hot=hot)
     shapes = stages.groupBy("treasure_id").agg(
         F.sum("count").try_cast("int").alias("size"), F.max("visibility").alias("visibility")
     )

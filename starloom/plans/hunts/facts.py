@@ -15,12 +15,12 @@ from starloom.operators.numbering import number_rows
 from starloom.operators.rows import with_values
 from starloom.operators.scd import valid_at
 from starloom.plans.hunts.dimensions import hunt_days, treasure_types, typed_treasures
-from starloom.plans.hunts.users import known_users, user_versions
+from starloom.plans.hunts.users import USER_ATTRIBUTES, user_versions
 from starloom.plans.weather.hours import current_hours
 from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_days, rain_days, with_rain
 from starloom.session import run_together
 from starloom.sources.operational import ROW_NO, Sources
-from starloom.sources.scratch import temporary_stages
+from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 # Facts are numbered in this order.
@@ -62,21 +62,28 @@ class FactLookups:
     rain: DataFrame | None = None
 
     @classmethod
-    def from_sources(
-        cls, sources: Sources, *, versions: bool = False, rain: bool = False
-    ) -> FactLookups:
-        """Derive the lookups on the fly.
+    def from_sources(cls, sources: Sources, *columns: str) -> FactLookups:
+        """Derive the lookups from the operational tables, side by side.
 
-        User versions and rain never reject a log, so they are left out unless asked for.
+        User versions and rain never reject a log, so they are derived only for the `columns` that
+        need them. The lookups are staged: knowing their size, Spark can spare the log a shuffle.
         """
-        lookups = run_together(
-            sources.spark,
-            lambda: user_versions(sources) if versions else known_users(sources),
-            lambda: typed_treasures(sources, treasure_types(sources.spark)),
-            lambda: hunt_days(sources),
-            lambda: rain_days(current_hours(sources.read("weather_response"))) if rain else None,
-        )
-        return cls(*lookups)
+
+        def users() -> DataFrame:
+            attributes = sorted(USER_ATTRIBUTES.intersection(columns))
+            if attributes or "scd_version" in columns:
+                return staged(user_versions(sources, *attributes))
+            return staged(sources.read("user_table").select("user_id").distinct())
+
+        def treasures() -> DataFrame:
+            return staged(typed_treasures(sources, treasure_types(sources.spark)))
+
+        def rain() -> DataFrame | None:
+            if {"rain_id", "rain_category"}.isdisjoint(columns):
+                return None
+            return staged(rain_days(current_hours(sources.read("weather_response"))))
+
+        return cls(*run_together(sources.spark, users, treasures, lambda: hunt_days(sources), rain))
 
     def resolve(self, logs: DataFrame, *, every_version: bool = False) -> DataFrame:
         """Each log with the columns of all lookups, its `duration`, and a `reason`.
@@ -87,9 +94,9 @@ class FactLookups:
         is_dated = "scd_version" in self.users.columns and not every_version
         hot_hunters, hot_treasures, hot_days = run_together(
             logs.sparkSession,
-            lambda: hot_keys(logs, "hunter_id"),
-            lambda: hot_keys(logs, "treasure_id"),
-            lambda: {} if self.rain is None else hot_city_days(logs, self.treasures),
+            lambda: hot_keys(logs, "hunter_id", self.users),
+            lambda: hot_keys(logs, "treasure_id", self.treasures),
+            lambda: {} if self.rain is None else hot_city_days(logs, self.treasures, self.rain),
         )
         rows = lookup(
             logs,
@@ -116,7 +123,6 @@ class FactLookups:
         return with_values(self.resolve(logs, every_version=every_version), *_REQUIRED.values())
 
 
-@temporary_stages()
 def load_facts(
     finds: DataFrame,
     lookups: FactLookups,
@@ -161,5 +167,5 @@ def legacy_facts(sources: Sources) -> DataFrame:
 
     rain_id = DRY_ID if occurs(NO_RAIN) else UNKNOWN_ID if occurs(UNKNOWN_WEATHER) else None
     logs = sources.read("treasure_log").where(F.hour("log_time") == 0)
-    facts = FactLookups.from_sources(sources, versions=True).facts(logs, every_version=True)
+    facts = FactLookups.from_sources(sources, "scd_version").facts(logs, every_version=True)
     return facts.withColumn("rain_id", F.lit(rain_id).cast("bigint")).where("rain_id IS NOT NULL")

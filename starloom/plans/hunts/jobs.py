@@ -18,7 +18,9 @@ from starloom.plans.hunts.facts import FactLookups
 from starloom.plans.hunts.star import LiveStar, Star, StoredStar
 from starloom.plans.weather.hours import REQUEST_KEY, current_hours, hourly_rows
 from starloom.plans.weather.rain import rain_days
+from starloom.session import run_together
 from starloom.sources.operational import Sources
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Warehouse
 
 # Scheduled runs pass their own time. The fixed default makes a run without one repeatable.
@@ -98,9 +100,11 @@ def dim_user_snapshot(
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active version, flagged where its tier has fallen behind their finds."""
     sources = Sources(spark, data_dir)
-    return hex_ids(users.current_versions(users.user_versions(sources), sources))
+    versions = users.user_versions(sources, "address", "experience_level")
+    return hex_ids(users.current_versions(versions, sources))
 
 
+@temporary_stages()
 def fact_treasure_found(
     spark: SparkSession,
     data_dir: str,
@@ -123,6 +127,7 @@ def fact_treasure_found_literal(spark: SparkSession, data_dir: str) -> DataFrame
     return hex_ids(legacy)
 
 
+@temporary_stages()
 def rejected_finds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -132,6 +137,7 @@ def rejected_finds(
     return hex_ids(Warehouse(spark, warehouse_dir).replace(facts.REJECTED_FINDS, rejected))
 
 
+@temporary_stages()
 def fact_incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -142,6 +148,7 @@ def fact_incremental_load(
     return hex_ids(table.read())
 
 
+@temporary_stages()
 def fact_rain_restatement(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -155,13 +162,16 @@ def fact_rain_restatement(
     stored = warehouse.table(facts.FACT_TREASURE_FOUND if has_star else upkeep.FACT_WEATHER)
     if not stored.is_loaded():
         first_hours = hourly_rows(first_per_key(replies, REQUEST_KEY, "fetched_at"))
-        lookups = replace(FactLookups.from_sources(sources), rain=rain_days(first_hours))
-        stored.replace(lookups.facts(sources.finds()))
+        lookups, rain = run_together(
+            spark, lambda: FactLookups.from_sources(sources), lambda: staged(rain_days(first_hours))
+        )
+        stored.replace(replace(lookups, rain=rain).facts(sources.finds()))
     restatements = warehouse.table(upkeep.RAIN_RESTATEMENTS)
     upkeep.restate_rain(stored, rain_days(current_hours(replies)), restatements)
     return hex_ids(restatements.read())
 
 
+@temporary_stages()
 def daily_summary_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -172,6 +182,7 @@ def daily_summary_refresh(
     return table.read()
 
 
+@temporary_stages()
 def finds_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store dashboard totals for every subset of difficulty, weekday, rain and tier."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -25,7 +25,9 @@ FINDS_CUBE = TableSpec(
 
 
 def _most_found(finds: DataFrame, by: Column | str) -> DataFrame:
-    return finds.groupBy(by).agg(F.count("*").alias("found_count")).orderBy(F.desc("found_count"))
+    counts = finds.groupBy(by).agg(F.count("*").alias("found_count"))
+    # Most groups share a few low counts; the second sort key lets the sort split them.
+    return counts.orderBy(F.desc("found_count"), counts.columns[0])
 
 
 def _caches_searched(star: Star, *by: str) -> DataFrame:

@@ -16,13 +16,10 @@ from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.numbering import number_rows
 from starloom.plans.hunts.dimensions import DIM_DAY, DIM_RAIN, DIM_TREASURE_TYPE
 from starloom.plans.hunts.facts import FACT_ORDER, FACT_TREASURE_FOUND, FactLookups
-from starloom.plans.hunts.users import DIM_USER
+from starloom.plans.hunts.users import DIM_USER, USER_ATTRIBUTES
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import Warehouse
 
-_USER_ATTRIBUTES = {"first_name", "last_name", "address", "experience_level", "is_dedicator"}
-_RAIN_COLUMNS = {"rain_id", "rain_category"}
-
 
 class Star(Protocol):
     def finds(self, *columns: str) -> DataFrame:
@@ -36,15 +33,9 @@ class LiveStar:
     sources: Sources
 
     def finds(self, *columns: str) -> DataFrame:
-        wanted = set(columns)
-        lookups = FactLookups.from_sources(
-            self.sources,
-            versions=bool(wanted & {*_USER_ATTRIBUTES, "scd_version"}),
-            rain=bool(wanted & _RAIN_COLUMNS),
-        )
-        facts = lookups.facts(self.sources.finds())
-        if "treasure_found_id" in wanted:
-            narrow = facts.select(*sorted({*wanted, *FACT_ORDER} - {"treasure_found_id"}))
+        facts = FactLookups.from_sources(self.sources, *columns).facts(self.sources.finds())
+        if "treasure_found_id" in columns:
+            narrow = facts.select(*sorted({*columns, *FACT_ORDER} - {"treasure_found_id"}))
             facts = number_rows(narrow, FACT_ORDER, "treasure_found_id")
         return facts.select(*columns)
 
@@ -68,8 +59,8 @@ class StoredStar:
         for dimension, key in bounded_dimensions:
             if wanted & set(dimension.columns):
                 rows = rows.join(F.broadcast(dimension), key)
-        if attributes := sorted(wanted & _USER_ATTRIBUTES):
+        if attributes := sorted(wanted & USER_ATTRIBUTES):
             users = self.warehouse.read(DIM_USER).select("user_sk", *attributes)
-            hot = hot_keys(facts, "user_sk")
+            hot = hot_keys(facts, "user_sk", users)
             rows = lookup(rows, users, "user_sk", "inner", spread_by="treasure_found_id", hot=hot)
         return rows.select(*columns)

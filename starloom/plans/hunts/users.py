@@ -13,7 +13,7 @@ from starloom.functions.labels import FIRST_TIER, experience_level, yes_no
 from starloom.functions.text import full_address
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.rows import last_per_key, with_values
-from starloom.operators.scd import VERSION_SCHEMA, Scd2, next_load, pending_loads
+from starloom.operators.scd import VERSION_COLUMNS, VERSION_SCHEMA, Scd2, next_load, pending_loads
 from starloom.sources.inline import batch_labels
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import TableSpec, Warehouse
@@ -26,6 +26,7 @@ DIM_USER = TableSpec(
 )
 # A new name or tier alone opens no version; it is picked up with the next tracked change.
 USER_VERSIONING = Scd2("user_id", ("address", "is_dedicator"), "user_sk", "first_start")
+USER_ATTRIBUTES = {"first_name", "last_name", "address", "experience_level", "is_dedicator"}
 
 DIM_USER_SNAPSHOT = TableSpec(
     "dim_user_snapshot",
@@ -43,17 +44,12 @@ def with_home(users: DataFrame, sources: Sources) -> DataFrame:
     )
     cities = sources.read("city").select("city_id", "city_name", "country_code")
     places = lookup(cities, countries, "country_code", spread_by="city_id")
-    hot = hot_keys(sources.read("user_table"), "city_id")
+    hot = hot_keys(sources.read("user_table"), "city_id", places)
     homes = lookup(users, places, "city_id", spread_by="user_id", hot=hot)
     address = full_address("number", "street", "city_name", "country_name")
     return homes.withColumn("address", address)
 
 
-def known_users(sources: Sources) -> DataFrame:
-    """The id of every user that any extract has."""
-    return sources.read("user_table").select("user_id").distinct()
-
-
 def latest_users(sources: Sources, *columns: str) -> DataFrame:
     """Each user's id with the given columns of the last extract that had them."""
     users = sources.read("user_table").select("user_id", "extracted_at", *columns)
@@ -130,7 +126,9 @@ def _extracts_with_activity(
     )
 
 
-def _dimension_extracts(sources: Sources, loads: Sequence[datetime], is_empty: bool) -> DataFrame:
+def _dimension_extracts(
+    sources: Sources, finds: DataFrame, loads: Sequence[datetime], is_empty: bool
+) -> DataFrame:
     """What each load would store for each user.
 
     The load that fills an empty dimension knows no history. It enters everyone as a beginner
@@ -138,7 +136,7 @@ def _dimension_extracts(sources: Sources, loads: Sequence[datetime], is_empty: b
     """
     is_initial = F.col("extracted_at").isin([local_time(t) for t in loads[:1] if is_empty])
     tier = F.when(is_initial, FIRST_TIER).otherwise(experience_level(F.col("log_count")))
-    return _extracts_with_activity(sources, sources.finds(), loads).select(
+    return _extracts_with_activity(sources, finds, loads).select(
         "user_id",
         "extracted_at",
         "first_name",
@@ -150,11 +148,16 @@ def _dimension_extracts(sources: Sources, loads: Sequence[datetime], is_empty: b
     )
 
 
-def user_versions(sources: Sources) -> DataFrame:
-    """The versions that `load_users` would store, without their surrogate keys."""
+def user_versions(sources: Sources, *attributes: str) -> DataFrame:
+    """The versions that `load_users` would store, with the named attributes and no surrogate key.
+
+    Without `experience_level` the log is not read. A first version then starts at its extract and
+    not at the first find, which makes no difference to `valid_at`.
+    """
     loads = batch_labels(sources.read("user_table"), "extracted_at")
-    versions = USER_VERSIONING.versions(_dimension_extracts(sources, loads, is_empty=True))
-    return versions.drop("extracted_at", "first_start")
+    finds = sources.finds().where(F.lit("experience_level" in attributes))
+    versions = USER_VERSIONING.versions(_dimension_extracts(sources, finds, loads, is_empty=True))
+    return versions.select("user_id", *attributes, *VERSION_COLUMNS)
 
 
 def load_users(
@@ -167,7 +170,7 @@ def load_users(
     if initial_only:
         loads = loads[:1] if is_empty else []
     if loads:
-        extracts = _dimension_extracts(sources, loads, is_empty)
+        extracts = _dimension_extracts(sources, sources.finds(), loads, is_empty)
         USER_VERSIONING.merge(table, extracts, loads, stepwise=stepwise)
     return table.read()
 

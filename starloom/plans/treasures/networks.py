@@ -23,7 +23,7 @@ def routes(sources: Sources) -> DataFrame:
         .where(is_placed(F.col("latitude"), F.col("longitude")))
         .select("stage_id", "sequence_number", "latitude", "longitude")
     )
-    hot = hot_keys(bridge, "stage_id")
+    hot = hot_keys(bridge, "stage_id", stages)
     stops = lookup(bridge.distinct(), stages, "stage_id", "inner", spread_by="treasure_id", hot=hot)
     order = [F.isnull("sequence_number"), "sequence_number", "stage_id"]
     ends = map(F.col, ("previous_latitude", "previous_longitude", "latitude", "longitude"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timedelta
 from urllib.parse import urlencode
 
@@ -12,7 +13,6 @@ from starloom.functions.dates import local_time
 from starloom.functions.text import fill_template
 from starloom.operators.rows import with_values
 from starloom.plans.weather.hours import HOURLY_SERIES, HTTP_OK, REQUEST_KEY
-from starloom.sources.inline import batch_labels
 from starloom.sources.operational import SCHEMAS, Sources
 from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec
@@ -27,6 +27,8 @@ UNITS = {
 }
 
 FETCHED_REPLIES = TableSpec("weather_response", SCHEMAS["weather_response"])
+REQUESTS_PER_COMMIT = 250_000
+_HASH_RANGE = 2**30
 
 
 def monthly_requests(cities: DataFrame, start_year: int, today: date) -> DataFrame:
@@ -84,16 +86,15 @@ def send_requests(
 ) -> None:
     """Send the requests and append every outcome, failures included, to `replies`.
 
-    Replies are committed year by year, so a stopped backfill repeats at most one year's requests.
+    Replies are committed in lots of about `REQUESTS_PER_COMMIT`, which is all that a stop can lose.
     """
-    planned = staged(
-        requests.select(
-            *REQUEST_KEY,
-            "end_date",
-            request_url(archive_url).alias("url"),
-            F.year("start_date").alias("year"),
-        )
-    )
-    for year in batch_labels(planned, "year"):
-        answers = fetch_all(planned.where(F.col("year") == year), transport, connections)
+    lot = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(_HASH_RANGE)).alias("lot")
+    planned = requests.select(*REQUEST_KEY, "end_date", request_url(archive_url).alias("url"), lot)
+    # Sorted, each lot lies together in the files and its scan skips the others.
+    planned = staged(planned.orderBy("lot"))
+    lots = math.ceil(planned.count() / REQUESTS_PER_COMMIT)
+    for number in range(lots):
+        first, end = (n * _HASH_RANGE // lots for n in (number, number + 1))
+        in_lot = planned.where(F.col("lot").between(first, end - 1))
+        answers = fetch_all(in_lot, transport, connections)
         replies.append(answers.withColumn("fetched_at", local_time(fetched_at)))

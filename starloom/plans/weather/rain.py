@@ -58,9 +58,9 @@ def with_rain(
     )
 
 
-def hot_city_days(logs: DataFrame, treasures: DataFrame) -> HotKeys:
+def hot_city_days(logs: DataFrame, treasures: DataFrame, days: DataFrame) -> HotKeys:
     """The `hot` keys for `with_rain` on logs that get their city from their treasure."""
-    if is_small(logs):
+    if is_small(logs) or is_small(days):
         return {}
     sample = key_sample(logs).withColumn("weather_date", F.to_date("log_time"))
     return hot_keys_of_sample(sample.join(treasures, "treasure_id", "left"), _CITY_DAY)

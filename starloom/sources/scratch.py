@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.files import remove_folder
+from starloom.sources.files import locate
 
 _SETTING = "spark.checkpoint.dir"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -44,7 +44,8 @@ def staged(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "staged")
     rows.write.parquet(folder)
     if cleanup := _cleanup.get():
-        cleanup.callback(remove_folder, spark, folder)
+        file_system, made_here = locate(spark, folder)
+        cleanup.callback(file_system.delete, made_here, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

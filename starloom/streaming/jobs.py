@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.rows import hex_ids
 from starloom.plans.hunts.build import load_dimensions
 from starloom.sources.operational import Sources
+from starloom.sources.scratch import temporary_stages
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import hunts, sales, weather
 from starloom.streaming.batches import Feed, Pace
@@ -16,6 +17,7 @@ def _feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None, pace: P
     return Feed(Sources(spark, data_dir), Warehouse(spark, warehouse_dir), pace)
 
 
+@temporary_stages()
 def stream_fact_treasure_found(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

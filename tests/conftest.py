@@ -7,7 +7,7 @@ import pytest
 
 from starloom.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import planned_as_if_large, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -46,13 +46,5 @@ def warehouse_dir(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcast joins, and many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with planned_as_if_large(spark):
+        yield

@@ -3,6 +3,7 @@
 import math
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -95,6 +96,22 @@ def assert_matches_spec(result, name, folder):
     assert_same_rows(result, duck(folder, spec_sql(name)))
 
 
+@contextmanager
+def planned_as_if_large(spark):
+    """Make small inputs take the paths of large ones: no broadcast joins, and many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def side_by_side(work, cases):
     """Run `work` for all cases on a few threads, since small Spark jobs mostly wait."""
     with ThreadPoolExecutor(6) as pool:

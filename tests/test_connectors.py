@@ -69,7 +69,8 @@ def test_passing_failures_are_retried_and_others_are_not(monkeypatch, outcomes,
     assert (web.HttpGet()("https://archive.invalid"), slept) == (reply, pauses)
 
 
-def test_fetching_again_asks_only_for_what_failed(spark, tmp_path, warehouse_dir):
+def test_fetching_again_asks_only_for_what_failed(spark, tmp_path, warehouse_dir, monkeypatch):
+    monkeypatch.setattr("starloom.plans.weather.archive.REQUESTS_PER_COMMIT", 2)
     data = write_tables(
         tmp_path / "data",
         city=[{"city_id": uid(1), "latitude": 0.00001, "longitude": -7.5}],

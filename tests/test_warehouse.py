@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.session import run_together
 from starloom.sources import inline, warehouse
 from starloom.sources.inline import batch_labels, inline_rows
 from starloom.sources.scratch import scratch_folder, staged, temporary_stages
@@ -98,11 +99,13 @@ def test_compacting_keeps_rows_and_position_and_truncating_drops_both(table, row
     assert not table.has_reached(1)
 
 
-def test_only_stages_made_within_a_block_are_removed(rows):
+def test_only_stages_made_within_a_block_are_removed(spark, rows):
     kept = staged(rows((1, "a")))
     with temporary_stages():
-        (temporary,) = staged(kept).inputFiles()
-    assert not Path(urlparse(temporary).path).exists()
+        stages = [staged(kept), *run_together(spark, lambda: staged(kept))]
+        files = [Path(urlparse(stage.inputFiles()[0]).path) for stage in stages]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
     assert_same_rows(kept, [(1, "a")])
 
 
