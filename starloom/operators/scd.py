@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.choices import bounds_reached, pick
 from starloom.functions.dates import local_time
+from starloom.operators.loads import load_times, next_load, rows_per_load
 from starloom.operators.numbering import highest_key, number_rows
 from starloom.sources.inline import batch_labels
-from starloom.sources.scratch import staged, temporary_stages
+from starloom.sources.scratch import temporary_stages
 from starloom.sources.warehouse import Table
 
 # The end that the active version of a key is given.
@@ -85,12 +85,15 @@ class Scd2:
         active = None if stored is None else stored.where("scd_active")
         is_new = F.col("extracted_at").isNotNull()
         changes = self.versions(extracts, active).where(is_new | ~F.col("scd_active"))
-        changes = self._with_keys(changes, stored) if self.surrogate_key else staged(changes)
-        if not stepwise:
+        if self.surrogate_key:
+            changes = self._with_keys(changes, stored)
+        if not stepwise or len(loads) == 1:
             table.upsert(changes, position=loads[-1])
             return
+        steps = _as_loads_leave_them(changes).select(*table.columns, "changed_at")
+        batches = rows_per_load(steps, "changed_at", loads)
         for load in loads:
-            table.upsert(_changes_of(changes, local_time(load)), position=load)
+            table.upsert(batches[load], position=load)
 
     def _end(self) -> Column:
         following = F.col("_next_start")
@@ -110,31 +113,16 @@ class Scd2:
         return numbered.withColumn(self.surrogate_key, F.coalesce(kept_key, "_number"))
 
 
-def _changes_of(changes: DataFrame, load: Column) -> DataFrame:
-    """The versions that one load closes, and those that it opens as they stand right after it."""
-    opens = F.col("extracted_at").eqNullSafe(load)
-    closes = ~F.col("scd_active") & (F.col("scd_end") == load)
-    end = F.when(opens, local_time(OPEN_END)).otherwise(load)
-    return changes.where(opens | closes).withColumns({"scd_end": end, "scd_active": opens})
-
-
-def pending_loads(table: Table, extracts: DataFrame) -> list[datetime]:
-    """The times of the extracts that are newer than anything merged into the table."""
-    if loaded_until := table.loaded_until():
-        extracts = extracts.where(F.col("extracted_at") > local_time(loaded_until))
-    return batch_labels(extracts, "extracted_at")
-
-
-def load_times(*loads: datetime) -> list[Column]:
-    """Load times as literals."""
-    return [local_time(load) for load in loads]
-
-
-def next_load(moment: Column, loads: Sequence[datetime], *, same_instant: bool) -> Column:
-    """The first of the ascending `loads` after `moment`, or at it if `same_instant`; else null."""
-    times = load_times(*loads)
-    following = pick(bounds_reached(moment, times, inclusive=not same_instant), times)
-    return F.when(moment.isNotNull(), following).cast("timestamp_ntz")
+def _as_loads_leave_them(versions: DataFrame) -> DataFrame:
+    """Each version as active for the load that opens it, and as closed for one that closes it."""
+    opened_at, closed_at = F.col("extracted_at"), F.when(~F.col("scd_active"), F.col("scd_end"))
+    opens = F.col("changed_at").eqNullSafe(opened_at)
+    end = F.when(opens, local_time(OPEN_END)).otherwise(F.col("scd_end"))
+    return (
+        versions.withColumn("changed_at", F.explode(F.array(opened_at, closed_at)))
+        .where("changed_at IS NOT NULL")
+        .withColumns({"scd_end": end, "scd_active": opens})
+    )
 
 
 def valid_at(moment: Column) -> Column:

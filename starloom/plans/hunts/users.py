@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import local_time
 from starloom.functions.labels import FIRST_TIER, experience_level, yes_no
 from starloom.functions.text import full_address
+from starloom.operators.loads import next_load, pending_loads
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.rows import last_per_key, with_values
-from starloom.operators.scd import VERSION_COLUMNS, VERSION_SCHEMA, Scd2, next_load, pending_loads
+from starloom.operators.scd import VERSION_COLUMNS, VERSION_SCHEMA, Scd2
 from starloom.sources.inline import batch_labels
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import TableSpec, Warehouse

@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import local_time
 from starloom.operators.dimensions import calendar
+from starloom.operators.loads import next_load, pending_loads, rows_per_load
 from starloom.operators.lookup import lookup
 from starloom.operators.rows import first_per_key
-from starloom.operators.scd import VERSION_SCHEMA, Scd2, next_load, pending_loads, valid_at
+from starloom.operators.scd import VERSION_SCHEMA, Scd2, valid_at
 from starloom.sources.inline import batch_labels
 from starloom.sources.operational import ROW_NO, Sources
-from starloom.sources.scratch import staged, temporary_stages
+from starloom.sources.scratch import temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 DIM_SALES_DAY = TableSpec(
@@ -107,11 +107,9 @@ def load_orders(
     days, reps = days.select("date", "date_sk"), reps.drop("name", "office")
     orders = place_orders(sources.read("sales_order"), days, reps, runs)
     loaded = facts.read().select(F.col("sales_id").alias("order_id"))
-    # Sorted, each run's rows lie together in the files and its append skips the others.
-    orders = staged(orders.join(loaded, "order_id", "left_anti").sortWithinPartitions("loaded_at"))
-    warehouse.table(REJECTED_ORDERS).replace(orders.where("reason IS NOT NULL"))
+    batches = rows_per_load(orders.join(loaded, "order_id", "left_anti"), "loaded_at", runs)
+    warehouse.table(REJECTED_ORDERS).replace(batches[None])
     measures = {"sales_id": F.col("order_id"), "revenue_mv": F.col("amount"), "count_mv": F.lit(1)}
     for run in runs:
-        batch = orders.where(F.col("loaded_at") == local_time(run))
-        facts.append(batch.withColumns(measures), position=run)
+        facts.append(batches[run].withColumns(measures), position=run)
     return facts.read()

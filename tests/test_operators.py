@@ -12,10 +12,11 @@ from starloom.functions.dates import local_time
 from starloom.operators import numbering, quality
 from starloom.operators.dimensions import calendar, combinations
 from starloom.operators.effects import EffectsModel
+from starloom.operators.loads import pending_loads
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import cube_with_distinct, related_measure, truncated_mean
 from starloom.operators.rows import filter_all, first_per_key, last_per_key, top_rows
-from starloom.operators.scd import OPEN_END, VERSION_SCHEMA, Scd2, pending_loads, valid_at
+from starloom.operators.scd import OPEN_END, VERSION_SCHEMA, Scd2, valid_at
 from starloom.sources.inline import inline_rows
 from starloom.sources.warehouse import TableSpec, Warehouse
 from tests.support import assert_same_rows, tuples
