@@ -9,7 +9,9 @@ example, and is opened into smaller cubes just for the searches that these leave
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,20 +31,32 @@ _RESOLUTION_KM = 1e-9
 _AXES = ("x", "y", "z")
 
 
+class _Level(NamedTuple):
+    """What one level of the grid offers: rows with a `site` and its box from `low` to `high`.
+
+    `cube` is null for a single site, and else is the `parent` of rows on the next level.
+    """
+
+    rows: DataFrame
+    is_last: bool
+
+
 def nearest_within(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """`id`, `site_id` and `distance_km` of each place that has a site within the radius.
 
     Ties go to the lower site id.
     """
     places = _located(places)
-    top, *deeper = _cube_levels(_distinct_positions(_located(sites)), radius_km)
-    candidates, settled = _candidates(places, top, radius_km), []
-    for level in deeper:
+    levels = _cube_levels(_distinct_positions(_located(sites)), radius_km)
+    level = next(levels)
+    candidates, settled = _candidates(places, level.rows, radius_km), []
+    while not level.is_last:
         to_example = _length(*(F.col(axis) - F.col(f"site.{axis}") for axis in _AXES))
         best = F.min(to_example).over(Window.partitionBy("id"))
         hopeful = staged(candidates.withColumn("best", best).where(_within(F.col("best"))))
         settled.append(hopeful.where("cube IS NULL"))
-        candidates = _opened(hopeful, [*places.columns, "best"], level, F.col("best"))
+        level = next(levels)
+        candidates = _opened(hopeful, [*places.columns, "best"], level.rows, F.col("best"))
     pairs = [
         found.select("id", F.col("site.id").alias("site_id"), _distance().alias("distance_km"))
         for found in [*settled, candidates]
@@ -61,19 +75,24 @@ def links_within(places: DataFrame, radius_km: float) -> DataFrame:
     anchors = places.groupBy("group", "cube").agg(F.min("id").alias("anchor"))
     places = staged(lookup(places, anchors, ["group", "cube"], spread_by="id").drop("cube"))
     positions = _distinct_positions(places)
-    top, *deeper = _cube_levels(positions, radius_km)
+    levels = _cube_levels(positions, radius_km)
+    level = next(levels)
 
     def links_of(candidates: DataFrame) -> DataFrame:
         in_reach = candidates.where(_distance() <= radius_km)
         return in_reach.select("anchor", F.col("site.anchor").alias("other")).distinct()
 
     edges = [places.select("id", "anchor")]
-    candidates = _candidates(positions, top, radius_km).where("anchor < site.anchor")
-    for level in deeper:
+    candidates = _candidates(positions, level.rows, radius_km).where("anchor < site.anchor")
+    while not level.is_last:
         edges.append(staged(links_of(candidates)))
         crowded = candidates.where("cube IS NOT NULL").withColumn("other", F.col("site.anchor"))
-        undecided = lookup(crowded, edges[-1], ["anchor", "other"], "left_anti", spread_by="id")
-        candidates = _opened(staged(undecided), positions.columns, level, F.lit(radius_km))
+        pair = ["anchor", "other"]
+        undecided = staged(lookup(crowded, edges[-1], pair, "left_anti", spread_by="id"))
+        if undecided.isEmpty():
+            return reduce(DataFrame.union, edges)
+        level = next(levels)
+        candidates = _opened(undecided, positions.columns, level.rows, F.lit(radius_km))
     return reduce(DataFrame.union, [*edges, links_of(candidates)])
 
 
@@ -99,11 +118,8 @@ def _cube(side: float) -> Column:
     return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
 
 
-def _cube_levels(sites: DataFrame, radius_km: float) -> list[DataFrame]:
-    """What each level offers, from the top: rows with a `site` and its box from `low` to `high`.
-
-    `cube` is null for a single site, and else is the `parent` of rows on the next level.
-    """
+def _cube_levels(sites: DataFrame, radius_km: float) -> Iterator[_Level]:
+    """The levels from the top, each computed only when it is asked for."""
     site = F.struct("id", *(c for c in sites.columns if c not in ("id", "group"))).alias("site")
     own_box = F.struct(*_AXES).alias("low"), F.struct(*_AXES).alias("high")
 
@@ -111,11 +127,10 @@ def _cube_levels(sites: DataFrame, radius_km: float) -> list[DataFrame]:
         no_cube = F.when(F.lit(False), _cube(1.0)).alias("cube")
         return rows.select("group", "parent", no_cube, site, *own_box)
 
-    levels, side = [], _top_side(radius_km)
+    side, limit = _top_side(radius_km), MAX_SITES_PER_TOP_CUBE
     sites = sites.withColumn("parent", F.lit(0))
     while side > _RESOLUTION_KM:
         sites = sites.withColumn("cube", _cube(side))
-        limit = MAX_SITES_PER_INNER_CUBE if levels else MAX_SITES_PER_TOP_CUBE
         cubes = sites.groupBy("group", "parent", "cube").agg(
             F.min(site).alias("site"),
             F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
@@ -123,14 +138,20 @@ def _cube_levels(sites: DataFrame, radius_km: float) -> list[DataFrame]:
             (F.count("*") > limit).alias("is_crowded"),
         )
         crowded = staged(cubes.where("is_crowded"))
-        if crowded.isEmpty():
+        width = F.greatest(*(F.expr(f"high.{axis} - low.{axis}") for axis in _AXES))
+        (widest,) = crowded.agg(F.max(width)).first()
+        if widest is None:
             break
         flags = crowded.select("group", "cube", "is_crowded")
         sites = staged(lookup(sites, flags, ["group", "cube"], spread_by="id"))
-        levels.append(singly(sites.where("is_crowded IS NULL")).union(crowded.drop("is_crowded")))
+        alone = singly(sites.where("is_crowded IS NULL"))
+        yield _Level(alone.union(crowded.drop("is_crowded")), is_last=False)
         sites = sites.where("is_crowded").withColumn("parent", F.col("cube")).drop("is_crowded")
-        side /= _PARTS_PER_SIDE
-    return [*levels, singly(sites)]
+        side, limit = side / _PARTS_PER_SIDE, MAX_SITES_PER_INNER_CUBE
+        # Skip the sizes that would leave even the widest crowd in one piece.
+        while side > max(widest, _RESOLUTION_KM):
+            side /= _PARTS_PER_SIDE
+    yield _Level(singly(sites), is_last=True)
 
 
 def _candidates(places: DataFrame, top: DataFrame, radius_km: float) -> DataFrame:

@@ -22,7 +22,7 @@ IMPORTED_CITIES = TableSpec("imported_cities", f"{_ELEMENT}, {SCHEMAS['city']}")
 GEOGRAPHY_CITIES = TableSpec("geography_cities", _LOOKED_UP_CITY)
 AMBIGUOUS_CITIES = TableSpec("ambiguous_cities", _LOOKED_UP_CITY)
 UNIDENTIFIED_CITIES = TableSpec("unidentified_cities", IMPORTED_CITIES.schema)
-CITY = TableSpec("city", SCHEMAS["city"], key=("city_id",))
+MERGED_CITIES = TableSpec("merged_cities", SCHEMAS["city"], key=("city_id",))
 
 
 def accept_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -68,7 +68,7 @@ def merge_cities(existing: DataFrame, delivered: DataFrame, warehouse: Warehouse
 
     Returns the merged table with the `action` taken on each city. Only changed cities are written.
     """
-    table = warehouse.table(CITY)
+    table = warehouse.table(MERGED_CITIES)
     run_together(
         warehouse.spark,
         lambda: table.fill_once(existing),

@@ -30,6 +30,7 @@ def run_log(extracts: DataFrame, reps: DataFrame, facts: DataFrame) -> DataFrame
             F.count("sales_id").alias("orders_loaded"),
             money_total("revenue_mv").alias("revenue_loaded"),
         )
+        .orderBy("run_at")
     )
 
 

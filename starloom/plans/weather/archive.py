@@ -44,19 +44,28 @@ def monthly_requests(cities: DataFrame, start_year: int, today: date) -> DataFra
     )
 
 
-def open_requests(sources: Sources, replies: DataFrame, start_year: int, today: date) -> DataFrame:
-    """The requests for cities with treasures whose latest reply, if any, was not a success."""
+def open_requests(
+    sources: Sources, replies: DataFrame, start_year: int, today: date, *, top_up: bool = False
+) -> DataFrame:
+    """The requests for cities with treasures whose latest reply, if any, was not a success.
+
+    `top_up` adds the months that were answered while they were running and have since grown.
+    """
     hunted = sources.read("treasure").select("city_id").distinct()
     cities = with_values(sources.read("city"), "latitude", "longitude")
     cities = cities.join(hunted, "city_id", "left_semi").select("city_id", "latitude", "longitude")
     tried = replies.groupBy(*REQUEST_KEY).agg(
         F.count_distinct("fetched_at").alias("attempts"),
         F.max_by("status_code", "fetched_at").alias("status_code"),
+        F.max_by("end_date", "fetched_at").alias("answered_until"),
     )
+    is_open = ~F.col("status_code").eqNullSafe(HTTP_OK)
+    if top_up:
+        is_open |= F.col("answered_until") < F.col("end_date")
     return (
         monthly_requests(cities, start_year, today)
         .join(tried, list(REQUEST_KEY), "left")
-        .where(~F.col("status_code").eqNullSafe(HTTP_OK))
+        .where(is_open)
         .select(*cities.columns, "start_date", "end_date", "attempts")
         .fillna({"attempts": 0})
     )

@@ -49,16 +49,16 @@ def fetch_weather(
 ) -> DataFrame:
     """Send the open requests to the archive, store every reply, and list those stored.
 
-    A rerun asks only for what is still missing or has failed. `connections` bounds the number of
-    requests in flight. With `data_dir` as `warehouse_dir`, the replies land where the other jobs
-    read them.
+    A rerun asks only for months that are missing, failed, or have grown since. `connections` bounds
+    the number of requests in flight. With `data_dir` as `warehouse_dir`, the replies land where the
+    other jobs read them.
     """
     sources = Sources(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table(archive.FETCHED_REPLIES)
     replies = table.read()
     if sources.has("weather_response"):
         replies = replies.unionByName(sources.read("weather_response"))
-    requests = archive.open_requests(sources, replies, start_year, today)
+    requests = archive.open_requests(sources, replies, start_year, today, top_up=True)
     archive.send_requests(requests, table, archive_url, transport, datetime.now(), connections)
     return hex_ids(table.read())
 

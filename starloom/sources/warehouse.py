@@ -96,8 +96,8 @@ class Table:
         return None if reached is None else _EPOCH + reached * _MICROSECOND
 
     def fill_once(self, rows: DataFrame) -> None:
-        """Store the rows unless the table has been loaded before."""
-        if not self.is_loaded():
+        """Store the rows unless the table already has some."""
+        if not self.is_loaded() or self.read().isEmpty():
             self.replace(rows)
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:

@@ -98,16 +98,18 @@ def test_fetching_again_asks_only_for_what_failed(spark, tmp_path, warehouse_dir
     }
 
 
-def test_replies_fetched_into_the_data_folder_feed_the_hourly_rows(spark, tmp_path):
+def test_a_running_month_fetched_into_the_data_folder_grows_day_by_day(spark, tmp_path):
     add_file(tmp_path, "city", [{"city_id": uid(1), "latitude": 1.0, "longitude": 1.0}])
     add_file(tmp_path, "treasure", [{"id": uid(1), "city_city_id": uid(1)}])
-    data, body = str(tmp_path), weather_body(datetime(2024, 1, 1), [0.0, 2.0])
+    data = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="weather_response"):
         weather_hours(spark, data)
-    plan = {"archive_url": "", "start_year": 2024, "today": date(2024, 1, 2)}
-    fetch_weather(spark, data, data, transport=lambda url: (200, body), **plan)
-    hours = weather_hours(spark, data).select("hour", "weather_type")
-    assert_same_rows(hours, [(0, "NO RAIN"), (1, "RAIN")])
+    for days in (1, 2):
+        plan = {"archive_url": "", "start_year": 2024, "today": date(2024, 1, 1 + days)}
+        reply = 200, weather_body(datetime(2024, 1, 1), [0.0, 2.0] * 12 * days)
+        fetch_weather(spark, data, data, transport=lambda url, reply=reply: reply, **plan)
+        hours = weather_hours(spark, data).groupBy("weather_type").count()
+        assert_same_rows(hours, [("NO RAIN", 12 * days), ("RAIN", 12 * days)])
 
 
 @pytest.mark.parametrize("readers", [1, 5])

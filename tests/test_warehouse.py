@@ -39,7 +39,8 @@ def test_reading_a_table_that_was_never_loaded_fails(spark, warehouse_dir):
         Warehouse(spark, warehouse_dir).read(SPEC)
 
 
-def test_a_table_is_filled_only_once(table, rows):
+def test_a_table_is_filled_only_while_it_is_empty(table, rows):
+    table.fill_once(rows())
     table.fill_once(rows((1, "a")))
     table.fill_once(rows((2, "b")))
     assert_same_rows(table.read(), [(1, "a")])
