@@ -142,9 +142,15 @@ def fact_incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append newly arrived finds in monthly batches; a late log never renumbers stored facts."""
-    sources = Sources(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table(upkeep.FACT_BY_ARRIVAL)
-    upkeep.append_new_facts(table, sources.finds(), FactLookups.from_sources(sources))
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    # Only a stored calendar keeps its keys when a later batch brings an earlier find.
+    lookups, days = run_together(
+        spark,
+        lambda: FactLookups.from_sources(sources),
+        lambda: dimensions.load_days(sources, warehouse),
+    )
+    table = warehouse.table(upkeep.FACT_BY_ARRIVAL)
+    upkeep.append_new_facts(table, sources.finds(), replace(lookups, days=days))
     return hex_ids(table.read())
 
 

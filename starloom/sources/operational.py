@@ -104,7 +104,8 @@ class Sources:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, but as a stream that picks up delivered files as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark ignores a file that is dated over a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.

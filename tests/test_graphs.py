@@ -128,6 +128,19 @@ def test_links_connect_like_all_pairs_without_listing_them(spark):
     assert len(links) < 2 * len(places) < len(in_reach) / 20
 
 
+def test_two_crowds_are_linked_by_their_closest_pair_alone(spark):
+    km_per_degree, places = 6371 * math.pi / 180, []
+    for group, gap_km in enumerate([9.999, 10.001]):
+        # Two rows of places that face each other, with their lowest ids at the far ends.
+        for side in (-1, 1):
+            for step in range(60, -1, -1):
+                latitude = 45 + side * (gap_km / 2 + step / 100) / km_per_degree
+                places.append((len(places), latitude, 7.0, group))
+    links = tuples(links_within(staged(spark.createDataFrame(places, PLACE)), 10.0))
+    towns = {town[1:] for town in brute_components(range(len(places)), links)}
+    assert towns == {(0, 122), (122, 61), (183, 61)}
+
+
 def test_equally_near_sites_go_to_the_lower_id(spark):
     places = spark.createDataFrame([(1, 0.0, 180.0, 0), (2, 90.0, 5.0, 0)], PLACE)
     sites = [(7, 0.0, 179.9, 0), (6, 0.0, -179.9, 0), (9, 90.0, 5.0, 0), (8, 90.0, -77.0, 0)]
