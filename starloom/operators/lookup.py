@@ -12,6 +12,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +37,16 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str | Sequence[str],
+    spread_by: str | Sequence[str] = (),
     where: Column | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """`rows.join(table, on, how)`, with the rows of each hot key spread over many tasks.
 
-    `how` is left, inner, left_semi or left_anti, and `where` an extra join condition. `spread_by`
-    names columns that vary among the rows of one key; the salt is their hash, so a retried task
+    `how` is left, inner, left_semi or left_anti, and `where` an extra join condition. The salt is
+    a hash of the columns `spread_by`, by default of the row's place in its file, so a retried task
     sends each row to the same place. `hot` comes from `hot_keys`; pass it where `rows` is expensive
-    and a plain scan has the same keys. It affects balance only, never the result.
+    and a plain scan has the same keys. Both affect balance only, never the result.
     """
     keys = _names(on)
     hot = hot_keys(rows, keys, table) if hot is None else hot
@@ -63,10 +64,11 @@ def lookup(
 
 
 def salted(
-    rows: DataFrame, on: str | Sequence[str], hot: HotKeys, spread_by: str | Sequence[str]
+    rows: DataFrame, on: str | Sequence[str], hot: HotKeys, spread_by: str | Sequence[str] = ()
 ) -> DataFrame:
     """Add the `SALT` column, which cuts the rows of each hot key into pieces and is else 0."""
-    return rows.withColumn(SALT, F.pmod(F.hash(*_names(spread_by)), _pieces(on, hot)))
+    varying = _names(spread_by) or [_row_identity(rows)]
+    return rows.withColumn(SALT, F.pmod(F.hash(*varying), _pieces(on, hot)))
 
 
 def replicated(table: DataFrame, on: str | Sequence[str], hot: HotKeys) -> DataFrame:
@@ -113,6 +115,17 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _row_identity(rows: DataFrame) -> Column:
+    """A row's place in its file, which costs no reading and tells even exact copies apart.
+
+    Rows that do not come straight from files are told apart by all their values.
+    """
+    try:
+        return rows.metadataColumn("_metadata")["row_index"]
+    except AnalysisException:
+        return F.struct(*rows.columns)
+
+
 def _pieces(on: str | Sequence[str], hot: HotKeys) -> Column:
     if not hot:
         return F.lit(1)

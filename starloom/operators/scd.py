@@ -17,7 +17,7 @@ from starloom.functions.dates import local_time
 from starloom.operators.loads import load_times, next_load, rows_per_load
 from starloom.operators.numbering import highest_key, number_rows
 from starloom.sources.inline import batch_labels
-from starloom.sources.scratch import temporary_stages
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table
 
 # The end that the active version of a key is given.
@@ -56,13 +56,16 @@ class Scd2:
         tracked = F.struct(*self.tracked)
         opens = ~tracked.eqNullSafe(F.lag(tracked).over(in_time))
         before_first = F.coalesce(F.first("scd_version").over(in_time), F.lit(1)) - 1
+        in_sequence = {
+            "scd_version": before_first + F.row_number().over(in_time),
+            "_next_start": F.lead("extracted_at").over(in_time),
+        }
         start = F.when(F.col("scd_version") == 1, F.col(self.first_start))
         return (
             rows.withColumn("_opens", opens)
             .where("_opens")
-            .withColumn("scd_version", before_first + F.row_number().over(in_time))
+            .withColumns(in_sequence)
             .withColumn("scd_start", F.coalesce("scd_start", start, "extracted_at"))
-            .withColumn("_next_start", F.lead("extracted_at").over(in_time))
             .withColumns({"scd_end": self._end(), "scd_active": F.isnull("_next_start")})
             .drop("_opens", "_next_start")
         )
@@ -108,7 +111,8 @@ class Scd2:
     def _with_keys(self, changes: DataFrame, stored: DataFrame | None) -> DataFrame:
         after = 0 if stored is None else highest_key(stored, self.surrogate_key)
         order = [F.asc_nulls_last("extracted_at"), self.key]
-        numbered = number_rows(changes, order, "_number", after)
+        # A range sort reads its input twice, and the changes are far fewer than the extracts' rows.
+        numbered = number_rows(staged(changes), order, "_number", after)
         kept_key = F.lit(None) if stored is None else F.col(self.surrogate_key)
         return numbered.withColumn(self.surrogate_key, F.coalesce(kept_key, "_number"))
 

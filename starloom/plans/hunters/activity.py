@@ -18,7 +18,7 @@ from starloom.plans.hunts.users import find_totals, latest_users, with_home
 from starloom.plans.logs import with_treasure
 from starloom.plans.weather.hours import current_hours
 from starloom.plans.weather.rain import hot_city_days, rain_days, with_rain
-from starloom.sources.operational import ROW_NO, Sources, is_find, is_search
+from starloom.sources.operational import Sources, is_find, is_search
 from starloom.sources.scratch import staged
 
 
@@ -67,7 +67,7 @@ def country_leaderboard(sources: Sources, places: int) -> DataFrame:
     )
     finds = sources.finds().withColumnRenamed("hunter_id", "user_id")
     return (
-        lookup(finds, leaders, "user_id", "inner", spread_by=ROW_NO)
+        lookup(finds, leaders, "user_id", "inner")
         .groupBy("country_code", "country_name", "position", "user_id", "found_count")
         .agg(F.count_distinct("treasure_id").alias("treasure_count"))
     )
@@ -87,8 +87,8 @@ def finds_between_countries(sources: Sources) -> DataFrame:
     treasures = with_country(sources.read("treasure"), "treasure_id", "treasure_country")
     finds = with_values(sources.finds(), "log_time")
     at_the_time, hot = valid_at(F.col("log_time")), hot_keys(finds, "hunter_id", homes)
-    rows = lookup(finds, treasures, "treasure_id", "inner", spread_by=ROW_NO)
-    rows = lookup(rows, homes, "hunter_id", "inner", spread_by=ROW_NO, where=at_the_time, hot=hot)
+    rows = lookup(finds, treasures, "treasure_id", "inner")
+    rows = lookup(rows, homes, "hunter_id", "inner", where=at_the_time, hot=hot)
     return rows.groupBy("home_country", "treasure_country").agg(
         F.count("*").alias("found_count"), F.count_distinct("hunter_id").alias("hunter_count")
     )

@@ -19,7 +19,7 @@ from starloom.plans.hunts.users import USER_ATTRIBUTES, user_versions
 from starloom.plans.weather.hours import current_hours
 from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_days, rain_days, with_rain
 from starloom.session import run_together
-from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec, Warehouse
 
@@ -98,17 +98,19 @@ class FactLookups:
             lambda: hot_keys(logs, "treasure_id", self.treasures),
             lambda: {} if self.rain is None else hot_city_days(logs, self.treasures, self.rain),
         )
+        # A stream's batch has no files, so its rows have no place in one to be salted by.
+        spread = () if logs.inputFiles() else ("log_id",)
         rows = lookup(
             logs,
             self.users.withColumn("hunter_id", F.col("user_id")),
             "hunter_id",
-            spread_by=ROW_NO,
+            spread_by=spread,
             where=valid_at(F.col("log_time")) if is_dated else None,
             hot=hot_hunters,
         )
-        rows = lookup(rows, self.treasures, "treasure_id", spread_by=ROW_NO, hot=hot_treasures)
+        rows = lookup(rows, self.treasures, "treasure_id", spread_by=spread, hot=hot_treasures)
         if self.rain is not None:
-            rows = with_rain(rows, self.rain, hot_days)
+            rows = with_rain(rows, self.rain, hot_days, spread)
         rows = rows.withColumn("date", F.to_date("session_start"))
         return rows.join(F.broadcast(self.days), "date", "left").withColumns(
             {

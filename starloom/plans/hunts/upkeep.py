@@ -89,7 +89,7 @@ def restate_rain(facts: Table, rain: DataFrame, restatements: Table) -> None:
     same changes are found and recorded again rather than lost.
     """
     stored = facts.read().withColumnRenamed("rain_id", "old_rain_id")
-    changed = staged(with_rain(stored, rain, spread_by="log_id").where("rain_id != old_rain_id"))
+    changed = staged(with_rain(stored, rain, spread_by=["log_id"]).where("rain_id != old_rain_id"))
     if not changed.isEmpty():
         restatements.upsert(changed.withColumn("new_rain_id", F.col("rain_id")))
         facts.upsert(changed)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.operators.lookup import lookup
-from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.operational import Sources
 
 
 def with_treasure(logs: DataFrame, sources: Sources, *columns: str) -> DataFrame:
     """The logs of known treasures, with the named columns of their treasure."""
     treasures = sources.read("treasure").select("treasure_id", *columns)
-    return lookup(logs, treasures, "treasure_id", "inner", spread_by=ROW_NO)
+    return lookup(logs, treasures, "treasure_id", "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import duration_seconds, local_time
 from starloom.operators.effects import EffectsModel
 from starloom.operators.lookup import lookup
-from starloom.sources.operational import ROW_NO, Sources, is_find, is_search
+from starloom.sources.operational import Sources, is_find, is_search
 from starloom.sources.scratch import staged
 
 # Longer hunts are taken to be sessions that were left open.
@@ -59,7 +59,7 @@ def _examples(
         .select("treasure_id", *_TREASURE_KIND)
         .fillna(-1)
     )
-    rows = lookup(logs, treasures, "treasure_id", "inner", spread_by=ROW_NO)
+    rows = lookup(logs, treasures, "treasure_id", "inner")
     columns = ["log_id", "hunter_id", *_TREASURE_KIND, outcome]
     is_past = F.col("log_time") < local_time(cutoff)
     return rows.where(is_past).select(*columns), staged(rows.where(~is_past).select(*columns))

@@ -14,7 +14,7 @@ from starloom.operators.lookup import lookup
 from starloom.operators.rows import first_per_key
 from starloom.operators.scd import VERSION_SCHEMA, Scd2, valid_at
 from starloom.sources.inline import batch_labels
-from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.operational import Sources
 from starloom.sources.scratch import temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
@@ -71,13 +71,13 @@ def place_orders(
     """
     seen_at = next_load(F.col("entered_at"), runs, same_instant=True)
     seen = orders.drop("customer_name").withColumn("seen_at", seen_at).where("seen_at IS NOT NULL")
-    rows = lookup(seen, reps, "sales_rep_id", spread_by=ROW_NO, where=valid_at(F.col("seen_at")))
+    rows = lookup(seen, reps, "sales_rep_id", where=valid_at(F.col("seen_at")))
     reason = F.when(F.isnull("date"), "date").when(F.isnull("scd_version"), "sales_rep")
     loaded_at = F.when(reason.isNull(), F.greatest("seen_at", "scd_start"))
     rows = (
         rows.join(F.broadcast(days), F.col("order_date") == F.col("date"), "left")
         .withColumns({"reason": reason, "loaded_at": loaded_at})
-        .drop(ROW_NO, "date", "seen_at", "scd_start", "scd_end", "scd_active")
+        .drop("date", "seen_at", "scd_start", "scd_end", "scd_active")
     )
     return first_per_key(rows, ["order_id"], F.isnotnull("reason"), "loaded_at", "entered_at")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import hot_keys, lookup
-from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.operational import Sources
 
 STAGE_FIELDS = {
     "container_size": "int",
@@ -37,7 +37,7 @@ def stage_documents(sources: Sources) -> DataFrame:
     stages = sources.read("stage").select("stage_id", F.struct(*STAGE_FIELDS).alias("stage"))
     rows = bridge = sources.read("treasure_stages")
     for table, key in ((treasures, "treasure_id"), (stages, "stage_id")):
-        rows = lookup(rows, table, key, "inner", spread_by=ROW_NO, hot=hot_keys(bridge, key, table))
+        rows = lookup(rows, table, key, "inner", hot=hot_keys(bridge, key, table))
     return rows.select(
         "treasure_id",
         "difficulty",

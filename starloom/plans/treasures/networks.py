@@ -11,13 +11,13 @@ from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.numbering import with_previous
 from starloom.operators.pagerank import pagerank
 from starloom.operators.rows import with_values
-from starloom.sources.operational import ROW_NO, Sources
+from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged
 
 
 def routes(sources: Sources) -> DataFrame:
     """Each treasure's walk along its distinct stages that have valid coordinates, in sequence."""
-    bridge = sources.read("treasure_stages").drop(ROW_NO)
+    bridge = sources.read("treasure_stages")
     stages = (
         sources.read("stage")
         .where(is_placed(F.col("latitude"), F.col("longitude")))
@@ -47,7 +47,7 @@ def trails(sources: Sources) -> DataFrame:
     The treasures of a stage are each linked to the lowest of them, not to one another.
     """
     treasures = sources.read("treasure").select("treasure_id")
-    bridge = sources.read("treasure_stages").drop(ROW_NO)
+    bridge = sources.read("treasure_stages")
     hot = {key: hot_keys(bridge, key) for key in bridge.columns}
     uses = lookup(
         bridge.distinct(),
@@ -74,7 +74,7 @@ def ranking(sources: Sources, iterations: int, damping: float) -> DataFrame:
     treasures = sources.read("treasure").select("treasure_id")
     nodes = staged(treasures.withColumn("target", F.monotonically_increasing_id()))
     finds = with_values(sources.finds(), "hunter_id", "log_time")
-    finds = lookup(finds, nodes, "treasure_id", "inner", spread_by=ROW_NO)
+    finds = lookup(finds, nodes, "treasure_id", "inner")
     order = ["log_time", "log_id"]
     moves = staged(
         with_previous(finds.select("hunter_id", *order, "target"), "hunter_id", order, ["target"])

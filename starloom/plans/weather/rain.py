@@ -6,6 +6,8 @@ is then 24 times smaller than the hourly one, and a busy city still spreads over
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from starloom.functions.choices import pick
 from starloom.functions.dates import month_start
 from starloom.functions.labels import RAIN, UNKNOWN_WEATHER
 from starloom.operators.lookup import HotKeys, hot_keys_of_sample, is_small, key_sample, lookup
-from starloom.sources.operational import ROW_NO
 
 # The members of the rain dimension.
 DRY_ID, WET_ID, UNKNOWN_ID = 1, 2, 3
@@ -40,7 +41,7 @@ def rain_days(hours: DataFrame) -> DataFrame:
 
 
 def with_rain(
-    logs: DataFrame, days: DataFrame, hot: HotKeys | None = None, spread_by: str = ROW_NO
+    logs: DataFrame, days: DataFrame, hot: HotKeys | None = None, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `rain_id` and `rain_category` for each log's `city_id` and `log_time`; see `lookup`."""
     dated = logs.withColumn("weather_date", F.to_date("log_time"))

@@ -18,6 +18,7 @@ from starloom.operators.measures import cube_with_distinct, related_measure, tru
 from starloom.operators.rows import filter_all, first_per_key, last_per_key, top_rows
 from starloom.operators.scd import OPEN_END, VERSION_SCHEMA, Scd2, valid_at
 from starloom.sources.inline import inline_rows
+from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec, Warehouse
 from tests.support import assert_same_rows, tuples
 
@@ -59,7 +60,16 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
 def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(skewed, as_if_large):
     totals = skewed.groupBy("key").agg(F.count("*").alias("total"))
     assert largest_share(skewed.join(totals, "key")) > 0.4
-    assert largest_share(lookup(skewed, totals, "key", "inner", spread_by="id")) < 0.25
+    assert largest_share(lookup(skewed, totals, "key", "inner")) < 0.25
+
+
+@pytest.mark.parametrize("first_join", [lookup, lambda rows, *rest: rows.join(*rest)])
+def test_a_lookup_spreads_exact_copies_by_their_place_in_the_file(skewed, as_if_large, first_join):
+    copies = staged(skewed.drop("id"))
+    totals = copies.groupBy("key").agg(F.count("*").alias("total"))
+    joined_twice = lookup(first_join(copies, totals.select("key"), "key", "inner"), totals, "key")
+    assert largest_share(joined_twice) < 0.25
+    assert_same_rows(joined_twice.toArrow(), copies.join(totals, "key").toArrow())
 
 
 def test_rows_are_numbered_in_order_across_partitions(skewed, as_if_large):
