@@ -118,7 +118,8 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 def _row_identity(rows: DataFrame) -> Column:
     """A row's place in its file, which costs no reading and tells even exact copies apart.
 
-    Rows that do not come straight from files are told apart by all their values.
+    It survives filters, projections and `lookup`, but not an aggregate or a join by column names.
+    Rows without it are told apart by all their values, which leaves exact copies together.
     """
     try:
         return rows.metadataColumn("_metadata")["row_index"]

@@ -1,6 +1,7 @@
 """Joins, numbering, versioning, measures and checks, each against a plain equivalent."""
 
 from datetime import date, datetime
+from functools import partial
 from itertools import product
 
 import pytest
@@ -63,7 +64,7 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(skewed, as_if_lar
     assert largest_share(lookup(skewed, totals, "key", "inner")) < 0.25
 
 
-@pytest.mark.parametrize("first_join", [lookup, lambda rows, *rest: rows.join(*rest)])
+@pytest.mark.parametrize("first_join", [lookup, partial(lookup, hot={})])
 def test_a_lookup_spreads_exact_copies_by_their_place_in_the_file(skewed, as_if_large, first_join):
     copies = staged(skewed.drop("id"))
     totals = copies.groupBy("key").agg(F.count("*").alias("total"))
