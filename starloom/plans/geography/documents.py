@@ -14,7 +14,7 @@ DOCUMENT_SCHEMA = """
         _sc: string, _lc: string, _co_name: string,
         city: array<struct<
             _city_id: string, _ci_name: string, _post: string,
-            geo: struct<lat: string, long: string>>>>>,
+            geo: array<struct<lat: array<string>, long: array<string>>>>>>>,
     unreadable string"""
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "unreadable"}
 
@@ -22,7 +22,9 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord":
 # here. Only white space, comments and processing instructions may stand there.
 _FILLER = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
 _PROLOG = rf"(?s)^\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?"
-_ROOT = r"<CountryList(?=[\s/>])(?>[^<>]*/>|.*?</CountryList\s*>)"
+_ATTRIBUTES = r"""(?>[^/>"']+|"[^"]*"|'[^']*')*+"""
+_CONTENT = r"(?>[^<]+|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<(?!/CountryList[\s>]))*+"
+_ROOT = rf"<CountryList(?=[\s/>]){_ATTRIBUTES}(?:/>|>{_CONTENT}</CountryList\s*>)"
 _COUNTRY_LIST = rf"{_PROLOG}{_ROOT}{_FILLER}\z"
 
 
@@ -67,13 +69,15 @@ def city_elements(documents: DataFrame) -> DataFrame:
         parent = [country[f"_{name}"].alias(name) for name in ("sc", "co_name")]
         return F.transform(country["city"], lambda city: F.struct(city.alias("city"), *parent))
 
+    def first_of(texts_per_geo: str) -> Column:
+        return F.get(F.flatten(F.array_compact(texts_per_geo)), 0)
+
     cities = F.flatten(F.array_compact(F.transform("countries", cities_of)))
     return documents.select("file_id", F.posexplode(cities)).select(
         "file_id",
         (F.col("pos") + 1).alias("position"),
         *(F.col(f"col.city._{name}").alias(name) for name in ("city_id", "ci_name", "post")),
-        "col.city.geo.lat",
-        "col.city.geo.long",
+        *(first_of(f"col.city.geo.{name}").alias(name) for name in ("lat", "long")),
         "col.sc",
         "col.co_name",
     )

@@ -49,7 +49,7 @@ def hourly_rows(replies: DataFrame) -> DataFrame:
     read. Any other reply gives 24 placeholders for the first day asked for, so that the gap shows.
     """
     kept = [name for name in replies.columns if name != "body"]
-    hourly = F.col("parsed.reply.hourly")
+    hourly = F.get("parsed.reply", 0)["hourly"]
     length = F.least(*(F.size(hourly[name]) for name in HOURLY_SERIES))
     series = [hourly[name].alias(name) for name in ("time", "precipitation", "weathercode")]
     is_good, time = F.col("is_good"), F.col("reading.time")
@@ -63,7 +63,7 @@ def hourly_rows(replies: DataFrame) -> DataFrame:
     return (
         replies.withColumn("parsed", _parse_body())
         .withColumn("is_regular", _is_regular(hourly["time"]))
-        .withColumn("is_good", _is_good(F.col("parsed")))
+        .withColumn("is_good", _is_good(F.col("parsed"), hourly))
         .select(*kept, "is_regular", is_good, F.posexplode(readings).alias("position", "reading"))
         .withColumn("observed_at", observed_at)
         .where("is_regular OR observed_at IS NOT NULL")
@@ -89,10 +89,10 @@ def load_hours(
 
 def _parse_body() -> Column:
     # Spark stops reading after the first JSON value. Inside an envelope, stray text after that
-    # value is an error as well, or keeps the parser from reaching `complete`.
-    envelope = F.concat(F.lit('{"reply":'), F.col("body"), F.lit(',"complete":true}'))
+    # value is an error, a second reply, or keeps the parser from reaching `complete`.
+    envelope = F.concat(F.lit('{"reply":['), F.col("body"), F.lit('],"complete":true}'))
     arrays = ", ".join(f"{name}: array<{kind}>" for name, kind in HOURLY_SERIES.items())
-    schema = f"reply struct<hourly: struct<{arrays}>>, complete boolean, unreadable string"
+    schema = f"reply array<struct<hourly: struct<{arrays}>>>, complete boolean, unreadable string"
     return F.when(F.col("status_code") == HTTP_OK, F.from_json(envelope, schema, _STRICT_JSON))
 
 
@@ -108,10 +108,10 @@ def _is_regular(times: Column) -> Column:
     return F.array_join(times, ",", "") == F.left(F.array_join(regular, ""), length)
 
 
-def _is_good(parsed: Column) -> Column:
-    is_whole = parsed["complete"] & parsed["unreadable"].isNull()
+def _is_good(parsed: Column, hourly: Column) -> Column:
+    is_whole = parsed["complete"] & parsed["unreadable"].isNull() & (F.size(parsed["reply"]) == 1)
     for name in HOURLY_SERIES:
-        is_whole &= parsed["reply"]["hourly"][name].isNotNull()
+        is_whole &= hourly[name].isNotNull()
     # Spark reads any JSON value into a string, so irregular times get a second look at their type.
     time_type = F.schema_of_variant(
         F.try_variant_get(F.try_parse_json("body"), "$.hourly.time", "variant")

@@ -152,7 +152,7 @@ def _bodies(rng, day):
         weather_body(day, rain, precipitation=["1.0"]),
         weather_body(day, rain, weathercode=[1.5]),
         *[good[:-1], good[:200], good + " x", good + "}", f"[{good}]", good.replace('"', "'")],
-        *[None, "", "null", "{}", "<html>try later</html>"],
+        *[good + ',"x":1', f"{good},{good}", None, "", "null", "{}", "<html>try later</html>"],
     ]
 
 
@@ -162,7 +162,7 @@ def _replies(rng):
         for day in [*DAYS, datetime(2024, 3, 1)]:
             bodies, turn = _bodies(rng, day), turn + 1
             earlier = [(rng.choice([200, 200, 503, None]), rng.choice(_bodies(rng, day)))]
-            last = (None if turn == 32 else 200, bodies[turn % len(bodies)])
+            last = (None if turn == len(bodies) + 1 else 200, bodies[turn % len(bodies)])
             for attempt, (status, body) in enumerate([*earlier[: turn % 3], last]):
                 request = {"city_id": uid(city), "start_date": day.date(), "end_date": day.date()}
                 fetched_at = datetime(2024, 3, 20 + attempt)
@@ -202,6 +202,7 @@ def _documents(rng):
         listing(country(city_element(5), attributes='co_name="D\'Or" sc=""')),
         listing(country(attributes='co_name="ÉTÉ " sc="AB " lc="C"'), country(city_element(6))),
         listing(country(attributes='co_name="été" sc="A" lc="bc"'), "<note>text</note>"),
+        listing("<!-- </CountryList> -->", country(city_element(7, lat="1</lat><lat>2"))),
         listing(),
         "<CountryList/>",
         *[plain[:-1], plain[:150], plain + "x", plain + "<CountryList/>", " " + plain, ""],
