@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.rows import last_per_key, top_rows
 from starloom.plans.weather.archive import monthly_requests
@@ -45,7 +46,7 @@ def load_history(
     """
     cities = busiest_cities(sources, city_count).select("city_id", F.col("city_name").alias("city"))
     requests = staged(monthly_requests(cities, start_year, today))
-    asked_for = sources.read("weather_response").join(requests, list(REQUEST_KEY), "left_semi")
+    asked_for = lookup(sources.read("weather_response"), requests, REQUEST_KEY, "left_semi")
     replies = last_per_key(asked_for.drop("end_date"), REQUEST_KEY, "fetched_at")
     hours = hourly_rows(requests.join(replies, list(REQUEST_KEY), "left"))
     hours = hours.select(*(name for name in table.columns if name != "id"))
