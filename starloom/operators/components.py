@@ -97,12 +97,17 @@ def _best_connected_nodes(edges: pa.RecordBatch) -> pa.RecordBatch:
     priority[codes] = np.concatenate([edges["priority_of_a"], edges["priority_of_b"]])
     best_first = np.argsort(priority)
     a, b = np.split(np.argsort(best_first)[codes], 2)
+    nodes = ends.dictionary.take(best_first)
+    leaders = nodes.take(lowest_connected(a, b, len(nodes)))
+    return pa.record_batch({"node": nodes, "leader": leaders})
+
 
-    leader = np.arange(len(priority))
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0 to `nodes - 1`, the lowest node that the edges `a`-`b` connect each to."""
+    leader = np.arange(nodes)
     while (apart := leader[a] != leader[b]).any():
         a, b = leader[a[apart]], leader[b[apart]]
         np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(further := leader[leader], leader):
             leader = further
-    nodes = ends.dictionary.take(best_first)
-    return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+    return leader

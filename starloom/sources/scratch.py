@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.files import locate
 
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -34,15 +36,43 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into Parquet and read them back.
 
     Later steps then read only the columns and partitions that they need, and Spark knows the
     true size when it chooses a join strategy.
     """
+    return _read_stage(rows, _write_stage(rows, partition_by))
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a step of several passes at once, and keep nothing on disk but its staged result.
+
+    The step takes a DataFrame first. Each pass gives up its shuffle files as soon as it has written
+    its stage, and the stages go when the result is written.
+    """
+
+    @wraps(step)
+    def run(first: DataFrame, *arguments, **options) -> DataFrame:
+        settings = first.sparkSession.conf
+        with temporary_stages(), ExitStack() as restore:
+            restore.callback(settings.set, _RELEASE_SHUFFLES, settings.get(_RELEASE_SHUFFLES))
+            settings.set(_RELEASE_SHUFFLES, "true")
+            rows = step(first, *arguments, **options)
+            folder = _write_stage(rows)
+        return _read_stage(rows, folder)
+
+    return run
+
+
+def _write_stage(rows: DataFrame, partition_by: str | None = None) -> str:
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return folder
+
+
+def _read_stage(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder)
     if cleanup := _cleanup.get():
         file_system, made_here = locate(spark, folder)
         cleanup.callback(file_system.delete, made_here, True)
