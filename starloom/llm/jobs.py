@@ -7,11 +7,34 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, decontamination, quality_rules, repeats, simhash
 from starloom.llm.corpus import read_table, total_length
+from starloom.llm.language_model import fit_language_model
+from starloom.llm.licenses import MIN_SIMILARITY, scan_licenses
+from starloom.llm.page_text import extract_main_text
 from starloom.llm.quality_model import THRESHOLD, fit_on_training_fold, is_held_out
 from starloom.llm.token_counts import count_tokens
 from starloom.sources.scratch import scratch_folder
 
 
+def file_licenses(
+    spark: SparkSession,
+    data_dir: str,
+    templates: str | None = None,
+    min_similarity: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """The own or inherited licence of every document, which needs a `path` column.
+
+    `templates` names a table of `license` and `text` to use instead of the built-in ones.
+    """
+    known = read_table(spark, data_dir, templates) if templates else None
+    return scan_licenses(read_table(spark, data_dir, "documents"), known, min_similarity)
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str, epochs: int = 1) -> DataFrame:
+    """Score every document with a masked language model trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_language_model(docs, epochs).score(docs)
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document with a classifier trained on the quality labels not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -101,3 +124,9 @@ def token_counts(
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, cache_dir or scratch_folder(spark, "token-cache"), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
