@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.inline import inline_rows
 
+NO_GRANT = "LicenseRef-Proprietary"
+
 # SPDX identifiers with the names under which notices cite them.
 _NAMES = {
     "MIT": ["MIT License"],
@@ -106,7 +108,7 @@ STANDARD_TEXTS = {
     "LGPL-3.0": _GNU_HEADER.format("Lesser General Public License", "3"),
     "AGPL-3.0": _GNU_HEADER.format("Affero General Public License", "3"),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "LicenseRef-Proprietary": "All rights reserved.",
+    NO_GRANT: "All rights reserved.",
 }
 
 

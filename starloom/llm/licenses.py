@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import let, over_all_cores, text_of
-from starloom.llm.license_texts import built_in_templates
+from starloom.llm.license_texts import NO_GRANT, built_in_templates
 from starloom.operators.lookup import lookup
 from starloom.operators.rows import first_per_key
 from starloom.sources.scratch import materialized, staged
 
 MIN_SIMILARITY = 0.75
 UNRECOGNISED = "NOASSERTION"
-# The templates' terms are broadcast, which this bound makes safe. The SPDX list has a tenth of it.
+# The templates' terms are broadcast, which this bound makes safe.
 MAX_TEMPLATE_TERMS = 2_000_000
 
-# A line or paragraph is read as a possible header if it holds one of these.
+# A sentence, line or paragraph is read as a possible header if it holds one of these.
 _LEGAL_WORDS = (
     "licen",
     "copyright",
@@ -48,8 +48,9 @@ def scan_licenses(
 
     `templates` holds `license` and `text`, any number of rows per licence; the built-in ones cover
     common notices and short licences. Headers are looked for in the whole text, however long. Of a
-    file's matches, the one with the most matching weight wins, so a full licence outweighs a stray
-    "All rights reserved". Ties go to the first licence by name, then to the first path.
+    file's matches, the one with the most matching weight wins, and any grant beats "All rights
+    reserved". Of a folder's licence files the most similar one wins. Ties go to the first licence
+    by name, then to the first path.
 
     `origin` is `own`, `inherited` or `none`, and `declared_in` the path of the declaring file. A
     licence file that matches no template is `NOASSERTION`, and hides those above it. Null and
@@ -86,7 +87,7 @@ def scan_licenses(
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """Each `passage` to compare: legal lines and paragraphs, and a whole header or licence."""
+    """Each `passage` to compare: legal sentences, lines and paragraphs, and all of them as one."""
 
     def is_legal(text: Column) -> Column:
         return F.exists(F.lit(list(_LEGAL_WORDS)), lambda word: text.contains(word))
@@ -95,7 +96,8 @@ def _passages(texts: DataFrame) -> DataFrame:
         paragraphs = F.filter(F.split(text, r"\n\s*\n"), is_legal)
         whole = F.when(F.col("is_license_file"), text).otherwise(F.array_join(paragraphs, "\n"))
         lines = F.filter(F.split(text, "\n"), is_legal)
-        found = F.array_distinct(F.concat(F.array(whole), paragraphs, lines))
+        sentences = F.filter(F.split(text, r"\.\s|\n"), is_legal)
+        found = F.array_distinct(F.concat(F.array(whole), paragraphs, lines, sentences))
         return F.when(F.col("is_license_file") | is_legal(text), found)
 
     return texts.select("file", F.explode(let(F.lower("text"), candidates)).alias("passage"))
@@ -172,7 +174,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         .where(F.col("similarity") >= min_similarity)
         .select("file", "product", F.struct("license", "similarity").alias("match"))
     )
-    return first_per_key(products, ["file"], -F.round("product", 6), "match").drop("product")
+    order = F.col("match.license") == NO_GRANT, -F.round("product", 6), "match"
+    return first_per_key(products, ["file"], *order).drop("product")
 
 
 def _nearest_declarations(rows: DataFrame) -> DataFrame:
