@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import decode_id, null_if_empty, to_number
 from starloom.operators.numbering import number_rows
+from starloom.plans.geography.strict_xml import parse_strictly
 
 # Everything is read as text: postal codes keep their zeros, and scripts repeat coordinates as sent.
 DOCUMENT_SCHEMA = """
@@ -18,18 +19,30 @@ DOCUMENT_SCHEMA = """
     unreadable string"""
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "unreadable"}
 
-# Spark's parser takes any root element and stops at its end, so the text around it is checked
-# here. Only white space, comments and processing instructions may stand there.
-_FILLER = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"(?s)^\x{{FEFF}}?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?"
-_ATTRIBUTES = r"""(?>[^/>"']+|"[^"]*"|'[^']*')*+"""
-_CONTENT = r"(?>[^<]+|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<(?!/CountryList[\s>]))*+"
-_ROOT = rf"<CountryList(?=[\s/>]){_ATTRIBUTES}(?:/>|>{_CONTENT}</CountryList\s*>)"
-_COUNTRY_LIST = rf"{_PROLOG}{_ROOT}{_FILLER}\z"
+
+def _element(name: str, attributes: str, content: str) -> str:
+    """A pattern for one element with the given attribute names and content."""
+    # Spark reads the word null as a missing value.
+    values = rf'(?:\s++(?:{attributes})="(?!null")[^"<]*+")*+' if attributes else ""
+    return rf"<{name}{values}\s*+(?:/>|>{content}</{name}>)\s*+"
+
+
+# Spark's parser is lenient: it takes any root, ignores case and stops at the root's end. It is
+# given only documents in this plain form, with known names and nothing but elements.
+_COORDINATES = "|".join(_element(name, "", "(?!null<)[^<]*+") for name in ("lat", "long"))
+_GEO = _element("geo", "", rf"\s*+(?:{_COORDINATES})*+")
+_CITY = _element("city", "ci_name|city_id|post", rf"\s*+(?:{_GEO})*+")
+_COUNTRY = _element("country", "co_name|sc|lc", rf"\s*+(?:{_CITY})*+")
+_DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?(?: standalone="yes")? ?\?>'
+_ROOT = _element("CountryList", "", rf"\s*+(?:{_COUNTRY})*+")
+_PLAIN_DOCUMENT = rf"^\x{{FEFF}}?(?:{_DECLARATION})?\s*+{_ROOT}\z".replace(r"\s", r"[ \t\r\n]")
 
 
 def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 `*.xml` files of a folder as `geo_file` rows, numbered in order of delivery."""
+    """The UTF-8 `*.xml` files of a folder as `geo_file` rows, numbered in order of delivery.
+
+    Spark skips files of no length, so these get no row and no number.
+    """
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
     order = ["modificationTime", "path"]
     numbers = number_rows(found.select(*order), order, "file_id")
@@ -42,15 +55,19 @@ def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Each file with its `countries`, which are null unless it is one well-formed country list."""
+    text = F.col("xml_text")
+    has_end = text.contains("</CountryList") | text.rlike("<CountryList[^<]*/>")
+    is_unusual = F.ifnull(has_end & ~text.rlike(_PLAIN_DOCUMENT), F.lit(False))
     # Parsing costs far more than a shuffle, and XML packs so well that a scan has few tasks.
-    files, text = files.repartition("file_id"), F.col("xml_text")
-    document = F.when(text.rlike(_COUNTRY_LIST), F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
+    plain, unusual = (files.where(c).repartition("file_id") for c in (~is_unusual, is_unusual))
+    document = F.when(has_end, F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
     is_well_formed = F.isnotnull("document") & F.isnull("document.unreadable")
     countries = F.when(is_well_formed, F.coalesce("document.country", F.array()))
     # Behind a generator the document is parsed once; filters that Spark pushed through a plain
     # projection would each parse it again.
-    parsed = files.select("file_id", "file_name", F.explode(F.array(document)).alias("document"))
-    return parsed.select("file_id", "file_name", countries.alias("countries"))
+    parsed = plain.select("file_id", "file_name", F.explode(F.array(document)).alias("document"))
+    parsed = parsed.select("file_id", "file_name", countries.alias("countries"))
+    return parsed.union(parse_strictly(unusual, parsed.schema["countries"].dataType))
 
 
 def country_elements(documents: DataFrame) -> DataFrame:
