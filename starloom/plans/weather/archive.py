@@ -27,6 +27,10 @@ UNITS = {
 }
 
 FETCHED_REPLIES = TableSpec("weather_response", SCHEMAS["weather_response"])
+UNSENDABLE_REQUESTS = TableSpec(
+    "unsendable_weather_requests",
+    "city_id binary, latitude double, longitude double, start_date date, end_date date",
+)
 REQUESTS_PER_COMMIT = 250_000
 _HASH_RANGE = 2**30
 
@@ -71,6 +75,11 @@ def open_requests(
     )
 
 
+def is_on_earth() -> Column:
+    """Whether a request's coordinates name a place; NaN does not."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+
+
 def request_url(archive_url: str) -> Column:
     """The address that asks for a request row's hourly series."""
     series = ",".join(name for name in HOURLY_SERIES if name != "time")

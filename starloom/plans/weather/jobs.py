@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ def fetch_weather(
     archive_url: str,
     start_year: int = DEFAULT_START_YEAR,
     today: date = DEFAULT_TODAY,
+    fetched_at: datetime | None = None,
     connections: int = 8,
     transport: Transport = HttpGet(),
 ) -> DataFrame:
@@ -51,15 +52,19 @@ def fetch_weather(
 
     A rerun asks only for months that are missing, failed, or have grown since. `connections` bounds
     the number of requests in flight. With `data_dir` as `warehouse_dir`, the replies land where the
-    other jobs read them.
+    other jobs read them. They are stamped with `fetched_at`, by default the time in UTC, which no
+    clock change sets back. Requests for impossible coordinates are stored apart and not sent.
     """
-    sources = Sources(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table(archive.FETCHED_REPLIES)
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table = warehouse.table(archive.FETCHED_REPLIES)
     replies = table.read()
     if sources.has("weather_response"):
         replies = replies.unionByName(sources.read("weather_response"))
     requests = archive.open_requests(sources, replies, start_year, today, top_up=True)
-    archive.send_requests(requests, table, archive_url, transport, datetime.now(), connections)
+    warehouse.replace(archive.UNSENDABLE_REQUESTS, requests.where(~archive.is_on_earth()))
+    fetched_at = fetched_at or datetime.now(UTC).replace(tzinfo=None)
+    sendable = requests.where(archive.is_on_earth())
+    archive.send_requests(sendable, table, archive_url, transport, fetched_at, connections)
     return hex_ids(table.read())
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
-from time import sleep
+from time import sleep, time
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -29,31 +30,47 @@ _REPLIES_IN_MEMORY = 500
 
 @dataclass(frozen=True)
 class HttpGet:
-    """A transport that retries timeouts and passing server errors, with growing pauses."""
+    """A transport that retries timeouts and passing server errors, with growing pauses.
+
+    It waits as long as a `Retry-After` header asks. If that is over `longest_pause_seconds` it
+    returns the refusal, and leaves the request to a later run.
+    """
 
     timeout_seconds: float = 30.0
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    longest_pause_seconds: float = 120.0
 
     def __call__(self, url: str) -> Reply:
-        reply = self._once(url)
+        reply, asked_pause = self._once(url)
         for retry in range(self.attempts - 1):
-            if reply[0] not in _WORTH_RETRYING:
+            if reply[0] not in _WORTH_RETRYING or asked_pause > self.longest_pause_seconds:
                 break
-            sleep(self.first_pause_seconds * 2**retry)
-            reply = self._once(url)
+            sleep(max(self.first_pause_seconds * 2**retry, asked_pause))
+            reply, asked_pause = self._once(url)
         return reply
 
-    def _once(self, url: str) -> Reply:
+    def _once(self, url: str) -> tuple[Reply, float]:
         try:
             try:
                 response = urlopen(url, timeout=self.timeout_seconds)
             except HTTPError as refusal:
                 response = refusal
             with response:
-                return response.status, response.read().decode("utf-8", errors="replace")
+                reply = response.status, response.read().decode("utf-8", errors="replace")
+                return reply, _seconds_until(response.headers.get("Retry-After", "0"))
         except (OSError, HTTPException):
-            return _NO_REPLY
+            return _NO_REPLY, 0
+
+
+def _seconds_until(retry_after: str) -> float:
+    """The pause that a `Retry-After` header asks for, as seconds or as a date; 0 if unreadable."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        return parsedate_to_datetime(retry_after).timestamp() - time()
+    except ValueError:
+        return 0
 
 
 def fetch_all(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:

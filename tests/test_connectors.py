@@ -18,12 +18,13 @@ from starloom.plans.extracts import jobs as extracts
 from starloom.plans.extracts.landing import RESPONSE_DIMENSIONS, RESPONSE_FACT, schema_at_source
 from starloom.plans.sales.jobs import sales_warehouse_run
 from starloom.plans.treasures.jobs import treasure_documents
-from starloom.plans.weather.archive import UNITS, monthly_requests
+from starloom.plans.weather.archive import UNITS, UNSENDABLE_REQUESTS, monthly_requests
 from starloom.plans.weather.jobs import fetch_weather, weather_hours
 from starloom.sources import web
 from starloom.sources.database import Database
 from starloom.sources.inline import inline_rows
 from starloom.sources.operational import Sources
+from starloom.sources.warehouse import Warehouse
 from tests.odd_tables import weather_body
 from tests.support import add_file, assert_same_rows, duck, tuples, uid, write_tables
 
@@ -69,6 +70,34 @@ def test_passing_failures_are_retried_and_others_are_not(monkeypatch, outcomes,
     assert (web.HttpGet()("https://archive.invalid"), slept) == (reply, pauses)
 
 
+@pytest.mark.parametrize(
+    "header, pauses", [("7", [7, 7]), ("86400", []), ("Sun, 06 Nov 1994 08:49:37 GMT", [1, 2])]
+)
+def test_a_retry_waits_as_long_as_the_server_asks(monkeypatch, header, pauses):
+    def urlopen(url, timeout):
+        raise HTTPError(url, 429, "", {"Retry-After": header}, io.BytesIO(b"busy"))
+
+    slept = []
+    monkeypatch.setattr(web, "urlopen", urlopen)
+    monkeypatch.setattr(web, "sleep", slept.append)
+    assert (web.HttpGet()("https://archive.invalid"), slept) == ((429, "busy"), pauses)
+
+
+def test_requests_for_impossible_places_are_set_aside(spark, tmp_path, warehouse_dir):
+    latitudes = dict(enumerate([1.0, float("nan"), 1000.0]))
+    data = write_tables(
+        tmp_path / "data",
+        city=[{"city_id": uid(n), "latitude": x, "longitude": 1.0} for n, x in latitudes.items()],
+        treasure=[{"id": uid(n), "city_city_id": uid(n)} for n in latitudes],
+    )
+    plan = {"archive_url": "", "start_year": 2024, "today": date(2024, 1, 2)}
+    plan["fetched_at"] = datetime(2024, 1, 2, 3)
+    sent = fetch_weather(spark, data, warehouse_dir, transport=lambda url: (200, ""), **plan)
+    assert [row.fetched_at for row in sent.collect()] == [plan["fetched_at"]]
+    set_aside = Warehouse(spark, warehouse_dir).read(UNSENDABLE_REQUESTS)
+    assert_same_rows(set_aside.select("city_id"), [(uid(1),), (uid(2),)])
+
+
 def test_fetching_again_asks_only_for_what_failed(spark, tmp_path, warehouse_dir, monkeypatch):
     monkeypatch.setattr("starloom.plans.weather.archive.REQUESTS_PER_COMMIT", 2)
     data = write_tables(
