@@ -6,23 +6,26 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from starloom.catalog import Job, all_jobs
 from starloom.session import build_session
 from starloom.streaming.batches import Pace
 
-# How an option's text becomes a value, by the parameter's annotation. Lists and maps are JSON.
+# How an option's text becomes a value, by its annotation. Flags, lists and maps are JSON.
 _CONVERTERS = {
     "str": str,
-    "str | None": str,
     "int": int,
     "float": float,
+    "bool": json.loads,
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
     "Collection[str]": json.loads,
     "Mapping[str, str]": json.loads,
+    "Mapping[str, range]": lambda text: {
+        name: range(first, last + 1) for name, (first, last) in json.loads(text).items()
+    },
     "Pace": lambda text: Pace(**json.loads(text)),
 }
 
@@ -34,7 +37,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     _, source, *parameters = inspect.signature(job).parameters.values()
     command.add_argument(source.name)
     for parameter in parameters:
-        if convert := _CONVERTERS.get(parameter.annotation):
+        if convert := _CONVERTERS.get(parameter.annotation.removesuffix(" | None")):
             is_required = parameter.default is parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
@@ -46,18 +49,18 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     command.add_argument("--output", help="write the result to this new folder, as Parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("starloom", description="Load and query the warehouses.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default those of the warehouses."""
+    parser = argparse.ArgumentParser("starloom", description="Run one job and show its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_name, season, weekday_name
+from starloom.sources.inline import inline_rows
+from starloom.sources.warehouse import Table
 
 CALENDAR_END = date(2100, 1, 1)
 # Combination dimensions are broadcast, which this bound makes safe.
@@ -19,10 +21,10 @@ MAX_COMBINATIONS = 100_000
 def calendar(events: DataFrame, column: str, key: str, end: date = CALENDAR_END) -> DataFrame:
     """One row per day from the earliest value of `column` through `end`, with `key` from 1.
 
-    It has no rows if there is no such value or it lies after `end`. Its size is bounded by the
-    number of days, whatever the number of events, so it is safe to broadcast.
+    It has no rows if there is no such value or it lies after `end`, and none before the year 1.
+    That bounds its size whatever the events are, so it is safe to broadcast.
     """
-    first = events.agg(F.to_date(F.min(column)).alias("first_day")).where(F.col("first_day") <= end)
+    first = _first_day(events, column).where(F.col("first_day") <= end)
     days = first.select(F.posexplode(F.sequence("first_day", F.lit(end))).alias("offset", "date"))
     return days.select(
         (F.col("offset") + 1).cast("bigint").alias(key),
@@ -39,6 +41,36 @@ def calendar(events: DataFrame, column: str, key: str, end: date = CALENDAR_END)
     )
 
 
+def extend_calendar(
+    table: Table, events: DataFrame, column: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Make the stored calendar reach back to the events and `start`, and return it.
+
+    It never loses early days, and keeps its last one unless `end` is given. The first column is the
+    key, which counts from the first day and so moves with it: facts should store the date.
+    """
+    stored = table.read().agg(F.min("date"), F.max("date")).first() if table.is_loaded() else None
+    stored_first, stored_last = stored or (None, None)
+    candidates = start, stored_first, _first_day(events, column).first()[0]
+    first, last = min(filter(None, candidates), default=None), end or stored_last or CALENDAR_END
+    if (first, last) != stored:
+        origin = inline_rows(table.spark, [(first,)], "day date")
+        table.replace(calendar(origin, "day", table.columns[0], last))
+    return table.read()
+
+
+def with_day_key(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """The facts with their `date` replaced by its key in a calendar."""
+    key = days.columns[0]
+    keyed = facts.join(F.broadcast(days.select("date", key)), "date", "left")
+    return keyed.select(*(key if name == "date" else name for name in facts.columns))
+
+
+def _first_day(events: DataFrame, column: str) -> DataFrame:
+    earliest, limit = F.to_date(F.min(column)), F.expr("DATE '0001-01-01'")
+    return events.agg(F.when(earliest < limit, limit).otherwise(earliest).alias("first_day"))
+
+
 def combinations(spark: SparkSession, domains: Mapping[str, range], key: str) -> DataFrame:
     """One row per combination of the domains' values, with `key` from 1.
 

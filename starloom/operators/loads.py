@@ -2,24 +2,61 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.choices import bounds_reached, pick
 from starloom.functions.dates import local_time
-from starloom.sources.inline import batch_labels
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import Table
 
+_COUNTS_SCHEMA = "file string, extracted_at timestamp_ntz, count bigint"
 
-def pending_loads(table: Table, extracts: DataFrame) -> list[datetime]:
-    """The times of the extracts that are newer than anything merged into the table."""
-    if loaded_until := table.loaded_until():
-        extracts = extracts.where(F.col("extracted_at") > local_time(loaded_until))
-    return batch_labels(extracts, "extracted_at")
+
+class Backlog:
+    """How the extracts in a source's files stand to what a table has merged.
+
+    `loads` are the times of all extracts, `pending` those after the table's position, and `grown`
+    the earlier ones that have more rows than when they were merged, such as a second file. One
+    count per file and extract is fetched, and is kept beside the table by `record`.
+    """
+
+    def __init__(self, table: Table, extracts: DataFrame):
+        self._record = table.beside("extracts", _COUNTS_SCHEMA)
+        self._rows = extracts.withColumn("file", F.col("_metadata.file_path"))
+        self._counts = self._rows.groupBy("file", "extracted_at").count().toArrow()
+        sizes, until = _rows_per_extract(self._counts), table.loaded_until()
+        self.loads = sorted(sizes)
+        self.pending = [load for load in self.loads if until is None or load > until]
+        self.merged = self.loads[: len(self.loads) - len(self.pending)]
+        recorded = _rows_per_extract(self._record.read().toArrow()) if self.merged else Counter()
+        self.grown = [load for load in self.merged if sizes[load] > recorded[load]]
+
+    def late_rows(self) -> DataFrame:
+        """The rows of the `grown` extracts that lie in new or grown files."""
+        changed = self._current_counts().subtract(self._record.read())
+        late = self._rows.where(F.col("extracted_at").isin(load_times(*self.grown)))
+        return late.join(changed, ["file", "extracted_at"], "left_semi")
+
+    def record(self) -> None:
+        """Note the rows that the extracts had, once they are merged."""
+        if self.pending or self.grown:
+            self._record.replace(self._current_counts().coalesce(1))
+
+    def _current_counts(self) -> DataFrame:
+        return self._rows.sparkSession.createDataFrame(self._counts, _COUNTS_SCHEMA)
+
+
+def _rows_per_extract(counts: pa.Table) -> Counter:
+    totals = Counter()
+    for row in counts.drop_null().to_pylist():
+        totals[row["extracted_at"]] += row["count"]
+    return totals
 
 
 def load_times(*loads: datetime) -> list[Column]:
@@ -34,14 +71,22 @@ def next_load(moment: Column, loads: Sequence[datetime], *, same_instant: bool)
     return F.when(moment.isNotNull(), following).cast("timestamp_ntz")
 
 
-def rows_per_load(
-    rows: DataFrame, column: str, loads: Sequence[datetime]
-) -> dict[datetime | None, DataFrame]:
-    """For each of the ascending `loads`, and for None, the rows whose `column` has that value.
+class RowsPerLoad:
+    """Rows computed once and staged in a folder per load, so that no load reads another's rows.
 
-    The rows are computed once and staged in the order of a load number. Parquet statistics, which
-    Spark does not use for zone-less times, then let each load's scan skip the others' rows.
+    `column` holds one of the ascending `loads`, or null.
     """
-    numbered = rows.withColumn("_load", bounds_reached(F.col(column), load_times(*loads)))
-    numbered = staged(numbered.sortWithinPartitions("_load"))
-    return {load: numbered.where(f"_load = {number}") for number, load in enumerate([None, *loads])}
+
+    def __init__(self, rows: DataFrame, column: str, loads: Sequence[datetime]):
+        numbered = rows.withColumn("load", bounds_reached(F.col(column), load_times(*loads)))
+        self.rows, self._loads = staged(numbered, partition_by="load"), [None, *loads]
+
+    def of(self, load: datetime | None) -> DataFrame:
+        """The rows of one load, or those without any."""
+        return self.rows.where(F.col("load") == self._loads.index(load))
+
+    def loads_with_rows(self) -> list[datetime]:
+        """The loads that have a folder, in order."""
+        folders = {path.split("/")[-2] for path in self.rows.inputFiles()}
+        numbers = {int(folder.removeprefix("load=")) for folder in folders}
+        return [self._loads[number] for number in sorted(numbers - {0})]

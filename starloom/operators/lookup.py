@@ -10,13 +10,12 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.files import file_size
+from starloom.sources.scratch import staged
 
 # The hash of each key that would overload a task, with the number of pieces to cut it into.
 HotKeys = dict[int, int]
@@ -28,7 +27,6 @@ MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces of about an eighth of an average shuffle partition.
 PIECES_PER_PARTITION = 8
 _MIN_SAMPLED_ROWS_PER_PIECE = 2
-_MAX_FILES_TO_MEASURE = 32
 
 
 def lookup(
@@ -63,6 +61,15 @@ def lookup(
     return joined.drop(SALT, *renamed.values())
 
 
+def without_known(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in a far larger table, of which only the key is scanned.
+
+    An anti join would shuffle all of its keys. Here the rows' keys are staged and sent to it.
+    """
+    known = history.select(key).join(staged(rows.select(key).distinct()), key, "left_semi")
+    return rows.join(staged(known), key, "left_anti")
+
+
 def salted(
     rows: DataFrame, on: str | Sequence[str], hot: HotKeys, spread_by: str | Sequence[str] = ()
 ) -> DataFrame:
@@ -91,9 +98,12 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
-def hot_keys_of_sample(sample: DataFrame, on: str | Sequence[str]) -> HotKeys:
-    """`hot_keys` for a key that takes a join to get at: draw `key_sample` first, then join it."""
-    counts = sample.select(F.xxhash64(*_names(on)).alias("key")).rollup("key").count()
+def hot_keys_of_sample(
+    sample: DataFrame, on: str | Sequence[str], weight: Column | int = 1
+) -> HotKeys:
+    """`hot_keys` from a `key_sample` that is shared, joined, or counted into rows of a `weight`."""
+    keyed = sample.select(F.xxhash64(*_names(on)).alias("key"), F.lit(weight).alias("weight"))
+    counts = keyed.rollup("key").agg(F.sum("weight").alias("count"))
     heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
     total = heaviest.pop(None, 0)
     partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,11 +112,13 @@ def hot_keys_of_sample(sample: DataFrame, on: str | Sequence[str]) -> HotKeys:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from files that together are within Spark's broadcast threshold."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return sum(file_size(spark, unquote(path)) for path in paths) <= _broadcast_threshold(spark)
+    """Whether Spark's estimate of the rows' size is within its broadcast threshold.
+
+    The estimate allows for joins but not for generators, so rows behind one are never small.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    fits = int(str(plan.stats().sizeInBytes())) <= _broadcast_threshold(rows.sparkSession)
+    return fits and not re.search(r"^[ :+-]*Generate ", plan.toString(), re.MULTILINE)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

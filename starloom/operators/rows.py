@@ -4,11 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from starloom.sources.files import file_size
+
+# Below this many bytes of a file for each core, dealing it out costs more than it saves.
+_BYTES_WORTH_A_TASK = 1 << 18
+_SPLIT_BYTES = 128 << 20
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Before heavy work on rows from one file of a single split, deal them out to all cores."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if len(files) != 1:
+        return rows
+    size = file_size(spark, unquote(files[0]))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SPLIT_BYTES else rows
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The row that sorts first for each key. Rows that tie in `order` must be copies.

@@ -6,7 +6,7 @@ and time. The windows here are over one key, so they hold at most one row per ex
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import local_time
-from starloom.operators.loads import load_times, next_load, rows_per_load
+from starloom.operators.loads import Backlog, RowsPerLoad
+from starloom.operators.lookup import lookup
 from starloom.operators.numbering import highest_key, number_rows
-from starloom.sources.inline import batch_labels
 from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table
 
@@ -26,6 +26,8 @@ VERSION_SCHEMA = (
     "scd_start timestamp_ntz, scd_end timestamp_ntz, scd_version int, scd_active boolean"
 )
 VERSION_COLUMNS = ("scd_start", "scd_end", "scd_version", "scd_active")
+# A stored version also has the time of the extract that opened it, to place late rows by.
+STORED_VERSION_SCHEMA = f"{VERSION_SCHEMA}, opened_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -70,33 +72,74 @@ class Scd2:
             .drop("_opens", "_next_start")
         )
 
+    def catch_up(
+        self,
+        table: Table,
+        backlog: Backlog,
+        extracts_of: Callable[[Sequence[datetime]], DataFrame],
+        *,
+        stepwise: bool = True,
+    ) -> DataFrame:
+        """Work in the late rows of merged extracts, `merge` the pending ones, and read the table.
+
+        `extracts_of` gives the rows of some of the backlog's loads.
+        """
+        if backlog.grown:
+            since = [load for load in backlog.merged if load >= backlog.grown[0]]
+            self._amend(table, extracts_of(since), backlog.late_rows().select(self.key))
+        if backlog.pending:
+            self.merge(table, extracts_of(backlog.pending), backlog.pending, stepwise=stepwise)
+        backlog.record()
+        return table.read().drop("opened_at")
+
     @temporary_stages()
     def merge(
         self, table: Table, extracts: DataFrame, loads: Sequence[datetime], *, stepwise: bool = True
     ) -> None:
-        """Merge the extracts taken at the times `loads`, from `pending_loads`, into the table.
+        """Merge the extracts taken at the times `loads`, all after its position, into the table.
 
         A backlog is compared with the stored versions in one pass, so the work does not multiply
         with the number of extracts. If `stepwise`, it is committed extract by extract, and after a
         stop the table is exactly as of one of them. Otherwise it is committed at once, which is
         cheaper to read back. The table's key must be `(key, scd_version)`.
         """
-        if not loads:
-            return
-        extracts = extracts.where(F.col("extracted_at").between(*load_times(loads[0], loads[-1])))
         stored = table.read() if table.is_loaded() else None
         active = None if stored is None else stored.where("scd_active")
         is_new = F.col("extracted_at").isNotNull()
         changes = self.versions(extracts, active).where(is_new | ~F.col("scd_active"))
+        opened_before = F.lit(None) if stored is None else F.col("opened_at")
+        changes = changes.withColumn("opened_at", F.coalesce("extracted_at", opened_before))
         if self.surrogate_key:
             changes = self._with_keys(changes, stored)
         if not stepwise or len(loads) == 1:
             table.upsert(changes, position=loads[-1])
             return
         steps = _as_loads_leave_them(changes).select(*table.columns, "changed_at")
-        batches = rows_per_load(steps, "changed_at", loads)
+        batches = RowsPerLoad(steps, "changed_at", loads)
         for load in loads:
-            table.upsert(batches[load], position=load)
+            table.upsert(batches.of(load), position=load)
+
+    @temporary_stages()
+    def _amend(self, table: Table, extracts: DataFrame, late_keys: DataFrame) -> None:
+        """Redo the versions of some keys, as if all their rows in `extracts` had come in time.
+
+        The rows that opened stored versions take part as they were stored. No version can then
+        vanish, and each keeps its surrogate key even if it now starts earlier or has a new number.
+        """
+        late_keys, stored = staged(late_keys.distinct()), table.read()
+        old = staged(stored.join(late_keys, self.key, "left_semi"))
+        openings = old.withColumn(self.first_start, F.col("scd_start")).withColumn(
+            "extracted_at", F.col("opened_at")
+        )
+        others = extracts.join(late_keys, self.key, "left_semi")
+        others = others.join(openings, [self.key, "extracted_at"], "left_anti")
+        redone = self.versions(others.unionByName(openings.select(*others.columns)))
+        redone = redone.withColumn("opened_at", F.col("extracted_at"))
+        if self.surrogate_key:
+            given = old.select(self.key, self.surrogate_key, F.col("opened_at").alias("_given_at"))
+            inherited = lookup(redone, given, self.key, where=valid_at(F.col("_given_at")), hot={})
+            redone = self._with_keys(inherited, stored)
+        table.upsert(redone)
 
     def _end(self) -> Column:
         following = F.col("_next_start")
@@ -110,10 +153,9 @@ class Scd2:
 
     def _with_keys(self, changes: DataFrame, stored: DataFrame | None) -> DataFrame:
         after = 0 if stored is None else highest_key(stored, self.surrogate_key)
-        order = [F.asc_nulls_last("extracted_at"), self.key]
-        # A range sort reads its input twice, and the changes are far fewer than the extracts' rows.
-        numbered = number_rows(staged(changes), order, "_number", after)
         kept_key = F.lit(None) if stored is None else F.col(self.surrogate_key)
+        order = [kept_key.isNotNull(), "extracted_at", self.key]
+        numbered = number_rows(changes, order, "_number", after)
         return numbered.withColumn(self.surrogate_key, F.coalesce(kept_key, "_number"))
 
 
@@ -146,12 +188,15 @@ def extract_changes(extracts: DataFrame, key: str, columns: Sequence[str]) -> Da
     `changed_columns` lists those of `columns` that differ. One window over each key finds all
     three, since a key was deleted where the extract that follows one of its rows lacks it.
     """
-    loads = batch_labels(extracts, "extracted_at")
+    loads = number_rows(extracts.select("extracted_at").distinct(), ["extracted_at"], "_load")
+    later = loads.select((F.col("_load") - 1).alias("_load"), F.expr("extracted_at AS _following"))
+    loads = staged(loads.join(later, "_load", "left"))
     now, following = F.col("extracted_at"), F.col("_following")
     in_time = Window.partitionBy(key).orderBy(now)
     differing = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(in_time)), c) for c in columns]
-    compared = extracts.withColumn("_following", next_load(now, loads, same_instant=False)).select(
+    compared = lookup(extracts, loads, "extracted_at", spread_by=key).select(
         key,
+        "_load",
         now,
         following,
         F.lag(following).over(in_time).eqNullSafe(now).alias("_was_there"),
@@ -164,7 +209,7 @@ def extract_changes(extracts: DataFrame, key: str, columns: Sequence[str]) -> Da
         fields = at.alias("extracted_at"), F.lit(kind).alias("change"), detail
         return F.when(happens, F.struct(*fields))
 
-    is_later = now > local_time(min(loads, default=OPEN_END))
+    is_later = F.col("_load") > 1
     was_there, differences = F.col("_was_there"), F.col("_differing")
     changes = F.array(
         change(is_later & ~was_there, now, "inserted"),

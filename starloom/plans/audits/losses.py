@@ -54,7 +54,7 @@ def unbooked_corrections(sources: Sources) -> DataFrame:
         return orders.select("order_id", F.struct(*compared).alias(name))
 
     latest = last_per_key(sources.read("sales_order"), ["order_id"], "entered_at")
-    booked = loads.place_all_orders(sources).where("reason IS NULL")
+    booked = loads.place_all_orders(sources, loads.sales_days(sources)).where("reason IS NULL")
     pairs = [F.col(v)[c].alias(f"{v}_{c}") for c in compared for v in ("booked", "latest")]
     return (
         version(booked, "booked")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, month_start
 from starloom.functions.labels import TIER_THRESHOLDS
-from starloom.operators.lookup import hot_keys, lookup
+from starloom.operators.lookup import hot_keys, key_sample, lookup
 from starloom.operators.rows import top_per_group, with_values
 from starloom.operators.scd import Scd2, valid_at
 from starloom.plans.hunts.users import find_totals, latest_users, with_home
@@ -98,7 +98,7 @@ def find_rate_by_rain_terrain(sources: Sources) -> DataFrame:
     """How searches spread over the terrains, and how often they succeed, in each weather."""
     searches = with_values(sources.read("treasure_log").where(is_search()), "log_time")
     days = rain_days(current_hours(sources.read("weather_response")))
-    hot = hot_city_days(searches, sources.read("treasure"), days)
+    hot = hot_city_days(key_sample(searches), sources.read("treasure"))
     searches = with_rain(with_treasure(searches, sources, "terrain", "city_id"), days, hot)
     in_category = F.sum("search_count").over(Window.partitionBy("rain_category"))
     return (

@@ -1,6 +1,7 @@
 """Loading the whole star in dependency order.
 
-Every step skips what the warehouse already holds, so a build that was stopped is simply run again.
+The dimensions take only what they lack, and the weather and the fact are swapped whole, so a build
+that was stopped is simply run again.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def load_dimensions(
         sources.spark,
         lambda: users.load_users(sources, warehouse, stepwise=False),
         treasures,
-        lambda: dimensions.load_days(sources, warehouse),
+        lambda: dimensions.load_days(sources.finds(), warehouse),
         rain,
     )
     return facts.FactLookups(*loaded)
@@ -78,8 +79,8 @@ def load_dimensions(
 @temporary_stages()
 def build_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
     """Store dimensions and weather, then the fact, and raise if a key of the star is broken."""
-    lookups = load_dimensions(sources, warehouse, lambda: load_hours(sources, warehouse, load_time))
-    facts.load_facts(sources.finds(), lookups, warehouse, load_time, resume=True)
+    lookups = load_dimensions(sources, warehouse, lambda: load_hours(sources, warehouse))
+    facts.load_facts(sources.finds(), lookups, warehouse, load_time)
     specs = {spec.name: spec for spec in STAR_TABLES}
     enforce(lambda name: warehouse.table(specs[name]).read(), STAR_RULES)
 

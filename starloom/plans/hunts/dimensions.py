@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import calendar, combinations
+from starloom.operators.dimensions import calendar, combinations, extend_calendar
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import sum_or_zero
 from starloom.plans.weather.rain import RAIN_CATEGORIES
@@ -72,14 +73,29 @@ def typed_treasures(sources: Sources, types: DataFrame) -> DataFrame:
     return typed.select("treasure_id", "city_id", *types.columns)
 
 
-def load_days(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Store the calendar once; it is never rebuilt, because that would shift its keys."""
-    return warehouse.fill_once(DIM_DAY, hunt_days(sources))
+def load_days(
+    finds: DataFrame, warehouse: Warehouse, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Store the calendar, or extend it back to the earliest of the finds."""
+    return extend_calendar(warehouse.table(DIM_DAY), finds, "log_time", start, end)
 
 
-def load_types(warehouse: Warehouse, domains: Mapping[str, range] = TYPE_DOMAINS) -> DataFrame:
-    """Store the treasure types once, and refresh their summary per difficulty and terrain."""
-    types = warehouse.fill_once(DIM_TREASURE_TYPE, treasure_types(warehouse.spark, domains))
+def current_types(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's treasure types, which are the usual ones unless others were stored."""
+    return warehouse.fill_once(DIM_TREASURE_TYPE, treasure_types(warehouse.spark))
+
+
+def load_types(warehouse: Warehouse, domains: Mapping[str, range] | None = None) -> DataFrame:
+    """Store the treasure types once, and refresh their summary per difficulty and terrain.
+
+    `domains` overrides some of the usual ones. Facts refer to the keys, so these cannot change.
+    """
+    wanted = treasure_types(warehouse.spark, {**TYPE_DOMAINS, **(domains or {})})
+    if len(wanted.columns) != 1 + len(TYPE_DOMAINS):
+        raise ValueError(f"a treasure type has only the domains {', '.join(TYPE_DOMAINS)}")
+    types = warehouse.fill_once(DIM_TREASURE_TYPE, wanted)
+    if domains and not (types.subtract(wanted).union(wanted.subtract(types))).isEmpty():
+        raise ValueError(f"{warehouse.root} already has treasure types of other domains")
     summary = types.groupBy("difficulty", "terrain").agg(
         F.count("*").alias("type_count"), sum_or_zero("visibility").alias("total_visibility")
     )

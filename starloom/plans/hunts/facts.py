@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import duration_seconds, local_time, month_start
 from starloom.functions.labels import NO_RAIN, UNKNOWN_WEATHER
-from starloom.operators.lookup import hot_keys, lookup
+from starloom.operators.lookup import HotKeys, hot_keys_of_sample, is_small, key_sample, lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.rows import with_values
 from starloom.operators.scd import valid_at
-from starloom.plans.hunts.dimensions import hunt_days, treasure_types, typed_treasures
+from starloom.plans.hunts import dimensions
 from starloom.plans.hunts.users import USER_ATTRIBUTES, user_versions
 from starloom.plans.weather.hours import current_hours
 from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_days, rain_days, with_rain
@@ -33,16 +34,18 @@ _REQUIRED = {
     "log_time": "log_time",
 }
 
-# `city_id` and `log_time` are kept so that the rain key can be restated without the sources.
+# `city_id` and `log_time` are kept so that the rain key can be restated without the sources, and
+# `date` because `day_sk` goes stale if the calendar is extended before the next reload.
 FACT_TREASURE_FOUND = TableSpec(
     "fact_treasure_found",
     """treasure_found_id bigint, log_id binary, user_sk bigint, user_id binary, scd_version int,
     treasure_type_sk bigint, day_sk bigint, rain_id bigint, duration bigint,
     creation_date timestamp_ntz, constant int, city_id binary, log_time timestamp_ntz,
-    session_month date""",
+    date date, session_month date""",
     key=("log_id",),
     partition_by="session_month",
 )
+WORKING_COLUMNS = ("city_id", "log_time", "date", "session_month")
 REJECTED_FINDS = TableSpec(
     "rejected_finds", "log_id binary, hunter_id binary, treasure_id binary, reason string"
 )
@@ -73,17 +76,34 @@ class FactLookups:
             attributes = sorted(USER_ATTRIBUTES.intersection(columns))
             if attributes or "scd_version" in columns:
                 return staged(user_versions(sources, *attributes))
-            return staged(sources.read("user_table").select("user_id").distinct())
+            return _known_users(sources)
 
         def treasures() -> DataFrame:
-            return staged(typed_treasures(sources, treasure_types(sources.spark)))
+            types = dimensions.treasure_types(sources.spark)
+            return staged(dimensions.typed_treasures(sources, types))
 
         def rain() -> DataFrame | None:
             if {"rain_id", "rain_category"}.isdisjoint(columns):
                 return None
             return staged(rain_days(current_hours(sources.read("weather_response"))))
 
-        return cls(*run_together(sources.spark, users, treasures, lambda: hunt_days(sources), rain))
+        days = partial(dimensions.hunt_days, sources)
+        return cls(*run_together(sources.spark, users, treasures, days, rain))
+
+    @classmethod
+    def for_warehouse(cls, sources: Sources, warehouse: Warehouse, finds: DataFrame) -> FactLookups:
+        """The lookups that can reject a log, with a warehouse's own types and calendar.
+
+        The calendar is first extended to the given finds.
+        """
+        types = dimensions.current_types(warehouse)
+        found = run_together(
+            sources.spark,
+            lambda: _known_users(sources),
+            lambda: staged(dimensions.typed_treasures(sources, types)),
+            lambda: dimensions.load_days(finds, warehouse),
+        )
+        return cls(*found)
 
     def resolve(self, logs: DataFrame, *, every_version: bool = False) -> DataFrame:
         """Each log with the columns of all lookups, its `duration`, and a `reason`.
@@ -92,12 +112,7 @@ class FactLookups:
         version valid at its time, or is repeated for each of them with `every_version`.
         """
         is_dated = "scd_version" in self.users.columns and not every_version
-        hot_hunters, hot_treasures, hot_days = run_together(
-            logs.sparkSession,
-            lambda: hot_keys(logs, "hunter_id", self.users),
-            lambda: hot_keys(logs, "treasure_id", self.treasures),
-            lambda: {} if self.rain is None else hot_city_days(logs, self.treasures, self.rain),
-        )
+        hot_hunters, hot_treasures, hot_days = self._hot_keys(logs)
         # A stream's batch has no files, so its rows have no place in one to be salted by.
         spread = () if logs.inputFiles() else ("log_id",)
         rows = lookup(
@@ -124,22 +139,34 @@ class FactLookups:
         """The rows of `resolve` that passed every lookup."""
         return with_values(self.resolve(logs, every_version=every_version), *_REQUIRED.values())
 
+    def _hot_keys(self, logs: DataFrame) -> list[HotKeys]:
+        """The hot hunters, treasures and city days, from one sample that costs one scan."""
+        tables = self.users, self.treasures, self.rain
+        shuffled = [table is not None and not is_small(table) for table in tables]
+        if not any(shuffled) or is_small(logs):
+            return [{}, {}, {}]
+        sample = staged(key_sample(logs.select("hunter_id", "treasure_id", "log_time")))
+        searches = (
+            partial(hot_keys_of_sample, sample, "hunter_id"),
+            partial(hot_keys_of_sample, sample, "treasure_id"),
+            partial(hot_city_days, sample, self.treasures),
+        )
+        needed = (search if wanted else dict for search, wanted in zip(searches, shuffled))
+        return run_together(logs.sparkSession, *needed)
+
+
+def _known_users(sources: Sources) -> DataFrame:
+    return staged(sources.read("user_table").select("user_id").distinct())
+
 
 def load_facts(
-    finds: DataFrame,
-    lookups: FactLookups,
-    warehouse: Warehouse,
-    load_time: datetime,
-    *,
-    resume: bool = False,
+    finds: DataFrame, lookups: FactLookups, warehouse: Warehouse, load_time: datetime
 ) -> None:
-    """Replace the stored facts and rejected finds; with `resume`, only once per `load_time`.
+    """Replace the stored facts and rejected finds.
 
     The finds are resolved once for both tables. Rejected ones sort last, so the facts get 1 to n.
     """
     facts, rejects = warehouse.table(FACT_TREASURE_FOUND), warehouse.table(REJECTED_FINDS)
-    if resume and facts.has_reached(load_time) and rejects.has_reached(load_time):
-        return
     resolved = lookups.resolve(finds)
     needed = [name for name in resolved.columns if name in facts.columns + rejects.columns]
     is_rejected = F.isnotnull("reason")
@@ -147,11 +174,10 @@ def load_facts(
     resolved = resolved.select(*needed).withColumns(only_if_rejected)
     numbered = number_rows(resolved, [is_rejected, *FACT_ORDER], "treasure_found_id")
     audit = {"creation_date": local_time(load_time), "constant": F.lit(1)}
-    position = load_time if resume else None
     run_together(
         warehouse.spark,
-        lambda: facts.replace(numbered.where(~is_rejected).withColumns(audit), position),
-        lambda: rejects.replace(numbered.where(is_rejected), position),
+        lambda: facts.replace(numbered.where(~is_rejected).withColumns(audit)),
+        lambda: rejects.replace(numbered.where(is_rejected)),
     )
 
 

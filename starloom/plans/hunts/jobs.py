@@ -6,6 +6,7 @@ answer straight from the operational tables, with the same result.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -19,6 +20,7 @@ from starloom.plans.hunts.star import LiveStar, Star, StoredStar
 from starloom.plans.weather.hours import REQUEST_KEY, current_hours, hourly_rows
 from starloom.plans.weather.rain import rain_days
 from starloom.session import run_together
+from starloom.sources.intake import start_over
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Warehouse
@@ -41,23 +43,40 @@ def hunt_warehouse_build(
 ) -> DataFrame:
     """Build the whole star, or resume a stopped build, and count the rows of its tables.
 
-    A later `load_time` merges new user extracts and reloads the weather and the fact.
+    Each run merges new user rows, extends the calendar, and reloads the weather and the fact. Run
+    `dim_day` or `dim_treasure_type` on the warehouse first to choose other days or types.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_star(Sources(spark, data_dir), warehouse, load_time)
     return build.row_counts(warehouse)
 
 
-def dim_day(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the calendar, from the first find through 2100-01-01."""
-    return dimensions.load_days(Sources(spark, data_dir), Warehouse(spark, warehouse_dir))
+def dim_day(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Load the calendar, from the first find through 2100-01-01.
+
+    `first_day` starts it earlier and `last_day` moves its end; later loads keep both.
+    """
+    finds = Sources(spark, data_dir).finds()
+    return dimensions.load_days(finds, Warehouse(spark, warehouse_dir), first_day, last_day)
 
 
 def dim_treasure_type(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    domains: Mapping[str, range] | None = None,
 ) -> DataFrame:
-    """Load the treasure types and their summary, and count the treasures of each type."""
-    types = dimensions.load_types(Warehouse(spark, warehouse_dir))
+    """Load the treasure types and their summary, and count the treasures of each type.
+
+    `domains` gives a new warehouse other values than the usual ones, such as {"size": [1, 9]}.
+    """
+    types = dimensions.load_types(Warehouse(spark, warehouse_dir), domains)
     treasures = dimensions.typed_treasures(Sources(spark, data_dir), types)
     counts = treasures.groupBy("treasure_type_sk").agg(F.count("*").alias("treasure_count"))
     return types.join(counts, "treasure_type_sk", "left").fillna({"treasure_count": 0})
@@ -116,7 +135,7 @@ def fact_treasure_found(
     lookups = build.load_dimensions(sources, warehouse)
     facts.load_facts(sources.finds(), lookups, warehouse, load_time)
     stored = warehouse.read(facts.FACT_TREASURE_FOUND)
-    return hex_ids(stored.drop("city_id", "log_time", "session_month"))
+    return hex_ids(stored.drop(*facts.WORKING_COLUMNS))
 
 
 def fact_treasure_found_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,26 +151,24 @@ def rejected_finds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the finds that cannot become facts, each with the first lookup that fails."""
-    sources = Sources(spark, data_dir)
-    rejected = FactLookups.from_sources(sources).resolve(sources.finds()).dropna(subset="reason")
-    return hex_ids(Warehouse(spark, warehouse_dir).replace(facts.REJECTED_FINDS, rejected))
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    lookups = FactLookups.for_warehouse(sources, warehouse, sources.finds())
+    rejected = lookups.resolve(sources.finds()).dropna(subset="reason")
+    return hex_ids(warehouse.replace(facts.REJECTED_FINDS, rejected))
 
 
 @temporary_stages()
 def fact_incremental_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Append newly arrived finds in monthly batches; a late log never renumbers stored facts."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
-    # Only a stored calendar keeps its keys when a later batch brings an earlier find.
-    lookups, days = run_together(
-        spark,
-        lambda: FactLookups.from_sources(sources),
-        lambda: dimensions.load_days(sources, warehouse),
-    )
-    table = warehouse.table(upkeep.FACT_BY_ARRIVAL)
-    upkeep.append_new_facts(table, sources.finds(), replace(lookups, days=days))
-    return hex_ids(table.read())
+    """Append newly arrived finds in monthly batches; a late log never renumbers stored facts.
+
+    `rebuild` empties the fact first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if rebuild:
+        start_over(warehouse.table(upkeep.FACT_BY_ARRIVAL))
+    return hex_ids(upkeep.append_new_facts(Sources(spark, data_dir), warehouse))
 
 
 @temporary_stages()
@@ -179,13 +196,16 @@ def fact_rain_restatement(
 
 @temporary_stages()
 def daily_summary_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Merge newly arrived finds, late ones included, into the stored daily summary."""
-    sources = Sources(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table(upkeep.DAILY_SUMMARY)
-    upkeep.refresh_daily_summary(table, sources.finds(), FactLookups.from_sources(sources))
-    return table.read()
+    """Merge newly arrived finds, late ones included, into the stored daily summary.
+
+    `rebuild` empties the summary first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if rebuild:
+        start_over(warehouse.table(upkeep.DAILY_SUMMARY))
+    return upkeep.refresh_daily_summary(Sources(spark, data_dir), warehouse)
 
 
 @temporary_stages()
@@ -206,11 +226,16 @@ def filter_facts(
     first_day: date = date(2023, 9, 1),
     last_day: date = date(2023, 12, 31),
 ) -> DataFrame:
-    """Drill through to the single facts of one difficulty, terrain and range of days."""
+    """Drill through to the single facts of one difficulty, terrain and range of days.
+
+    It reads the stored star, which is built first if the warehouse has none.
+    """
     conditions = {"difficulty": difficulty, "terrain": terrain, "date": (first_day, last_day)}
     columns = ["log_id", "date", "size", "visibility", "duration"]
-    star = _star(spark, data_dir, warehouse_dir)
-    return hex_ids(reports.drill_through(star, conditions, columns))
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.holds(facts.FACT_TREASURE_FOUND):
+        fact_treasure_found(spark, data_dir, warehouse.root)
+    return hex_ids(reports.drill_through(StoredStar(warehouse), conditions, columns))
 
 
 def finds_by_difficulty_weekday(

@@ -47,12 +47,12 @@ class StoredStar:
     warehouse: Warehouse
 
     def finds(self, *columns: str) -> DataFrame:
-        rows = facts = self.warehouse.read(FACT_TREASURE_FOUND)
-        wanted = set(columns) - set(facts.columns)
+        rows = facts = self.warehouse.read(FACT_TREASURE_FOUND).drop("day_sk")
+        wanted = set(columns) - set(facts.drop("date").columns)
         # Joining days on the partition column too lets a filter on them skip whole months.
         days = self.warehouse.read(DIM_DAY).withColumn("session_month", month_start("date"))
         bounded_dimensions = [
-            (days, ["day_sk", "session_month"]),
+            (days, ["date", "session_month"]),
             (self.warehouse.read(DIM_TREASURE_TYPE), ["treasure_type_sk"]),
             (self.warehouse.read(DIM_RAIN), ["rain_id"]),
         ]

@@ -1,26 +1,32 @@
 """Keeping stored facts and summaries current without reloading them.
 
-Logs arrive in batches, one per month of `received_at`. A backlog of batches is resolved in one
-pass and then committed batch by batch, so a stop loses no committed batch and doubles none.
+Logs arrive in batches, one per month of `received_at`. A load reads the files that it has not seen
+and the finds that it had to reject before. A backlog of batches is resolved in one pass and then
+committed batch by batch, so a stop loses no committed batch and doubles none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import local_time, month_start
+from starloom.functions.dates import month_start
+from starloom.operators.dimensions import with_day_key
+from starloom.operators.lookup import without_known
 from starloom.operators.measures import combine
 from starloom.operators.numbering import highest_key, number_rows
 from starloom.plans.hunts.facts import FACT_ORDER, FactLookups
 from starloom.plans.weather.rain import with_rain
 from starloom.sources.inline import batch_labels
+from starloom.sources.intake import Intake
+from starloom.sources.operational import Sources, is_find
 from starloom.sources.scratch import staged
-from starloom.sources.warehouse import Table, TableSpec
+from starloom.sources.warehouse import Table, TableSpec, Warehouse
 
+# The date stands in for its key, which moves when a late find lies before the calendar.
 FACT_BY_ARRIVAL = TableSpec(
     "fact_by_arrival",
-    """treasure_found_id bigint, log_id binary, batch_month date, day_sk bigint,
+    """treasure_found_id bigint, log_id binary, batch_month date, date date,
     treasure_type_sk bigint, duration bigint""",
     partition_by="batch_month",
 )
@@ -28,8 +34,9 @@ DAILY_SUMMARY = TableSpec(
     "daily_summary",
     """date date, difficulty int, terrain int, found_count bigint, total_duration bigint,
     last_batch date""",
-    key=("date", "difficulty", "terrain"),
 )
+# What each batch adds to the summary. Counting a batch again replaces its rows.
+SUMMARY_BY_BATCH = TableSpec("daily_summary_by_batch", DAILY_SUMMARY.schema, key=("last_batch",))
 FACT_WEATHER = TableSpec(
     "fact_weather",
     """log_id binary, day_sk bigint, treasure_type_sk bigint, rain_id bigint, duration bigint,
@@ -40,46 +47,80 @@ RAIN_RESTATEMENTS = TableSpec(
     "rain_restatements", "log_id binary, old_rain_id bigint, new_rain_id bigint", key=("log_id",)
 )
 
+_SUMMARY_KEY = ("date", "difficulty", "terrain")
 _SUMMARY_COMBINERS = {"found_count": F.sum, "total_duration": F.sum, "last_batch": F.max}
 
 
-def append_new_facts(table: Table, finds: DataFrame, lookups: FactLookups) -> None:
-    """Append the finds that the table lacks, numbered on from its highest key."""
-    after = 0
+def append_new_facts(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Append the finds that the fact lacks, numbered on from its highest key; returns all facts."""
+    table, after = warehouse.table(FACT_BY_ARRIVAL), 0
+    intake = Intake(sources, "treasure_log", table)
+    finds = intake.rows("log_id").where(is_find()).withColumn("batch_month", _batch())
+    lookups = FactLookups.for_warehouse(sources, warehouse, finds)
     if table.is_loaded():
         stored = table.read()
-        finds = staged(finds.join(stored, "log_id", "left_anti"))
+        same_months = stored.where(F.col("batch_month").isin(batch_labels(finds, "batch_month")))
+        finds = staged(without_known(finds, same_months, "log_id"))
         after = highest_key(stored, "treasure_found_id")
-    facts = lookups.facts(finds).withColumn("batch_month", month_start("received_at"))
-    facts = facts.select("log_time", *(name for name in table.columns if name in facts.columns))
-    numbered = number_rows(facts, ["batch_month", *FACT_ORDER], "treasure_found_id", after)
-    for month in batch_labels(numbered, "batch_month"):
-        table.append(numbered.where(F.col("batch_month") == month))
+
+    resolved = lookups.resolve(finds).select(
+        *finds.columns, "date", "treasure_type_sk", "duration", "reason"
+    )
+    # Rejected finds sort last, so that the facts' numbers have no gaps.
+    order = [F.isnotnull("reason"), "batch_month", *FACT_ORDER]
+    numbered = number_rows(resolved, order, "treasure_found_id", after, partition_by="batch_month")
+    facts = numbered.where("reason IS NULL")
+    for month in batch_labels(facts, "batch_month"):
+        table.append(facts.where(F.col("batch_month") == month))
+    intake.finish(numbered.where("reason IS NOT NULL"))
+    return with_day_key(table.read(), lookups.days)
 
 
-def refresh_daily_summary(table: Table, finds: DataFrame, lookups: FactLookups) -> None:
-    """Add the finds received since the last refresh to the totals per day, difficulty and terrain.
+def refresh_daily_summary(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Make the totals per day, difficulty and terrain equal to a full count, and return them.
 
-    Each merge records the arrival time of its last find. A replayed batch is therefore ignored,
-    while the rest of a month that was merged in part still counts. A find is judged once, against
-    the lookups of that run; truncate the table to count again after the dimensions were repaired.
+    A batch is counted again, from the files that hold it, if it has a new fact or a rejected find
+    that now passes. All are if a hunter or treasure that earlier counts relied on has changed.
     """
-    if merged_until := table.loaded_until():
-        finds = finds.where(F.col("received_at") > local_time(merged_until))
-    additions = staged(
-        lookups.facts(finds)
-        .groupBy(*table.spec.key, month_start("received_at").alias("last_batch"))
-        .agg(
-            F.count("*").alias("found_count"),
-            F.sum("duration").alias("total_duration"),
-            F.max("received_at").alias("received_at"),
-        )
+    summary, by_batch = warehouse.table(DAILY_SUMMARY), warehouse.table(SUMMARY_BY_BATCH)
+    places = summary.beside("batch_files", "file string, last_batch date")
+    relied_on = summary.beside("lookups", "id binary, difficulty int, terrain int")
+    intake = Intake(sources, "treasure_log", summary)
+    finds = intake.rows("log_id").where(is_find())
+    lookups = FactLookups.for_warehouse(sources, warehouse, finds)
+    treasures = lookups.treasures.select(F.col("treasure_id").alias("id"), "difficulty", "terrain")
+    members = treasures.unionByName(lookups.users.toDF("id"), allowMissingColumns=True)
+    new_places = intake.new.select("_metadata.file_path", _batch()).distinct().toDF(*places.columns)
+    (places.replace if intake.is_whole else places.append)(new_places)
+
+    if intake.is_whole or not relied_on.read().subtract(members).isEmpty():
+        resolved = _resolved_for_summary(sources.finds(), lookups)
+        by_batch.replace(_totals_by_batch(resolved.where("reason IS NULL")))
+    else:
+        resolved = _resolved_for_summary(finds, lookups)
+        changed = batch_labels(resolved.where("reason IS NULL").select(_batch()), "last_batch")
+        files = places.read().where(F.col("last_batch").isin(changed))
+        logs = sources.read_files("treasure_log", files).where(is_find() & _batch().isin(changed))
+        by_batch.upsert(_totals_by_batch(lookups.facts(logs)))
+    summary.replace(combine(by_batch.read(), _SUMMARY_KEY, _SUMMARY_COMBINERS))
+    intake.finish(resolved.where("reason IS NOT NULL"))
+    relied_on.replace(members)
+    return summary.read()
+
+
+def _batch() -> Column:
+    return month_start("received_at").alias("last_batch")
+
+
+def _resolved_for_summary(finds: DataFrame, lookups: FactLookups) -> DataFrame:
+    resolved = lookups.resolve(finds)
+    return staged(resolved.select(*finds.columns, *_SUMMARY_KEY, "duration", "reason"))
+
+
+def _totals_by_batch(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*_SUMMARY_KEY, _batch()).agg(
+        F.count("*").alias("found_count"), F.sum("duration").alias("total_duration")
     )
-    batch_ends = additions.groupBy("last_batch").agg(F.max("received_at").alias("batch_end"))
-    for end in batch_labels(batch_ends, "batch_end"):
-        batch = additions.where(F.col("last_batch") == end.date().replace(day=1))
-        rows = table.read().unionByName(batch.drop("received_at"))
-        table.replace(combine(rows, table.spec.key, _SUMMARY_COMBINERS), position=end)
 
 
 def restate_rain(facts: Table, rain: DataFrame, restatements: Table) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import local_time
 from starloom.functions.labels import FIRST_TIER, experience_level, yes_no
 from starloom.functions.text import full_address
-from starloom.operators.loads import next_load, pending_loads
+from starloom.operators.loads import Backlog, next_load
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.rows import last_per_key, with_values
-from starloom.operators.scd import VERSION_COLUMNS, VERSION_SCHEMA, Scd2
+from starloom.operators.scd import STORED_VERSION_SCHEMA, VERSION_COLUMNS, Scd2
 from starloom.sources.inline import batch_labels
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import TableSpec, Warehouse
@@ -22,7 +23,7 @@ from starloom.sources.warehouse import TableSpec, Warehouse
 DIM_USER = TableSpec(
     "dim_user",
     f"""user_sk bigint, user_id binary, first_name string, last_name string, address string,
-    experience_level string, is_dedicator string, {VERSION_SCHEMA}""",
+    experience_level string, is_dedicator string, {STORED_VERSION_SCHEMA}""",
     key=("user_id", "scd_version"),
 )
 # A new name or tier alone opens no version; it is picked up with the next tracked change.
@@ -32,7 +33,8 @@ USER_ATTRIBUTES = {"first_name", "last_name", "address", "experience_level", "is
 DIM_USER_SNAPSHOT = TableSpec(
     "dim_user_snapshot",
     f"""user_id binary, first_name string, last_name string, number string, street string,
-    city string, country string, experience_level string, is_dedicator int, {VERSION_SCHEMA}""",
+    city string, country string, experience_level string, is_dedicator int,
+    {STORED_VERSION_SCHEMA}""",
     key=("user_id", "scd_version"),
 )
 SNAPSHOT_VERSIONING = Scd2("user_id", ("extracted_at",), first_start="first_start")
@@ -128,14 +130,14 @@ def _extracts_with_activity(
 
 
 def _dimension_extracts(
-    sources: Sources, finds: DataFrame, loads: Sequence[datetime], is_empty: bool
+    sources: Sources, finds: DataFrame, loads: Sequence[datetime], first: Sequence[datetime]
 ) -> DataFrame:
     """What each load would store for each user.
 
-    The load that fills an empty dimension knows no history. It enters everyone as a beginner
+    The `first` load of a dimension knows no history. It enters everyone as a beginner
     without treasures, valid since their first find, and leaves it to later loads to move them on.
     """
-    is_initial = F.col("extracted_at").isin([local_time(t) for t in loads[:1] if is_empty])
+    is_initial = F.col("extracted_at").isin(list(map(local_time, first)))
     tier = F.when(is_initial, FIRST_TIER).otherwise(experience_level(F.col("log_count")))
     return _extracts_with_activity(sources, finds, loads).select(
         "user_id",
@@ -157,30 +159,28 @@ def user_versions(sources: Sources, *attributes: str) -> DataFrame:
     """
     loads = batch_labels(sources.read("user_table"), "extracted_at")
     finds = sources.finds().where(F.lit("experience_level" in attributes))
-    versions = USER_VERSIONING.versions(_dimension_extracts(sources, finds, loads, is_empty=True))
+    versions = USER_VERSIONING.versions(_dimension_extracts(sources, finds, loads, loads[:1]))
     return versions.select("user_id", *attributes, *VERSION_COLUMNS)
 
 
 def load_users(
     sources: Sources, warehouse: Warehouse, *, initial_only: bool = False, stepwise: bool = True
 ) -> DataFrame:
-    """Merge the extracts that `dim_user` has not seen, or only the very first; see `Scd2.merge`."""
+    """Merge the rows that `dim_user` has not seen, or only the first extract; see `Scd2`."""
     table = warehouse.table(DIM_USER)
-    is_empty = table.loaded_until() is None
-    loads = pending_loads(table, sources.read("user_table"))
+    backlog = Backlog(table, sources.read("user_table"))
+    first = backlog.loads[:1]
     if initial_only:
-        loads = loads[:1] if is_empty else []
-    if loads:
-        extracts = _dimension_extracts(sources, sources.finds(), loads, is_empty)
-        USER_VERSIONING.merge(table, extracts, loads, stepwise=stepwise)
-    return table.read()
+        backlog.pending = [load for load in backlog.pending if load in first]
+    extracts_of = partial(_dimension_extracts, sources, sources.finds(), first=first)
+    return USER_VERSIONING.catch_up(table, backlog, extracts_of, stepwise=stepwise)
 
 
 def load_user_snapshots(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Add a version for every row of every unseen extract; tiers count logs of any type."""
-    table = warehouse.table(DIM_USER_SNAPSHOT)
-    if loads := pending_loads(table, sources.read("user_table")):
-        extracts = _extracts_with_activity(sources, sources.read("treasure_log"), loads).select(
+    """Add a version for every unseen row of an extract; tiers count logs of any type."""
+
+    def extracts_of(loads: Sequence[datetime]) -> DataFrame:
+        return _extracts_with_activity(sources, sources.read("treasure_log"), loads).select(
             "user_id",
             "extracted_at",
             "first_name",
@@ -193,8 +193,10 @@ def load_user_snapshots(sources: Sources, warehouse: Warehouse) -> DataFrame:
             F.col("is_owner").cast("int").alias("is_dedicator"),
             F.coalesce("first_log", "extracted_at").alias("first_start"),
         )
-        SNAPSHOT_VERSIONING.merge(table, extracts, loads)
-    return table.read()
+
+    table = warehouse.table(DIM_USER_SNAPSHOT)
+    backlog = Backlog(table, sources.read("user_table"))
+    return SNAPSHOT_VERSIONING.catch_up(table, backlog, extracts_of)
 
 
 def current_versions(versions: DataFrame, sources: Sources) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.sales import loads, reports
@@ -14,16 +16,24 @@ def sales_warehouse_run(
 ) -> DataFrame:
     """Run every pending load of the star, or resume a stopped one, and show what each added."""
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
-    days, reps = loads.load_days(sources, warehouse), loads.load_reps(sources, warehouse)
-    facts = loads.load_orders(sources, warehouse, days, reps)
+    loads.load_star(sources, warehouse)
+    reps, facts = (warehouse.table(spec).read() for spec in (loads.DIM_SALES_REP, loads.FACT_SALES))
     return reports.run_log(sources.read("sales_rep"), reps, facts)
 
 
 def dim_sales_day(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Load the calendar, from the first order through 2100-01-01."""
-    return loads.load_days(Sources(spark, data_dir), Warehouse(spark, warehouse_dir))
+    """Load the calendar, from the first order through 2100-01-01.
+
+    `first_day` starts it earlier and `last_day` moves its end; later loads keep both.
+    """
+    orders = Sources(spark, data_dir).read("sales_order")
+    return loads.load_days(orders, Warehouse(spark, warehouse_dir), first_day, last_day)
 
 
 def dim_sales_rep_scd2(
@@ -33,20 +43,26 @@ def dim_sales_rep_scd2(
     return loads.load_reps(Sources(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
-def fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the orders that the fact lacks; a loaded order never changes."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
-    days = loads.load_days(sources, warehouse)
-    reps = loads.load_reps(sources, warehouse, stepwise=False)
-    return loads.load_orders(sources, warehouse, days, reps)
+def fact_sales(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
+) -> DataFrame:
+    """Append the orders that the fact lacks; a loaded order never changes.
+
+    `rebuild` empties the fact first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    loads.load_star(Sources(spark, data_dir), warehouse, stepwise=False, rebuild=rebuild)
+    return loads.stored_facts(warehouse)
 
 
 def rejected_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the orders that no run can load, for want of a calendar day or a known rep."""
-    rejected = loads.place_all_orders(Sources(spark, data_dir)).where("reason IS NOT NULL")
-    return Warehouse(spark, warehouse_dir).replace(loads.REJECTED_ORDERS, rejected)
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    days = loads.load_days(sources.read("sales_order"), warehouse)
+    rejected = loads.place_all_orders(sources, days).where("reason IS NOT NULL")
+    return warehouse.replace(loads.REJECTED_ORDERS, rejected)
 
 
 def revenue_by_office_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import calendar
-from starloom.operators.loads import next_load, pending_loads, rows_per_load
-from starloom.operators.lookup import lookup
+from starloom.operators.dimensions import calendar, extend_calendar, with_day_key
+from starloom.operators.loads import Backlog, RowsPerLoad, load_times, next_load
+from starloom.operators.lookup import lookup, without_known
 from starloom.operators.rows import first_per_key
-from starloom.operators.scd import VERSION_SCHEMA, Scd2, valid_at
+from starloom.operators.scd import STORED_VERSION_SCHEMA, Scd2, valid_at
+from starloom.session import run_together
 from starloom.sources.inline import batch_labels
+from starloom.sources.intake import Intake, start_over
 from starloom.sources.operational import Sources
-from starloom.sources.scratch import temporary_stages
+from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 DIM_SALES_DAY = TableSpec(
@@ -25,14 +27,16 @@ DIM_SALES_DAY = TableSpec(
 )
 DIM_SALES_REP = TableSpec(
     "dim_sales_rep",
-    f"sales_rep_sk bigint, sales_rep_id bigint, name string, office string, {VERSION_SCHEMA}",
+    f"""sales_rep_sk bigint, sales_rep_id bigint, name string, office string,
+    {STORED_VERSION_SCHEMA}""",
     key=("sales_rep_id", "scd_version"),
 )
 REP_VERSIONING = Scd2("sales_rep_id", ("office",), "sales_rep_sk")
 
+# The date stands in for its key, which moves when an order is back-dated before the calendar.
 FACT_SALES = TableSpec(
     "fact_sales",
-    """sales_id bigint, date_sk bigint, sales_rep_sk bigint, sales_rep_id bigint, scd_version int,
+    """sales_id bigint, date date, sales_rep_sk bigint, sales_rep_id bigint, scd_version int,
     revenue_mv decimal(18,2), count_mv int, loaded_at timestamp_ntz""",
 )
 REJECTED_ORDERS = TableSpec(
@@ -46,16 +50,21 @@ def sales_days(sources: Sources) -> DataFrame:
     return calendar(sources.read("sales_order"), "order_date", "date_sk")
 
 
-def load_days(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Store the calendar once; it is never rebuilt, because that would shift its keys."""
-    return warehouse.fill_once(DIM_SALES_DAY, sales_days(sources))
+def load_days(
+    orders: DataFrame, warehouse: Warehouse, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Store the calendar, or extend it back to the earliest of the orders."""
+    return extend_calendar(warehouse.table(DIM_SALES_DAY), orders, "order_date", start, end)
 
 
 def load_reps(sources: Sources, warehouse: Warehouse, *, stepwise: bool = True) -> DataFrame:
-    """Merge the extracts that the rep dimension has not seen; see `Scd2.merge`."""
+    """Merge the rows that the rep dimension has not seen; see `Scd2.catch_up`."""
     table, extracts = warehouse.table(DIM_SALES_REP), sources.read("sales_rep")
-    REP_VERSIONING.merge(table, extracts, pending_loads(table, extracts), stepwise=stepwise)
-    return table.read()
+
+    def extracts_of(loads: Sequence[datetime]) -> DataFrame:
+        return extracts.where(F.col("extracted_at").between(*load_times(loads[0], loads[-1])))
+
+    return REP_VERSIONING.catch_up(table, Backlog(table, extracts), extracts_of, stepwise=stepwise)
 
 
 def place_orders(
@@ -82,34 +91,47 @@ def place_orders(
     return first_per_key(rows, ["order_id"], F.isnotnull("reason"), "loaded_at", "entered_at")
 
 
-def place_all_orders(sources: Sources, reps: DataFrame | None = None) -> DataFrame:
+def place_all_orders(sources: Sources, days: DataFrame, reps: DataFrame | None = None) -> DataFrame:
     """`place_orders` for all runs so far, straight from the sources and without surrogate keys."""
     extracts = sources.read("sales_rep")
     if reps is None:
         reps = REP_VERSIONING.versions(extracts).drop("name", "office", "extracted_at")
-    days, runs = sales_days(sources).select("date"), batch_labels(extracts, "extracted_at")
-    return place_orders(sources.read("sales_order"), days, reps, runs)
+    runs = batch_labels(extracts, "extracted_at")
+    return place_orders(sources.read("sales_order"), days.select("date"), reps, runs)
 
 
 @temporary_stages()
-def load_orders(
-    sources: Sources, warehouse: Warehouse, days: DataFrame, reps: DataFrame
-) -> DataFrame:
-    """Append the unseen orders of each pending run, given the stored dimensions.
+def load_star(
+    sources: Sources, warehouse: Warehouse, *, stepwise: bool = True, rebuild: bool = False
+) -> None:
+    """Bring the dimensions up to date, and append the orders that the fact lacks, run by run.
 
-    The orders that are still skipped are stored before the facts, so that the last run's commit
-    marks the whole load as done.
+    Only unread files are read, with the rows of orders that no run could load yet. A row that is
+    delivered after its run loads as if it had been there, unless its order is loaded already.
     """
     facts = warehouse.table(FACT_SALES)
-    runs = pending_loads(facts, sources.read("sales_rep"))
-    if not runs:
-        return facts.read()
-    days, reps = days.select("date", "date_sk"), reps.drop("name", "office")
-    orders = place_orders(sources.read("sales_order"), days, reps, runs)
-    loaded = facts.read().select(F.col("sales_id").alias("order_id"))
-    batches = rows_per_load(orders.join(loaded, "order_id", "left_anti"), "loaded_at", runs)
-    warehouse.table(REJECTED_ORDERS).replace(batches[None])
-    measures = {"sales_id": F.col("order_id"), "revenue_mv": F.col("amount"), "count_mv": F.lit(1)}
-    for run in runs:
-        facts.append(batches[run].withColumns(measures), position=run)
-    return facts.read()
+    if rebuild:
+        start_over(facts)
+    intake = Intake(sources, "sales_order", facts)
+    days, reps, runs = run_together(
+        sources.spark,
+        lambda: load_days(intake.new, warehouse).select("date"),
+        lambda: load_reps(sources, warehouse, stepwise=stepwise).drop("name", "office"),
+        lambda: batch_labels(sources.read("sales_rep"), "extracted_at"),
+    )
+    orders = intake.rows()
+    if facts.is_loaded():
+        loaded = facts.read().withColumnRenamed("sales_id", "order_id")
+        orders = staged(without_known(orders, loaded, "order_id"))
+
+    placed = RowsPerLoad(place_orders(orders, days, reps, runs), "loaded_at", runs)
+    warehouse.table(REJECTED_ORDERS).replace(placed.of(None))
+    as_facts = {"order_id": "sales_id", "order_date": "date", "amount": "revenue_mv"}
+    for run in placed.loads_with_rows():
+        facts.append(placed.of(run).withColumnsRenamed(as_facts).withColumn("count_mv", F.lit(1)))
+    intake.finish(orders.join(placed.rows.where("reason IS NULL"), "order_id", "left_anti"))
+
+
+def stored_facts(warehouse: Warehouse) -> DataFrame:
+    """The loaded orders with their `date_sk` in the stored calendar."""
+    return with_day_key(warehouse.table(FACT_SALES).read(), warehouse.read(DIM_SALES_DAY))

@@ -44,7 +44,7 @@ def revenue_by_office_quarter(sources: Sources) -> DataFrame:
     )
     views = ["booked", "current"]
     totals = (
-        loads.place_all_orders(sources, reps)
+        loads.place_all_orders(sources, loads.sales_days(sources), reps)
         .where("reason IS NULL")
         .withColumns({"year": F.year("order_date"), "quarter": F.quarter("order_date")})
         .unpivot(["year", "quarter", "amount"], views, "view", "office")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.labels import UNKNOWN_WEATHER, weather_type
-from starloom.operators.rows import last_per_key
+from starloom.operators.lookup import is_small
+from starloom.operators.rows import last_per_key, over_all_cores
 from starloom.sources.operational import Sources
+from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 HTTP_OK = 200
@@ -38,8 +38,17 @@ _STRICT_JSON = {
 
 
 def current_hours(replies: DataFrame) -> DataFrame:
-    """The hourly rows of the latest reply to each request."""
-    return hourly_rows(last_per_key(replies, REQUEST_KEY, "fetched_at"))
+    """The hourly rows of the latest reply to each request, for replies read from files.
+
+    Outdated replies and copies are found from the key columns and named by their place in a file,
+    so bodies are never sorted, and are shuffled only if those places are too many to broadcast.
+    """
+    placed = replies.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    places = placed.select(*REQUEST_KEY, "fetched_at", "place")
+    latest = last_per_key(places, REQUEST_KEY, "fetched_at", "place")
+    outdated = staged(places.select("place").join(latest, "place", "left_anti"))
+    outdated = outdated if is_small(outdated) else outdated.hint("shuffle_hash")
+    return hourly_rows(over_all_cores(placed).join(outdated, "place", "left_anti").drop("place"))
 
 
 def hourly_rows(replies: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def hourly_rows(replies: DataFrame) -> DataFrame:
     read. Any other reply gives 24 placeholders for the first day asked for, so that the gap shows.
     """
     kept = [name for name in replies.columns if name != "body"]
-    hourly = F.get("parsed.reply", 0)["hourly"]
+    hourly = F.get("parsed.items", 1)["hourly"]
     length = F.least(*(F.size(hourly[name]) for name in HOURLY_SERIES))
     series = [hourly[name].alias(name) for name in ("time", "precipitation", "weathercode")]
     is_good, time = F.col("is_good"), F.col("reading.time")
@@ -78,21 +87,19 @@ def hourly_rows(replies: DataFrame) -> DataFrame:
     )
 
 
-def load_hours(
-    sources: Sources, warehouse: Warehouse, load_time: datetime | None = None
-) -> DataFrame:
-    """Replace the stored hours with the current ones, unless `load_time` has been loaded."""
-    table = warehouse.table(WEATHER_HOURS)
-    table.replace(current_hours(sources.read("weather_response")), load_time)
-    return table.read()
+def load_hours(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored hours with the current ones."""
+    return warehouse.replace(WEATHER_HOURS, current_hours(sources.read("weather_response")))
 
 
 def _parse_body() -> Column:
-    # Spark stops reading after the first JSON value. Inside an envelope, stray text after that
-    # value is an error, a second reply, or keeps the parser from reaching `complete`.
-    envelope = F.concat(F.lit('{"reply":['), F.col("body"), F.lit('],"complete":true}'))
+    # Spark stops reading after the first JSON value, so the body is read between two seals in an
+    # array. A seal is the body's own hash, which the body cannot contain: the array comes out as
+    # seal, reply, seal only if the body is exactly one value.
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64("body").cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
     arrays = ", ".join(f"{name}: array<{kind}>" for name, kind in HOURLY_SERIES.items())
-    schema = f"reply array<struct<hourly: struct<{arrays}>>>, complete boolean, unreadable string"
+    schema = f"items array<struct<seal: long, hourly: struct<{arrays}>>>, unreadable string"
     return F.when(F.col("status_code") == HTTP_OK, F.from_json(envelope, schema, _STRICT_JSON))
 
 
@@ -109,12 +116,13 @@ def _is_regular(times: Column) -> Column:
 
 
 def _is_good(parsed: Column, hourly: Column) -> Column:
-    is_whole = parsed["complete"] & parsed["unreadable"].isNull() & (F.size(parsed["reply"]) == 1)
+    is_whole = parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 3)
+    for place in (0, 2):
+        is_whole &= F.get(parsed["items"], place)["seal"] == F.xxhash64("body")
     for name in HOURLY_SERIES:
         is_whole &= hourly[name].isNotNull()
-    # Spark reads any JSON value into a string, so irregular times get a second look at their type.
-    time_type = F.schema_of_variant(
-        F.try_variant_get(F.try_parse_json("body"), "$.hourly.time", "variant")
-    )
-    are_texts = F.col("is_regular") | time_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.coalesce(is_whole & are_texts, F.lit(False))
+    # Spark reads any JSON value into a string. Regular times can only have been texts, and the
+    # same parser takes a second look at the type of others.
+    typed = F.from_json("body", "hourly struct<time: variant>", _STRICT_JSON)["hourly"]["time"]
+    are_texts = F.schema_of_variant(typed).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.coalesce(is_whole & (F.col("is_regular") | are_texts), F.lit(False))

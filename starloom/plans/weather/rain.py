@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.choices import pick
 from starloom.functions.dates import month_start
 from starloom.functions.labels import RAIN, UNKNOWN_WEATHER
-from starloom.operators.lookup import HotKeys, hot_keys_of_sample, is_small, key_sample, lookup
+from starloom.operators.lookup import HotKeys, hot_keys_of_sample, lookup
 
 # The members of the rain dimension.
 DRY_ID, WET_ID, UNKNOWN_ID = 1, 2, 3
@@ -59,12 +59,14 @@ def with_rain(
     )
 
 
-def hot_city_days(logs: DataFrame, treasures: DataFrame, days: DataFrame) -> HotKeys:
-    """The `hot` keys for `with_rain` on logs that get their city from their treasure."""
-    if is_small(logs) or is_small(days):
-        return {}
-    sample = key_sample(logs).withColumn("weather_date", F.to_date("log_time"))
-    return hot_keys_of_sample(sample.join(treasures, "treasure_id", "left"), _CITY_DAY)
+def hot_city_days(sample: DataFrame, treasures: DataFrame) -> HotKeys:
+    """The `hot` keys for `with_rain`, from a `key_sample` of logs and their treasures' cities.
+
+    The sample is counted per treasure and day first, so a hot treasure does not skew this join.
+    """
+    counts = sample.groupBy("treasure_id", F.to_date("log_time").alias("weather_date")).count()
+    placed = counts.join(treasures, "treasure_id", "left")
+    return hot_keys_of_sample(placed, _CITY_DAY, F.col("count"))
 
 
 def monthly_rain(days: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def as_pattern(url: str) -> str:
+    """What a reader needs in order to find just the file that Spark reported by this URL."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.files import matching_paths
+from starloom.sources.files import as_pattern, matching_paths
 from starloom.sources.warehouse import Table, TableSpec
 
 # Values of `treasure_log.log_type`; 0 is a note.
@@ -93,18 +93,33 @@ class Sources:
         """The table with its keys under their warehouse names, such as `log_id` for `id`."""
         return self.raw(name).withColumnsRenamed(_KEY_NAMES.get(name, {}))
 
+    def files(self, name: str) -> DataFrame:
+        """The `file`, `size` and time `modified` of each file of the table. None is opened."""
+        paths = list(map(as_pattern, self.raw(name).inputFiles()))
+        listed = self.spark.read.format("binaryFile").load(paths)
+        details = "_metadata.file_path", "length", F.unix_millis("modificationTime")
+        return listed.select(*details).toDF("file", "size", "modified")
+
+    def read_files(self, name: str, files: DataFrame) -> DataFrame:
+        """Like `read`, but only from the files in the column `file`, which Spark lists anyway."""
+        paths = [as_pattern(file) for (file,) in files.select("file").distinct().collect()]
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return rows.withColumnsRenamed(_KEY_NAMES.get(name, {}))
+
     def finds(self) -> DataFrame:
         """The logs that report a find."""
         return self.read("treasure_log").where(is_find())
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Like `read`, but as a stream that picks up delivered files as they arrive."""
+        """Like `read`, but as a stream that picks up delivered files and completed landings."""
         # By default Spark ignores a file that is dated over a week before the newest one.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        # Compacting a landed table writes its rows once more, which only replies can bear.
+        landings = "write=*" if name == "weather_response" else "write=*_append_*"
+        pattern = f"{self.folder}/{{{name}.parquet,{name}/{landings}}}"
+        rows = reader.option("recursiveFileLookup", "true").parquet(pattern)
         return rows.withColumnsRenamed(_KEY_NAMES.get(name, {}))
 
     def _paths(self, name: str) -> list[str]:

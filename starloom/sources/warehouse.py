@@ -1,8 +1,9 @@
 """Warehouse tables as Parquet folders that are only ever added to.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a stop in between
-loses the table. Here each write goes to a new subfolder, and counts only once Spark has put its
-`_SUCCESS` marker there. A stopped load thus leaves the previous state readable.
+loses the table. Here each write goes to a new subfolder, which gets its name and counts only once
+Spark has put its `_SUCCESS` marker there. A stopped load thus leaves the previous state readable,
+and a stream that follows the folders never sees half a write.
 
 A write may record a position: the time up to which its input was read, or the number of a stream
 batch. A write whose position the table has reached is skipped, which makes replays harmless.
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 Position = datetime | int
 
-# Reading has to apply all upserts since the last full write, so their number is kept low.
+# Reading has to apply all upserts since the last full write, so beyond this many they are merged.
 MAX_OPEN_UPSERTS = 16
 
 _EPOCH = datetime(1970, 1, 1)
@@ -47,15 +48,20 @@ class TableSpec:
 
 
 class _Write(NamedTuple):
+    """A completed write. It stands in for all writes from the number `since` on."""
+
     number: int
     mode: str
     position: int | None
+    since: int
     folder: str
 
     @classmethod
     def of(cls, folder: str) -> _Write:
         number, mode, position, _ = folder.rpartition("/write=")[2].split("_")
-        return cls(int(number), mode, int(position) if position else None, folder)
+        mode, _, merged_since = mode.partition("-")
+        since = 0 if mode == "replace" else int(merged_since or number)
+        return cls(int(number), mode, int(position) if position else None, since, folder)
 
 
 def _as_number(position: Position) -> int:
@@ -70,16 +76,18 @@ class Table:
         self._schema = StructType.fromDDL(spec.schema)
         self.columns = self._schema.names
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not disturb the returned frame."""
-        writes = self._live_writes()
-        rows = self._scan([write for write in writes if write.mode != "upsert"])
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not disturb the returned frame.
+
+        `partitions` is a condition on the partition column, which must then be part of the key.
+        Files of other partitions are not opened.
+        """
+        writes, wanted = self._live_writes(), F.lit(True) if partitions is None else partitions
+        rows = self._scan([write for write in writes if write.mode != "upsert"]).where(wanted)
         upserts = [write for write in writes if write.mode == "upsert"]
         if not upserts:
             return rows.select(*self.columns)
-        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("write"))
-        changes = self._scan(upserts).withColumn("_age", F.rank().over(newest_first))
-        return self._with_changes(rows, changes.where("_age = 1"))
+        return self._with_changes(rows, self._newest(self._scan(upserts).where(wanted)))
 
     def is_loaded(self) -> bool:
         """Whether any write has completed."""
@@ -95,6 +103,11 @@ class Table:
         reached = self._position()
         return None if reached is None else _EPOCH + reached * _MICROSECOND
 
+    def beside(self, suffix: str, schema: str) -> Table:
+        """A table of bookkeeping that belongs to this one."""
+        spec = TableSpec(f"{self.spec.name}_{suffix}", schema)
+        return Table(self.spark, f"{self.path}_{suffix}", spec)
+
     def fill_once(self, rows: DataFrame) -> None:
         """Store the rows unless the table already has some."""
         if not self.is_loaded() or self.read().isEmpty():
@@ -114,7 +127,8 @@ class Table:
         """Let the rows take the place of all stored rows that have one of their keys.
 
         Keys in `cleared` lose their stored rows even if `rows` has none for them. Only the
-        changes are written, until `MAX_OPEN_UPSERTS` of them are folded into a full copy.
+        changes are written. When `MAX_OPEN_UPSERTS` are open, the newest ones of similar size are
+        merged, and the full copy only once the changes have grown to about its size.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert on")
@@ -128,6 +142,11 @@ class Table:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         if sum(write.mode == "upsert" for write in writes) < MAX_OPEN_UPSERTS:
             self._write(changes, "upsert", position)
+        elif (merged := self._newest_of_similar_size(writes))[0].mode == "upsert":
+            # A name that sorts after those of all folders.
+            latest = changes.withColumn("write", F.lit("latest"))
+            changes = self._newest(self._scan(merged).unionByName(latest)).drop("write")
+            self._write(changes, f"upsert-{merged[0].since}", position)
         else:
             self.replace(self._with_changes(self.read(), changes), position)
 
@@ -146,7 +165,7 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention job to remove while no load runs."""
-        written = files.matching_paths(self.spark, f"{self.path}/write=*")
+        written = files.matching_paths(self.spark, f"{self.path}/{{write,_unfinished}}=*")
         return sorted(set(written) - set(self.folders()))
 
     def _writes(self) -> list[_Write]:
@@ -154,9 +173,28 @@ class Table:
         return [_Write.of(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        full_copies = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(full_copies, default=0) :]
+        live = []
+        for write in reversed(self._writes()):
+            if not live or write.number < live[-1].since:
+                live.append(write)
+        return live[::-1]
+
+    def _newest_of_similar_size(self, writes: list[_Write]) -> list[_Write]:
+        """The last writes, back to one that is far larger than all after it, or to a full one."""
+        chosen, total = [], 0
+        for write in reversed(writes):
+            size = files.file_size(self.spark, write.folder)
+            if len(chosen) > 1 and size > 2 * total:
+                break
+            chosen, total = [write, *chosen], total + size
+            if write.mode != "upsert":
+                break
+        return chosen
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("write"))
+        aged = changes.withColumn("_age", F.rank().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
 
     def _position(self) -> int | None:
         writes = self._writes()
@@ -190,7 +228,8 @@ class Table:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:09d}_{mode}_{'' if position is None else position}_{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/write={name}", partitionBy=self.spec.partition_by)
+        writer.parquet(f"{self.path}/_unfinished={name}", partitionBy=self.spec.partition_by)
+        files.rename(self.spark, f"{self.path}/_unfinished={name}", f"{self.path}/write={name}")
         log.info("%s: committed write %d (%s)", self.spec.name, number, mode)
 
 

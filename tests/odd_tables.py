@@ -153,6 +153,8 @@ def _bodies(rng, day):
         weather_body(day, rain, weathercode=[1.5]),
         *[good[:-1], good[:200], good + " x", good + "}", f"[{good}]", good.replace('"', "'")],
         *[good + ',"x":1', f"{good},{good}", None, "", "null", "{}", "<html>try later</html>"],
+        *[good + '],"x":[1', f'{good}],"items":[{{}},{good}', good + ',{"seal":0}]} ', good + "\n"],
+        *['{"latitude": 2,' + body[1:] for body in (good, weather_body(day, rain, time=[hour]))],
     ]
 
 
@@ -205,10 +207,18 @@ def _documents(rng):
         listing("<!-- </CountryList> -->", country(city_element(7, lat="1</lat><lat>2"))),
         listing(),
         "<CountryList/>",
-        *[plain[:-1], plain[:150], plain + "x", plain + "<CountryList/>", " " + plain, ""],
+        *[plain[:-1], plain[:150], plain + "x", plain + "<CountryList/>", " " + plain],
         plain.replace("&amp;", "&"),
         plain.replace("</geo>", "</Geo>"),
         plain.replace("CountryList", "Other"),
+        plain.replace("Elm", "&e;").replace("\r", '<!DOCTYPE CountryList [<!ENTITY e "Elm">]>'),
+        listing(country(city_element(8).replace("city ", "City ").replace("/city", "/City"))),
+        plain.replace("ci_name", "CI_NAME"),
+        plain + "<!-- a -- b -->",
+        plain.replace('post="', 'post="1" post="'),
+        listing(country(city_element(9, "null", lat="<![CDATA[4]]>", long="1<b>2</b>"))),
+        listing(country(city_element(9, "null", "a\tb\r\nc"))),
+        "",
     ]
     files = [{"file_id": n, "file_name": f"{n}.xml", "xml_text": t} for n, t in enumerate(texts)]
     return {"geo_file": rng.sample(files, len(files))}

@@ -1,6 +1,7 @@
 """Helpers to write input tables and to compare results."""
 
 import math
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -112,6 +113,27 @@ def planned_as_if_large(spark):
             spark.conf.unset(name)
 
 
+@contextmanager
+def make_unreadable(folder):
+    """Blank the Parquet files under a folder for a while, to prove that nothing reads them.
+
+    Their sizes and dates stay, so they still look the same in a listing.
+    """
+
+    def overwrite(path, content):
+        dates = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(dates.st_atime_ns, dates.st_mtime_ns))
+
+    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        overwrite(path, bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        overwrite(path, content)
+
+
 def side_by_side(work, cases):
     """Run `work` for all cases on a few threads, since small Spark jobs mostly wait."""
     with ThreadPoolExecutor(6) as pool:

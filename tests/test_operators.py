@@ -13,11 +13,11 @@ from starloom.functions.dates import local_time
 from starloom.operators import numbering, quality
 from starloom.operators.dimensions import calendar, combinations
 from starloom.operators.effects import EffectsModel
-from starloom.operators.loads import pending_loads
+from starloom.operators.loads import Backlog, load_times
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import cube_with_distinct, related_measure, truncated_mean
 from starloom.operators.rows import filter_all, first_per_key, last_per_key, top_rows
-from starloom.operators.scd import OPEN_END, VERSION_SCHEMA, Scd2, valid_at
+from starloom.operators.scd import OPEN_END, STORED_VERSION_SCHEMA, Scd2, valid_at
 from starloom.sources.inline import inline_rows
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec, Warehouse
@@ -26,7 +26,7 @@ from tests.support import assert_same_rows, tuples
 OFFICES = Scd2("key", ("office",), "sk")
 DIMENSION = TableSpec(
     "offices",
-    f"sk bigint, key int, name string, office string, {VERSION_SCHEMA}",
+    f"sk bigint, key int, name string, office string, {STORED_VERSION_SCHEMA}",
     key=("key", "scd_version"),
 )
 
@@ -129,10 +129,15 @@ def test_versions_follow_tracked_changes_only(spark, warehouse_dir, stepwise):
     ]
     table = Warehouse(spark, warehouse_dir).table(DIMENSION)
     for last_day in (1, 3, 3):
-        seen = extracts(spark, *(row for row in history if row[0] <= last_day))
-        OFFICES.merge(table, seen, pending_loads(table, seen), stepwise=stepwise)
+        seen = staged(extracts(spark, *(row for row in history if row[0] <= last_day)))
+        versions = OFFICES.catch_up(
+            table,
+            Backlog(table, seen),
+            lambda loads: seen.where(F.col("extracted_at").isin(load_times(*loads))),
+            stepwise=stepwise,
+        )
     one, two, three = (datetime(2024, 1, day) for day in (1, 2, 3))
-    assert tuples(table.read().orderBy("sk")) == [
+    assert tuples(versions.orderBy("sk")) == [
         (1, 5, "Ada", None, one, three, 1, False),
         (2, 6, "Bo", "x", one, two, 1, False),
         (3, 7, "Cy", "y", one, OPEN_END, 1, True),

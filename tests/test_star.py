@@ -52,7 +52,7 @@ def reports(spark, star):
 
 def public_facts(warehouse):
     stored = warehouse.read(facts.FACT_TREASURE_FOUND)
-    return hex_ids(stored.drop("city_id", "log_time", "session_month"))
+    return hex_ids(stored.drop(*facts.WORKING_COLUMNS))
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -66,7 +66,8 @@ def test_the_build_stores_what_the_single_loads_store(star, data_sets):
     folder = data_sets["odd"]
     assert_matches_spec(public_facts(star), "fact_treasure_found", folder)
     assert_matches_spec(hex_ids(star.read(facts.REJECTED_FINDS)), "rejected_finds", folder)
-    assert_matches_spec(hex_ids(star.read(users.DIM_USER)), "dim_user_scd2", folder)
+    versions = star.read(users.DIM_USER).drop("opened_at")
+    assert_matches_spec(hex_ids(versions), "dim_user_scd2", folder)
     summary = tuples(star.read(dimensions.TREASURE_TYPE_SUMMARY))
     assert sorted(summary) == [(d, t, 9, 9.0) for d in range(5) for t in range(5)]
     rain = dict(tuples(star.read(dimensions.DIM_RAIN)))

@@ -89,6 +89,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table, rows, monkeypatch, max_o
     assert_same_rows(table.read(), [(3, "d"), (4, "i"), (4, "j"), (None, "h")])
 
 
+def test_small_upserts_are_merged_without_the_large_copy(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_OPEN_UPSERTS", 2)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    (full_copy,) = table.folders()
+    table.upsert(rows((1, "a")), cleared=rows((0, None)))
+    for value in "bcde":
+        table.upsert(rows((2, value)))
+    assert table.folders()[0] == full_copy and len(table.folders()) == 2
+    assert_same_rows(table.read().where("key < 3"), [(1, "a"), (2, "e")])
+
+
 def test_compacting_keeps_rows_and_position_and_truncating_drops_both(table, rows):
     table.upsert(rows((1, "a")), position=1)
     table.upsert(rows((1, "b")), position=2)
