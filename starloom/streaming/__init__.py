@@ -1,6 +1,7 @@
-"""Loads that follow their source as new files arrive.
+"""Loads that follow their source as files are delivered or landed.
 
-Logs can be weeks late and none may be dropped, so there are no watermarks, and the running state
-is the stored table itself rather than a state store that could never evict anything. Each batch is
-merged into the rows that it touches under its batch number, which makes a replay harmless.
+Logs can be weeks late and none may be dropped, so there are no watermarks. Totals per hunter are
+kept in Spark's state store. All other state is the stored table itself, partitioned by time or id
+so that a batch reads only the partitions that it touches. Each batch is written under its number,
+which makes a replay harmless.
 """

@@ -35,15 +35,21 @@ class Feed:
     warehouse: Warehouse
     pace: Pace = Pace()
 
-    def run(self, source: str, target: TableSpec, apply: Callable[[DataFrame, int], None]) -> None:
-        """Call `apply` with each new batch of a source table and its number.
+    def stream(self, source: str) -> DataFrame:
+        """A source table as a stream."""
+        return self.sources.stream(source, self.pace.files_per_batch)
+
+    def run(
+        self, rows: DataFrame, target: TableSpec, apply: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Call `apply` with each batch of a stream's new or updated rows, and its number.
 
         Progress is kept per target. After a stop, the last batch may come a second time.
         """
         interval = self.pace.interval
         query = (
-            self.sources.stream(source, self.pace.files_per_batch)
-            .writeStream.foreachBatch(temporary_stages()(apply))
+            rows.writeStream.outputMode("update")
+            .foreachBatch(temporary_stages()(apply))
             .option("checkpointLocation", self.warehouse.stream_checkpoint(target.name))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -53,16 +59,37 @@ class Feed:
         finally:
             query.stop()
 
+    def keep_totals(self, totals: DataFrame, target: TableSpec) -> DataFrame:
+        """Keep a table equal to a streaming aggregate over its key, and return its rows.
 
-def with_stored_totals(table: Table, additions: DataFrame, combiners: Combiners) -> DataFrame:
-    """The new totals of the keys in `additions`, which has one row per key of the table.
+        The running totals are in Spark's state store. A batch writes the keys that it changed,
+        and does not read the table.
+        """
+        table = self.warehouse.table(target)
 
-    Of a partitioned table, only the partitions that the additions fall in are read.
-    """
+        def apply(changed: DataFrame, batch: int) -> None:
+            if table.has_reached(batch):
+                # The state store completes a replayed batch only if that is computed.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(changed, batch)
+
+        self.run(totals, target, apply)
+        return table.read()
+
+
+def touched_partitions(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows of just those partitions that the given rows fall in."""
+    if not table.is_loaded():
+        return table.read()
+    partition = table.spec.partition_by
+    return table.read(F.col(partition).isin(batch_labels(rows, partition)))
+
+
+def with_stored_totals(table: Table, additions: DataFrame, combiners: Combiners) -> DataFrame:
+    """The new totals of the keys in `additions`, which has one row per key of the table."""
     if not table.is_loaded():
         return additions
-    key, additions, stored = list(table.spec.key), staged(additions), table.read()
-    if partition := table.spec.partition_by:
-        stored = stored.where(F.col(partition).isin(batch_labels(additions, partition)))
-    touched = stored.join(additions, key, "left_semi").select(*additions.columns)
-    return combine(touched.union(additions), key, combiners)
+    key, additions = list(table.spec.key), staged(additions)
+    touched = touched_partitions(table, additions).join(additions, key, "left_semi")
+    return combine(touched.select(*additions.columns).union(additions), key, combiners)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hour_number, hour_start, month_start
 from starloom.functions.labels import experience_level
+from starloom.operators.dimensions import with_day_key
+from starloom.operators.lookup import without_known
 from starloom.operators.measures import combine
 from starloom.operators.rows import with_values
-from starloom.plans.hunts.facts import REJECTED_FINDS, FactLookups
+from starloom.plans.hunts.facts import FactLookups
 from starloom.plans.logs import with_treasure
 from starloom.sources.operational import Sources, is_find
 from starloom.sources.scratch import staged
@@ -23,10 +25,14 @@ OUTING_GAP_HOURS = 2
 
 LIVE_FACTS = TableSpec(
     "live_fact_treasure_found",
-    """log_id binary, user_sk bigint, scd_version int, treasure_type_sk bigint, day_sk bigint,
+    """log_id binary, user_sk bigint, scd_version int, treasure_type_sk bigint, date date,
     rain_id bigint, duration bigint""",
 )
-LIVE_REJECTED_FINDS = TableSpec("live_rejected_finds", REJECTED_FINDS.schema)
+LIVE_REJECTED_FINDS = TableSpec(
+    "live_rejected_finds",
+    """log_id binary, hunter_id binary, treasure_id binary, log_time timestamp_ntz,
+    session_start timestamp_ntz, reason string""",
+)
 CITY_ACTIVITY = TableSpec(
     "live_city_activity",
     """city_id binary, hour_start timestamp_ntz, log_count bigint, found_count bigint,
@@ -43,28 +49,45 @@ HUNTER_TIERS = TableSpec(
 HUNT_OUTINGS = TableSpec(
     "live_hunt_outings",
     """hunter_id binary, first_log timestamp_ntz, last_log timestamp_ntz, log_count bigint,
-    found_count bigint""",
-    key=("hunter_id", "first_log"),
+    found_count bigint, last_month date""",
+    key=("last_month", "hunter_id", "first_log"),
+    partition_by="last_month",
 )
 
 _ACTIVITY_TOTALS = {"log_count": F.sum, "found_count": F.sum, "late_count": F.sum}
-_TIER_TOTALS = {"found_count": F.sum, "first_find": F.min, "last_find": F.max}
 _OUTING_TOTALS = {"first_log": F.min, "last_log": F.max, "log_count": F.sum, "found_count": F.sum}
 
 
 def follow_facts(feed: Feed, lookups: FactLookups) -> DataFrame:
-    """Append each arriving find to the facts or to the rejected finds; returns both together."""
+    """Append each arriving find to the facts or to the rejected finds; returns both together.
+
+    Finds that earlier runs rejected are first tried again, since the dimensions may have grown.
+    """
     facts, rejects = feed.warehouse.table(LIVE_FACTS), feed.warehouse.table(LIVE_REJECTED_FINDS)
 
-    def apply(logs: DataFrame, batch: int) -> None:
-        resolved = lookups.resolve(logs.where(is_find()))
-        resolved = staged(resolved.select(*dict.fromkeys(facts.columns + rejects.columns)))
-        facts.append(resolved.where("reason IS NULL"), batch)
-        rejects.append(resolved.where("reason IS NOT NULL"), batch)
+    def resolve(finds: DataFrame) -> tuple[DataFrame, DataFrame]:
+        columns = dict.fromkeys(facts.columns + rejects.columns)
+        rows = staged(lookups.resolve(finds).select(*columns))
+        return rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
 
-    feed.run("treasure_log", LIVE_FACTS, apply)
+    def apply(logs: DataFrame, batch: int) -> None:
+        if rejects.has_reached(batch):
+            return
+        finds, is_half_done = logs.where(is_find()), facts.has_reached(batch)
+        if is_half_done:
+            finds = without_known(finds, facts.read(), "log_id")
+        passed, failed = resolve(finds)
+        facts.append(passed, None if is_half_done else batch)
+        rejects.append(failed, batch)
+
+    if rejects.is_loaded():
+        revived, still_rejected = resolve(rejects.read().drop("reason"))
+        if not revived.isEmpty():
+            facts.append(without_known(revived, facts.read(), "log_id"))
+        rejects.replace(still_rejected)
+    feed.run(feed.stream("treasure_log"), LIVE_FACTS, apply)
     reasons = rejects.read().select("log_id", "reason")
-    return facts.read().unionByName(reasons, allowMissingColumns=True)
+    return with_day_key(facts.read(), lookups.days).unionByName(reasons, allowMissingColumns=True)
 
 
 def follow_city_activity(feed: Feed) -> DataFrame:
@@ -87,35 +110,31 @@ def follow_city_activity(feed: Feed) -> DataFrame:
         )
         table.upsert(with_stored_totals(table, counts, _ACTIVITY_TOTALS), batch)
 
-    feed.run("treasure_log", CITY_ACTIVITY, apply)
+    feed.run(feed.stream("treasure_log"), CITY_ACTIVITY, apply)
     return table.read().drop("month")
 
 
 def follow_hunter_tiers(feed: Feed) -> DataFrame:
     """Keep one row per hunter with their finds and the tier that these earn."""
-    table = feed.warehouse.table(HUNTER_TIERS)
-
-    def apply(logs: DataFrame, batch: int) -> None:
-        found_at = F.when(is_find(), F.col("log_time"))
-        finds = (
-            with_values(logs, "hunter_id")
-            .groupBy("hunter_id")
-            .agg(
-                F.count_if(is_find()).alias("found_count"),
-                F.min(found_at).alias("first_find"),
-                F.max(found_at).alias("last_find"),
-            )
+    found_at = F.when(is_find(), F.col("log_time"))
+    totals = (
+        with_values(feed.stream("treasure_log"), "hunter_id")
+        .groupBy("hunter_id")
+        .agg(
+            F.count_if(is_find()).alias("found_count"),
+            F.min(found_at).alias("first_find"),
+            F.max(found_at).alias("last_find"),
         )
-        totals = with_stored_totals(table, finds, _TIER_TOTALS)
-        tier = experience_level(F.col("found_count"))
-        table.upsert(totals.withColumn("experience_level", tier), batch)
-
-    feed.run("treasure_log", HUNTER_TIERS, apply)
-    return table.read()
+        .withColumn("experience_level", experience_level(F.col("found_count")))
+    )
+    return feed.keep_totals(totals, HUNTER_TIERS)
 
 
 def follow_outings(feed: Feed) -> DataFrame:
-    """Keep each hunter's outings; a late log may extend a stored one or bridge two."""
+    """Keep each hunter's outings; a late log may extend a stored one or bridge two.
+
+    Outings lie in the month of their last log, and months before a batch's logs are not read.
+    """
     table = feed.warehouse.table(HUNT_OUTINGS)
 
     def apply(logs: DataFrame, batch: int) -> None:
@@ -124,11 +143,13 @@ def follow_outings(feed: Feed) -> DataFrame:
             table.replace(_outings(stretches), batch)
             return
         stretches = staged(stretches)
-        touched = staged(_outings_near(table.read(), stretches))
-        table.upsert(_outings(touched.unionByName(stretches)), batch, cleared=touched)
+        since = stretches.agg(month_start(F.min("first_log") - _gap())).first()[0]
+        touched = staged(_outings_near(table.read(F.col("last_month") >= since), stretches))
+        joined = _outings(touched.drop("last_month").unionByName(stretches))
+        table.upsert(joined, batch, cleared=touched)
 
-    feed.run("treasure_log", HUNT_OUTINGS, apply)
-    return table.read()
+    feed.run(feed.stream("treasure_log"), HUNT_OUTINGS, apply)
+    return table.read().drop("last_month")
 
 
 def _stretches(logs: DataFrame) -> DataFrame:
@@ -156,7 +177,8 @@ def _outings(stretches: DataFrame) -> DataFrame:
     busy_until = F.max("last_log").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     numbered = stretches.withColumn("after_pause", F.col("first_log") > busy_until + _gap())
     numbered = numbered.withColumn("outing", F.count_if("after_pause").over(in_time))
-    return combine(numbered, ["hunter_id", "outing"], _OUTING_TOTALS)
+    outings = combine(numbered, ["hunter_id", "outing"], _OUTING_TOTALS)
+    return outings.withColumn("last_month", month_start("last_log"))
 
 
 def _outings_near(outings: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import local_time, month_start
@@ -13,19 +13,28 @@ from starloom.plans.sales.reports import money_total
 from starloom.sources.operational import SCHEMAS
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.batches import Feed, with_stored_totals
+from starloom.streaming.batches import Feed, touched_partitions, with_stored_totals
 
-REP_EXTRACT_ROWS = TableSpec("live_sales_rep_rows", SCHEMAS["sales_rep"])
+# Ids are handed out in order, so a batch's ids lie close together. State is partitioned by ranges
+# of so many ids, and ranges share a partition only beyond this many.
+REPS_PER_RANGE, ORDERS_PER_RANGE = 1 << 12, 1 << 16
+MAX_ID_PARTITIONS = 1024
+
+REP_EXTRACT_ROWS = TableSpec(
+    "live_sales_rep_rows", f"{SCHEMAS['sales_rep']}, day date", partition_by="day"
+)
 LIVE_REPS = TableSpec(
     "live_dim_sales_rep",
-    f"sales_rep_id bigint, name string, office string, {VERSION_SCHEMA}",
-    key=("sales_rep_id",),
+    f"sales_rep_id bigint, name string, office string, {VERSION_SCHEMA}, id_range bigint",
+    key=("id_range", "sales_rep_id"),
+    partition_by="id_range",
 )
 COUNTED_ORDERS = TableSpec(
     "live_counted_orders",
     """order_id bigint, order_date date, sales_rep_id bigint, amount decimal(18,2),
-    entered_at timestamp_ntz""",
-    key=("order_id",),
+    entered_at timestamp_ntz, id_range bigint""",
+    key=("id_range", "order_id"),
+    partition_by="id_range",
 )
 DAILY_REVENUE = TableSpec(
     "live_daily_revenue",
@@ -46,17 +55,19 @@ def follow_reps(feed: Feed) -> DataFrame:
     seen, versions = feed.warehouse.table(REP_EXTRACT_ROWS), feed.warehouse.table(LIVE_REPS)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        seen.append(rows, batch)
+        seen.append(rows.withColumn("day", F.to_date("extracted_at")), batch)
         if versions.is_loaded() and (earliest := rows.agg(F.min("extracted_at")).first()[0]):
             is_redone = F.col("extracted_at") >= local_time(earliest)
-            openings = versions.read().withColumnRenamed("scd_start", "extracted_at")
-            settled = openings.where(~is_redone).select(*seen.columns)
-            history = settled.union(seen.read().where(is_redone))
+            stored = touched_partitions(versions, rows.withColumns(in_range))
+            settled = stored.withColumnRenamed("scd_start", "extracted_at").where(~is_redone)
+            redone = seen.read(F.col("day") >= earliest.date()).where(is_redone)
+            history = settled.select(*rows.columns).union(redone.select(*rows.columns))
             rows = history.join(rows, "sales_rep_id", "left_semi")
-        versions.upsert(REP_VERSIONING.versions(rows), batch)
+        versions.upsert(REP_VERSIONING.versions(rows).withColumns(in_range), batch)
 
-    feed.run("sales_rep", LIVE_REPS, apply)
-    return versions.read()
+    in_range = _id_range("sales_rep_id", REPS_PER_RANGE)
+    feed.run(feed.stream("sales_rep"), LIVE_REPS, apply)
+    return versions.read().drop("id_range")
 
 
 def follow_daily_revenue(feed: Feed) -> DataFrame:
@@ -68,20 +79,26 @@ def follow_daily_revenue(feed: Feed) -> DataFrame:
     counted, totals = feed.warehouse.table(COUNTED_ORDERS), feed.warehouse.table(DAILY_REVENUE)
 
     def apply(orders: DataFrame, batch: int) -> None:
+        orders = orders.withColumns(_id_range("order_id", ORDERS_PER_RANGE))
         orders = with_values(orders, "order_date", "sales_rep_id").select(*counted.columns)
+        known = touched_partitions(counted, orders)
         changes = staged(
             first_per_key(orders, ["order_id"], "entered_at")
-            .join(counted.read().select("order_id", F.struct("*").alias("old")), "order_id", "left")
+            .join(known.select("order_id", F.struct("*").alias("old")), "order_id", "left")
             .where("old IS NULL OR entered_at < old.entered_at")
         )
         new = with_stored_totals(totals, _revenue_differences(changes), _REVENUE_TOTALS)
         totals.upsert(new.where("order_count > 0"), batch, cleared=new.where("order_count = 0"))
         counted.upsert(changes, batch)
 
-    feed.run("sales_order", DAILY_REVENUE, apply)
+    feed.run(feed.stream("sales_order"), DAILY_REVENUE, apply)
     return totals.read().drop("month")
 
 
+def _id_range(column: str, width: int) -> dict[str, Column]:
+    return {"id_range": F.pmod(F.expr(f"{column} div {width}"), F.lit(MAX_ID_PARTITIONS))}
+
+
 def _revenue_differences(changes: DataFrame) -> DataFrame:
     """What the changed orders add to the totals, less what their `old` rows had added."""
     added = changes.drop("old").withColumn("sign", F.lit(1))

@@ -11,13 +11,14 @@ from starloom.functions.labels import NO_RAIN, RAIN, UNKNOWN_WEATHER
 from starloom.operators.rows import last_per_key
 from starloom.plans.weather.hours import REQUEST_KEY, WEATHER_HOURS, hourly_rows
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.batches import Feed
+from starloom.streaming.batches import Feed, touched_partitions
 
 LIVE_HOURS = replace(WEATHER_HOURS, name="live_weather_hours")
 APPLIED_REPLIES = TableSpec(
     "live_weather_replies",
     "city_id binary, start_date date, fetched_at timestamp_ntz",
     key=REQUEST_KEY,
+    partition_by="start_date",
 )
 
 _ROW_COUNTS = {"rain_rows": RAIN, "dry_rows": NO_RAIN, "unknown_rows": UNKNOWN_WEATHER}
@@ -31,19 +32,20 @@ def follow_weather(feed: Feed) -> DataFrame:
     hours, applied = feed.warehouse.table(LIVE_HOURS), feed.warehouse.table(APPLIED_REPLIES)
     key = list(REQUEST_KEY)
 
-    def newer(replies: DataFrame) -> DataFrame:
+    def newer(replies: DataFrame, known: DataFrame) -> DataFrame:
         return (
             last_per_key(replies, key, "fetched_at")
-            .join(applied.read().withColumnRenamed("fetched_at", "applied_at"), key, "left")
+            .join(known.withColumnRenamed("fetched_at", "applied_at"), key, "left")
             .where("applied_at IS NULL OR fetched_at > applied_at")
         )
 
     def apply(replies: DataFrame, batch: int) -> None:
-        requests = newer(replies.select(*applied.columns))
-        hours.upsert(hourly_rows(newer(replies)), batch, cleared=requests)
+        known = touched_partitions(applied, replies)
+        requests = newer(replies.select(*applied.columns), known)
+        hours.upsert(hourly_rows(newer(replies, known)), batch, cleared=requests)
         applied.upsert(requests, batch)
 
-    feed.run("weather_response", LIVE_HOURS, apply)
+    feed.run(feed.stream("weather_response"), LIVE_HOURS, apply)
     label = F.col("weather_type")
     counts = [F.count_if(label == counted).alias(name) for name, counted in _ROW_COUNTS.items()]
     return applied.read().join(hours.read().groupBy(key).agg(*counts), key, "left").fillna(0)
