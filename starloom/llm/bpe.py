@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.blocks import Strings, in_blocks
 from starloom.llm.byte_pairs import BytePairCodec, vocabulary_tables
-from starloom.llm.corpus import over_all_cores, text_of
+from starloom.llm.corpus import text_of
+from starloom.operators.rows import over_all_cores
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A vocabulary is broadcast, so its file may not be larger than this.

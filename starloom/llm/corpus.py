@@ -3,33 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.files import file_size
-
-# Below this many bytes a core, dealing a table out costs more than it saves.
-_BYTES_WORTH_A_TASK = 1 << 20
-_SPLIT_BYTES = 128 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is one file of a single split, which would keep one core busy."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if len(files) != 1:
-        return rows
-    size = file_size(spark, unquote(files[0]))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size <= _SPLIT_BYTES else rows
-
-
 def text_of(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -20,15 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.blocks import Strings, byte_class, in_blocks, lists, owners, ranges
-from starloom.llm.corpus import (
-    bytes_of,
-    merged_spans,
-    over_all_cores,
-    row_key,
-    total_length,
-    unused_name,
-)
+from starloom.llm.corpus import bytes_of, merged_spans, row_key, total_length, unused_name
 from starloom.llm.suffix_array import BARRIER, SuffixArray
+from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 WINDOW_WORDS = 13

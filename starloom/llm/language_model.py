@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.blocks import Strings, byte_class, in_blocks, lists, offsets, run_sums
-from starloom.llm.corpus import bytes_of, over_all_cores
+from starloom.llm.corpus import bytes_of
 from starloom.llm.training import averaged_pass
 from starloom.llm.window_network import CLASSES, INPUTS, WindowNetwork, initial_weights
 from starloom.operators.lookup import lookup
+from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 # A token is frequent if it makes up one in so many of all. There cannot be more such tokens.

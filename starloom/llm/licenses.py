@@ -12,10 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import let, over_all_cores, text_of
+from starloom.llm.corpus import let, text_of
 from starloom.llm.license_texts import NO_GRANT, built_in_templates
 from starloom.operators.lookup import lookup
-from starloom.operators.rows import first_per_key
+from starloom.operators.rows import first_per_key, over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 MIN_SIMILARITY = 0.75

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from starloom.llm.alignment import common_subsequence
 from starloom.llm.blocks import in_blocks
-from starloom.llm.corpus import over_all_cores, text_of
+from starloom.llm.corpus import text_of
 from starloom.llm.html_lines import FURNITURE, UNMARKED, Line, read_page
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.numbering import with_previous
-from starloom.operators.rows import first_per_key, last_per_key
+from starloom.operators.rows import first_per_key, last_per_key, over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 # Scheme, user, host, port, and path with query.

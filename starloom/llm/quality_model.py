@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.blocks import in_blocks, lists, offsets, owners, ranges, run_sums
-from starloom.llm.corpus import bytes_of, over_all_cores
+from starloom.llm.corpus import bytes_of
 from starloom.llm.quality_features import FEATURES, features_of, metadata_features
 from starloom.llm.training import adagrad_step, averaged_pass, parts, sum_by_row
+from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import staged, temporary_stages
 
 MAX_EXAMPLES = 20_000

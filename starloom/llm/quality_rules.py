@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import let, over_all_cores, row_key, text_of, unused_name
+from starloom.llm.corpus import let, row_key, text_of, unused_name
 from starloom.operators.lookup import lookup
+from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 GROUPS = ("lang", "source")

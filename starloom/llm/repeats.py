@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import radix
-from starloom.llm.corpus import bytes_of, let, merged_spans, over_all_cores, row_key, unused_name
+from starloom.llm.corpus import bytes_of, let, merged_spans, row_key, unused_name
 from starloom.operators.lookup import lookup
+from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 WINDOW_BYTES = 400

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from starloom.llm import bk_trees
 from starloom.llm.bk_trees import BITS
 from starloom.llm.blocks import Strings, in_blocks, offsets, ranges, run_sums
-from starloom.llm.corpus import bytes_of, over_all_cores, row_key, unused_name
+from starloom.llm.corpus import bytes_of, row_key, unused_name
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import lookup
+from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 SHINGLE_WORDS = 4

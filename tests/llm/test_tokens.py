@@ -20,7 +20,8 @@ from tests.support import assert_same_rows
 
 DEFINITION = bpe.read_tokenizer(bpe.DEFAULT_TOKENIZER)
 LIBRARY, CODEC = Tokenizer.from_buffer(DEFINITION), BytePairCodec(**vocabulary_tables(DEFINITION))
-TRICKY = [*" \n\t'sStrevmld1!é² \x1c\x85日", "'ll", "'re", "  ", "<|endoftext|>", "<|end", "the"]
+TRICKY = [*" \n\t'sStrevmld1!é² \x1c\x85日", "'ll", "'re", "  ", "the"]
+TRICKY += ["<|endoftext|>", "<|end"]
 
 
 def ids_of(text):
