@@ -4,9 +4,12 @@ import os
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starloom.specs import spec_sql
+
 SAMPLE_DIR = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 # Extra columns, named like the operators' working and result columns.
@@ -67,6 +70,14 @@ def sample_rows(table, *columns):
     return list(zip(*found.to_pydict().values()))
 
 
+def sample_by_sql(name):
+    """The result of one of the package's SQL statements over the sample corpus."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{SAMPLE_DIR}/{table}.parquet'")
+        return connection.sql(spec_sql(name)).to_arrow_table()
+
+
 def assert_hands_through(result, docs):
     """The result has the documents' columns, and the extra ones unchanged. Returns its rows."""
     rows = result.collect()

@@ -1,6 +1,5 @@
 """Benchmark overlap against a lookup of every window."""
 
-import hashlib
 import re
 from collections import defaultdict
 
@@ -20,7 +19,7 @@ from tests.llm.samples import (
     frame,
     odd_rows,
     prose,
-    sample_rows,
+    sample_by_sql,
 )
 from tests.support import assert_same_rows
 
@@ -119,11 +118,7 @@ def test_empty_tables(spark):
 
 
 def test_the_job_on_the_sample(spark):
-    def digest(ids):
-        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
-
-    rows = sample_rows("documents", "doc_id", "text")
-    expected = brute_force(rows, sample_rows("benchmark", "item_id", "text"))
-    expected = [(*counts, len(ids), digest(ids), verdict) for *counts, ids, verdict in expected]
-    assert any(row[-1] for row in expected)
-    assert_same_rows(jobs.benchmark_overlap(spark, SAMPLE_DIR).drop("longest_match"), expected)
+    expected = sample_by_sql("benchmark_overlap")
+    found = jobs.benchmark_overlap(spark, SAMPLE_DIR)
+    assert found.columns == expected.column_names and any(expected["contaminated"].to_pylist())
+    assert_same_rows(found, expected)

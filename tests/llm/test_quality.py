@@ -3,7 +3,6 @@
 import zlib
 from itertools import combinations
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -11,13 +10,13 @@ from starloom.llm import jobs
 from starloom.llm.quality_features import FEATURES
 from starloom.llm.quality_model import FactorisationMachine, fit_quality_model
 from starloom.llm.quality_rules import COUNTS, judge, keep_typical
-from starloom.specs import spec_sql
 from tests.llm.samples import (
     SAMPLE_DIR,
     assert_hands_through,
     documents,
     odd_rows,
     prose,
+    sample_by_sql,
     sample_rows,
 )
 from tests.support import assert_same_rows
@@ -117,9 +116,7 @@ def test_rules_on_an_empty_table(spark):
 
 def test_rules_on_the_sample(spark):
     verdicts = jobs.quality_verdicts(spark, SAMPLE_DIR)
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{SAMPLE_DIR}/documents.parquet'")
-        expected = connection.sql(spec_sql("quality_counts")).to_arrow_table()
+    expected = sample_by_sql("quality_counts")
     assert_same_rows(verdicts.select(*expected.column_names), expected)
     truth = dict(sample_rows("labels", "doc_id", "quality"))
     judged = [row for row in verdicts.collect() if row.doc_id in truth and not row.base_failed]
