@@ -170,6 +170,9 @@ def load_users(
     table = warehouse.table(DIM_USER)
     backlog = Backlog(table, sources.read("user_table"))
     first = backlog.loads[:1]
+    if table.loaded_until():
+        # The source may have let go of the extract that the dimension began with.
+        first = [min([*first, table.read().agg(F.min("opened_at")).first()[0]])]
     if initial_only:
         backlog.pending = [load for load in backlog.pending if load in first]
     extracts_of = partial(_dimension_extracts, sources, sources.finds(), first=first)

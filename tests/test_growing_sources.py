@@ -128,7 +128,7 @@ def test_the_summary_always_equals_a_full_count(spark, data, warehouse_dir):
         assert all(row.total_duration == 60 * row.found_count for row in rows)
         return sorted((r.date.day, r.difficulty, r.found_count, r.last_batch.month) for r in rows)
 
-    assert refresh() == [(10, 0, 1, 1)]
+    assert refresh() == refresh() == [(10, 0, 1, 1)]
     grow(data)
     assert refresh() == [(3, 1, 1, 1), (10, 0, 2, 1), (11, 0, 1, 1)]
     with make_unreadable(Path(data, "treasure_log.parquet")):
@@ -206,6 +206,16 @@ def test_a_user_extract_may_come_in_two_files(spark, tmp_path, warehouse_dir, jo
     )
 
 
+def test_a_source_may_hold_only_its_latest_extract(spark, data, warehouse_dir):
+    hunts.dim_user_scd2(spark, data, warehouse_dir)
+    (older,) = Path(data, "user_table.parquet").iterdir()
+    add_file(data, "user_table", [user(ADA, 15, "Oak")])
+    older.unlink()
+    versions = hunts.dim_user_scd2(spark, data, warehouse_dir)
+    tiers = versions.select("scd_version", "experience_level")
+    assert_same_rows(tiers, [(1, "Starter"), (2, "Amateur")])
+
+
 def test_a_warehouse_keeps_the_days_and_types_that_it_was_given(spark, data, warehouse_dir):
     grow(data)
     assert hunts.dim_day(spark, data, warehouse_dir, jan(1).date(), jan(11).date()).count() == 11
