@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
+from operator import le, lt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.choices import bounds_reached, pick
 from starloom.functions.dates import local_time
+from starloom.operators.lookup import lookup
+from starloom.operators.numbering import number_rows
+from starloom.operators.rows import with_values
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import Table
 
+# Up to so many load times are searched as literals, and more through a join.
+MAX_LITERAL_LOADS = 100
 _COUNTS_SCHEMA = "file string, extracted_at timestamp_ntz, count bigint"
 
 
@@ -64,11 +70,47 @@ def load_times(*loads: datetime) -> list[Column]:
     return [local_time(load) for load in loads]
 
 
-def next_load(moment: Column, loads: Sequence[datetime], *, same_instant: bool) -> Column:
-    """The first of the ascending `loads` after `moment`, or at it if `same_instant`; else null."""
-    times = load_times(*loads)
-    following = pick(bounds_reached(moment, times, inclusive=not same_instant), times)
-    return F.when(moment.isNotNull(), following).cast("timestamp_ntz")
+def between_loads(loads: Sequence[datetime]) -> Column:
+    """Whether `extracted_at` is one of some consecutive loads."""
+    return F.col("extracted_at").between(*load_times(loads[0], loads[-1]))
+
+
+def load_sequence(extracts: DataFrame) -> DataFrame:
+    """Each distinct `extracted_at` with its number `_load`, from 1, and the `_following` one."""
+    loads = number_rows(extracts.select("extracted_at").distinct(), ["extracted_at"], "_load")
+    later = loads.select((F.col("_load") - 1).alias("_load"), F.expr("extracted_at AS _following"))
+    return staged(loads.join(later, "_load", "left"))
+
+
+class Schedule:
+    """The times of any number of extracts. `earliest` holds the first few, or all if `known`."""
+
+    def __init__(self, extracts: DataFrame, known: Sequence[datetime] | None = None):
+        self._extracts, self.earliest = extracts, known
+        if known is None:
+            times = extracts.select("extracted_at").distinct().orderBy("extracted_at")
+            self.earliest = [time for (time,) in times.take(MAX_LITERAL_LOADS + 1)]
+
+    def with_next_load(
+        self, rows: DataFrame, moment: str, name: str, *, same_instant: bool
+    ) -> DataFrame:
+        """The rows that a load follows, with its time; one at the `moment` if `same_instant`."""
+        at = F.col(moment)
+        if len(self.earliest) <= MAX_LITERAL_LOADS:
+            times = load_times(*self.earliest)
+            following = pick(bounds_reached(at, times, inclusive=not same_instant), times)
+        else:
+            # Each day is listed with the periods between loads that reach into it.
+            has_passed = lt if same_instant else le
+            first, since, until = local_time(self.earliest[0]), F.col("_since"), F.col("_following")
+            periods = load_sequence(self._extracts).selectExpr("extracted_at _since", "_following")
+            spanned = F.sequence(F.to_date(since), F.to_date(until))
+            days = staged(periods.withColumn("_day", F.explode(spanned)))
+            within = has_passed(since, at) & ~has_passed(until, at)
+            rows = lookup(rows.withColumn("_day", F.to_date(at)), days, "_day", where=within)
+            following = F.when(has_passed(first, at), until).otherwise(first)
+        placed = rows.withColumn(name, following.cast("timestamp_ntz"))
+        return with_values(placed, moment, name).drop("_day", "_since", "_following")
 
 
 class RowsPerLoad:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import local_time
-from starloom.operators.loads import Backlog, RowsPerLoad
+from starloom.operators.loads import Backlog, RowsPerLoad, load_sequence
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import highest_key, number_rows
 from starloom.sources.scratch import staged, temporary_stages
@@ -188,9 +188,7 @@ def extract_changes(extracts: DataFrame, key: str, columns: Sequence[str]) -> Da
     `changed_columns` lists those of `columns` that differ. One window over each key finds all
     three, since a key was deleted where the extract that follows one of its rows lacks it.
     """
-    loads = number_rows(extracts.select("extracted_at").distinct(), ["extracted_at"], "_load")
-    later = loads.select((F.col("_load") - 1).alias("_load"), F.expr("extracted_at AS _following"))
-    loads = staged(loads.join(later, "_load", "left"))
+    loads = load_sequence(extracts)
     now, following = F.col("extracted_at"), F.col("_following")
     in_time = Window.partitionBy(key).orderBy(now)
     differing = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(in_time)), c) for c in columns]

@@ -79,7 +79,9 @@ def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
     scan counts just those, and all other rows as one, so neither pass shuffles the column.
     """
     keys = with_values(rows, column).select(column, F.xxhash64(column).alias("hash"))
-    (candidates,) = keys.stat.freqItems(["hash"], share).first()
+    # One task merges the sketches, so there are no more of them than cores, however many splits.
+    sketched = keys.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    (candidates,) = sketched.stat.freqItems(["hash"], share).first()
     is_candidate = F.expr(f"hash IN ({', '.join(map(str, candidates)) or 'NULL'})")
     counts = keys.groupBy(F.when(is_candidate, F.col(column)).alias("key_id")).agg(
         F.count("*").alias("row_count")

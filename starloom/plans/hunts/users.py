@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import local_time
 from starloom.functions.labels import FIRST_TIER, experience_level, yes_no
 from starloom.functions.text import full_address
-from starloom.operators.loads import Backlog, next_load
+from starloom.operators.loads import Backlog, Schedule, between_loads, load_times
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.rows import last_per_key, with_values
 from starloom.operators.scd import STORED_VERSION_SCHEMA, VERSION_COLUMNS, Scd2
-from starloom.sources.inline import batch_labels
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import TableSpec, Warehouse
 
@@ -98,20 +95,18 @@ def profiles(sources: Sources, *, legacy: bool = False) -> DataFrame:
 
 
 def _extracts_with_activity(
-    sources: Sources, logs: DataFrame, loads: Sequence[datetime]
+    sources: Sources, logs: DataFrame, users: DataFrame, schedule: Schedule
 ) -> DataFrame:
-    """The user rows of the `loads`, with their home and what the user had done by then.
+    """Rows of user extracts, with their home and what the user had done by then.
 
     Logs are first counted per user and period between loads, so even the busiest account brings
     one row per load into the running totals `log_count` and `first_log`.
     """
-    users = sources.read("user_table").where(F.col("extracted_at").isin(*map(local_time, loads)))
-    period = next_load(F.col("log_time"), loads, same_instant=False)
+    logs = schedule.with_next_load(logs, "log_time", "extracted_at", same_instant=False)
     activity = (
-        with_values(logs, "hunter_id", "log_time")
-        .groupBy(F.col("hunter_id").alias("user_id"), period.alias("extracted_at"))
+        with_values(logs, "hunter_id")
+        .groupBy(F.col("hunter_id").alias("user_id"), "extracted_at")
         .agg(F.count("*").alias("log_count"), F.min("log_time").alias("first_log"))
-        .where("extracted_at IS NOT NULL")
     )
     so_far = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("extracted_at"))
     running_totals = {
@@ -129,17 +124,20 @@ def _extracts_with_activity(
     )
 
 
-def _dimension_extracts(
-    sources: Sources, finds: DataFrame, loads: Sequence[datetime], first: Sequence[datetime]
-) -> DataFrame:
-    """What each load would store for each user.
+def _activity_at(sources: Sources, logs: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    users = sources.read("user_table").where(between_loads(loads))
+    return _extracts_with_activity(sources, logs, users, Schedule(users, loads))
+
+
+def _dimension_extracts(extracts: DataFrame, first: Sequence[datetime]) -> DataFrame:
+    """What each load would store for each user, given the extracts with their activity.
 
     The `first` load of a dimension knows no history. It enters everyone as a beginner
     without treasures, valid since their first find, and leaves it to later loads to move them on.
     """
-    is_initial = F.col("extracted_at").isin(list(map(local_time, first)))
+    is_initial = F.col("extracted_at").isin(load_times(*first))
     tier = F.when(is_initial, FIRST_TIER).otherwise(experience_level(F.col("log_count")))
-    return _extracts_with_activity(sources, finds, loads).select(
+    return extracts.select(
         "user_id",
         "extracted_at",
         "first_name",
@@ -157,9 +155,10 @@ def user_versions(sources: Sources, *attributes: str) -> DataFrame:
     Without `experience_level` the log is not read. A first version then starts at its extract and
     not at the first find, which makes no difference to `valid_at`.
     """
-    loads = batch_labels(sources.read("user_table"), "extracted_at")
-    finds = sources.finds().where(F.lit("experience_level" in attributes))
-    versions = USER_VERSIONING.versions(_dimension_extracts(sources, finds, loads, loads[:1]))
+    users = sources.read("user_table")
+    finds, loads = sources.finds().where(F.lit("experience_level" in attributes)), Schedule(users)
+    extracts = _extracts_with_activity(sources, finds, users, loads)
+    versions = USER_VERSIONING.versions(_dimension_extracts(extracts, loads.earliest[:1]))
     return versions.select("user_id", *attributes, *VERSION_COLUMNS)
 
 
@@ -175,7 +174,10 @@ def load_users(
         first = [min([*first, table.read().agg(F.min("opened_at")).first()[0]])]
     if initial_only:
         backlog.pending = [load for load in backlog.pending if load in first]
-    extracts_of = partial(_dimension_extracts, sources, sources.finds(), first=first)
+
+    def extracts_of(loads: Sequence[datetime]) -> DataFrame:
+        return _dimension_extracts(_activity_at(sources, sources.finds(), loads), first)
+
     return USER_VERSIONING.catch_up(table, backlog, extracts_of, stepwise=stepwise)
 
 
@@ -183,7 +185,7 @@ def load_user_snapshots(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Add a version for every unseen row of an extract; tiers count logs of any type."""
 
     def extracts_of(loads: Sequence[datetime]) -> DataFrame:
-        return _extracts_with_activity(sources, sources.read("treasure_log"), loads).select(
+        return _activity_at(sources, sources.read("treasure_log"), loads).select(
             "user_id",
             "extracted_at",
             "first_name",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import calendar, extend_calendar, with_day_key
-from starloom.operators.loads import Backlog, RowsPerLoad, load_times, next_load
+from starloom.operators.loads import Backlog, RowsPerLoad, Schedule, between_loads
 from starloom.operators.lookup import lookup, without_known
 from starloom.operators.rows import first_per_key
 from starloom.operators.scd import STORED_VERSION_SCHEMA, Scd2, valid_at
@@ -62,14 +62,12 @@ def load_reps(sources: Sources, warehouse: Warehouse, *, stepwise: bool = True)
     table, extracts = warehouse.table(DIM_SALES_REP), sources.read("sales_rep")
 
     def extracts_of(loads: Sequence[datetime]) -> DataFrame:
-        return extracts.where(F.col("extracted_at").between(*load_times(loads[0], loads[-1])))
+        return extracts.where(between_loads(loads))
 
     return REP_VERSIONING.catch_up(table, Backlog(table, extracts), extracts_of, stepwise=stepwise)
 
 
-def place_orders(
-    orders: DataFrame, days: DataFrame, reps: DataFrame, runs: Sequence[datetime]
-) -> DataFrame:
+def place_orders(orders: DataFrame, days: DataFrame, reps: DataFrame, runs: Schedule) -> DataFrame:
     """One row per order that the `runs` see: when and how it is loaded, or why it cannot be.
 
     A run retries the rows that earlier runs skipped. A row therefore loads with the first run
@@ -78,8 +76,8 @@ def place_orders(
     entered is returned with a `reason` and a null `loaded_at`. The columns of `days` and `reps`
     come along.
     """
-    seen_at = next_load(F.col("entered_at"), runs, same_instant=True)
-    seen = orders.drop("customer_name").withColumn("seen_at", seen_at).where("seen_at IS NOT NULL")
+    orders = orders.drop("customer_name")
+    seen = runs.with_next_load(orders, "entered_at", "seen_at", same_instant=True)
     rows = lookup(seen, reps, "sales_rep_id", where=valid_at(F.col("seen_at")))
     reason = F.when(F.isnull("date"), "date").when(F.isnull("scd_version"), "sales_rep")
     loaded_at = F.when(reason.isNull(), F.greatest("seen_at", "scd_start"))
@@ -96,8 +94,7 @@ def place_all_orders(sources: Sources, days: DataFrame, reps: DataFrame | None =
     extracts = sources.read("sales_rep")
     if reps is None:
         reps = REP_VERSIONING.versions(extracts).drop("name", "office", "extracted_at")
-    runs = batch_labels(extracts, "extracted_at")
-    return place_orders(sources.read("sales_order"), days.select("date"), reps, runs)
+    return place_orders(sources.read("sales_order"), days.select("date"), reps, Schedule(extracts))
 
 
 @temporary_stages()
@@ -124,7 +121,8 @@ def load_star(
         loaded = facts.read().withColumnRenamed("sales_id", "order_id")
         orders = staged(without_known(orders, loaded, "order_id"))
 
-    placed = RowsPerLoad(place_orders(orders, days, reps, runs), "loaded_at", runs)
+    schedule = Schedule(sources.read("sales_rep"), runs)
+    placed = RowsPerLoad(place_orders(orders, days, reps, schedule), "loaded_at", runs)
     warehouse.table(REJECTED_ORDERS).replace(placed.of(None))
     as_facts = {"order_id": "sales_id", "order_date": "date", "amount": "revenue_mv"}
     for run in placed.loads_with_rows():

@@ -13,7 +13,7 @@ from starloom.functions.dates import local_time
 from starloom.operators import numbering, quality
 from starloom.operators.dimensions import calendar, combinations
 from starloom.operators.effects import EffectsModel
-from starloom.operators.loads import Backlog, load_times
+from starloom.operators.loads import Backlog, Schedule, load_times
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import cube_with_distinct, related_measure, truncated_mean
 from starloom.operators.rows import filter_all, first_per_key, last_per_key, top_rows
@@ -148,6 +148,19 @@ def test_versions_follow_tracked_changes_only(spark, warehouse_dir, stepwise):
     ]
 
 
+@pytest.mark.parametrize("literal_loads", [1, 100])
+@pytest.mark.parametrize("same_instant", [True, False])
+def test_the_next_load_is_found_among_few_or_many(spark, monkeypatch, literal_loads, same_instant):
+    monkeypatch.setattr("starloom.operators.loads.MAX_LITERAL_LOADS", literal_loads)
+    times = "timestamp_ntz'2024-01-01' + id * INTERVAL 1 HOUR AS "
+    loads = spark.range(200).where("id IN (30, 40, 130)").selectExpr(times + "extracted_at")
+    rows = spark.range(200).selectExpr("nullif(id, 0) AS id").selectExpr("id", times + "at")
+    placed = Schedule(loads).with_next_load(rows, "at", "load", same_instant=same_instant)
+    later = {n: [t for t in (30, 40, 130) if t > n - same_instant] for n in range(1, 200)}
+    found = placed.selectExpr("id", "id + timestampdiff(HOUR, at, load)")
+    assert_same_rows(found, [(n, loads[0]) for n, loads in later.items() if loads])
+
+
 def test_an_extract_that_contradicts_itself_or_comes_too_late_is_refused(spark):
     with pytest.raises(PySparkException, match="repeats a key"):
         OFFICES.versions(extracts(spark, (1, 5, "Ada", "x"), (1, 5, "Ada", "y"))).collect()
