@@ -27,17 +27,18 @@ def averaged_pass(rows: DataFrame, weights: np.ndarray, learn: LocalTraining) ->
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = start.value.copy()
         if examples := learn(local, batches):
-            yield pa.record_batch({"examples": [examples], "weights": [local.tobytes()]})
+            # Most weights of a sparse model do not move, so the change packs far better.
+            change = (local - start.value).tobytes()
+            yield pa.record_batch({"examples": [examples], "change": [change]})
 
     def weighted(model) -> np.ndarray:
-        values = np.frombuffer(model.weights, np.float32)
-        return np.append(values.astype(np.float64), 1) * model.examples
+        return np.append(np.frombuffer(model.change, np.float32), np.float32(1)) * model.examples
 
-    models = rows.mapInArrow(train, "examples long, weights binary").rdd.map(weighted)
+    models = rows.mapInArrow(train, "examples long, change binary").rdd.map(weighted)
     depth = 1 + int(math.log(max(models.getNumPartitions(), 1), _MODELS_PER_MERGE))
-    total = models.treeAggregate(np.zeros(1), np.add, np.add, depth)
+    total = models.treeAggregate(np.zeros(1, np.float32), np.add, np.add, depth)
     start.destroy()
-    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else weights
+    return weights + total[:-1] / total[-1] if total[-1] else weights
 
 
 def parts(weights: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
