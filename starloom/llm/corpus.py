@@ -28,7 +28,8 @@ def row_key() -> Column:
 
     Only repeats of a row have equal keys.
     """
-    return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
+    # The hash can be null, as it is after staging: a cast between the two would cost a shuffle.
+    return F.struct("doc_id", F.when(text_of() != "", F.xxhash64("text")).alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
