@@ -24,7 +24,7 @@ from starloom.llm.alignment import common_subsequence
 from starloom.llm.blocks import in_blocks
 from starloom.llm.corpus import text_of
 from starloom.llm.html_lines import FURNITURE, UNMARKED, Line, read_page
-from starloom.operators.lookup import hot_keys, lookup
+from starloom.operators.lookup import hot_keys_of_sample, is_small, lookup
 from starloom.operators.numbering import with_previous
 from starloom.operators.rows import first_per_key, last_per_key, over_all_cores
 from starloom.sources.scratch import materialized, staged
@@ -46,7 +46,6 @@ _OUTLINE_DDL = """struct<digest: binary, path: string, title: long, longest: lon
     hashes: array<long>, roles: binary>"""
 
 
-@materialized
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of `page_id`, `url` and `html`: the first two and `text`.
 
@@ -64,14 +63,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             "html": F.make_valid_utf8(text_of("html")),
         }
     )
-    outlines = staged(
-        located.where("host <> ''").mapInArrow(_outlines, f"host string, outline {_OUTLINE_DDL}")
-    ).withColumn("digest", F.col("outline.digest"))
-    deletions = staged(_deletions(outlines))
+    deletions = _deletions(located.where("host <> ''"))
 
     # Reading the pages again costs less than keeping their text between the passes.
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, digest binary, lines array<string>"
-    hot = hot_keys(outlines, "digest", deletions)
+    hot = {} if is_small(deletions) else hot_keys_of_sample(deletions, "digest", F.col("copies"))
     texts = lookup(
         located.mapInArrow(_texts, schema), deletions, "digest", spread_by="page_id", hot=hot
     )
@@ -79,8 +75,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return texts.select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
 
 
-def _deletions(outlines: DataFrame) -> DataFrame:
-    """For each page `digest` that loses lines, which of those outside furniture are `deleted`."""
+@materialized
+def _deletions(pages: DataFrame) -> DataFrame:
+    """Per page `digest` that loses lines: its `copies`, and which lines are `deleted`.
+
+    Furniture goes anyway, and is not among the lines.
+    """
+    outlines = staged(pages.mapInArrow(_outlines, f"host string, outline {_OUTLINE_DDL}"))
+    outlines = outlines.withColumn("digest", F.col("outline.digest"))
     distinct = staged(first_per_key(outlines, ["digest"], "outline.path"))
     pairs = (
         with_previous(distinct, "host", ["outline.path", "digest"], ["outline"])
@@ -89,7 +91,8 @@ def _deletions(outlines: DataFrame) -> DataFrame:
     )
     offers = pairs.mapInArrow(_differences, "digest binary, nearness int, deleted array<boolean>")
     nearest = last_per_key(offers, ["digest"], "nearness")
-    return nearest.where(F.array_contains("deleted", True)).drop("nearness")
+    losing = nearest.where(F.array_contains("deleted", True)).drop("nearness")
+    return losing.join(outlines.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
 
 
 def _read(block: pa.RecordBatch) -> Iterator[tuple[bytes, str, list[Line]]]:
