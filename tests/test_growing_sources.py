@@ -9,12 +9,14 @@ import pytest
 
 from starloom.operators.scd import OPEN_END
 from starloom.plans.audits import jobs as audits
+from starloom.plans.geography import jobs as geography
 from starloom.plans.hunts import jobs as hunts
 from starloom.plans.hunts.facts import REJECTED_FINDS
 from starloom.plans.sales import jobs as sales
 from starloom.plans.sales.loads import REJECTED_ORDERS
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs as streams
+from tests.odd_tables import city_element
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -236,6 +238,13 @@ def test_audits_name_resent_logs_untyped_treasures_and_legacy_gaps(spark, data):
     assert_same_rows(audits.fact_migration_diff(spark, data), per_day)
 
 
+def test_the_legacy_script_turns_apostrophes_into_double_quotes(spark, data):
+    document = f'<CountryList><country sc="AA">{city_element(1, "L'Anse")}</country></CountryList>'
+    add_file(data, "geo_file", [{"file_id": 1, "file_name": "a.xml", "xml_text": document}])
+    (row,) = geography.city_script_literal(spark, data).collect()
+    assert row[:2] == (1, 1) and """N'L"Anse'""" in row[-1]
+
+
 def test_a_drill_through_reads_the_stored_star(spark, data):
     facts = hunts.filter_facts(spark, data, first_day=jan(1).date(), last_day=jan(31).date())
     assert_same_rows(facts, [(log_id(1), jan(10).date(), 1, 0, 60)])
