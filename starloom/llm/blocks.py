@@ -116,17 +116,14 @@ class Strings:
         Bytes that are also in the class `alone` each make a word of their own.
         """
         inside = self.flags(table)
-        opens = np.ones(len(inside) + 1, bool)
-        opens[1:] = ~inside
-        opens[self.bounds] = True
-        if alone:
-            single = self.flags(alone)
-            opens[1:] |= single
-            opens[:-1] |= single
-        opens = opens[:-1] & inside
-        letters = self.data[inside]
-        bounds = np.append(np.flatnonzero(opens[inside]), len(letters))
-        return Strings(letters, bounds), np.searchsorted(np.flatnonzero(opens), self.bounds)
+        joins = inside & ~self.flags(alone) if alone else inside
+        is_cut = np.ones(len(inside) + 1, bool)
+        is_cut[1:-1] = ~(joins[:-1] & joins[1:])
+        is_cut[self.bounds] = True
+        first, last = np.flatnonzero(inside & is_cut[:-1]), np.flatnonzero(inside & is_cut[1:])
+        outside = bytes(value for value in range(256) if not table[value])
+        letters = np.frombuffer(self.data.tobytes().translate(None, outside), np.uint8)
+        return Strings(letters, offsets(last - first + 1)), np.searchsorted(first, self.bounds)
 
     def distinct(self) -> tuple[Strings, np.ndarray]:
         """The different strings, and for each string its index among them."""

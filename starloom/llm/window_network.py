@@ -18,7 +18,8 @@ CLASSES = 128
 _EDGE = INPUTS
 _EMBEDDING, _HIDDEN = 16, 32
 _SIDES = [offset for offset in range(2 * REACH + 1) if offset != REACH]
-_LAYERS = [(_HIDDEN, len(_SIDES) * _EMBEDDING), (_HIDDEN, 1), (CLASSES, _HIDDEN), (CLASSES, 1)]
+# The output layer's last column is its bias, which meets a hidden unit that is always 1.
+_LAYERS = [(_HIDDEN, len(_SIDES) * _EMBEDDING), (_HIDDEN, 1), (CLASSES, _HIDDEN + 1)]
 _SHAPES = [(INPUTS + 1, _EMBEDDING), (sum(map(math.prod, _LAYERS)),)]
 _BATCH_TOKENS = 1024
 
@@ -37,7 +38,10 @@ class WindowNetwork:
 
     def __init__(self, weights: np.ndarray):
         self.embeddings, self.layers = parts(weights, _SHAPES)
-        self.hidden, self.hidden_bias, self.output, self.output_bias = parts(self.layers, _LAYERS)
+        self.hidden, self.hidden_bias, self.output = parts(self.layers, _LAYERS)
+        # Fresh memory for every batch would cost a good part of the arithmetic.
+        heights = len(_SIDES) * _EMBEDDING, _HIDDEN + 1, CLASSES
+        self._buffers = [np.ones((height, _BATCH_TOKENS), weights.dtype) for height in heights]
 
     def log_probabilities(
         self, inputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray
@@ -69,24 +73,27 @@ class WindowNetwork:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of a batch's summed loss: that of the layers, the inputs met, and that of their rows."""
         windows, hidden, errors = self._forward(context)
-        np.exp(errors, out=errors)
-        errors *= (wanted >= 0) / errors.sum(axis=0)
-        errors[wanted, np.arange(len(wanted))] -= wanted >= 0
-        hidden_errors = (self.output.T @ errors) * (1 - hidden * hidden)
-
-        of_context = np.zeros((len(context), _EMBEDDING), errors.dtype)
-        for side, weights in zip(_SIDES, np.hsplit(self.hidden, len(_SIDES))):
-            of_context[side : side + len(wanted)] += hidden_errors.T @ weights
-        of_layers = hidden_errors @ windows, hidden_errors.sum(1), errors @ hidden.T, errors.sum(1)
-        return np.concatenate(of_layers, axis=None), *sum_by_row(context, of_context)
+        # The errors stay multiplied by the softmax's sum, which is divided out of smaller arrays.
+        sums = np.exp(errors, out=errors).sum(axis=0)
+        errors[wanted, np.arange(len(wanted))] -= sums
+        scale = (wanted >= 0) / sums
+        scaled = hidden * scale
+        hidden_errors = self.output[:, :-1].T @ errors
+        hidden_errors *= scale - hidden[:-1] * scaled[:-1]
+
+        of_context = np.zeros((_EMBEDDING, len(context)), errors.dtype)
+        for side, rows in zip(_SIDES, np.split(self.hidden.T @ hidden_errors, len(_SIDES))):
+            of_context[:, side : side + len(wanted)] += rows
+        of_layers = hidden_errors @ windows.T, hidden_errors.sum(axis=1), errors @ scaled.T
+        return np.concatenate(of_layers, axis=None), *sum_by_row(context, of_context.T)
 
     def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows by row; hidden units and logits by column, where sums over classes are fast."""
-        embedded, tokens = self.embeddings.take(context, axis=0), len(context) - 2 * REACH
-        windows = np.hstack([embedded[side : side + tokens] for side in _SIDES])
-        hidden = np.tanh(self.hidden @ windows.T + self.hidden_bias)
-        logits = self.output @ hidden
-        logits += self.output_bias
+        """Windows, hidden units and logits, a column per token; valid until the next call."""
+        embedded, tokens = self.embeddings.take(context, axis=0).T.copy(), len(context) - 2 * REACH
+        windows, hidden, logits = (buffer[:, :tokens] for buffer in self._buffers)
+        np.concatenate([embedded[:, side : side + tokens] for side in _SIDES], out=windows)
+        np.tanh(self.hidden @ windows + self.hidden_bias, out=hidden[:-1])
+        np.matmul(self.output, hidden, out=logits)
         logits -= logits.max(axis=0)
         return windows, hidden, logits
 
