@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 # Learns from batches by changing the weights in place, and returns the number of examples seen.
 LocalTraining = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
 
-_MODELS_PER_MERGE = 64
+# Models are summed in a tree, about so many at a time.
+_MODELS_PER_MERGE = 8
 
 
 def averaged_pass(rows: DataFrame, weights: np.ndarray, learn: LocalTraining) -> np.ndarray:
@@ -35,7 +36,7 @@ def averaged_pass(rows: DataFrame, weights: np.ndarray, learn: LocalTraining) ->
         return np.append(np.frombuffer(model.change, np.float32), np.float32(1)) * model.examples
 
     models = rows.mapInArrow(train, "examples long, change binary").rdd.map(weighted)
-    depth = 1 + int(math.log(max(models.getNumPartitions(), 1), _MODELS_PER_MERGE))
+    depth = math.ceil(math.log(max(models.getNumPartitions(), 2), _MODELS_PER_MERGE))
     total = models.treeAggregate(np.zeros(1, np.float32), np.add, np.add, depth)
     start.destroy()
     return weights + total[:-1] / total[-1] if total[-1] else weights
