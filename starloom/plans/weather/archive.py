@@ -48,12 +48,10 @@ def monthly_requests(cities: DataFrame, start_year: int, today: date) -> DataFra
     )
 
 
-def open_requests(
-    sources: Sources, replies: DataFrame, start_year: int, today: date, *, top_up: bool = False
-) -> DataFrame:
-    """The requests for cities with treasures whose latest reply, if any, was not a success.
+def open_requests(sources: Sources, replies: DataFrame, start_year: int, today: date) -> DataFrame:
+    """The requests for cities with treasures whose latest reply, if any, was not a full success.
 
-    `top_up` adds the months that were answered while they were running and have since grown.
+    A month that was answered while it was running, and has since grown, is asked for again whole.
     """
     hunted = sources.read("treasure").select("city_id").distinct()
     cities = with_values(sources.read("city"), "latitude", "longitude")
@@ -63,9 +61,8 @@ def open_requests(
         F.max_by("status_code", "fetched_at").alias("status_code"),
         F.max_by("end_date", "fetched_at").alias("answered_until"),
     )
-    is_open = ~F.col("status_code").eqNullSafe(HTTP_OK)
-    if top_up:
-        is_open |= F.col("answered_until") < F.col("end_date")
+    has_grown = F.col("answered_until") < F.col("end_date")
+    is_open = ~F.col("status_code").eqNullSafe(HTTP_OK) | has_grown
     return (
         monthly_requests(cities, start_year, today)
         .join(tried, list(REQUEST_KEY), "left")

@@ -29,7 +29,7 @@ def weather_requests(
     start_year: int = DEFAULT_START_YEAR,
     today: date = DEFAULT_TODAY,
 ) -> DataFrame:
-    """The city-months that still need a successful reply, with the attempts made so far."""
+    """The city-months that still need a reply for all their days, with the attempts made so far."""
     sources = Sources(spark, data_dir)
     requests = archive.open_requests(sources, sources.read("weather_response"), start_year, today)
     as_text = {name: F.col(name).cast("string") for name in ("start_date", "end_date")}
@@ -60,7 +60,7 @@ def fetch_weather(
     replies = table.read()
     if sources.has("weather_response"):
         replies = replies.unionByName(sources.read("weather_response"))
-    requests = archive.open_requests(sources, replies, start_year, today, top_up=True)
+    requests = archive.open_requests(sources, replies, start_year, today)
     warehouse.replace(archive.UNSENDABLE_REQUESTS, requests.where(~archive.is_on_earth()))
     fetched_at = fetched_at or datetime.now(UTC).replace(tzinfo=None)
     sendable = requests.where(archive.is_on_earth())

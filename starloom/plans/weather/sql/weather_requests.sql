@@ -11,3 +11,4 @@ FROM (
 LEFT JOIN weather_response r ON r.city_id = m.city_id AND r.start_date = m.first_day
 GROUP BY m.city_id, m.latitude, m.longitude, m.first_day
 HAVING last(r.status_code ORDER BY r.fetched_at) IS DISTINCT FROM 200
+    OR last(r.end_date ORDER BY r.fetched_at) < least(last_day(m.first_day), DATE '2024-03-14')
