@@ -66,3 +66,9 @@ def fill_template(template: str, **values: Column) -> Column:
         if name:
             pieces.append(values[name])
     return F.concat(*pieces)
+
+
+def joined_text(separator: str, *columns: str) -> Column:
+    """The values as text with a separator between them. A null is empty but keeps its place."""
+    texts = (F.ifnull(F.col(name).cast("string"), F.lit("")) for name in columns)
+    return F.concat_ws(separator, *texts)

@@ -6,8 +6,9 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.surveys import datasets, sheets
+from starloom.plans.surveys import datasets, sheets, star
 from starloom.sources.operational import Sources
+from starloom.sources.warehouse import Warehouse
 
 # What the dashboard highlights, and the countries that its map knows under another name.
 HIGHLIGHTED_TOPICS = ("Safer cycle lanes", "Greener night buses", "Quieter school yards")
@@ -23,6 +24,18 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).read("survey_response")
 
 
+def survey_warehouse_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the survey star from the flat responses, and list each member with its totals.
+
+    A member has the attributes of its last response, and `conflicts` counts those that disagree.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    star.build_star(_responses(spark, data_dir), warehouse)
+    return star.member_totals(warehouse)
+
+
 def people_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct people per date key, with the name of the day."""
     return datasets.people_by_date(_responses(spark, data_dir))
