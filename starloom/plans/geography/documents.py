@@ -53,11 +53,14 @@ def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Each file with its `countries`, which are null unless it is one well-formed country list."""
+def parse_documents(files: DataFrame, *, any_root: bool = False) -> DataFrame:
+    """Each file with its `countries`, which are null unless it is one well-formed country list.
+
+    With `any_root`, other well-formed documents have no countries instead of null.
+    """
     text = F.col("xml_text")
     has_end = text.contains("</CountryList") | text.rlike("<CountryList[^<]*/>")
-    is_unusual = F.ifnull(has_end & ~text.rlike(_PLAIN_DOCUMENT), F.lit(False))
+    is_unusual = F.ifnull((has_end | F.lit(any_root)) & ~text.rlike(_PLAIN_DOCUMENT), F.lit(False))
     # Parsing costs far more than a shuffle, and XML packs so well that a scan has few tasks.
     plain, unusual = (files.where(c).repartition("file_id") for c in (~is_unusual, is_unusual))
     document = F.when(has_end, F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
@@ -67,7 +70,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     # projection would each parse it again.
     parsed = plain.select("file_id", "file_name", F.explode(F.array(document)).alias("document"))
     parsed = parsed.select("file_id", "file_name", countries.alias("countries"))
-    return parsed.union(parse_strictly(unusual, parsed.schema["countries"].dataType))
+    return parsed.union(parse_strictly(unusual, parsed.schema["countries"].dataType, any_root))
 
 
 def country_elements(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.quality import reconcile
 from starloom.operators.rows import hex_ids
-from starloom.plans.geography import documents, imports, places, scripts
+from starloom.plans.geography import deliveries, documents, imports, places, scripts
 from starloom.sources.exports import write_lines
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged, temporary_stages
@@ -61,6 +61,19 @@ def xml_geography(
     return hex_ids(cities)
 
 
+def xml_folder_import(
+    spark: SparkSession, xml_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Import the new XML files of a delivery folder, and report what every file held.
+
+    Files are named by their id, like 17.xml; an XML file of another name stops the run before it
+    lands anything. Empty files and those that are not well-formed UTF-8 XML are set aside.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    deliveries.import_folder(xml_dir, warehouse)
+    return deliveries.file_report(warehouse)
+
+
 def city_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the delivered cities into the stored city table, and show what happened to each."""
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)

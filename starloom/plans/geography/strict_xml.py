@@ -18,14 +18,14 @@ from pyspark.sql.types import DataType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def parse_strictly(files: DataFrame, countries_type: DataType) -> DataFrame:
+def parse_strictly(files: DataFrame, countries_type: DataType, any_root: bool) -> DataFrame:
     """`file_id`, `file_name` and `countries`. Internal entities are decoded; none is fetched."""
     arrow_type = to_arrow_type(countries_type)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch["content"]):
-                countries = pa.array([_countries(content.as_py() or b"")], arrow_type)
+                countries = pa.array([_countries(content.as_py() or b"", any_root)], arrow_type)
                 file = batch.slice(index, 1).drop_columns("content")
                 yield file.append_column("countries", countries)
 
@@ -34,7 +34,7 @@ def parse_strictly(files: DataFrame, countries_type: DataType) -> DataFrame:
     return contents.mapInArrow(parse, schema)
 
 
-def _countries(content: bytes) -> list[dict] | None:
+def _countries(content: bytes, any_root: bool) -> list[dict] | None:
     tree, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
     parser.CharacterDataHandler = tree.data
@@ -43,7 +43,9 @@ def _countries(content: bytes) -> list[dict] | None:
     except expat.ExpatError:
         return None
     root = tree.close()
-    return list(map(_country, root.findall("country"))) if root.tag == "CountryList" else None
+    if root.tag != "CountryList":
+        return [] if any_root else None
+    return list(map(_country, root.findall("country")))
 
 
 def _country(element: Element) -> dict:

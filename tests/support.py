@@ -10,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from starloom.sources.operational import SCHEMAS
+from starloom.sources.warehouse import Table
 from starloom.specs import spec_sql
 
 _ARROW_TYPES = {
@@ -134,6 +136,23 @@ def make_unreadable(folder):
         overwrite(path, content)
 
 
+@contextmanager
+def stopped_after(table_name, commits=1):
+    """The job in this block must die right after so many commits to the named table."""
+    save, seen = Table._save, []
+
+    def save_and_maybe_stop(table, *arguments):
+        save(table, *arguments)
+        if table.spec.name == table_name:
+            seen.append(table)
+            if len(seen) == commits:
+                raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_save", save_and_maybe_stop)
+        yield
+
+
 def side_by_side(work, cases):
     """Run `work` for all cases on a few threads, since small Spark jobs mostly wait."""
     with ThreadPoolExecutor(6) as pool:
