@@ -54,11 +54,16 @@ def extend_calendar(
     candidates = start, stored_first, _first_day(events, column).first()[0]
     first, last = min(filter(None, candidates), default=None), end or stored_last or CALENDAR_END
     if (first, last) != stored:
-        origin = inline_rows(table.spark, [(first,)], "day date")
-        table.replace(calendar(origin, "day", table.columns[0], last))
+        replace_calendar(table, first, last)
     return table.read()
 
 
+def replace_calendar(table: Table, first: date | None, last: date) -> None:
+    """Store just the days from `first` through `last`, with keys from 1 in the first column."""
+    origin = inline_rows(table.spark, [(first,)], "day date")
+    table.replace(calendar(origin, "day", table.columns[0], last))
+
+
 def with_day_key(facts: DataFrame, days: DataFrame) -> DataFrame:
     """The facts with their `date` replaced by its key in a calendar."""
     key = days.columns[0]

@@ -89,6 +89,9 @@ class Scd2:
             self._amend(table, extracts_of(since), backlog.late_rows().select(self.key))
         if backlog.pending:
             self.merge(table, extracts_of(backlog.pending), backlog.pending, stepwise=stepwise)
+        elif not table.is_loaded():
+            # Without any extract the dimension is empty, which readers must not take for missing.
+            table.truncate()
         backlog.record()
         return table.read().drop("opened_at")
 

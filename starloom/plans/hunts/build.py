@@ -81,6 +81,17 @@ def build_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> N
     """Store dimensions and weather, then the fact, and raise if a key of the star is broken."""
     lookups = load_dimensions(sources, warehouse, lambda: load_hours(sources, warehouse))
     facts.load_facts(sources.finds(), lookups, warehouse, load_time)
+    check_keys(warehouse)
+
+
+def ensure_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
+    """Build the star unless all its tables are stored; the sources are then not looked at."""
+    if not all(map(warehouse.holds, STAR_TABLES)):
+        build_star(sources, warehouse, load_time)
+
+
+def check_keys(warehouse: Warehouse) -> None:
+    """Raise if a primary or foreign key of the stored star is broken."""
     specs = {spec.name: spec for spec in STAR_TABLES}
     enforce(lambda name: warehouse.table(specs[name]).read(), STAR_RULES)
 

@@ -88,11 +88,9 @@ def current_types(warehouse: Warehouse) -> DataFrame:
 def load_types(warehouse: Warehouse, domains: Mapping[str, range] | None = None) -> DataFrame:
     """Store the treasure types once, and refresh their summary per difficulty and terrain.
 
-    `domains` overrides some of the usual ones. Facts refer to the keys, so these cannot change.
+    `domains` overrides some of the usual ones. Facts hold the keys, so only a rebuild changes them.
     """
-    wanted = treasure_types(warehouse.spark, {**TYPE_DOMAINS, **(domains or {})})
-    if len(wanted.columns) != 1 + len(TYPE_DOMAINS):
-        raise ValueError(f"a treasure type has only the domains {', '.join(TYPE_DOMAINS)}")
+    wanted = treasure_types(warehouse.spark, all_domains(domains))
     types = warehouse.fill_once(DIM_TREASURE_TYPE, wanted)
     if domains and not (types.subtract(wanted).union(wanted.subtract(types))).isEmpty():
         raise ValueError(f"{warehouse.root} already has treasure types of other domains")
@@ -103,6 +101,14 @@ def load_types(warehouse: Warehouse, domains: Mapping[str, range] | None = None)
     return types
 
 
+def all_domains(overrides: Mapping[str, range] | None) -> dict[str, range]:
+    """The four domains of a treasure type, the usual ones where none is given."""
+    domains = {**TYPE_DOMAINS, **(overrides or {})}
+    if len(domains) != len(TYPE_DOMAINS):
+        raise ValueError(f"a treasure type has only the domains {', '.join(TYPE_DOMAINS)}")
+    return domains
+
+
 def load_rain(warehouse: Warehouse) -> DataFrame:
     """Store the three rain categories once."""
     categories = inline_rows(warehouse.spark, list(RAIN_CATEGORIES.items()), DIM_RAIN.schema)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import first_per_key, hex_ids
 from starloom.plans.hunts import build, dimensions, facts, reports, upkeep, users
 from starloom.plans.hunts.facts import FactLookups
-from starloom.plans.hunts.star import LiveStar, Star, StoredStar
+from starloom.plans.hunts.parking import ParkingLoad
+from starloom.plans.hunts.rebuild import rebuild_star
+from starloom.plans.hunts.star import LiveStar, Star, StoredStar, SummedStar
 from starloom.plans.weather.hours import REQUEST_KEY, current_hours, hourly_rows
 from starloom.plans.weather.rain import rain_days
 from starloom.session import run_together
@@ -27,6 +29,8 @@ from starloom.sources.warehouse import Warehouse
 
 # Scheduled runs pass their own time. The fixed default makes a run without one repeatable.
 DEFAULT_LOAD_TIME = datetime(2024, 4, 1)
+# By default a rebuild admits treasures of up to ten stages.
+WIDER_DOMAINS = {"size": range(1, 11)}
 
 
 def _star(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Star:
@@ -51,6 +55,41 @@ def hunt_warehouse_build(
     return build.row_counts(warehouse)
 
 
+def hunt_warehouse_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = date(2020, 1, 1),
+    last_day: date = date(2040, 1, 1),
+    domains: Mapping[str, range] = WIDER_DOMAINS,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Reload the star with another calendar and other types, and mark the finds that this recovers.
+
+    The star is built first if the warehouse has none. Its users and weather are kept, and former
+    facts outside the new limits become rejects. Domains that are not given are the usual ones.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    reloaded = rebuild_star(sources, warehouse, first_day, last_day, domains, load_time)
+    keys = "treasure_found_id", "log_id", "scd_version", "treasure_type_sk", "day_sk", "rain_id"
+    return hex_ids(reloaded.select(*keys, "duration", "recovered"))
+
+
+def stored_star_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Answer all eleven business questions from the stored star, one row per figure.
+
+    The star is built first if the warehouse has none; otherwise `data_dir` is not read.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    build.ensure_star(Sources(spark, data_dir), warehouse, load_time)
+    return reports.standing_reports(SummedStar(warehouse))
+
+
 def dim_day(
     spark: SparkSession,
     data_dir: str,
@@ -157,6 +196,19 @@ def rejected_finds(
     return hex_ids(warehouse.replace(facts.REJECTED_FINDS, rejected))
 
 
+def retry_rejected_finds(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load finds month by month, parking those that come before their hunter or day is known.
+
+    Returns every find with the month in which it came, the `first_reason` for which it was parked,
+    and either its `loaded_month` and `date` or the `reason` for which it still waits.
+    """
+    load = ParkingLoad(Warehouse(spark, warehouse_dir))
+    load.catch_up(Sources(spark, data_dir))
+    return hex_ids(load.outcomes())
+
+
 @temporary_stages()
 def fact_incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False

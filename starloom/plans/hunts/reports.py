@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.labels import cache_type
-from starloom.functions.text import last_word
-from starloom.operators.measures import cube_with_distinct, truncated_mean, truncated_ratio
+from starloom.functions.text import joined_text, last_word
+from starloom.operators.measures import cube_with_distinct, truncated_ratio
 from starloom.operators.rows import filter_all
-from starloom.plans.hunts.star import Star
+from starloom.plans.hunts.star import Star, Totals
 from starloom.plans.weather.rain import WET_ID
 from starloom.sources.warehouse import TableSpec
 
@@ -24,85 +25,115 @@ FINDS_CUBE = TableSpec(
 )
 
 
-def _most_found(finds: DataFrame, by: Column | str) -> DataFrame:
-    counts = finds.groupBy(by).agg(F.count("*").alias("found_count"))
+def _most_found(totals: DataFrame) -> DataFrame:
     # Most groups share a few low counts; the second sort key lets the sort split them.
-    return counts.orderBy(F.desc("found_count"), counts.columns[0])
+    return totals.orderBy(F.desc("found_count"), totals.columns[0])
 
 
-def _caches_searched(star: Star, *by: str) -> DataFrame:
-    return star.finds(*by).groupBy(*by).agg(F.count("*").alias("total_caches_searched"))
+def _regrouped(totals: DataFrame, by: Column) -> DataFrame:
+    return totals.groupBy(by).agg(F.sum("found_count").alias("found_count"))
 
 
-def finds_by(star: Star, attribute: str) -> DataFrame:
+def _per_find(total: str) -> Column:
+    return truncated_ratio(F.col(total), F.col("found_count"))
+
+
+def _caches_searched(star: Totals, *by: str) -> DataFrame:
+    return star.totals(*by).withColumnRenamed("found_count", "total_caches_searched")
+
+
+def finds_by(star: Totals, attribute: str) -> DataFrame:
     """Finds per value of any one attribute, the most frequent first."""
-    return _most_found(star.finds(attribute), attribute)
+    return _most_found(star.totals(attribute))
 
 
-def duration_by(star: Star, attribute: str) -> DataFrame:
+def duration_by(star: Totals, attribute: str) -> DataFrame:
     """The average seconds that a hunt takes, per value of any one attribute."""
-    average = truncated_mean("duration").alias("average_duration")
-    return star.finds(attribute, "duration").groupBy(attribute).agg(average).orderBy(attribute)
+    average = _per_find("duration").alias("average_duration")
+    return star.totals(attribute, sums=["duration"]).select(attribute, average).orderBy(attribute)
 
 
-def finds_by_difficulty_weekday(star: Star) -> DataFrame:
+def finds_by_difficulty_weekday(star: Totals) -> DataFrame:
     """Finds per difficulty and the weekday on which the hunt began."""
     return _caches_searched(star, "difficulty", "weekday").orderBy("difficulty", "weekday")
 
 
-def finds_by_date_parts(star: Star) -> DataFrame:
+def finds_by_date_parts(star: Totals) -> DataFrame:
     """Finds per day of month, weekday, month and season; years that agree in all share a row."""
     counts = _caches_searched(star, "day_of_month", "weekday", "month_name", "season")
     return counts.orderBy("day_of_month", "month_name", "weekday")
 
 
-def finds_by_country(star: Star) -> DataFrame:
+def finds_by_country(star: Totals) -> DataFrame:
     """Finds per last word of the hunter's address, so countries that end alike share a row."""
-    return _most_found(star.finds("address"), last_word("address").alias("country"))
+    return _most_found(_regrouped(star.totals("address"), last_word("address").alias("country")))
 
 
-def finds_by_cache_type(star: Star) -> DataFrame:
+def finds_by_cache_type(star: Totals) -> DataFrame:
     """Finds of physical and of virtual treasures."""
-    return _most_found(star.finds("terrain"), cache_type(F.col("terrain")).alias("cache_type"))
+    kind = cache_type(F.col("terrain")).alias("cache_type")
+    return _most_found(_regrouped(star.totals("terrain"), kind))
 
 
-def finds_by_visibility(star: Star, tier: str) -> DataFrame:
+def finds_by_visibility(star: Totals, tier: str) -> DataFrame:
     """Finds per visibility, by hunters whose version at the time stores the given tier."""
-    finds = star.finds("visibility", "experience_level").where(F.col("experience_level") == tier)
-    return _most_found(finds, "visibility")
+    totals = star.totals("visibility", "experience_level")
+    return _most_found(totals.where(F.col("experience_level") == tier).drop("experience_level"))
 
 
-def rainy_finds_by_difficulty(star: Star) -> DataFrame:
+def rainy_finds_by_difficulty(star: Totals) -> DataFrame:
     """Finds made in the rain, per difficulty.
 
     `found_count` answers the question. `avg_caches_searched` is the mean of the facts' running
     numbers, a column that established dashboards read.
     """
+    mean_number = _per_find("treasure_found_id").alias("avg_caches_searched")
     return (
-        star.finds("difficulty", "rain_id", "treasure_found_id")
+        star.totals("difficulty", "rain_id", sums=["treasure_found_id"])
         .where(F.col("rain_id") == WET_ID)
-        .groupBy("difficulty")
-        .agg(
-            truncated_mean("treasure_found_id").alias("avg_caches_searched"),
-            F.count("*").alias("found_count"),
-        )
+        .select("difficulty", mean_number, "found_count")
         .orderBy("difficulty")
     )
 
 
-def stages_by_experience(star: Star) -> DataFrame:
+def stages_by_experience(star: Totals) -> DataFrame:
     """How many stages the treasures found by each tier have; a treasure counts once per find."""
-    return (
-        star.finds("experience_level", "size")
-        .groupBy("experience_level")
-        .agg(
-            truncated_mean("size").alias("average_num_stages"),
-            F.sum("size").alias("total_stages"),
-            F.count("*").alias("found_count"),
-        )
+    return star.totals("experience_level", sums=["size"]).select(
+        "experience_level",
+        _per_find("size").alias("average_num_stages"),
+        F.col("size").cast("bigint").alias("total_stages"),
+        "found_count",
     )
 
 
+def standing_reports(star: Totals) -> DataFrame:
+    """The eleven reports in one table, with a row per `report`, report row and `measure`.
+
+    A report's measures are its bigint columns, and `label` joins the others with '|'.
+    """
+    answers = {
+        "rainy_finds_by_difficulty": rainy_finds_by_difficulty(star),
+        "finds_by_difficulty_weekday": finds_by_difficulty_weekday(star),
+        "finds_by_date_parts": finds_by_date_parts(star),
+        "duration_by_experience": duration_by(star, "experience_level"),
+        "duration_by_rain": duration_by(star, "rain_category"),
+        "stages_by_experience": stages_by_experience(star),
+        "finds_by_address": finds_by(star, "address"),
+        "finds_by_country": finds_by_country(star),
+        "finds_by_difficulty": finds_by(star, "difficulty"),
+        "finds_by_cache_type": finds_by_cache_type(star),
+        "professional_finds_by_visibility": finds_by_visibility(star, "Professional"),
+    }
+    return reduce(DataFrame.union, (_row_per_measure(*answer) for answer in answers.items()))
+
+
+def _row_per_measure(name: str, report: DataFrame) -> DataFrame:
+    measures = [column for column, kind in report.dtypes if kind == "bigint"]
+    label = joined_text("|", *(column for column in report.columns if column not in measures))
+    labelled = report.select(F.lit(name).alias("report"), label.alias("label"), *measures)
+    return labelled.unpivot(["report", "label"], measures, "measure", "value")
+
+
 def drill_through(star: Star, conditions: Mapping[str, Any], columns: Sequence[str]) -> DataFrame:
     """The single facts behind a report cell; see `filter_all` for the form of the conditions."""
     finds = star.finds(*dict.fromkeys([*columns, *conditions]))

@@ -1,10 +1,11 @@
-"""Two interchangeable ways for a report to read finds with their dimensions' attributes.
+"""Interchangeable ways for a report to read finds, or their totals, by dimension attributes.
 
-Both join only the dimensions that own one of the columns asked for.
+`LiveStar` and `StoredStar` join only the dimensions that own one of the columns asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,21 +14,33 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.operators.lookup import hot_keys, lookup
+from starloom.operators.measures import combine, exact_sum
 from starloom.operators.numbering import number_rows
 from starloom.plans.hunts.dimensions import DIM_DAY, DIM_RAIN, DIM_TREASURE_TYPE
 from starloom.plans.hunts.facts import FACT_ORDER, FACT_TREASURE_FOUND, FactLookups
 from starloom.plans.hunts.users import DIM_USER, USER_ATTRIBUTES
+from starloom.session import run_together
 from starloom.sources.operational import Sources
+from starloom.sources.scratch import staged
 from starloom.sources.warehouse import Warehouse
 
 
-class Star(Protocol):
+class Totals(Protocol):
+    def totals(self, *by: str, sums: Sequence[str] = ()) -> DataFrame:
+        """Per value of the attributes `by`, `found_count` and the exact sums of some columns."""
+
+
+class Star(Totals, Protocol):
     def finds(self, *columns: str) -> DataFrame:
         """One row per fact with the named columns of the fact and its dimensions."""
 
+    def totals(self, *by: str, sums: Sequence[str] = ()) -> DataFrame:
+        summed = (exact_sum(name).alias(name) for name in sums)
+        return self.finds(*by, *sums).groupBy(*by).agg(F.count("*").alias("found_count"), *summed)
+
 
 @dataclass(frozen=True)
-class LiveStar:
+class LiveStar(Star):
     """The star as a view of the operational tables, for answers without a load."""
 
     sources: Sources
@@ -41,7 +54,7 @@ class LiveStar:
 
 
 @dataclass(frozen=True)
-class StoredStar:
+class StoredStar(Star):
     """The star as `build_star` stored it."""
 
     warehouse: Warehouse
@@ -64,3 +77,30 @@ class StoredStar:
             hot = hot_keys(facts, "user_sk", users)
             rows = lookup(rows, users, "user_sk", "inner", spread_by="treasure_found_id", hot=hot)
         return rows.select(*columns)
+
+
+class SummedStar(Totals):
+    """The totals that the standing reports need, from two scans of the stored fact.
+
+    Facts are summed per day and per user version before those dimensions are joined, so the busiest
+    hunter brings one row per visibility into the join, like any other.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        star = StoredStar(warehouse)
+
+        def per_day() -> DataFrame:
+            cell = "date", "difficulty", "terrain", "rain_id", "rain_category"
+            cells = star.totals(*cell, sums=["duration", "treasure_found_id"])
+            return staged(cells.join(warehouse.read(DIM_DAY), "date"))
+
+        def per_user() -> DataFrame:
+            users = warehouse.read(DIM_USER).select("user_sk", "address", "experience_level")
+            cells = star.totals("user_sk", "visibility", sums=["duration", "size"])
+            return staged(cells.join(users, "user_sk"))
+
+        self._per_day, self._per_user = run_together(warehouse.spark, per_day, per_user)
+
+    def totals(self, *by: str, sums: Sequence[str] = ()) -> DataFrame:
+        cells = self._per_day if USER_ATTRIBUTES.isdisjoint(by) else self._per_user
+        return combine(cells, by, dict.fromkeys(["found_count", *sums], F.sum))

@@ -49,7 +49,8 @@ class Intake:
         waiting = self.waiting.join(self.new, key, "left_anti") if key else self.waiting
         return self.new.unionByName(waiting)
 
-    def finish(self, set_aside: DataFrame) -> None:
+    def finish(self, set_aside: DataFrame | None = None) -> None:
         """Record that all `rows` are dealt with, but for those to be tried again next time."""
-        self._set_aside.replace(set_aside)
+        if set_aside is not None:
+            self._set_aside.replace(set_aside)
         (self._record.replace if self.is_whole else self._record.append)(self._unread)
