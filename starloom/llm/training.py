@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.llm.blocks import changes
+
 # Learns from batches by changing the weights in place, and returns the number of examples seen.
 LocalTraining = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
 
@@ -62,6 +64,8 @@ def adagrad_step(
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct row numbers, and for each the sum of its vectors of values."""
-    order = np.argsort(rows)
-    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    return rows[order[first]], np.add.reduceat(values[order], first)
+    # For numbers of 16 bits the stable sort is a radix sort, and the faster one.
+    order = rows.argsort(stable=rows.itemsize <= 2)
+    in_order = rows.take(order)
+    (first,) = changes(in_order).nonzero()
+    return in_order.take(first), np.add.reduceat(values.take(order, axis=0), first)

@@ -1,9 +1,15 @@
-"""A small network that predicts a hidden token from the tokens on both sides of it."""
+"""A small network that predicts a hidden token from the tokens on both sides of it.
+
+The softmax has two levels: a class's probability is that of its group times its own within the
+group (Morin and Bengio, "Hierarchical probabilistic neural network language model", 2005). Every
+class has weights of its own and all sum to 1, but a token needs the logits of only one group.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,14 +20,25 @@ from starloom.llm.training import adagrad_step, parts, sum_by_row
 REACH = 2
 INPUTS = 8192
 CLASSES = 128
+_GROUPS = 8
+_MEMBERS = CLASSES // _GROUPS
 # The input that stands for "beyond the end of the text".
 _EDGE = INPUTS
 _EMBEDDING, _HIDDEN = 16, 32
 _SIDES = [offset for offset in range(2 * REACH + 1) if offset != REACH]
-# The output layer's last column is its bias, which meets a hidden unit that is always 1.
-_LAYERS = [(_HIDDEN, len(_SIDES) * _EMBEDDING), (_HIDDEN, 1), (CLASSES, _HIDDEN + 1)]
+# Weights and biases of the hidden layer, of the groups, and of each group's members.
+_LAYERS = [
+    *[(len(_SIDES) * _EMBEDDING, _HIDDEN), (_HIDDEN,)],
+    *[(_GROUPS, _HIDDEN), (_GROUPS, 1)],
+    *[(_GROUPS, _MEMBERS, _HIDDEN), (_GROUPS, _MEMBERS)],
+]
 _SHAPES = [(INPUTS + 1, _EMBEDDING), (sum(map(math.prod, _LAYERS)),)]
 _BATCH_TOKENS = 1024
+# Scores do not depend on the size of a batch, and larger ones take fewer calls.
+_SCORED_AT_ONCE = 4000
+_PLACES = np.arange(max(_BATCH_TOKENS, _SCORED_AT_ONCE))
+# For each place in a batch, where its neighbours stand in the batch's context.
+_NEIGHBOURS = _PLACES[:, None] + _SIDES
 
 
 def initial_weights() -> np.ndarray:
@@ -30,28 +47,61 @@ def initial_weights() -> np.ndarray:
     return np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
 
 
+class _Softmax:
+    """A softmax over each column of logits, which it overwrites, and the row wanted of each."""
+
+    def __init__(self, logits: np.ndarray, wanted: np.ndarray):
+        logits -= logits.max(axis=0)
+        self._cells = wanted * len(wanted) + _PLACES[: len(wanted)]
+        self._chosen = logits.take(self._cells)
+        self._powers = np.exp(logits, out=logits)
+
+    def log_probabilities(self) -> np.ndarray:
+        return self._chosen - np.log(self._powers.sum(axis=0))
+
+    def leave_errors(self) -> None:
+        """Put the gradient of the loss by the logits in their place."""
+        self._powers *= 1 / self._powers.sum(axis=0)
+        self._powers.ravel()[self._cells] -= 1
+
+
+class _Activations(NamedTuple):
+    """A batch's tokens sorted by group: their `places` in it, and each group's stretch of them."""
+
+    places: np.ndarray
+    stretches: list[slice]
+    in_group: np.ndarray
+    windows: np.ndarray
+    hidden: np.ndarray
+    output_weights: np.ndarray
+    outputs: np.ndarray
+    group: _Softmax
+    member: _Softmax
+
+
 class WindowNetwork:
-    """A view of flat weights: embeddings, one tanh layer over the window, and a softmax.
+    """A view of flat weights: embeddings, one tanh layer over the window, and the softmax.
 
     Texts are given as each token's input number and class, with the bounds between the texts.
     """
 
     def __init__(self, weights: np.ndarray):
         self.embeddings, self.layers = parts(weights, _SHAPES)
-        self.hidden, self.hidden_bias, self.output = parts(self.layers, _LAYERS)
-        # Fresh memory for every batch would cost a good part of the arithmetic.
-        heights = len(_SIDES) * _EMBEDDING, _HIDDEN + 1, CLASSES
-        self._buffers = [np.ones((height, _BATCH_TOKENS), weights.dtype) for height in heights]
+        self.hidden, self.hidden_bias, *output = parts(self.layers, _LAYERS)
+        self.groups, self.group_bias, self.members, self.member_bias = output
+        self._of_layers = np.zeros_like(self.layers)
+        self._of_each = parts(self._of_layers, _LAYERS)
 
     def log_probabilities(
         self, inputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
         """For each token, the log-probability of its class given its neighbours."""
         found = [np.zeros(0)]
-        for context, wanted in _batches(inputs, classes, bounds):
-            logits = self._forward(context)[2]
-            chosen = logits[wanted, np.arange(len(wanted))]
-            found.append((chosen - np.log(np.exp(logits, out=logits).sum(axis=0)))[wanted >= 0])
+        for context, wanted in _batches(inputs, classes, bounds, _SCORED_AT_ONCE):
+            places, *_, group, member = self._forward(context, wanted)
+            scores = np.zeros(len(wanted))
+            scores[places] = group.log_probabilities() + member.log_probabilities()
+            found.append(scores[wanted >= 0])
         return np.concatenate(found)
 
     def learn(
@@ -63,7 +113,7 @@ class WindowNetwork:
         rate: float,
     ) -> None:
         """Take one AdaGrad step for each batch of tokens; `squares` holds AdaGrad's sums."""
-        for context, wanted in _batches(inputs, classes, bounds):
+        for context, wanted in _batches(inputs, classes, bounds, _BATCH_TOKENS):
             of_layers, met, of_embeddings = self.gradients(context, wanted)
             adagrad_step(self.layers, squares.layers, of_layers, rate)
             adagrad_step(self.embeddings, squares.embeddings, of_embeddings, rate, met)
@@ -72,40 +122,70 @@ class WindowNetwork:
         self, context: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of a batch's summed loss: that of the layers, the inputs met, and that of their rows."""
-        windows, hidden, errors = self._forward(context)
-        # The errors stay multiplied by the softmax's sum, which is divided out of smaller arrays.
-        sums = np.exp(errors, out=errors).sum(axis=0)
-        errors[wanted, np.arange(len(wanted))] -= sums
-        scale = (wanted >= 0) / sums
-        scaled = hidden * scale
-        hidden_errors = self.output[:, :-1].T @ errors
-        hidden_errors *= scale - hidden[:-1] * scaled[:-1]
-
-        of_context = np.zeros((_EMBEDDING, len(context)), errors.dtype)
-        for side, rows in zip(_SIDES, np.split(self.hidden.T @ hidden_errors, len(_SIDES))):
-            of_context[:, side : side + len(wanted)] += rows
-        of_layers = hidden_errors @ windows.T, hidden_errors.sum(axis=1), errors @ scaled.T
-        return np.concatenate(of_layers, axis=None), *sum_by_row(context, of_context.T)
-
-    def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows, hidden units and logits, a column per token; valid until the next call."""
-        embedded, tokens = self.embeddings.take(context, axis=0).T.copy(), len(context) - 2 * REACH
-        windows, hidden, logits = (buffer[:, :tokens] for buffer in self._buffers)
-        np.concatenate([embedded[:, side : side + tokens] for side in _SIDES], out=windows)
-        np.tanh(self.hidden @ windows + self.hidden_bias, out=hidden[:-1])
-        np.matmul(self.output, hidden, out=logits)
-        logits -= logits.max(axis=0)
-        return windows, hidden, logits
+        forward = self._forward(context, wanted)
+        places, stretches, in_group, windows, hidden, output_weights, outputs, *levels = forward
+        of_hidden, of_bias, of_groups, of_group_bias, of_members, of_member_bias = self._of_each
+        for level in levels:
+            level.leave_errors()
+        errors, of_output = np.empty_like(hidden), np.empty_like(output_weights)
+        for weights, gradient, tokens in zip(output_weights, of_output, stretches):
+            np.matmul(outputs[:, tokens], hidden[tokens], out=gradient)
+            np.matmul(outputs[:, tokens].T, weights, out=errors[tokens])
+        of_groups[:], of_members[:] = of_output[:, :_GROUPS].sum(axis=0), of_output[:, _GROUPS:]
+        outputs[:_GROUPS].sum(axis=1, keepdims=True, out=of_group_bias)
+        np.matmul(in_group, outputs[_GROUPS:].T, out=of_member_bias)
+        errors *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        np.matmul(windows.T, errors, out=of_hidden)
+        np.matmul(np.ones(len(errors), errors.dtype), errors, out=of_bias)
+
+        # Each place in the context gathers from the tokens that see it, and zeros from the edges.
+        of_windows = np.empty((len(places) + 1, len(self.hidden)), errors.dtype)
+        np.matmul(errors, self.hidden.T, out=of_windows[:-1])
+        of_windows[-1] = 0
+        of_neighbours = of_windows.reshape(-1, _EMBEDDING)
+        first_row = np.full(len(context) + 2 * REACH, len(places) * len(_SIDES))
+        first_row[2 * REACH :][places] = _PLACES[: len(places)] * len(_SIDES)
+        of_context = np.zeros((len(context), _EMBEDDING), errors.dtype)
+        for number, side in enumerate(_SIDES):
+            rows = first_row[2 * REACH - side :][: len(context)]
+            of_context += of_neighbours[number:].take(rows, axis=0)
+        return self._of_layers.copy(), *sum_by_row(context, of_context)
+
+    def _forward(self, context: np.ndarray, wanted: np.ndarray) -> _Activations:
+        # As a byte, the group of an edge is 255 and sorts last.
+        groups = (wanted // _MEMBERS).astype(np.uint8)
+        cuts = [0, *np.bincount(groups, minlength=_GROUPS)[:_GROUPS].cumsum().tolist()]
+        places = groups.argsort(kind="stable")[: cuts[-1]]
+        stretches, wanted = list(map(slice, cuts, cuts[1:])), wanted.take(places)
+
+        neighbours = context.take(_NEIGHBOURS.take(places, axis=0))
+        windows = self.embeddings.take(neighbours, axis=0).reshape(-1, len(self.hidden))
+        hidden = windows @ self.hidden
+        hidden += self.hidden_bias
+        np.tanh(hidden, out=hidden)
+
+        # One product per group gives the logits of all groups and those of its own members.
+        weights = np.empty((_GROUPS, _GROUPS + _MEMBERS, _HIDDEN), hidden.dtype)
+        weights[:, :_GROUPS], weights[:, _GROUPS:] = self.groups, self.members
+        in_group = np.zeros((_GROUPS, len(places)), hidden.dtype)
+        logits = np.empty((_GROUPS + _MEMBERS, len(places)), hidden.dtype)
+        for number, tokens in enumerate(stretches):
+            np.matmul(weights[number], hidden[tokens].T, out=logits[:, tokens])
+            in_group[number, tokens] = 1
+        logits[:_GROUPS] += self.group_bias
+        logits[_GROUPS:] += self.member_bias.T @ in_group
+        levels = map(_Softmax, (logits[:_GROUPS], logits[_GROUPS:]), divmod(wanted, _MEMBERS))
+        return _Activations(places, stretches, in_group, windows, hidden, weights, logits, *levels)
 
 
 def _batches(
-    inputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray
+    inputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Stretches of classes with the inputs around them. Edges, of class -1, part the texts."""
     places = np.arange(len(inputs)) + REACH * owners(bounds)
     wanted = np.full(places.max(initial=-1) + 1, -1)
-    context = np.full(len(wanted) + 2 * REACH, _EDGE)
+    context = np.full(len(wanted) + 2 * REACH, _EDGE, np.uint16)
     wanted[places], context[places + REACH] = classes, inputs
-    for first in range(0, len(wanted), _BATCH_TOKENS):
-        last = first + _BATCH_TOKENS
+    for first in range(0, len(wanted), size):
+        last = first + size
         yield context[first : last + 2 * REACH], wanted[first:last]

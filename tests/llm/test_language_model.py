@@ -33,10 +33,22 @@ def test_a_token_is_predicted_from_both_sides_and_never_from_itself():
     assert sum(math.exp(at_second(usual, c)) for c in range(CLASSES)) == pytest.approx(1, abs=1e-5)
 
 
-def test_gradients_match_finite_differences():
+def test_a_text_scores_the_same_alone_as_among_many_long_and_empty_ones():
+    network, rng = WindowNetwork(initial_weights()), np.random.default_rng(1)
+    inputs, classes = rng.integers(CLASSES, size=(2, 9000))
+    # The empty texts fill whole batches with nothing but edges.
+    bounds = np.array([0, *[8990] * 5000, 9000])
+    network.learn(inputs, classes, bounds, WindowNetwork(np.ones_like(initial_weights())), 0.1)
+    alone = network.log_probabilities(inputs[8990:], classes[8990:], np.array([0, 10]))
+    together = network.log_probabilities(inputs, classes, bounds)
+    assert len(together) == 9000 and together[8990:] == pytest.approx(alone, abs=1e-4)
+
+
+@pytest.mark.parametrize("wanted", [[1, 2, 3, 1], [127, 2, 40, 113]])
+def test_gradients_match_finite_differences(wanted):
     network = WindowNetwork(initial_weights().astype(np.float64))
     edge = len(network.embeddings) - 1
-    inputs, classes = np.array([4, 7, 4, 9]), np.array([1, 2, 3, 1])
+    inputs, classes = np.array([4, 7, 4, 9]), np.array(wanted)
 
     def slope(values, index):
         before = network.log_probabilities(inputs, classes, np.array([0, 4])).sum()
