@@ -48,7 +48,7 @@ def import_folder(folder: str, warehouse: Warehouse) -> None:
 
 
 def file_report(warehouse: Warehouse) -> DataFrame:
-    """What each imported file held. `same_as` is the lowest lower id with the very same bytes."""
+    """What each imported file held. A repeat is the `same_as` the lowest id with its bytes."""
     files = warehouse.table(LANDED_FILES).read().select("file_id", "byte_count", "digest")
     originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
     same_as = F.nullif("original", "file_id").alias("same_as")

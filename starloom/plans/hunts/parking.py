@@ -86,7 +86,7 @@ class ParkingLoad:
         run_together(sources.spark, logs.finish, extracts.finish)
 
     def outcomes(self) -> DataFrame:
-        """Every find seen so far: how its first run went, and when it was loaded or why it waits."""
+        """Every find seen: how its first run went, and when it was loaded or why it waits."""
         origin = "log_id", "seen_month", "first_reason"
         loaded = self.fact.read().select(*origin, "loaded_month", "date")
         waiting = self.parked.read().select(*origin, "reason")
@@ -110,7 +110,8 @@ class ParkingLoad:
         lookups = FactLookups(users, treasures, dimensions.load_days(new, self.warehouse))
         finds = waiting.drop("reason").unionByName(new, allowMissingColumns=True)
         # Only a new find lacks a first reason, since one that passed was never parked.
-        outcome = {"first_reason": F.coalesce("first_reason", "reason"), "loaded_month": F.lit(month)}
+        first_reason = F.coalesce("first_reason", "reason")
+        outcome = {"first_reason": first_reason, "loaded_month": F.lit(month)}
         needed = dict.fromkeys(self.fact.columns + self.parked.columns)
         tested = staged(lookups.resolve(finds).withColumns(outcome).select(*needed))
         self.fact.append(tested.where("reason IS NULL"))

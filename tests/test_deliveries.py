@@ -46,7 +46,8 @@ def test_deliveries_and_stops_import_each_file_once(spark, folder, warehouse_dir
     def run():
         return jobs.xml_folder_import(spark, str(folder), warehouse_dir)
 
-    first, second = {9: LISTING, 8: b"", 7: b"\xff<a/>"}, {-2: LISTING, 3: b"\xef\xbb\xbf" + LISTING}
+    first = {9: LISTING, 8: b"", 7: b"\xff<a/>"}
+    second = {-2: LISTING, 3: b"\xef\xbb\xbf" + LISTING}
     deliver(folder, first)
     with stopped_after("delivered_files"):
         run()
@@ -62,7 +63,8 @@ def test_deliveries_and_stops_import_each_file_once(spark, folder, warehouse_dir
     stored = Warehouse(spark, warehouse_dir).read
     assert stored(deliveries.CITIES).count() == stored(deliveries.COUNTRIES).count() == 6
     assert_same_rows(stored(deliveries.MALFORMED_FILES), [(n, f"{n}.xml") for n in (1, 7, 8)])
-    assert stored(deliveries.LANDED_FILES).where("file_id = 3").first().xml_text.encode() == second[3]
+    with_mark = stored(deliveries.LANDED_FILES).where("file_id = 3").first()
+    assert with_mark.xml_text.encode() == second[3]
 
 
 def test_a_file_without_an_id_stops_the_import(spark, folder):

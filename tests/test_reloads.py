@@ -92,7 +92,8 @@ def test_parked_finds_load_in_the_first_run_that_can_place_them(spark, data, war
 def test_a_rebuild_recovers_and_rejects_finds_however_often_it_stops(spark, data, warehouse_dir):
     def rebuild(**limits):
         facts = hunts.hunt_warehouse_rebuild(spark, data, warehouse_dir, **limits)
-        return facts.select("treasure_found_id", "log_id", "treasure_type_sk", "day_sk", "recovered")
+        keys = "treasure_found_id", "log_id", "treasure_type_sk", "day_sk"
+        return facts.select(*keys, "recovered")
 
     warehouse, since = Warehouse(spark, warehouse_dir), date(2024, 1, 10)
     hunts.hunt_warehouse_build(spark, data, warehouse_dir)
@@ -134,7 +135,8 @@ def test_the_combined_reports_need_only_the_stored_star(spark, data, warehouse_d
 
 def test_a_survey_member_has_the_attributes_of_its_last_response(spark, tmp_path, warehouse_dir):
     keys = {f"{name}_sk": 7 for name in ("user", "project", "flow", "topic", "location", "date")}
-    usual = {**keys, "role": "ADMIN", "flow_type": "f", "title": "", "location": "a", "country": "b"}
+    usual = {**keys, "role": "ADMIN", "flow_type": "f", "title": ""}
+    usual |= {"location": "a", "country": "b"}
     responses = [
         {**usual, "survey_sk": 3, "role": "ADMIN ", "month": 2, "answers_filled": 4},
         {**usual, "survey_sk": 1, "month": 2, "year": 2024},
