@@ -34,11 +34,34 @@ _LEGAL_WORDS = (
     "public domain",
     "creative commons",
     "ed under",
+    "available under",
 )
 _LICENSE_FILE = r"^(\w+-)?((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A word, or a version number without a closing ".0".
 _TERM = r"(\p{L}+|\d+(?:\.[1-9]\d*)*)(?:\.0\b)?"
 
+# A cited name runs to the word "license" or to the end of its clause, and takes its version along.
+_CLAUSE_END = (
+    r"[;:!?()\]<>]|[.,]\s|\s[-–—]+\s|$|\s(?:and|are|as|at|because|but|by|except|for|from|in|is|or"
+    r"|see|since|so|that|to|under|unless|uses|which|with)\s"
+)
+_VERSION = r"(?:\s*\([^()]*\))?[\s,(#*/]*(?:version[\s#*/]*)?\d(?:\.\d+)?\b"
+_NAME = rf"(?s)(.*?(?:\blicen[cs]ed?\b|(?={_CLAUSE_END}))(?:{_VERSION})?)"
+# Any name may follow a grant. After a weaker lead it counts only if it calls itself a licence.
+_GRANT = (
+    r"(?:licen[cs]ed|released|distributed|published|provided|available)\W+under\b"
+    r"|licen[cs]e(?:-identifier)?:"
+)
+_LEAD = r"\b(?:under|uses|(?:governed|covered)\W+by|subject\W+to)\b"
+_COPULA = r"\b(?:is|are)\s(?!\s*(?:not?|never)\b)"
+_DENIAL = r"(?:not|n['’]t|\bnever|\bnor|\bno\W+longer)\s+(?:\w+\s+){0,2}?(?:under|uses|by|to)\b"
+# Words in or beside a name that do not tell one licence from another.
+_FILLER = (
+    r"\b(?:terms\W+and\W+conditions|permissive|liberal|standard|open\W+source|osi\W+approved"
+    r"|(?:new|simplified)(?!\W+bsd)|either|as\W+published\W+by\W+the\W+free\W+software\W+foundation"
+    r")\b|v\.?\s*(?=\d)"
+)
+
 
 @materialized
 def scan_licenses(
@@ -52,6 +75,9 @@ def scan_licenses(
     reserved". Of a folder's licence files the most similar one wins. Ties go to the first licence
     by name, then to the first path.
 
+    The name that a notice cites is also compared on its own, so any number of other words may stand
+    around it. Such a match counts where no whole sentence, line or paragraph matches a grant.
+
     `origin` is `own`, `inherited` or `none`, and `declared_in` the path of the declaring file. A
     licence file that matches no template is `NOASSERTION`, and hides those above it. Null and
     empty texts declare nothing, and a file with a null path neither inherits nor is inherited from.
@@ -86,21 +112,47 @@ def scan_licenses(
     )
 
 
+def _citations(text: Column) -> Column:
+    """The stretches of a lower-case text that name its terms, without the words around them."""
+
+    def stretches(plain: Column) -> Column:
+        def names_after(lead: str) -> Column:
+            return F.regexp_extract_all(plain, F.lit(f"(?:{lead}){_NAME}"), 1)
+
+        return F.concat(
+            names_after(_GRANT),
+            F.filter(names_after(_LEAD), lambda name: name.rlike(r"\blicen[cs]e\b")),
+            F.filter(names_after(_COPULA), lambda name: name.rlike(r"\blicen[cs]ed$")),
+            F.regexp_extract_all(plain, F.lit(r"all\W+rights\W+reserved"), 0),
+        )
+
+    return let(F.regexp_replace(F.regexp_replace(text, _DENIAL, ";"), _FILLER, " "), stretches)
+
+
 def _passages(texts: DataFrame) -> DataFrame:
-    """Each `passage` to compare: legal sentences, lines and paragraphs, and all of them as one."""
+    """Each `passage` to compare, and whether it `is_citation`.
+
+    The others are the legal sentences, lines and paragraphs, and all of them as one.
+    """
 
     def is_legal(text: Column) -> Column:
         return F.exists(F.lit(list(_LEGAL_WORDS)), lambda word: text.contains(word))
 
+    def marked(passages: Column, is_citation: bool) -> Column:
+        mark = F.lit(is_citation).alias("is_citation")
+        return F.transform(passages, lambda passage: F.struct(passage.alias("passage"), mark))
+
     def candidates(text: Column) -> Column:
         paragraphs = F.filter(F.split(text, r"\n\s*\n"), is_legal)
         whole = F.when(F.col("is_license_file"), text).otherwise(F.array_join(paragraphs, "\n"))
         lines = F.filter(F.split(text, "\n"), is_legal)
         sentences = F.filter(F.split(text, r"\.\s|\n"), is_legal)
         found = F.array_distinct(F.concat(F.array(whole), paragraphs, lines, sentences))
-        return F.when(F.col("is_license_file") | is_legal(text), found)
+        cited = F.flatten(F.transform(F.array_union(paragraphs, lines), _citations))
+        passages = F.concat(marked(found, False), marked(F.array_distinct(cited), True))
+        return F.when(F.col("is_license_file") | is_legal(text), passages)
 
-    return texts.select("file", F.explode(let(F.lower("text"), candidates)).alias("passage"))
+    return texts.select("file", F.inline(let(F.lower("text"), candidates)))
 
 
 def _term_weights(text: Column) -> Column:
@@ -155,11 +207,12 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     # Row numbers keep repeated rows apart, and are stored before they are used.
     vectors = passages.withColumn("terms", _term_weights(F.col("passage"))).select(
         "file",
+        "is_citation",
         F.monotonically_increasing_id().alias("passage"),
         F.aggregate("terms.tf", F.lit(0.0), lambda total, tf: total + tf * tf).alias("squares"),
         "terms",
     )
-    terms = staged(vectors).select("file", "passage", "squares", F.inline("terms"))
+    terms = staged(vectors).select("file", "is_citation", "passage", "squares", F.inline("terms"))
 
     # Only terms of templates are shuffled. All others enter the norm with the highest idf.
     tf, idf = F.col("tf"), F.col("idf")
@@ -168,14 +221,14 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         terms.join(F.broadcast(index.select("term", "idf")), "term")
         .withColumn("norm", F.sqrt(F.col("squares") * top_idf**2 - excess))
         .join(F.broadcast(index.select("term", F.inline("postings"))), "term")
-        .groupBy("passage", "file", "norm", "license", "variant")
+        .groupBy("passage", "file", "is_citation", "norm", "license", "variant")
         .agg(F.sum(tf * idf * F.col("weight")).alias("product"))
         .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
         .where(F.col("similarity") >= min_similarity)
-        .select("file", "product", F.struct("license", "similarity").alias("match"))
+        .select("file", "is_citation", "product", F.struct("license", "similarity").alias("match"))
     )
-    order = F.col("match.license") == NO_GRANT, -F.round("product", 6), "match"
-    return first_per_key(products, ["file"], *order).drop("product")
+    order = F.col("match.license") == NO_GRANT, "is_citation", -F.round("product", 6), "match"
+    return first_per_key(products, ["file"], *order).drop("is_citation", "product")
 
 
 def _nearest_declarations(rows: DataFrame) -> DataFrame:

@@ -38,6 +38,36 @@ def test_notices_and_standard_texts_are_recognised_anywhere_in_a_file(spark):
     assert found == {i: name for i, (_, name) in enumerate(cases)}
 
 
+def test_notices_are_recognised_among_other_words(spark):
+    # The notices and their holders are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This library is licensed under the MIT License - see LICENSE.md for details.": "MIT",
+        "This package is available under the permissive [ISC License](LICENSE).": "ISC",
+        "# Example Org licenses this widget to you under\n# the MIT license found above.": "MIT",
+        f"{prose(1, 300)} licensed under the MIT License {prose(2, 300)}": "MIT",
+        "Our little widget is MIT-licensed.": "MIT",
+        "Widget toolkit, license: ISC, maintained by Example Org": "ISC",
+        "Widget is released under the Apache License, Version 2.0 by Example Org.": "Apache-2.0",
+        "Widget toolkit uses the GNU General Public License v3.0 throughout.": "GPL-3.0",
+        "Widget toolkit is distributed under the GPL, version 2, by Example Org.": "GPL-2.0",
+        "These photos are licensed under CC BY-NC 4.0 by Example Org.": "CC-BY-NC-4.0",
+        "Copyright 2020 Example Widget Org, all rights reserved": "LicenseRef-Proprietary",
+        "Released under the ISC License.\nIts parser came under the Apache License 2.0.": "ISC",
+        "This project is not licensed under the MIT License.": None,
+        "This project is not MIT licensed.": None,
+        "This project is licensed under the Apache License, Version 1.1.": None,
+        "This project is licensed under the Example Public License.": None,
+        "The album was released under a new license.": None,
+        "She studied under MIT, then lost her driving license at MIT.": None,
+    }
+    rows = [(i, f"{i}.py", text) for i, text in enumerate(cases)]
+    rows += [(-1, "r/LICENSE", rows[0][2]), (-2, "r/a/b.py", "code")]
+    found = dict(scan_licenses(files(spark, rows)).select("doc_id", "license").collect())
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+    assert found[-1] == found[-2] == "MIT"
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, as_if_large):
     mit, isc = STANDARD_TEXTS["MIT"], STANDARD_TEXTS["ISC"]
     cases = [
