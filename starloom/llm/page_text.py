@@ -2,7 +2,8 @@
 
 Pages that lie side by side in a host's path order usually come from one template. Their lines are
 aligned by longest common subsequence, and the lines that they share are deleted. Only hashes of
-lines are sorted and paired, in blocks of equal size, so a host may hold any share of the pages.
+lines are sorted, and they are paired by their place, so a host may hold any share of the pages.
+Variants of one article sort side by side too, and each is aligned with the pages around their run.
 
 Differencing alone misses furniture that changes from page to page, such as adverts and comments,
 and would take a sentence out of two articles that both quote it. So the markup has the last word
@@ -24,8 +25,8 @@ from starloom.llm.alignment import common_subsequence
 from starloom.llm.blocks import in_blocks
 from starloom.llm.corpus import text_of
 from starloom.llm.html_lines import FURNITURE, UNMARKED, Line, read_page
-from starloom.operators.lookup import hot_keys_of_sample, is_small, lookup
-from starloom.operators.numbering import with_previous
+from starloom.operators.lookup import hot_keys, hot_keys_of_sample, is_small, lookup
+from starloom.operators.numbering import count_up_to, number_rows, with_previous
 from starloom.operators.rows import first_per_key, last_per_key, over_all_cores
 from starloom.sources.scratch import materialized, staged
 
@@ -36,13 +37,13 @@ _OUTLINE = pa.struct(
     {
         "digest": pa.binary(),
         "path": pa.string(),
-        "title": pa.int64(),
-        "longest": pa.int64(),
+        "article": pa.int64(),
+        "content": pa.int64(),
         "hashes": pa.list_(pa.int64()),
         "roles": pa.binary(),
     }
 )
-_OUTLINE_DDL = """struct<digest: binary, path: string, title: long, longest: long,
+_OUTLINE_DDL = """struct<digest: binary, path: string, article: long, content: long,
     hashes: array<long>, roles: binary>"""
 
 
@@ -52,8 +53,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. A null or empty page gives the empty text; a page of any length is read
     whole. Of a page's two neighbours the one with the longer common path is used, on a tie the
-    earlier one. Repeated pages count as one and each get their row, and a neighbour that shows the
-    same article is passed over. A page without neighbour or host is cleaned by its markup alone.
+    earlier one. Repeated pages count as one and each get their row. Pages that show the same
+    article are passed over, however many, and the next one is the neighbour. A page without
+    neighbour or host is cleaned by its markup alone.
     """
     url = F.make_valid_utf8(text_of("url"))
     located = over_all_cores(pages.select("page_id", "url", "html")).withColumns(
@@ -84,17 +86,50 @@ def _deletions(pages: DataFrame) -> DataFrame:
     outlines = staged(pages.mapInArrow(_outlines, f"host string, outline {_OUTLINE_DDL}"))
     outlines = outlines.withColumn("digest", F.col("outline.digest"))
     distinct = staged(first_per_key(outlines, ["digest"], "outline.path"))
-    pairs = (
-        with_previous(distinct, "host", ["outline.path", "digest"], ["outline"])
-        .where("previous_outline IS NOT NULL")
-        .withColumn("lines", F.size("outline.hashes") + F.size("previous_outline.hashes"))
-    )
+    pairs = _pairs(number_rows(distinct, ["host", "outline.path", "digest"], "place"))
     offers = pairs.mapInArrow(_differences, "digest binary, nearness int, deleted array<boolean>")
     nearest = last_per_key(offers, ["digest"], "nearness")
     losing = nearest.where(F.array_contains("deleted", True)).drop("nearness")
     return losing.join(outlines.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
 
 
+def _runs(pages: DataFrame) -> DataFrame:
+    """Each run of one article's variants, as the places `before` and `after` it."""
+    marks = pages.select("host", "place", "outline.article", "outline.content")
+    shifted = marks.withColumn("place", F.col("place") + 1)
+    previous = shifted.toDF("host", "place", "previous_article", "previous_content")
+    # The outer join also leaves a border before a host's first page and after its last.
+    borders = (
+        marks.join(previous, ["host", "place"], "full")
+        .where("(article = previous_article OR content = previous_content) IS NOT TRUE")
+        .select("host", "place")
+    )
+    return (
+        with_previous(borders, "host", ["place"], ["place"])
+        .where("previous_place IS NOT NULL")
+        .select((F.col("previous_place") - 1).alias("before"), F.col("place").alias("after"))
+    )
+
+
+def _pairs(pages: DataFrame) -> DataFrame:
+    """Each `outline` at its `place`, with the `other` one at a `partner` place next to its run."""
+    members = count_up_to(_runs(pages), F.col("after") - F.col("before") - 1, "step")
+    # Direct neighbours are each other's partners, and are aligned once for both.
+    links = staged(
+        members.withColumn("place", F.col("before") + F.col("step"))
+        .select("place", F.explode(F.array("before", "after")).alias("partner"))
+        .where("partner <> place + 1")
+    )
+    own = pages.select("place", "host", "outline")
+    others = own.toDF("partner", "other_host", "other")
+    hot = hot_keys(links, "partner", others)
+    pairs = lookup(links.join(own, "place"), others, "partner", "inner", spread_by="place", hot=hot)
+    lines = F.size("outline.hashes") + F.size("other.hashes")
+    return pairs.where("host = other_host").select(
+        "place", "outline", "partner", "other", lines.alias("lines")
+    )
+
+
 def _read(block: pa.RecordBatch) -> Iterator[tuple[bytes, str, list[Line]]]:
     """For each page its title and lines, after a digest of those and its host."""
     for host, html in zip(block["host"].to_pylist(), block["html"].to_pylist()):
@@ -109,9 +144,11 @@ def _hash(text: str) -> int:
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def outline(path: str, digest: bytes, title: str, lines: list[Line]) -> tuple:
-        longest = max((text for text, role in lines if role != FURNITURE), key=len, default="")
+        content = [text for text, role in lines if role != FURNITURE]
+        longest = max(content, key=len, default="")
+        article = _hash(f"{title}\n{longest}") if title else None
         hashes, roles = [_hash(line.text) for line in lines], bytes(line.role for line in lines)
-        return digest, path, _hash(title), _hash(longest), hashes, roles
+        return digest, path, article, _hash("\n".join(content)), hashes, roles
 
     for block in in_blocks(batches, "html"):
         pages = zip(block["path"].to_pylist(), _read(block))
@@ -128,25 +165,25 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For both pages of each pair, the lines that it would lose and how near the other one is."""
+    """For each page and partner, the lines that the page would lose and how near the partner is."""
     schema = pa.schema(
         {"digest": pa.binary(), "nearness": pa.int32(), "deleted": pa.list_(pa.bool_())}
     )
     for block in in_blocks(batches, "lines", _LINES_AT_ONCE):
-        pairs = zip(block["previous_outline"].to_pylist(), block["outline"].to_pylist())
+        pairs = zip(*(block[name].to_pylist() for name in ("place", "outline", "partner", "other")))
         yield pa.RecordBatch.from_pylist([row for pair in pairs for row in _offers(*pair)], schema)
 
 
-def _offers(earlier: dict, later: dict) -> Iterator[dict]:
-    same_article = all(earlier[part] == later[part] for part in ("title", "longest"))
-    if same_article and later["title"] != _hash(""):
+def _offers(place: int, own: dict, partner: int, other: dict) -> Iterator[dict]:
+    if own["article"] is not None and own["article"] == other["article"]:
         return
+    earlier, later = (own, other) if place < partner else (other, own)
     common_path = len(commonprefix([earlier["path"], later["path"]]))
     aligned = common_subsequence(np.array(earlier["hashes"]), np.array(later["hashes"]))
     for is_later, (page, shared) in enumerate(zip((earlier, later), aligned)):
         roles = np.frombuffer(page["roles"], np.uint8)
         content = roles != FURNITURE
-        if not shared[content].all():
+        if (page is own or partner == place - 1) and not shared[content].all():
             deleted = (shared & (roles == UNMARKED))[content].tolist()
             nearness = 2 * common_path + is_later
             yield {"digest": page["digest"], "nearness": nearness, "deleted": deleted}

@@ -14,6 +14,7 @@ from starloom.llm import jobs
 from starloom.llm.alignment import common_subsequence
 from starloom.llm.html_lines import FURNITURE, read_page
 from starloom.llm.page_text import extract_main_text
+from starloom.operators.numbering import BLOCK_ROWS
 from tests.llm.samples import SAMPLE_DIR, frame, prose, sample_rows
 from tests.support import assert_same_rows
 
@@ -83,6 +84,33 @@ def test_differencing_with_odd_rows(spark, as_if_large):
     assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+@pytest.mark.parametrize("variants", [3, BLOCK_ROWS + 5])
+def test_every_variant_of_an_article_loses_its_template(spark, as_if_large, variants):
+    def run(url, template):
+        story = "A story that is longer than any other line"
+        return [
+            (f"{url}?utm={n}", unmarked(template, story, f"at {n}"), f"{story}\n\nat {n}")
+            for n in range(variants)
+        ]
+
+    untitled = "<nav>advert {}</nav><div>News top</div><div>brief</div><div>News bottom</div>"
+    cases = [
+        ("//a.example/news/1", unmarked("News", "first"), "first"),
+        *run("//a.example/news/2", "News"),
+        ("//a.example/other", unmarked("Other", "x"), "Other top\n\nx\n\nOther bottom"),
+        *run("//a.example/shop/1", "Shop"),
+        ("//a.example/shop/2", unmarked("Shop", "cap"), "cap"),
+        *(
+            (url, markup, f"Shop top\n\n{text}\n\nShop bottom")
+            for url, markup, text in run("//b.example/alone", "Shop")
+        ),
+        *((f"//c.example/1?utm={n}", untitled.format(n), "brief") for n in range(variants)),
+        ("//c.example/2", unmarked("News", "last"), "last"),
+    ]
+    found = extract_main_text(pages(spark, [(i, *case) for i, case in enumerate(cases)]))
+    assert_same_rows(found, [(i, url, text) for i, (url, _, text) in enumerate(cases)])
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
