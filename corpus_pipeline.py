@@ -16,9 +16,10 @@ from starloom.llm.quality_model import fit_on_training_fold
 from starloom.sources.scratch import materialized, staged
 
 # A passage of short words is cut from this many words on, even if it is under the usual length in
-# bytes. To see such passages, repeats are searched with a window that they all fill.
+# bytes. To see such passages, repeats are searched with a window that they all fill: words of one
+# byte, with one byte between them.
 PASSAGE_WORDS = 51
-SEARCH_WINDOW_BYTES = 200
+SEARCH_WINDOW_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole pipeline, on a corpus with one made-up case for each stage."""
 
+from string import ascii_letters
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +54,13 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents(spark, folder):
     assert_same_rows(bpe.decode(tokens), [(row.doc_id, row.text or "") for row in rows])
 
 
+def test_a_passage_of_the_shortest_words_is_cut_from_51_words_on(spark, folder):
+    over, under = " ".join(ascii_letters[:51]), " ".join(f"{number:02}" for number in range(50))
+    texts = {1: f"<{over}>", 2: f"({over})", 3: f"<{under}>", 4: f"({under})"}
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [*texts.items()]), folder)
+    assert dict(cut.select("doc_id", "text").collect()) == texts | {1: "<>", 2: "()"}
+
+
 def test_a_run_over_no_documents(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
