@@ -68,6 +68,13 @@ def run_sums(values: np.ndarray, bounds: np.ndarray, dtype: type | None = None)
     return sums
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers one to one, by the finaliser of SplitMix64."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The runs between the bounds as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, decontamination, quality_rules, repeats, simhash
+from starloom.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    manifest,
+    minhash,
+    quality_rules,
+    repeats,
+    simhash,
+)
 from starloom.llm.corpus import read_table, total_length
 from starloom.llm.language_model import fit_language_model
 from starloom.llm.licenses import MIN_SIMILARITY, scan_licenses
@@ -130,3 +139,37 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest, the root that pins all of them, and the proof that joins the two."""
+    return manifest.build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def verify_corpus(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """Which documents are intact, going by a stored `corpus_manifest` and its published root."""
+    docs = read_table(spark, data_dir, "documents")
+    return manifest.check_copy(docs, spark.read.parquet(manifest_dir), root)
+
+
+def similar_documents(
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = 4,
+    min_percent: int = minhash.MIN_PERCENT,
+) -> DataFrame:
+    """Group the documents that share most of their shingles, and mark the one to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash.similar_groups(docs, shingle_words, min_percent)
+
+
+def phrase_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    max_words: int = collocations.MAX_WORDS,
+    min_count: int = collocations.MIN_COUNT,
+    top: int = collocations.TOP_PHRASES,
+) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations.find_collocations(docs, max_words, min_count, top)
