@@ -77,7 +77,7 @@ def build_manifest(
     leaves = _leaves(staged(rows.toDF("shelf", "digest", "row")), ["row.doc_id", "digest"])
     languages = _Forest(leaves, fan_out, band_levels)
 
-    subroots = languages.roots.select(F.lit("").alias("shelf"), "digest", F.col("tree").alias("row"))
+    subroots = languages.roots.selectExpr("'' AS shelf", "digest", "tree AS row")
     corpus = _Forest(_leaves(subroots, ["row"]), fan_out, band_levels)
     above_subroots = corpus.proofs().select(F.col("row").alias("tree"), "proof")
     root = corpus.roots.agg(F.first("digest")).first()[0]

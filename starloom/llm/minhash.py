@@ -206,7 +206,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     for end, other in ("ab", "ba"):
         # Sets of near copies pack so well that their files say little about their size in memory.
         table = sets.toDF(end, f"set_{end}").hint("merge")
-        joined = lookup(joined, table, end, "inner", spread_by=other, hot=hot_keys(pairs, end, table))
+        hot = hot_keys(pairs, end, table)
+        joined = lookup(joined, table, end, "inner", spread_by=other, hot=hot)
     overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     sizes = (F.size(name).cast("long") for name in ("set_a", "set_b"))
     return joined.where(_is_enough(overlap, *sizes, min_percent)).select("a", "b")

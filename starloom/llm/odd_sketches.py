@@ -77,11 +77,12 @@ def list_shingles(
     """For texts (`bytes`), their set's `digest` and all its `shingles`."""
     for block in in_blocks(batches, "bytes"):
         hashes, bounds = shingle_sets(block["bytes"], shingle_words)
-        yield pa.record_batch({"digest": _digests(hashes, bounds), "shingles": lists(hashes, bounds)})
+        digests = _digests(hashes, bounds)
+        yield pa.record_batch({"digest": digests, "shingles": lists(hashes, bounds)})
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's distinct shingles, ascending, and the bounds between texts."""
+    """The 64-bit hashes of each text's distinct shingles, ascending, and the texts' bounds."""
     words, bounds = Strings.of(texts).lower().words()
     vocabulary, codes = words.distinct()
     of_word = np.append(vocabulary.hashes()[codes], [0] * shingle_words).view(np.uint64)

@@ -25,7 +25,7 @@ def tree(nodes, fan_out):
 
 
 def manifest(rows, fan_out=8):
-    """For rows (doc_id, text, lang, source, n_chars): each row, its leaf, subroot, root and proof."""
+    """Each row (doc_id, text, lang, source, n_chars) with its leaf, subroot, root and proof."""
     rows = [(*row, *[None] * (5 - len(row))) for row in rows]
     rows.sort(key=lambda row: (row[0] is not None, row[0], leaf(*row)))
     langs = sorted({row[2] for row in rows}, key=lambda v: (v is not None, (v or "").encode()))

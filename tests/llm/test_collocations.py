@@ -35,8 +35,9 @@ def plain_counts(rows, max_words, min_count):
 def chatter(seed, length):
     """Few words, one of them very frequent, with every kind of separator."""
     draw = random.Random(seed)
-    words = draw.choices(["the", "The", "of", "É", "é", "x\x00", "a\xa0b"], [9, 2, 3, 1, 1, 1, 1], k=length)
-    gaps = draw.choices([" ", "  ", "\t", ".", " , ", "\r\n", "\x0b", "?!"], [20, *[1] * 7], k=length)
+    frequencies = {"the": 9, "The": 2, "of": 3, "É": 1, "é": 1, "x\x00": 1, "a\xa0b": 1}
+    words = draw.choices(list(frequencies), frequencies.values(), k=length)
+    gaps = draw.choices([" "] * 20 + ["  ", "\t", ".", " , ", "\r\n", "\x0b", "?!"], k=length)
     return "".join(word + gap for word, gap in zip(words, gaps)).strip()
 
 
