@@ -29,6 +29,11 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def week_start(moment: Column | str) -> Column:
+    """The Monday of the week."""
+    return F.date_sub(F.to_date(moment), F.weekday(F.to_date(moment)))
+
+
 def hour_start(moment: Column | str) -> Column:
     """The first instant of the clock hour."""
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

@@ -16,52 +16,82 @@ from starloom.functions.dates import local_time
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
 from starloom.operators.rows import with_values
+from starloom.sources.file_marks import file_mark, in_files, present_files
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import Table
 
 # Up to so many load times are searched as literals, and more through a join.
 MAX_LITERAL_LOADS = 100
-_COUNTS_SCHEMA = "file string, extracted_at timestamp_ntz, count bigint"
+_COUNTS_SCHEMA = "file bigint, extracted_at timestamp_ntz, count bigint"
 
 
 class Backlog:
     """How the extracts in a source's files stand to what a table has merged.
 
     `loads` are the times of all extracts, `pending` those after the table's position, and `grown`
-    the earlier ones that have more rows than when they were merged, such as a second file. One
-    count per file and extract is fetched, and is kept beside the table by `record`.
+    the earlier ones that have more rows than when they were merged, such as a second file. `first`
+    is the earliest extract that there ever was, even if the source has let go of it. When an
+    earlier one turns up, the former first counts as grown, since a first load has its own rules.
+
+    One count per file and extract is kept beside the table by `record`. A file that has been
+    counted is opened again only for the rows of a load that is asked for.
     """
 
     def __init__(self, table: Table, extracts: DataFrame):
-        self._record = table.beside("extracts", _COUNTS_SCHEMA)
-        self._rows = extracts.withColumn("file", F.col("_metadata.file_path"))
-        self._counts = self._rows.groupBy("file", "extracted_at").count().toArrow()
-        sizes, until = _rows_per_extract(self._counts), table.loaded_until()
-        self.loads = sorted(sizes)
+        self._record, self._extracts = table.beside("extracts", _COUNTS_SCHEMA), extracts
+        self._recorded = _as_counts(self._record.read()) if self._record.is_loaded() else {}
+        present = present_files(extracts) if self._recorded else set()
+        unchanged = {place: n for place, n in self._recorded.items() if place[0] in present}
+        uncounted = extracts.where(~in_files({file for file, _ in unchanged}))
+        counted_now = _as_counts(uncounted.groupBy(file_mark(), "extracted_at").count())
+        self._counts = unchanged | counted_now
+
+        sizes, recorded = _rows_per_extract(self._counts), _rows_per_extract(self._recorded)
+        until, former_first = table.loaded_until(), min(recorded, default=None)
+        self.loads, self.first = sorted(sizes), min([*sizes, *recorded], default=None)
         self.pending = [load for load in self.loads if until is None or load > until]
         self.merged = self.loads[: len(self.loads) - len(self.pending)]
-        recorded = _rows_per_extract(self._record.read().toArrow()) if self.merged else Counter()
-        self.grown = [load for load in self.merged if sizes[load] > recorded[load]]
+        self._displaced = None if former_first == self.first else former_first
+        self.grown = [
+            load for load in self.merged if sizes[load] > recorded[load] or load == self._displaced
+        ]
+
+    def rows_of(self, loads: Sequence[datetime]) -> DataFrame:
+        """The rows of some consecutive loads."""
+        files = {file for file, load in self._counts if loads[0] <= load <= loads[-1]}
+        in_time = F.col("extracted_at").between(*load_times(loads[0], loads[-1]))
+        return self._extracts.where(in_files(files) & in_time)
 
     def late_rows(self) -> DataFrame:
-        """The rows of the `grown` extracts that lie in new or grown files."""
-        changed = self._current_counts().subtract(self._record.read())
-        late = self._rows.where(F.col("extracted_at").isin(load_times(*self.grown)))
-        return late.join(changed, ["file", "extracted_at"], "left_semi")
+        """The rows of the `grown` extracts that lie in new files, and all of the former first."""
+        files = {
+            file
+            for file, load in self._counts
+            if (file, load) not in self._recorded or load == self._displaced
+        }
+        is_grown = F.col("extracted_at").isin(load_times(*self.grown))
+        return self._extracts.where(in_files(files) & is_grown)
 
     def record(self) -> None:
         """Note the rows that the extracts had, once they are merged."""
-        if self.pending or self.grown:
-            self._record.replace(self._current_counts().coalesce(1))
+        counts = {(None, self.first): 0} | self._counts
+        if self.first and counts != self._recorded:
+            files, loads = zip(*counts)
+            columns = [pa.array(files, pa.int64()), pa.array(loads), pa.array(counts.values())]
+            listed = pa.table(columns, self._record.columns)
+            rows = self._record.spark.createDataFrame(listed, _COUNTS_SCHEMA)
+            self._record.replace(rows.coalesce(1))
+
 
-    def _current_counts(self) -> DataFrame:
-        return self._rows.sparkSession.createDataFrame(self._counts, _COUNTS_SCHEMA)
+def _as_counts(rows: DataFrame) -> dict[tuple[int | None, datetime], int]:
+    listed = zip(*rows.toArrow().to_pydict().values())
+    return {(file, load): count for file, load, count in listed if load is not None}
 
 
-def _rows_per_extract(counts: pa.Table) -> Counter:
+def _rows_per_extract(counts: dict[tuple[int | None, datetime], int]) -> Counter:
     totals = Counter()
-    for row in counts.drop_null().to_pylist():
-        totals[row["extracted_at"]] += row["count"]
+    for (_, load), count in counts.items():
+        totals[load] += count
     return totals
 
 
@@ -70,11 +100,6 @@ def load_times(*loads: datetime) -> list[Column]:
     return [local_time(load) for load in loads]
 
 
-def between_loads(loads: Sequence[datetime]) -> Column:
-    """Whether `extracted_at` is one of some consecutive loads."""
-    return F.col("extracted_at").between(*load_times(loads[0], loads[-1]))
-
-
 def load_sequence(extracts: DataFrame) -> DataFrame:
     """Each distinct `extracted_at` with its number `_load`, from 1, and the `_following` one."""
     loads = number_rows(extracts.select("extracted_at").distinct(), ["extracted_at"], "_load")

@@ -15,8 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import staged
-
 # The hash of each key that would overload a task, with the number of pieces to cut it into.
 HotKeys = dict[int, int]
 
@@ -61,15 +59,6 @@ def lookup(
     return joined.drop(SALT, *renamed.values())
 
 
-def without_known(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in a far larger table, of which only the key is scanned.
-
-    An anti join would shuffle all of its keys. Here the rows' keys are staged and sent to it.
-    """
-    known = history.select(key).join(staged(rows.select(key).distinct()), key, "left_semi")
-    return rows.join(staged(known), key, "left_anti")
-
-
 def salted(
     rows: DataFrame, on: str | Sequence[str], hot: HotKeys, spread_by: str | Sequence[str] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType
 
-from starloom.operators.lookup import is_small
+from starloom.operators.lookup import is_small, lookup
 from starloom.sources.scratch import staged
 
 MAX_RANGES = 32
@@ -33,12 +33,13 @@ def without_known(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the keys, a staged table of one column that the rows have too."""
+    """The rows that have one of the keys, a staged table of one column that the rows have too.
+
+    Both sides of the last join come straight from a shuffle, so Spark splits a hot key by itself.
+    """
     (key,) = keys.columns
     candidates = narrowed(rows, F.col(key), keys)
-    if is_small(keys):
-        return candidates
-    return candidates.join(keys, key, "left_semi").select(*rows.columns)
+    return candidates if is_small(keys) else lookup(candidates, keys, key, "left_semi", hot={})
 
 
 def narrowed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def _place(key: Column, words: int) -> tuple[Column, Column]:
     """The word of the filter that stands for a key, and the key's bits in it."""
     mixed, one = F.xxhash64(key), F.lit(1).cast("long")
     fields = (F.shiftright(mixed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, f) for f in fields))
+    single = (F.call_function("shiftleft", one, field) for field in fields)
+    bits = reduce(lambda some, other: some.bitwiseOR(other), single)
     return F.shiftrightunsigned(mixed, 6 * BITS_PER_KEY) % words, bits
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import staged
+from starloom.sources.warehouse import Table
 
 # `monotonically_increasing_id` holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
@@ -41,9 +42,9 @@ def number_rows(
     return placed.withColumn(name, start + index).drop("_place")
 
 
-def highest_key(rows: DataFrame, column: str) -> int:
-    """The largest surrogate key given out so far; 0 for an empty table."""
-    return rows.agg(F.max(column)).first()[0] or 0
+def highest_key(table: Table, column: str, partitions: Collection[str] | None = None) -> int:
+    """The largest surrogate key given out so far, from file footers; 0 for an empty table."""
+    return table.bounds(column, partitions)[1] or 0
 
 
 def with_previous(

@@ -2,11 +2,15 @@
 
 The input is extracts: rows with a natural key, attributes and `extracted_at`, at most one per key
 and time. The windows here are over one key, so they hold at most one row per extract.
+
+A stored dimension has one partition of active versions, and one for the versions that each extract
+closed. A merge swaps the first and adds to the others, so it costs the same however long the
+history is. Only rows that come after their extract was merged make a load go back into the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import local_time
-from starloom.operators.loads import Backlog, RowsPerLoad, load_sequence
+from starloom.operators.loads import Backlog, RowsPerLoad, load_sequence, load_times
 from starloom.operators.lookup import lookup
+from starloom.operators.membership import among
 from starloom.operators.numbering import highest_key, number_rows
+from starloom.operators.rows import first_per_key
 from starloom.sources.scratch import staged, temporary_stages
-from starloom.sources.warehouse import Table
+from starloom.sources.warehouse import Table, TableSpec
 
 # The end that the active version of a key is given.
 OPEN_END = datetime(2040, 1, 1)
@@ -26,8 +32,15 @@ VERSION_SCHEMA = (
     "scd_start timestamp_ntz, scd_end timestamp_ntz, scd_version int, scd_active boolean"
 )
 VERSION_COLUMNS = ("scd_start", "scd_end", "scd_version", "scd_active")
-# A stored version also has the time of the extract that opened it, to place late rows by.
-STORED_VERSION_SCHEMA = f"{VERSION_SCHEMA}, opened_at timestamp_ntz"
+# A stored version also has the time of the extract that opened it, to place late rows by, and its
+# partition. Among the active versions, `highest_sk` reaches the highest key that was ever given.
+BOOKKEEPING = {"opened_at": "timestamp_ntz", "highest_sk": "bigint", "scd_part": "string"}
+ACTIVE_PART = "active"
+
+
+def current_rows(table: Table) -> DataFrame:
+    """The active versions of a stored dimension. Its closed versions are not read."""
+    return table.read([ACTIVE_PART])
 
 
 @dataclass(frozen=True)
@@ -44,6 +57,12 @@ class Scd2:
     surrogate_key: str | None = None
     first_start: str = "extracted_at"
 
+    def table_spec(self, name: str, columns: str) -> TableSpec:
+        """The table for this dimension, given its keys and attributes as DDL."""
+        bookkeeping = ", ".join(map(" ".join, BOOKKEEPING.items()))
+        schema = f"{columns}, {VERSION_SCHEMA}, {bookkeeping}"
+        return TableSpec(name, schema, key=(self.key,), partition_by="scd_part")
+
     def versions(self, extracts: DataFrame, active: DataFrame | None = None) -> DataFrame:
         """The versions that any number of extracts open, in one pass and without surrogate keys.
 
@@ -79,21 +98,26 @@ class Scd2:
         extracts_of: Callable[[Sequence[datetime]], DataFrame],
         *,
         stepwise: bool = True,
+        frozen: DataFrame | None = None,
     ) -> DataFrame:
         """Work in the late rows of merged extracts, `merge` the pending ones, and read the table.
 
-        `extracts_of` gives the rows of some of the backlog's loads.
+        `extracts_of` gives the rows of some of the backlog's loads, with all derived attributes.
+        The versions of `frozen` keys stay as they are. Follow this with `repoint`.
         """
+
+        def thawed(rows: DataFrame) -> DataFrame:
+            return rows if frozen is None else rows.join(frozen, self.key, "left_anti")
+
         if backlog.grown:
             since = [load for load in backlog.merged if load >= backlog.grown[0]]
-            self._amend(table, extracts_of(since), backlog.late_rows().select(self.key))
+            self._amend(table, extracts_of(since), thawed(backlog.late_rows().select(self.key)))
         if backlog.pending:
-            self.merge(table, extracts_of(backlog.pending), backlog.pending, stepwise=stepwise)
-        elif not table.is_loaded():
-            # Without any extract the dimension is empty, which readers must not take for missing.
-            table.truncate()
+            extracts = thawed(extracts_of(backlog.pending))
+            self.merge(table, extracts, backlog.pending, stepwise=stepwise)
+        table.create()
         backlog.record()
-        return table.read().drop("opened_at")
+        return table.read().drop(*BOOKKEEPING)
 
     @temporary_stages()
     def merge(
@@ -101,48 +125,89 @@ class Scd2:
     ) -> None:
         """Merge the extracts taken at the times `loads`, all after its position, into the table.
 
-        A backlog is compared with the stored versions in one pass, so the work does not multiply
+        A backlog is compared with the active versions in one pass, so the work does not multiply
         with the number of extracts. If `stepwise`, it is committed extract by extract, and after a
-        stop the table is exactly as of one of them. Otherwise it is committed at once, which is
-        cheaper to read back. The table's key must be `(key, scd_version)`.
+        stop the table is exactly as of one of them. Otherwise it is committed at once.
         """
-        stored = table.read() if table.is_loaded() else None
-        active = None if stored is None else stored.where("scd_active")
-        is_new = F.col("extracted_at").isNotNull()
-        changes = self.versions(extracts, active).where(is_new | ~F.col("scd_active"))
-        opened_before = F.lit(None) if stored is None else F.col("opened_at")
-        changes = changes.withColumn("opened_at", F.coalesce("extracted_at", opened_before))
+        active = current_rows(table) if table.is_loaded() else None
+        versions = self.versions(extracts, active)
+        lacking = [field for field in table.schema if field.name not in versions.columns]
+        versions = versions.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
+        versions = versions.withColumn("opened_at", F.coalesce("extracted_at", "opened_at"))
         if self.surrogate_key:
-            changes = self._with_keys(changes, stored)
+            versions = self._with_keys(versions, highest_key(table, "highest_sk", [ACTIVE_PART]))
+            highest = F.coalesce("highest_sk", self.surrogate_key)
+            versions = versions.withColumn("highest_sk", highest)
         if not stepwise or len(loads) == 1:
-            table.upsert(changes, position=loads[-1])
+            table.replace_partitions(_with_part(versions), [ACTIVE_PART], loads[-1])
             return
-        steps = _as_loads_leave_them(changes).select(*table.columns, "changed_at")
-        batches = RowsPerLoad(steps, "changed_at", loads)
+        steps = _with_part(_as_loads_leave_them(versions, loads))
+        batches = RowsPerLoad(steps.select(*table.columns, "stored_at"), "stored_at", loads)
         for load in loads:
-            table.upsert(batches.of(load), position=load)
+            table.replace_partitions(batches.of(load), [ACTIVE_PART], load)
+
+    @temporary_stages()
+    def repoint(self, table: Table, facts: Mapping[Table, str]) -> None:
+        """After late rows have changed versions, give stored facts the version now valid for them.
+
+        Each fact table has the natural and the surrogate key, and comes with the name of the time
+        that picks its version. Only partitions with a fact that moves are rewritten. The keys in
+        question are noted before their versions change, so a stop at any point is made good later.
+        """
+        amended = self._amended(table)
+        if not amended.is_loaded() or amended.read().isEmpty():
+            return
+        keys = staged(amended.read().distinct())
+        versions = among(table.read(), keys).select(self.key, self.surrogate_key, *VERSION_COLUMNS)
+        versions = staged(versions)
+        for fact, moment in facts.items():
+            copied = [name for name in (self.surrogate_key, "scd_version") if name in fact.columns]
+            stored = among(fact.read(), keys).withColumn("_stored", F.struct(*copied)).drop(*copied)
+            due = lookup(stored, versions, self.key, "inner", where=valid_at(F.col(moment)))
+            moved = staged(due.where(F.col("_stored") != F.struct(*copied)).select(*fact.columns))
+            if not moved.isEmpty():
+                fact.upsert(moved)
+        amended.truncate()
+
+    def with_version_numbers(self, facts: DataFrame, table: Table) -> DataFrame:
+        """Add the `scd_version` behind each fact's surrogate key.
+
+        Late rows renumber versions, so a fact that is kept for long stores only the key.
+        """
+        numbers = table.read().select(self.surrogate_key, "scd_version")
+        return lookup(facts, numbers, self.surrogate_key)
 
     @temporary_stages()
     def _amend(self, table: Table, extracts: DataFrame, late_keys: DataFrame) -> None:
         """Redo the versions of some keys, as if all their rows in `extracts` had come in time.
 
-        The rows that opened stored versions take part as they were stored. No version can then
-        vanish, and each keeps its surrogate key even if it now starts earlier or has a new number.
+        Those rows count with their attributes as derived now. A stored version takes part only if
+        the row that opened it is not among them. Each new version inherits the key of the earliest
+        stored one that was opened in its time, and keys that none inherits are not used again.
         """
-        late_keys, stored = staged(late_keys.distinct()), table.read()
-        old = staged(stored.join(late_keys, self.key, "left_semi"))
+        late_keys = staged(late_keys.distinct())
+        old = staged(among(table.read(), late_keys))
+        recomputed = staged(among(extracts, late_keys))
         openings = old.withColumn(self.first_start, F.col("scd_start")).withColumn(
             "extracted_at", F.col("opened_at")
         )
-        others = extracts.join(late_keys, self.key, "left_semi")
-        others = others.join(openings, [self.key, "extracted_at"], "left_anti")
-        redone = self.versions(others.unionByName(openings.select(*others.columns)))
-        redone = redone.withColumn("opened_at", F.col("extracted_at"))
+        settled = openings.join(recomputed, [self.key, "extracted_at"], "left_anti")
+        redone = self.versions(recomputed.unionByName(settled.select(*recomputed.columns)))
+        redone = redone.withColumns({"opened_at": F.col("extracted_at"), "highest_sk": F.lit(None)})
         if self.surrogate_key:
             given = old.select(self.key, self.surrogate_key, F.col("opened_at").alias("_given_at"))
-            inherited = lookup(redone, given, self.key, where=valid_at(F.col("_given_at")), hot={})
-            redone = self._with_keys(inherited, stored)
-        table.upsert(redone)
+            heirs = lookup(redone, given, self.key, where=valid_at(F.col("_given_at")), hot={})
+            heirs = first_per_key(heirs, [self.key, "scd_version"], "_given_at")
+            after = highest_key(table, "highest_sk", [ACTIVE_PART])
+            highest = F.max(self.surrogate_key).over(Window.partitionBy(self.key))
+            redone = self._with_keys(heirs.drop("highest_sk"), after)
+            redone = redone.withColumn("highest_sk", F.greatest(highest, F.lit(after)))
+            self._amended(table).append(late_keys)
+        table.upsert(_with_part(redone), cleared=old)
+
+    def _amended(self, table: Table) -> Table:
+        key_type = table.schema[self.key].dataType.simpleString()
+        return table.beside("amended", f"{self.key} {key_type}")
 
     def _end(self) -> Column:
         following = F.col("_next_start")
@@ -154,23 +219,30 @@ class Scd2:
             .otherwise(F.raise_error(problem))
         )
 
-    def _with_keys(self, changes: DataFrame, stored: DataFrame | None) -> DataFrame:
-        after = 0 if stored is None else highest_key(stored, self.surrogate_key)
-        kept_key = F.lit(None) if stored is None else F.col(self.surrogate_key)
-        order = [kept_key.isNotNull(), "extracted_at", self.key]
-        numbered = number_rows(changes, order, "_number", after)
-        return numbered.withColumn(self.surrogate_key, F.coalesce(kept_key, "_number"))
+    def _with_keys(self, versions: DataFrame, after: int) -> DataFrame:
+        order = [F.isnotnull(self.surrogate_key), "extracted_at", self.key]
+        numbered = number_rows(versions, order, "_number", after)
+        return numbered.withColumn(self.surrogate_key, F.coalesce(self.surrogate_key, "_number"))
 
 
-def _as_loads_leave_them(versions: DataFrame) -> DataFrame:
-    """Each version as active for the load that opens it, and as closed for one that closes it."""
+def _with_part(versions: DataFrame) -> DataFrame:
+    closed = F.concat(F.lit("closed-"), F.translate(F.col("scd_end").cast("string"), " :", "T"))
+    part = F.when(F.col("scd_active"), ACTIVE_PART).otherwise(closed)
+    return versions.withColumn("scd_part", part)
+
+
+def _as_loads_leave_them(versions: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """Each version as active for the loads that leave it so, and as closed for one that ends it."""
     opened_at, closed_at = F.col("extracted_at"), F.when(~F.col("scd_active"), F.col("scd_end"))
-    opens = F.col("changed_at").eqNullSafe(opened_at)
-    end = F.when(opens, local_time(OPEN_END)).otherwise(F.col("scd_end"))
-    return (
-        versions.withColumn("changed_at", F.explode(F.array(opened_at, closed_at)))
-        .where("changed_at IS NOT NULL")
-        .withColumns({"scd_end": end, "scd_active": opens})
+
+    def stores_it(load: Column) -> Column:
+        return load.between(F.coalesce(opened_at, load), F.coalesce(closed_at, load))
+
+    stored_at = F.explode(F.filter(F.array(*load_times(*loads)), stores_it))
+    is_open = ~F.col("stored_at").eqNullSafe(closed_at)
+    end = F.when(is_open, local_time(OPEN_END)).otherwise(F.col("scd_end"))
+    return versions.withColumn("stored_at", stored_at).withColumns(
+        {"scd_end": end, "scd_active": is_open}
     )
 
 

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
-from starloom.operators.numbering import highest_key
 from starloom.plans.geography import documents, imports
 from starloom.session import run_together
-from starloom.sources.files import as_pattern
+from starloom.sources.folders import list_files, with_content
 from starloom.sources.operational import SCHEMAS
 from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import Table, TableSpec, Warehouse
@@ -36,14 +34,15 @@ COUNTRIES = replace(imports.IMPORTED_COUNTRIES, name="delivered_countries")
 CITIES = replace(imports.IMPORTED_CITIES, name="delivered_cities")
 
 
-def import_folder(folder: str, warehouse: Warehouse) -> None:
+@temporary_stages()
+def import_folder(folder: str, warehouse: Warehouse, subfolders: bool = False) -> None:
     """Finish the last delivery if it was stopped, then land and import the files that are new."""
     landed = warehouse.table(LANDED_FILES)
-    last = highest_key(landed.read(), "delivery")
+    last = landed.position() or 0
     if last and not warehouse.table(FILE_OUTCOMES).has_reached(last):
         _import_delivery(warehouse, last)
-    if (files := _new_files(folder, landed)) is not None:
-        landed.append(files.withColumn("delivery", F.lit(last + 1)))
+    if (files := _new_files(folder, landed, subfolders)) is not None:
+        landed.append(files.withColumn("delivery", F.lit(last + 1)), last + 1)
         _import_delivery(warehouse, last + 1)
 
 
@@ -59,23 +58,19 @@ def file_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _new_files(folder: str, landed: Table) -> DataFrame | None:
-    """The files that have not been landed, if there are any. No other file is opened."""
-    reader = landed.spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
-    found, name = reader.load(folder), F.substring_index("path", "/", -1).alias("file_name")
-    # A scan skips files of no length, so the names come from Spark's listing of the folder.
-    listing = pa.table({"path": pa.array(found.inputFiles(), pa.string())})
-    file_id = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)\.xml$", 1).try_cast("bigint")
-    listed = landed.spark.createDataFrame(listing).select("path", name, file_id.alias("file_id"))
-    if stray := listed.where("file_id IS NULL").first():
-        raise ValueError(f"{stray.path} is not named by a file id, like 17.xml")
-    new = listed.join(landed.read(), "file_id", "left_anti")
+def _new_files(folder: str, landed: Table, subfolders: bool) -> DataFrame | None:
+    """The files whose id has not been landed, if there are any. No other file is opened."""
+    file_id = F.regexp_extract("file_name", r"^(0|-?[1-9][0-9]*)\.xml$", 1).try_cast("bigint")
+    new = list_files(landed.spark, folder, ".xml", subfolders).withColumn("file_id", file_id)
+    if landed.is_loaded():
+        new = staged(new.join(landed.read(), "file_id", "left_anti"))
+    names = new.groupBy("file_name", "file_id").count()
+    if stray := names.where("file_id IS NULL OR count > 1").first():
+        raise ValueError(f"{stray.file_name} is not named by a file id of its own, like 17.xml")
     if new.isEmpty():
         return None
-    if landed.is_loaded():
-        found = reader.load([as_pattern(path) for (path,) in new.select("path").collect()])
-    content = F.ifnull("content", F.lit(b""))
-    return new.join(found.select(name, "content"), "file_name", "left").select(
+    content = F.col("content")
+    return with_content(new).select(
         "file_id",
         "file_name",
         F.try_validate_utf8(content.cast("string")).alias("xml_text"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import enforce, foreign_key, not_null, unique
-from starloom.plans.hunts import dimensions, facts, users
+from starloom.plans.hunts import dependents, dimensions, facts, users
 from starloom.plans.weather.hours import WEATHER_HOURS, current_hours, load_hours
 from starloom.plans.weather.rain import rain_days
 from starloom.session import run_together
@@ -73,6 +73,7 @@ def load_dimensions(
         lambda: dimensions.load_days(sources.finds(), warehouse),
         rain,
     )
+    dependents.follow_users(warehouse)
     return facts.FactLookups(*loaded)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dimensions import calendar, combinations, extend_calendar
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import sum_or_zero
+from starloom.operators.rekeying import Editions
 from starloom.plans.weather.rain import RAIN_CATEGORIES
 from starloom.sources.inline import inline_rows
 from starloom.sources.operational import Sources
@@ -31,8 +33,12 @@ DIM_DAY = TableSpec(
 )
 DIM_TREASURE_TYPE = TableSpec(
     "dim_treasure_type",
-    "treasure_type_sk bigint, difficulty int, terrain int, size int, visibility int",
+    """treasure_type_sk bigint, difficulty int, terrain int, size int, visibility int,
+    type_edition bigint""",
 )
+# The types of all editions that a rebuild has replaced.
+FORMER_TYPES = replace(DIM_TREASURE_TYPE, name="former_treasure_types")
+TYPE_EDITIONS = Editions("treasure_type_sk", "type_edition", tuple(TYPE_DOMAINS))
 TREASURE_TYPE_SUMMARY = TableSpec(
     "treasure_type_summary",
     "difficulty int, terrain int, type_count bigint, total_visibility double",
@@ -46,8 +52,10 @@ def hunt_days(sources: Sources) -> DataFrame:
 
 
 def treasure_types(spark: SparkSession, domains: Mapping[str, range] = TYPE_DOMAINS) -> DataFrame:
-    """Every treasure type with its key."""
-    return combinations(spark, domains, "treasure_type_sk")
+    """Every treasure type with its key, and the `type_edition` that stands for these domains."""
+    types = combinations(spark, domains, "treasure_type_sk")
+    values = {name: list(domain) for name, domain in domains.items()}
+    return types.withColumn("type_edition", F.xxhash64(F.lit(repr(values))))
 
 
 def treasure_shapes(sources: Sources) -> DataFrame:
@@ -101,6 +109,13 @@ def load_types(warehouse: Warehouse, domains: Mapping[str, range] | None = None)
     return types
 
 
+def replace_types(warehouse: Warehouse, types: DataFrame) -> None:
+    """Store another edition of the types, keeping the former one to re-key stored facts by."""
+    table, former = warehouse.table(DIM_TREASURE_TYPE), warehouse.table(FORMER_TYPES)
+    former.append(table.read().subtract(former.read()))
+    table.replace(types)
+
+
 def all_domains(overrides: Mapping[str, range] | None) -> dict[str, range]:
     """The four domains of a treasure type, the usual ones where none is given."""
     domains = {**TYPE_DOMAINS, **(overrides or {})}

@@ -6,15 +6,26 @@ answer straight from the operational tables, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import first_per_key, hex_ids
-from starloom.plans.hunts import build, dimensions, facts, reports, upkeep, users
+from starloom.operators.scd import current_rows
+from starloom.plans.hunts import (
+    build,
+    dependents,
+    dimensions,
+    erasure,
+    facts,
+    reports,
+    upkeep,
+    users,
+)
 from starloom.plans.hunts.facts import FactLookups
 from starloom.plans.hunts.parking import ParkingLoad
 from starloom.plans.hunts.rebuild import rebuild_star
@@ -68,6 +79,7 @@ def hunt_warehouse_rebuild(
 
     The star is built first if the warehouse has none. Its users and weather are kept, and former
     facts outside the new limits become rejects. Domains that are not given are the usual ones.
+    Facts that other loads appended to the warehouse get the new keys of their types.
     """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     reloaded = rebuild_star(sources, warehouse, first_day, last_day, domains, load_time)
@@ -115,7 +127,7 @@ def dim_treasure_type(
 
     `domains` gives a new warehouse other values than the usual ones, such as {"size": [1, 9]}.
     """
-    types = dimensions.load_types(Warehouse(spark, warehouse_dir), domains)
+    types = dimensions.load_types(Warehouse(spark, warehouse_dir), domains).drop("type_edition")
     treasures = dimensions.typed_treasures(Sources(spark, data_dir), types)
     counts = treasures.groupBy("treasure_type_sk").agg(F.count("*").alias("treasure_count"))
     return types.join(counts, "treasure_type_sk", "left").fillna({"treasure_count": 0})
@@ -137,14 +149,22 @@ def dim_user_initial(
 ) -> DataFrame:
     """Fill an empty user dimension from the earliest extract."""
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return hex_ids(users.load_users(sources, warehouse, initial_only=True))
+    versions = users.load_users(sources, warehouse, initial_only=True)
+    dependents.follow_users(warehouse)
+    return hex_ids(versions)
 
 
 def dim_user_scd2(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge all unseen extracts into the user dimension, versioning address and ownership."""
-    return hex_ids(users.load_users(Sources(spark, data_dir), Warehouse(spark, warehouse_dir)))
+    """Merge all unseen extracts into the user dimension, versioning address and ownership.
+
+    Extracts may be delivered in any order. Stored facts follow the versions that this changes.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    versions = users.load_users(Sources(spark, data_dir), warehouse)
+    dependents.follow_users(warehouse)
+    return hex_ids(versions)
 
 
 def dim_user_snapshot(
@@ -155,13 +175,45 @@ def dim_user_snapshot(
     return hex_ids(users.load_user_snapshots(sources, warehouse))
 
 
-def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's active version, flagged where its tier has fallen behind their finds."""
-    sources = Sources(spark, data_dir)
-    versions = users.user_versions(sources, "address", "experience_level")
+def latest_version(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each user's active version, flagged where its tier has fallen behind their finds.
+
+    With a `warehouse_dir` that holds the user dimension, only its active versions are read.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if warehouse.holds(users.DIM_USER):
+        versions = current_rows(warehouse.table(users.DIM_USER))
+    else:
+        versions = users.user_versions(sources, "address", "experience_level")
     return hex_ids(users.current_versions(versions, sources))
 
 
+def erase_users(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    user_ids: Collection[str] | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Erase users' names and addresses from all their versions, keeping every key and fact.
+
+    `user_ids` are in hex; by default everyone whom the latest extract lacks is erased. The star is
+    built first if the warehouse has none. Superseded folders of earlier runs are not removed but
+    listed in the table `erasure_leftovers`, and must be deleted to complete the erasure.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if user_ids is None:
+        chosen = erasure.departed_users(sources.read("user_table"))
+    else:
+        ids = pa.array(map(bytes.fromhex, user_ids), pa.binary())
+        chosen = spark.createDataFrame(pa.table({"user_id": ids}))
+    build.ensure_star(sources, warehouse, load_time)
+    erasure.erase(warehouse, chosen)
+    return hex_ids(erasure.versions_after_erasure(warehouse))
+
+
 @temporary_stages()
 def fact_treasure_found(
     spark: SparkSession,

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
-from starloom.operators.lookup import without_known
+from starloom.operators.membership import without_known
 from starloom.plans.hunts import dimensions
+from starloom.plans.hunts.dependents import FACT_BY_RUN, PARKED_FINDS, RETRIED
 from starloom.plans.hunts.facts import FactLookups
 from starloom.session import run_together
 from starloom.sources.inline import batch_labels
@@ -24,18 +25,6 @@ from starloom.sources.scratch import staged, temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
 KNOWN_USERS = TableSpec("known_users", "user_id binary, run_month date")
-# The date is the day key, since a counted one would move when the calendar is extended.
-FACT_BY_RUN = TableSpec(
-    "fact_by_run",
-    """log_id binary, user_id binary, treasure_type_sk bigint, date date, duration bigint,
-    seen_month date, first_reason string, loaded_month date""",
-    partition_by="loaded_month",
-)
-PARKED_FINDS = TableSpec(
-    "parked_finds",
-    """log_id binary, hunter_id binary, treasure_id binary, log_time timestamp_ntz,
-    session_start timestamp_ntz, seen_month date, first_reason string, reason string""",
-)
 
 
 class ParkingLoad:
@@ -54,6 +43,7 @@ class ParkingLoad:
         The last run is repeated for rows of months that are over, and if nothing is new at all,
         since a repaired treasure can also free a parked find.
         """
+        RETRIED.follow_rebuilds(sources, self.warehouse)
         logs = Intake(sources, "treasure_log", self.fact)
         extracts = Intake(sources, "user_table", self.users)
         done = [until.date()] if (until := self.parked.loaded_until()) else []
@@ -83,6 +73,9 @@ class ParkingLoad:
                 self.users.append(users.where(is_due))
             self._run(month, finds.where(is_due).drop("run_month"), waiting, treasures)
             waiting = self.parked.read()
+        if not self.fact.is_loaded():
+            dimensions.load_days(finds, self.warehouse)
+            self.fact.create()
         run_together(sources.spark, logs.finish, extracts.finish)
 
     def outcomes(self) -> DataFrame:

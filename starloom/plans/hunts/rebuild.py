@@ -1,8 +1,8 @@
 """Reloading a stored star within other limits: another calendar range and other treasure types.
 
 Both renumber their keys, so the fact is emptied before they are replaced and never refers to keys
-of the wrong meaning. A rebuild that was stopped is simply run again; until then reports may see no
-facts.
+of the wrong meaning. The facts that other loads have appended are re-keyed. A rebuild that was
+stopped is simply run again; until then reports may see no facts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import replace_calendar
 from starloom.plans.hunts import build, dimensions
+from starloom.plans.hunts.dependents import GROWING_FACTS
 from starloom.plans.hunts.facts import FACT_TREASURE_FOUND, FactLookups, load_facts
+from starloom.plans.hunts.upkeep import FACT_WEATHER
 from starloom.plans.hunts.users import DIM_USER
 from starloom.plans.weather.hours import WEATHER_HOURS
 from starloom.plans.weather.rain import rain_days
@@ -65,8 +67,13 @@ def rebuild_star(
         former.replace(fact.read())
     note(None)
     fact.truncate()
+    if warehouse.holds(FACT_WEATHER):
+        # It stood in for the fact only as long as the warehouse had no star.
+        warehouse.table(FACT_WEATHER).truncate()
     replace_calendar(warehouse.table(dimensions.DIM_DAY), first_day, last_day)
-    warehouse.replace(dimensions.DIM_TREASURE_TYPE, types)
+    dimensions.replace_types(warehouse, types)
+    for growing in GROWING_FACTS:
+        growing.follow_rebuilds(sources, warehouse)
     load_facts(sources.finds(), _stored_lookups(sources, warehouse), warehouse, load_time)
     build.check_keys(warehouse)
     note(newest_write())

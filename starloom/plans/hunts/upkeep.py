@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.operators.dimensions import with_day_key
-from starloom.operators.lookup import without_known
 from starloom.operators.measures import combine
+from starloom.operators.membership import without_known
 from starloom.operators.numbering import highest_key, number_rows
+from starloom.plans.hunts.dependents import APPENDED, FACT_BY_ARRIVAL
 from starloom.plans.hunts.facts import FACT_ORDER, FactLookups
 from starloom.plans.weather.rain import with_rain
 from starloom.sources.inline import batch_labels
@@ -23,13 +24,6 @@ from starloom.sources.operational import Sources, is_find
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import Table, TableSpec, Warehouse
 
-# The date stands in for its key, which moves when a late find lies before the calendar.
-FACT_BY_ARRIVAL = TableSpec(
-    "fact_by_arrival",
-    """treasure_found_id bigint, log_id binary, batch_month date, date date,
-    treasure_type_sk bigint, duration bigint""",
-    partition_by="batch_month",
-)
 DAILY_SUMMARY = TableSpec(
     "daily_summary",
     """date date, difficulty int, terrain int, found_count bigint, total_duration bigint,
@@ -40,8 +34,9 @@ SUMMARY_BY_BATCH = TableSpec("daily_summary_by_batch", DAILY_SUMMARY.schema, key
 FACT_WEATHER = TableSpec(
     "fact_weather",
     """log_id binary, day_sk bigint, treasure_type_sk bigint, rain_id bigint, duration bigint,
-    city_id binary, log_time timestamp_ntz""",
+    city_id binary, log_time timestamp_ntz, session_month date""",
     key=("log_id",),
+    partition_by="session_month",
 )
 RAIN_RESTATEMENTS = TableSpec(
     "rain_restatements", "log_id binary, old_rain_id bigint, new_rain_id bigint", key=("log_id",)
@@ -53,18 +48,16 @@ _SUMMARY_COMBINERS = {"found_count": F.sum, "total_duration": F.sum, "last_batch
 
 def append_new_facts(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Append the finds that the fact lacks, numbered on from its highest key; returns all facts."""
-    table, after = warehouse.table(FACT_BY_ARRIVAL), 0
+    APPENDED.follow_rebuilds(sources, warehouse)
+    table = warehouse.table(FACT_BY_ARRIVAL)
     intake = Intake(sources, "treasure_log", table)
     finds = intake.rows("log_id").where(is_find()).withColumn("batch_month", _batch())
     lookups = FactLookups.for_warehouse(sources, warehouse, finds)
-    if table.is_loaded():
-        stored = table.read()
-        same_months = stored.where(F.col("batch_month").isin(batch_labels(finds, "batch_month")))
-        finds = staged(without_known(finds, same_months, "log_id"))
-        after = highest_key(stored, "treasure_found_id")
+    if after := highest_key(table, "treasure_found_id"):
+        finds = staged(without_known(finds, table.read(table.partitions_of(finds)), "log_id"))
 
     resolved = lookups.resolve(finds).select(
-        *finds.columns, "date", "treasure_type_sk", "duration", "reason"
+        *finds.columns, "date", "treasure_type_sk", "type_edition", "duration", "reason"
     )
     # Rejected finds sort last, so that the facts' numbers have no gaps.
     order = [F.isnotnull("reason"), "batch_month", *FACT_ORDER]
@@ -72,8 +65,9 @@ def append_new_facts(sources: Sources, warehouse: Warehouse) -> DataFrame:
     facts = numbered.where("reason IS NULL")
     for month in batch_labels(facts, "batch_month"):
         table.append(facts.where(F.col("batch_month") == month))
+    table.create()
     intake.finish(numbered.where("reason IS NOT NULL"))
-    return with_day_key(table.read(), lookups.days)
+    return with_day_key(table.read().drop("type_edition"), lookups.days)
 
 
 def refresh_daily_summary(sources: Sources, warehouse: Warehouse) -> DataFrame:
@@ -126,8 +120,8 @@ def _totals_by_batch(facts: DataFrame) -> DataFrame:
 def restate_rain(facts: Table, rain: DataFrame, restatements: Table) -> None:
     """Correct the `rain_id` of the stored facts to the given `rain_days`, and record each change.
 
-    Only changed facts are written. The record comes first, so that after a stop in between the
-    same changes are found and recorded again rather than lost.
+    Only months with a change are rewritten. The record comes first, so that after a stop in between
+    the same changes are found and recorded again rather than lost.
     """
     stored = facts.read().withColumnRenamed("rain_id", "old_rain_id")
     changed = staged(with_rain(stored, rain, spread_by=["log_id"]).where("rain_id != old_rain_id"))

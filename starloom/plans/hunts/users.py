@@ -10,41 +10,45 @@ from pyspark.sql import functions as F
 
 from starloom.functions.labels import FIRST_TIER, experience_level, yes_no
 from starloom.functions.text import full_address
-from starloom.operators.loads import Backlog, Schedule, between_loads, load_times
+from starloom.operators.loads import Backlog, Schedule, load_times
 from starloom.operators.lookup import hot_keys, lookup
-from starloom.operators.rows import last_per_key, with_values
-from starloom.operators.scd import STORED_VERSION_SCHEMA, VERSION_COLUMNS, Scd2
+from starloom.operators.rows import last_per_key
+from starloom.operators.scd import VERSION_COLUMNS, Scd2
+from starloom.plans.hunts.tally import LogTally, logs_per_load
 from starloom.sources.operational import Sources
+from starloom.sources.scratch import temporary_stages
 from starloom.sources.warehouse import TableSpec, Warehouse
 
-DIM_USER = TableSpec(
-    "dim_user",
-    f"""user_sk bigint, user_id binary, first_name string, last_name string, address string,
-    experience_level string, is_dedicator string, {STORED_VERSION_SCHEMA}""",
-    key=("user_id", "scd_version"),
-)
 # A new name or tier alone opens no version; it is picked up with the next tracked change.
 USER_VERSIONING = Scd2("user_id", ("address", "is_dedicator"), "user_sk", "first_start")
 USER_ATTRIBUTES = {"first_name", "last_name", "address", "experience_level", "is_dedicator"}
+DIM_USER = USER_VERSIONING.table_spec(
+    "dim_user",
+    """user_sk bigint, user_id binary, first_name string, last_name string, address string,
+    experience_level string, is_dedicator string""",
+)
 
-DIM_USER_SNAPSHOT = TableSpec(
+SNAPSHOT_VERSIONING = Scd2("user_id", ("extracted_at",), first_start="first_start")
+DIM_USER_SNAPSHOT = SNAPSHOT_VERSIONING.table_spec(
     "dim_user_snapshot",
-    f"""user_id binary, first_name string, last_name string, number string, street string,
-    city string, country string, experience_level string, is_dedicator int,
-    {STORED_VERSION_SCHEMA}""",
-    key=("user_id", "scd_version"),
+    """user_id binary, first_name string, last_name string, number string, street string,
+    city string, country string, experience_level string, is_dedicator int""",
 )
-SNAPSHOT_VERSIONING = Scd2("user_id", ("extracted_at",), first_start="first_start")
+# Both dimensions ignore what extracts say about these users.
+ERASED_USERS = TableSpec("erased_users", "user_id binary")
 
 
-def with_home(users: DataFrame, sources: Sources) -> DataFrame:
-    """Add `city_name`, `country_code`, `country_name` and `address`; users without a city stay."""
+def with_home(users: DataFrame, sources: Sources, *, is_scan: bool = False) -> DataFrame:
+    """Add `city_name`, `country_code`, `country_name` and `address`; users without a city stay.
+
+    Crowded cities are found from the users themselves if they are a plain scan, else from all.
+    """
     countries = sources.read("country").select(
         F.col("code").alias("country_code"), F.col("name").alias("country_name")
     )
     cities = sources.read("city").select("city_id", "city_name", "country_code")
     places = lookup(cities, countries, "country_code", spread_by="city_id")
-    hot = hot_keys(sources.read("user_table"), "city_id", places)
+    hot = hot_keys(users if is_scan else sources.read("user_table"), "city_id", places)
     homes = lookup(users, places, "city_id", spread_by="user_id", hot=hot)
     address = full_address("number", "street", "city_name", "country_name")
     return homes.withColumn("address", address)
@@ -94,20 +98,8 @@ def profiles(sources: Sources, *, legacy: bool = False) -> DataFrame:
     )
 
 
-def _extracts_with_activity(
-    sources: Sources, logs: DataFrame, users: DataFrame, schedule: Schedule
-) -> DataFrame:
-    """Rows of user extracts, with their home and what the user had done by then.
-
-    Logs are first counted per user and period between loads, so even the busiest account brings
-    one row per load into the running totals `log_count` and `first_log`.
-    """
-    logs = schedule.with_next_load(logs, "log_time", "extracted_at", same_instant=False)
-    activity = (
-        with_values(logs, "hunter_id")
-        .groupBy(F.col("hunter_id").alias("user_id"), "extracted_at")
-        .agg(F.count("*").alias("log_count"), F.min("log_time").alias("first_log"))
-    )
+def _extracts_with_activity(sources: Sources, users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Rows of user extracts, with their home and the running totals of `logs_per_load`."""
     so_far = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("extracted_at"))
     running_totals = {
         "log_count": F.sum("log_count").over(so_far),
@@ -115,7 +107,7 @@ def _extracts_with_activity(
         "is_owner": F.max("owned_count").over(so_far).isNotNull(),
     }
     return (
-        with_home(users, sources)
+        with_home(users, sources, is_scan=True)
         .withColumn("is_user", F.lit(True))
         .unionByName(activity, allowMissingColumns=True)
         .unionByName(_owners(sources), allowMissingColumns=True)
@@ -124,11 +116,6 @@ def _extracts_with_activity(
     )
 
 
-def _activity_at(sources: Sources, logs: DataFrame, loads: Sequence[datetime]) -> DataFrame:
-    users = sources.read("user_table").where(between_loads(loads))
-    return _extracts_with_activity(sources, logs, users, Schedule(users, loads))
-
-
 def _dimension_extracts(extracts: DataFrame, first: Sequence[datetime]) -> DataFrame:
     """What each load would store for each user, given the extracts with their activity.
 
@@ -157,7 +144,7 @@ def user_versions(sources: Sources, *attributes: str) -> DataFrame:
     """
     users = sources.read("user_table")
     finds, loads = sources.finds().where(F.lit("experience_level" in attributes)), Schedule(users)
-    extracts = _extracts_with_activity(sources, finds, users, loads)
+    extracts = _extracts_with_activity(sources, users, logs_per_load(finds, loads))
     versions = USER_VERSIONING.versions(_dimension_extracts(extracts, loads.earliest[:1]))
     return versions.select("user_id", *attributes, *VERSION_COLUMNS)
 
@@ -168,24 +155,34 @@ def load_users(
     """Merge the rows that `dim_user` has not seen, or only the first extract; see `Scd2`."""
     table = warehouse.table(DIM_USER)
     backlog = Backlog(table, sources.read("user_table"))
-    first = backlog.loads[:1]
-    if table.loaded_until():
-        # The source may have let go of the extract that the dimension began with.
-        first = [min([*first, table.read().agg(F.min("opened_at")).first()[0]])]
     if initial_only:
-        backlog.pending = [load for load in backlog.pending if load in first]
+        backlog.pending = [load for load in backlog.pending if load == backlog.first]
 
     def extracts_of(loads: Sequence[datetime]) -> DataFrame:
-        return _dimension_extracts(_activity_at(sources, sources.finds(), loads), first)
+        users = backlog.rows_of(loads)
+        activity = logs_per_load(sources.finds(), Schedule(users, loads))
+        extracts = _extracts_with_activity(sources, users, activity)
+        return _dimension_extracts(extracts, [backlog.first])
 
-    return USER_VERSIONING.catch_up(table, backlog, extracts_of, stepwise=stepwise)
+    erased = _erased(warehouse)
+    return USER_VERSIONING.catch_up(table, backlog, extracts_of, stepwise=stepwise, frozen=erased)
 
 
+@temporary_stages()
 def load_user_snapshots(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Add a version for every unseen row of an extract; tiers count logs of any type."""
+    """Add a version for every unseen row of an extract; tiers count logs of any type.
+
+    A load reads its own extract, the active versions and the logs since the load before, and adds
+    the versions that it closes to the history as one more partition.
+    """
+    table = warehouse.table(DIM_USER_SNAPSHOT)
+    backlog = Backlog(table, sources.read("user_table"))
+    tally = LogTally(table, sources.read("treasure_log"))
 
     def extracts_of(loads: Sequence[datetime]) -> DataFrame:
-        return _activity_at(sources, sources.read("treasure_log"), loads).select(
+        users = backlog.rows_of(loads)
+        activity = tally.advance(Schedule(users, loads), loads)
+        return _extracts_with_activity(sources, users, activity).select(
             "user_id",
             "extracted_at",
             "first_name",
@@ -199,9 +196,11 @@ def load_user_snapshots(sources: Sources, warehouse: Warehouse) -> DataFrame:
             F.coalesce("first_log", "extracted_at").alias("first_start"),
         )
 
-    table = warehouse.table(DIM_USER_SNAPSHOT)
-    backlog = Backlog(table, sources.read("user_table"))
-    return SNAPSHOT_VERSIONING.catch_up(table, backlog, extracts_of)
+    return SNAPSHOT_VERSIONING.catch_up(table, backlog, extracts_of, frozen=_erased(warehouse))
+
+
+def _erased(warehouse: Warehouse) -> DataFrame | None:
+    return warehouse.read(ERASED_USERS) if warehouse.holds(ERASED_USERS) else None
 
 
 def current_versions(versions: DataFrame, sources: Sources) -> DataFrame:

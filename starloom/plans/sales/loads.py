@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import calendar, extend_calendar, with_day_key
-from starloom.operators.loads import Backlog, RowsPerLoad, Schedule, between_loads
-from starloom.operators.lookup import lookup, without_known
+from starloom.operators.loads import Backlog, RowsPerLoad, Schedule
+from starloom.operators.lookup import lookup
+from starloom.operators.membership import without_known
 from starloom.operators.rows import first_per_key
-from starloom.operators.scd import STORED_VERSION_SCHEMA, Scd2, valid_at
+from starloom.operators.scd import Scd2, valid_at
 from starloom.session import run_together
 from starloom.sources.inline import batch_labels
 from starloom.sources.intake import Intake, start_over
@@ -25,19 +25,20 @@ DIM_SALES_DAY = TableSpec(
     """date_sk bigint, date date, day_of_month int, month int, year int, day_of_week int,
     day_of_year int, weekday string, month_name string, quarter int""",
 )
-DIM_SALES_REP = TableSpec(
-    "dim_sales_rep",
-    f"""sales_rep_sk bigint, sales_rep_id bigint, name string, office string,
-    {STORED_VERSION_SCHEMA}""",
-    key=("sales_rep_id", "scd_version"),
-)
 REP_VERSIONING = Scd2("sales_rep_id", ("office",), "sales_rep_sk")
+DIM_SALES_REP = REP_VERSIONING.table_spec(
+    "dim_sales_rep", "sales_rep_sk bigint, sales_rep_id bigint, name string, office string"
+)
 
-# The date stands in for its key, which moves when an order is back-dated before the calendar.
+# The day key moves when an order is back-dated before the calendar, and a rep's version number when
+# rows of an extract come late. `stored_facts` therefore derives both.
 FACT_SALES = TableSpec(
     "fact_sales",
-    """sales_id bigint, date date, sales_rep_sk bigint, sales_rep_id bigint, scd_version int,
-    revenue_mv decimal(18,2), count_mv int, loaded_at timestamp_ntz""",
+    """sales_id bigint, date date, sales_rep_sk bigint, sales_rep_id bigint,
+    revenue_mv decimal(18,2), count_mv int, loaded_at timestamp_ntz, load_day date""",
+    key=("sales_id",),
+    partition_by="load_day",
+    sort_by="sales_id",
 )
 REJECTED_ORDERS = TableSpec(
     "rejected_orders",
@@ -58,13 +59,16 @@ def load_days(
 
 
 def load_reps(sources: Sources, warehouse: Warehouse, *, stepwise: bool = True) -> DataFrame:
-    """Merge the rows that the rep dimension has not seen; see `Scd2.catch_up`."""
-    table, extracts = warehouse.table(DIM_SALES_REP), sources.read("sales_rep")
+    """Merge the rows that the rep dimension has not seen; see `Scd2.catch_up`.
 
-    def extracts_of(loads: Sequence[datetime]) -> DataFrame:
-        return extracts.where(between_loads(loads))
-
-    return REP_VERSIONING.catch_up(table, Backlog(table, extracts), extracts_of, stepwise=stepwise)
+    If late rows show that another version was active at an order's run, its fact moves to that one.
+    """
+    table = warehouse.table(DIM_SALES_REP)
+    backlog = Backlog(table, sources.read("sales_rep"))
+    versions = REP_VERSIONING.catch_up(table, backlog, backlog.rows_of, stepwise=stepwise)
+    facts = {warehouse.table(FACT_SALES): "loaded_at"} if warehouse.holds(FACT_SALES) else {}
+    REP_VERSIONING.repoint(table, facts)
+    return versions
 
 
 def place_orders(orders: DataFrame, days: DataFrame, reps: DataFrame, runs: Schedule) -> DataFrame:
@@ -125,11 +129,17 @@ def load_star(
     placed = RowsPerLoad(place_orders(orders, days, reps, schedule), "loaded_at", runs)
     warehouse.table(REJECTED_ORDERS).replace(placed.of(None))
     as_facts = {"order_id": "sales_id", "order_date": "date", "amount": "revenue_mv"}
+    added = {"count_mv": F.lit(1), "load_day": F.to_date("loaded_at")}
     for run in placed.loads_with_rows():
-        facts.append(placed.of(run).withColumnsRenamed(as_facts).withColumn("count_mv", F.lit(1)))
+        facts.append(placed.of(run).withColumnsRenamed(as_facts).withColumns(added))
+    facts.create()
     intake.finish(orders.join(placed.rows.where("reason IS NULL"), "order_id", "left_anti"))
 
 
 def stored_facts(warehouse: Warehouse) -> DataFrame:
-    """The loaded orders with their `date_sk` in the stored calendar."""
-    return with_day_key(warehouse.table(FACT_SALES).read(), warehouse.read(DIM_SALES_DAY))
+    """The loaded orders with their `date_sk` and their rep's `scd_version` as stored now."""
+    facts = warehouse.read(FACT_SALES)
+    facts = REP_VERSIONING.with_version_numbers(facts, warehouse.table(DIM_SALES_REP))
+    rep, measures = ("sales_rep_sk", "sales_rep_id", "scd_version"), ("revenue_mv", "count_mv")
+    facts = facts.select("sales_id", "date", *rep, *measures, "loaded_at")
+    return with_day_key(facts, warehouse.read(DIM_SALES_DAY))

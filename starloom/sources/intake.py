@@ -17,6 +17,11 @@ def _files_read(target: Table) -> Table:
     return target.beside("files", "file string, size bigint, modified bigint")
 
 
+def waiting_rows(sources: Sources, name: str, target: Table) -> Table:
+    """Where the rows of a source table wait that a load of the target will try again."""
+    return target.beside("waiting", sources.read(name).schema.toDDL())
+
+
 def start_over(target: Table) -> None:
     """Empty an incrementally loaded table, so that its next load reads the whole source."""
     _files_read(target).truncate()
@@ -33,7 +38,7 @@ class Intake:
     def __init__(self, sources: Sources, name: str, target: Table):
         self.new = sources.read(name)
         self._record, self._unread = _files_read(target), sources.files(name)
-        self._set_aside = target.beside("waiting", self.new.schema.toDDL())
+        self._set_aside = waiting_rows(sources, name, target)
         self.is_whole, self.waiting = True, self.new.limit(0)
         if not self._record.is_loaded() or (read := self._record.read()).isEmpty():
             return

@@ -50,6 +50,8 @@ _KEY_NAMES = {
     "treasure_stages": {"stages_id": "stage_id"},
     "treasure_log": {"id": "log_id"},
 }
+# A stream of these may read rows again, so it also takes replaced and compacted landings.
+_REPEATS_ARE_HARMLESS = {"weather_response"}
 
 
 def is_find() -> Column:
@@ -112,16 +114,24 @@ class Sources:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, but as a stream that picks up delivered files and completed landings."""
+        self.check_streamable(name)
         # By default Spark ignores a file that is dated over a week before the newest one.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Compacting a landed table writes its rows once more, which only replies can bear.
-        landings = "write=*" if name == "weather_response" else "write=*_append_*"
-        pattern = f"{self.folder}/{{{name}.parquet,{name}/{landings}}}"
+        writes = ["*"] if name in _REPEATS_ARE_HARMLESS else ["000000001_replace_*", "*_append_*"]
+        landings = ",".join(f"{name}/write={write}" for write in writes)
+        pattern = f"{self.folder}/{{{name}.parquet,{landings}}}"
         rows = reader.option("recursiveFileLookup", "true").parquet(pattern)
         return rows.withColumnsRenamed(_KEY_NAMES.get(name, {}))
 
+    def check_streamable(self, name: str) -> None:
+        """Raise if a stream could miss landed rows of the table, or count some that are gone."""
+        if name not in _REPEATS_ARE_HARMLESS and not self.landed(name).has_only_grown():
+            raise ValueError(
+                f"a stream cannot follow {name}: landed rows were replaced or their appends removed"
+            )
+
     def _paths(self, name: str) -> list[str]:
         found = matching_paths(self.spark, f"{self.folder}/{name}{{,.parquet}}")
         delivered = [path for path in found if path.endswith(".parquet")]

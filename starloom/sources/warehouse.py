@@ -1,9 +1,10 @@
-"""Warehouse tables as Parquet folders that are only ever added to.
+"""Warehouse tables as plain Parquet folders that are swapped instead of overwritten.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a stop in between
 loses the table. Here each write goes to a new subfolder, which gets its name and counts only once
 Spark has put its `_SUCCESS` marker there. A stopped load thus leaves the previous state readable,
-and a stream that follows the folders never sees half a write.
+and a stream that follows the folders never sees half a write. A write adds rows, or takes the place
+of the whole table or of whole partitions, so reading is always a plain scan of some folders.
 
 A write may record a position: the time up to which its input was read, or the number of a stream
 batch. A write whose position the table has reached is skipped, which makes replays harmless.
@@ -14,24 +15,27 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources import files
-from starloom.sources.inline import inline_rows
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.footers import column_bounds
+from starloom.sources.inline import batch_labels, inline_rows
+from starloom.sources.scratch import scratch_folder, staged, temporary_stages
 
 log = logging.getLogger(__name__)
 
 Position = datetime | int
 
-# Reading has to apply all upserts since the last full write, so beyond this many they are merged.
-MAX_OPEN_UPSERTS = 16
+# A partition is named by its value as text, and by Spark's name for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
@@ -39,29 +43,36 @@ _MICROSECOND = timedelta(microseconds=1)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, the key that upserts match on, and its partitioning."""
+    """A table's name, its columns as DDL, the key that upserts match on, and its layout.
+
+    Files are sorted by the column `sort_by`, so that a filter on it can skip most of their pages.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
 
 
 class _Write(NamedTuple):
-    """A completed write. It stands in for all writes from the number `since` on."""
-
     number: int
     mode: str
     position: int | None
-    since: int
     folder: str
 
     @classmethod
     def of(cls, folder: str) -> _Write:
-        number, mode, position, _ = folder.rpartition("/write=")[2].split("_")
-        mode, _, merged_since = mode.partition("-")
-        since = 0 if mode == "replace" else int(merged_since or number)
-        return cls(int(number), mode, int(position) if position else None, since, folder)
+        number, mode, position, _ = _write_name(folder).split("_")
+        return cls(int(number), mode, int(position) if position else None, folder)
+
+
+def _write_name(folder: str) -> str:
+    return folder.rpartition("/write=")[2].partition("/")[0]
+
+
+def _partition_name(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
 
 
 def _as_number(position: Position) -> int:
@@ -69,44 +80,62 @@ def _as_number(position: Position) -> int:
 
 
 class Table:
-    """One stored table."""
+    """One stored table. `made` gathers the names of the writes that this run has made."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, made: set | None = None):
         self.spark, self.path, self.spec = spark, path, spec
-        self._schema = StructType.fromDDL(spec.schema)
-        self.columns = self._schema.names
-
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows as of now. Later writes do not disturb the returned frame.
-
-        `partitions` is a condition on the partition column, which must then be part of the key.
-        Files of other partitions are not opened.
-        """
-        writes, wanted = self._live_writes(), F.lit(True) if partitions is None else partitions
-        rows = self._scan([write for write in writes if write.mode != "upsert"]).where(wanted)
-        upserts = [write for write in writes if write.mode == "upsert"]
-        if not upserts:
-            return rows.select(*self.columns)
-        return self._with_changes(rows, self._newest(self._scan(upserts).where(wanted)))
+        self.schema = StructType.fromDDL(spec.schema)
+        self.columns = self.schema.names
+        self._made = set() if made is None else made
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, or those of some partitions. Later writes do not disturb them."""
+        if not (folders := self.folders(partitions)):
+            return inline_rows(self.spark, [], self.spec.schema)
+        reader = self.spark.read.schema(f"{self.spec.schema}, write string")
+        return reader.option("basePath", self.path).parquet(*folders).select(*self.columns)
+
+    def bounds(self, column: str, partitions: Collection[str] | None = None) -> tuple[Any, Any]:
+        """The least and greatest key or date in a column, from the footers of the files."""
+        if not (folders := self.folders(partitions)):
+            return None, None
+        in_files = StructType([f for f in self.schema if f.name != self.spec.partition_by])
+        return tuple(column_bounds(self.spark, folders, in_files, column).first())
 
     def is_loaded(self) -> bool:
         """Whether any write has completed."""
         return bool(self._writes())
 
+    def position(self) -> int | None:
+        """The last position that a write recorded, as a number."""
+        writes = self._writes()
+        return writes[-1].position if writes else None
+
     def has_reached(self, position: Position) -> bool:
         """Whether a completed write recorded this position or a later one."""
-        reached = self._position()
+        reached = self.position()
         return reached is not None and _as_number(position) <= reached
 
     def loaded_until(self) -> datetime | None:
         """The position of a table whose writes record times; None before the first."""
-        reached = self._position()
+        reached = self.position()
         return None if reached is None else _EPOCH + reached * _MICROSECOND
 
+    def has_only_grown(self) -> bool:
+        """Whether the first write and the appends since then are all there and hold all rows."""
+        writes = self._writes()
+        is_complete = not writes or writes[-1].number == len(writes)
+        return is_complete and all(write.mode in ("append", "compact") for write in writes[1:])
+
     def beside(self, suffix: str, schema: str) -> Table:
         """A table of bookkeeping that belongs to this one."""
         spec = TableSpec(f"{self.spec.name}_{suffix}", schema)
-        return Table(self.spark, f"{self.path}_{suffix}", spec)
+        return Table(self.spark, f"{self.path}_{suffix}", spec, self._made)
+
+    def create(self) -> None:
+        """Make a table that had nothing to load an empty one, which readers do not miss."""
+        if not self.is_loaded():
+            self.truncate()
 
     def fill_once(self, rows: DataFrame) -> None:
         """Store the rows unless the table already has some."""
@@ -115,121 +144,140 @@ class Table:
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         """Add the rows."""
-        self._write(self._conform(rows), "append", position)
+        self._write(rows, "append", position)
 
     def replace(self, rows: DataFrame, position: Position | None = None) -> None:
         """Swap all stored rows for these, which may be derived from the table itself."""
-        self._write(self._conform(rows), "replace", position)
+        self._write(rows, "replace", position)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], position: Position | None = None
+    ) -> None:
+        """Swap the named partitions, and any others that the rows fall in, for the rows."""
+        self._write(rows, "partitions", position, partitions)
 
+    @temporary_stages()
     def upsert(
         self, rows: DataFrame, position: Position | None = None, cleared: DataFrame | None = None
     ) -> None:
-        """Let the rows take the place of all stored rows that have one of their keys.
+        """Let the rows take the place of the stored rows that have one of their keys.
 
-        Keys in `cleared` lose their stored rows even if `rows` has none for them. Only the
-        changes are written. When `MAX_OPEN_UPSERTS` are open, the newest ones of similar size are
-        merged, and the full copy only once the changes have grown to about its size.
+        Keys in `cleared` lose their stored rows even if `rows` has none for them. The partitions
+        that the two fall in are rewritten and no others are read, so a row that moves to another
+        partition must be `cleared` from its old one.
         """
-        if not self.spec.key:
+        key, partition = self.spec.key, self.spec.partition_by
+        if not key:
             raise ValueError(f"{self.spec.name} has no key to upsert on")
-        writes = self._live_writes()
-        if not writes:
-            self.replace(rows, position)
-            return
-        changes = self._conform(rows).withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            markers = cleared.select(*self.spec.key, F.lit(True).alias("_cleared"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        if sum(write.mode == "upsert" for write in writes) < MAX_OPEN_UPSERTS:
-            self._write(changes, "upsert", position)
-        elif (merged := self._newest_of_similar_size(writes))[0].mode == "upsert":
-            # A name that sorts after those of all folders.
-            latest = changes.withColumn("write", F.lit("latest"))
-            changes = self._newest(self._scan(merged).unionByName(latest)).drop("write")
-            self._write(changes, f"upsert-{merged[0].since}", position)
+        rows, touched = self._conform(rows), ()
+        if self.is_loaded():
+            rows = staged(rows)
+            gone = rows.select(*{*key, partition} - {None})
+            if cleared is not None:
+                gone = gone.union(staged(cleared.select(*gone.columns)))
+            touched = self.partitions_of(gone) if partition else None
+            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in key]
+            kept = self.read(touched).alias("old").join(gone.alias("gone"), same_key, "left_anti")
+            rows = kept.union(rows)
+        if partition:
+            self.replace_partitions(rows.hint("rebalance", partition), touched, position)
         else:
-            self.replace(self._with_changes(self.read(), changes), position)
+            self.replace(rows, position)
 
     def truncate(self) -> None:
         """Empty the table, keeping its schema, and forget its position so that loads restart."""
         self._save(inline_rows(self.spark, [], self.spec.schema), "replace", None)
 
     def compact(self) -> None:
-        """Fold all appends and upserts into one plain copy."""
+        """Copy the rows of all current writes into one."""
         if len(self._live_writes()) > 1:
-            self.replace(self.read())
+            self._write(self.read(), "compact", None)
+
+    def partitions(self) -> set[str]:
+        """The partitions that the table has."""
+        return set(map(_partition_name, self._partition_folders()[0]))
 
-    def folders(self) -> list[str]:
-        """The writes that make up the current rows; plain Parquet unless there are open upserts."""
-        return [write.folder for write in self._live_writes()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows with the partition column fall in."""
+        name = F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return batch_labels(rows.select(name.alias("partition")), "partition")
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that make up the current rows, or those of some partitions."""
+        writes = self._live_writes()
+        if partitions is None and all(write.mode != "partitions" for write in writes):
+            return [write.folder for write in writes]
+        current, _ = self._partition_folders()
+        return [f for f in current if partitions is None or _partition_name(f) in partitions]
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and unfinished writes, for a retention job to remove while no load runs."""
+        """Superseded and unfinished folders, for a retention job to remove while no load runs."""
         written = files.matching_paths(self.spark, f"{self.path}/{{write,_unfinished}}=*")
-        return sorted(set(written) - set(self.folders()))
+        live = [write.folder for write in self._live_writes()]
+        current, superseded = self._partition_folders()
+        if self.spec.partition_by:
+            # The first write hides those before it, and the last has the position.
+            live = {*live[:1], *live[-1:], *(folder.rpartition("/")[0] for folder in current)}
+        inside = [folder for folder in superseded if folder.rpartition("/")[0] in live]
+        return sorted([*set(written).difference(live), *inside])
+
+    def remove_own_obsolete(self) -> None:
+        """Remove the superseded folders that this run made. Those of other runs are left alone."""
+        for folder in self.obsolete_folders():
+            if _write_name(folder) in self._made:
+                file_system, made_here = files.locate(self.spark, folder)
+                file_system.delete(made_here, True)
 
     def _writes(self) -> list[_Write]:
         markers = files.matching_paths(self.spark, f"{self.path}/write=*/_SUCCESS")
         return [_Write.of(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _live_writes(self) -> list[_Write]:
-        live = []
-        for write in reversed(self._writes()):
-            if not live or write.number < live[-1].since:
-                live.append(write)
-        return live[::-1]
-
-    def _newest_of_similar_size(self, writes: list[_Write]) -> list[_Write]:
-        """The last writes, back to one that is far larger than all after it, or to a full one."""
-        chosen, total = [], 0
-        for write in reversed(writes):
-            size = files.file_size(self.spark, write.folder)
-            if len(chosen) > 1 and size > 2 * total:
-                break
-            chosen, total = [write, *chosen], total + size
-            if write.mode != "upsert":
-                break
-        return chosen
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("write"))
-        aged = changes.withColumn("_age", F.rank().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
-    def _position(self) -> int | None:
         writes = self._writes()
-        return writes[-1].position if writes else None
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = f"{self.spec.schema}, _cleared boolean, write string"
-        if not writes:
-            return inline_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(write.folder for write in writes))
+        whole = [n for n, write in enumerate(writes) if write.mode in ("replace", "compact")]
+        return writes[max(whole, default=0) :]
+
+    def _partition_folders(self) -> tuple[list[str], list[str]]:
+        """The partition folders of the live writes: those that are current, and those replaced."""
+        current, superseded, replaced = [], [], set()
+        for write in reversed(self._live_writes() if self.spec.partition_by else []):
+            folders = files.matching_paths(self.spark, f"{write.folder}/*=*")
+            for folder in folders:
+                (superseded if _partition_name(folder) in replaced else current).append(folder)
+            if write.mode == "partitions":
+                replaced.update(map(_partition_name, folders))
+        return current, superseded
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self._schema)
+        return rows.select(*self.columns).to(self.schema)
 
-    def _with_changes(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.spec.key]
-        kept = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
-        added = changes.where("NOT _cleared")
-        return kept.select(*self.columns).union(added.select(*self.columns))
-
-    def _write(self, rows: DataFrame, mode: str, position: Position | None) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, position: Position | None, emptied: Collection[str] = ()
+    ) -> None:
         if position is None:
-            self._save(rows, mode, self._position())
+            self._save(self._conform(rows), mode, self.position(), emptied)
         elif not self.has_reached(position):
-            self._save(rows, mode, _as_number(position))
+            self._save(self._conform(rows), mode, _as_number(position), emptied)
         else:
             log.info("%s: already holds %s, nothing written", self.spec.name, position)
 
-    def _save(self, rows: DataFrame, mode: str, position: int | None) -> None:
+    def _save(
+        self, rows: DataFrame, mode: str, position: int | None, emptied: Collection[str] = ()
+    ) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:09d}_{mode}_{'' if position is None else position}_{uuid.uuid4().hex[:8]}"
+        unfinished, partition = f"{self.path}/_unfinished={name}", self.spec.partition_by
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [partition, self.spec.sort_by]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/_unfinished={name}", partitionBy=self.spec.partition_by)
-        files.rename(self.spark, f"{self.path}/_unfinished={name}", f"{self.path}/write={name}")
+        writer.parquet(unfinished, partitionBy=partition)
+        if emptied:
+            # A partition that is left without rows is replaced by an empty folder.
+            filled = map(_partition_name, files.matching_paths(self.spark, f"{unfinished}/*=*"))
+            for value in set(emptied).difference(filled):
+                files.make_folder(self.spark, f"{unfinished}/{partition}={quote(value, safe='')}")
+        files.rename(self.spark, unfinished, f"{self.path}/write={name}")
+        self._made.add(name)
         log.info("%s: committed write %d (%s)", self.spec.name, number, mode)
 
 
@@ -239,12 +287,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self._made: set[str] = set()
 
     def table(self, spec: TableSpec) -> Table:
-        """The table, created empty if it is absent."""
+        """The table, which reads as empty until it is loaded."""
         path = f"{self.root}/{spec.name}"
         files.make_folder(self.spark, path)
-        return Table(self.spark, path, spec)
+        return Table(self.spark, path, spec, self._made)
 
     def holds(self, spec: TableSpec) -> bool:
         """Whether the table has been loaded."""

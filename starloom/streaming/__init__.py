@@ -1,7 +1,7 @@
 """Loads that follow their source as files are delivered or landed.
 
-Logs can be weeks late and none may be dropped, so there are no watermarks. Totals per hunter are
-kept in Spark's state store. All other state is the stored table itself, partitioned by time or id
-so that a batch reads only the partitions that it touches. Each batch is written under its number,
-which makes a replay harmless.
+Logs can be weeks late and none may be dropped, so there are no watermarks. What has to be looked up
+by key, such as a hunter's totals or the row by which an order counts, is in Spark's state store.
+A batch only appends what it changed, under its number, which makes a replay harmless. Every few
+batches, and when the stream ends, the partitions that those changes touch are rewritten.
 """

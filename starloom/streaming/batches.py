@@ -1,18 +1,20 @@
-"""Running a stream batch by batch, and merging a batch's totals into a table."""
+"""Running a stream batch by batch, and refreshing a table from what the batches changed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.measures import Combiners, combine
-from starloom.sources.inline import batch_labels
+from starloom.operators.rows import last_per_key
 from starloom.sources.operational import Sources
-from starloom.sources.scratch import staged, temporary_stages
-from starloom.sources.warehouse import Table, TableSpec, Warehouse
+from starloom.sources.scratch import temporary_stages
+from starloom.sources.warehouse import TableSpec, Warehouse
+
+# Takes the changes of some batches, and the number of the last of them.
+Refresh = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -21,10 +23,31 @@ class Pace:
 
     By default it takes all files that are there and then stops. With an `interval` such as
     "1 minute" it runs until it is stopped. `files_per_batch` bounds the size of a batch.
+
+    Rewriting a partition costs the same for one change as for many, so tables that are not just
+    appended to are refreshed once in `batches_per_refresh` batches, and when the stream ends. By
+    default that is every batch if there is an interval, and else every sixteenth.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    batches_per_refresh: int | None = None
+
+    def refresh_period(self) -> int:
+        """The number of batches from one refresh to the next."""
+        return self.batches_per_refresh or (1 if self.interval else 16)
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What is noted `of` each batch until the next refresh, in rows of a `schema`.
+
+    If a row is the whole new state of its `state_key`, only the latest one of each key is used.
+    """
+
+    schema: str
+    of: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    state_key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -34,9 +57,11 @@ class Feed:
     sources: Sources
     warehouse: Warehouse
     pace: Pace = Pace()
+    _followed: set[str] = field(default_factory=set, init=False)
 
     def stream(self, source: str) -> DataFrame:
         """A source table as a stream."""
+        self._followed.add(source)
         return self.sources.stream(source, self.pace.files_per_batch)
 
     def run(
@@ -46,10 +71,17 @@ class Feed:
 
         Progress is kept per target. After a stop, the last batch may come a second time.
         """
+
+        @temporary_stages()
+        def check_and_apply(batch_rows: DataFrame, batch: int) -> None:
+            for source in self._followed:
+                self.sources.check_streamable(source)
+            apply(batch_rows, batch)
+
         interval = self.pace.interval
         query = (
             rows.writeStream.outputMode("update")
-            .foreachBatch(temporary_stages()(apply))
+            .foreachBatch(check_and_apply)
             .option("checkpointLocation", self.warehouse.stream_checkpoint(target.name))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -59,37 +91,40 @@ class Feed:
         finally:
             query.stop()
 
-    def keep_totals(self, totals: DataFrame, target: TableSpec) -> DataFrame:
-        """Keep a table equal to a streaming aggregate over its key, and return its rows.
+    def keep(
+        self, rows: DataFrame, target: TableSpec, changes: Changes, refresh: Refresh
+    ) -> DataFrame:
+        """Keep a table current with a stream, and return its rows.
 
-        The running totals are in Spark's state store. A batch writes the keys that it changed,
-        and does not read the table.
+        A batch appends its changes to a table beside the target, and reads neither. `refresh` must
+        end by writing the target under the number that it is given. The first batch finds nothing
+        stored, so it goes there at once.
         """
         table = self.warehouse.table(target)
-
-        def apply(changed: DataFrame, batch: int) -> None:
-            if table.has_reached(batch):
+        noted = table.beside("changes", f"{changes.schema}, batch bigint")
+
+        @temporary_stages()
+        def refresh_after(batches: int) -> None:
+            done, last = table.position(), noted.position()
+            if last is None or last - done < batches:
+                return
+            pending = noted.read().where(F.col("batch") > done)
+            if changes.state_key:
+                pending = last_per_key(pending, [changes.state_key], "batch")
+            refresh(pending.drop("batch"), last)
+            noted.truncate()
+            noted.remove_own_obsolete()
+
+        def apply(batch_rows: DataFrame, batch: int) -> None:
+            if table.has_reached(batch) or noted.has_reached(batch):
                 # The state store completes a replayed batch only if that is computed.
-                changed.write.format("noop").mode("append").save()
+                batch_rows.write.format("noop").mode("append").save()
+            elif table.position() is None:
+                refresh(changes.of(batch_rows), batch)
             else:
-                table.upsert(changed, batch)
-
-        self.run(totals, target, apply)
-        return table.read()
-
+                noted.append(changes.of(batch_rows).withColumn("batch", F.lit(batch)), batch)
+            refresh_after(self.pace.refresh_period())
 
-def touched_partitions(table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows of just those partitions that the given rows fall in."""
-    if not table.is_loaded():
+        self.run(rows, target, apply)
+        refresh_after(1)
         return table.read()
-    partition = table.spec.partition_by
-    return table.read(F.col(partition).isin(batch_labels(rows, partition)))
-
-
-def with_stored_totals(table: Table, additions: DataFrame, combiners: Combiners) -> DataFrame:
-    """The new totals of the keys in `additions`, which has one row per key of the table."""
-    if not table.is_loaded():
-        return additions
-    key, additions = list(table.spec.key), staged(additions)
-    touched = touched_partitions(table, additions).join(additions, key, "left_semi")
-    return combine(touched.select(*additions.columns).union(additions), key, combiners)

@@ -5,40 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import hour_number, hour_start, month_start
+from starloom.functions.dates import hour_number, hour_start, week_start
 from starloom.functions.labels import experience_level
 from starloom.operators.dimensions import with_day_key
-from starloom.operators.lookup import without_known
 from starloom.operators.measures import combine
+from starloom.operators.membership import without_known
 from starloom.operators.rows import with_values
+from starloom.plans.hunts.dependents import LIVE_FACTS, LIVE_REJECTED_FINDS, STREAMED
 from starloom.plans.hunts.facts import FactLookups
+from starloom.plans.hunts.users import DIM_USER, USER_VERSIONING
 from starloom.plans.logs import with_treasure
 from starloom.sources.operational import Sources, is_find
 from starloom.sources.scratch import staged
-from starloom.sources.warehouse import TableSpec
-from starloom.streaming.batches import Feed, with_stored_totals
+from starloom.sources.warehouse import NULL_PARTITION, TableSpec
+from starloom.streaming.batches import Changes, Feed
 
 # A log is late if it arrives more than this long after the hunt.
 LATE_AFTER_HOURS = 1
 # A longer pause than this ends an outing.
 OUTING_GAP_HOURS = 2
+# An outing of up to this length is stored under the week of its start, and a longer one under none.
+USUAL_OUTING_HOURS = 24
 
-LIVE_FACTS = TableSpec(
-    "live_fact_treasure_found",
-    """log_id binary, user_sk bigint, scd_version int, treasure_type_sk bigint, date date,
-    rain_id bigint, duration bigint""",
-)
-LIVE_REJECTED_FINDS = TableSpec(
-    "live_rejected_finds",
-    """log_id binary, hunter_id binary, treasure_id binary, log_time timestamp_ntz,
-    session_start timestamp_ntz, reason string""",
-)
 CITY_ACTIVITY = TableSpec(
     "live_city_activity",
     """city_id binary, hour_start timestamp_ntz, log_count bigint, found_count bigint,
-    late_count bigint, month date""",
-    key=("month", "city_id", "hour_start"),
-    partition_by="month",
+    late_count bigint, week date""",
+    key=("week", "city_id", "hour_start"),
+    partition_by="week",
 )
 HUNTER_TIERS = TableSpec(
     "live_hunter_tiers",
@@ -46,12 +40,13 @@ HUNTER_TIERS = TableSpec(
     experience_level string""",
     key=("hunter_id",),
 )
+_STRETCH = """hunter_id binary, first_log timestamp_ntz, last_log timestamp_ntz, log_count bigint,
+    found_count bigint"""
 HUNT_OUTINGS = TableSpec(
     "live_hunt_outings",
-    """hunter_id binary, first_log timestamp_ntz, last_log timestamp_ntz, log_count bigint,
-    found_count bigint, last_month date""",
-    key=("last_month", "hunter_id", "first_log"),
-    partition_by="last_month",
+    f"{_STRETCH}, week date",
+    key=("hunter_id", "first_log"),
+    partition_by="week",
 )
 
 _ACTIVITY_TOTALS = {"log_count": F.sum, "found_count": F.sum, "late_count": F.sum}
@@ -63,6 +58,7 @@ def follow_facts(feed: Feed, lookups: FactLookups) -> DataFrame:
 
     Finds that earlier runs rejected are first tried again, since the dimensions may have grown.
     """
+    STREAMED.follow_rebuilds(feed.sources, feed.warehouse)
     facts, rejects = feed.warehouse.table(LIVE_FACTS), feed.warehouse.table(LIVE_REJECTED_FINDS)
 
     def resolve(finds: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,19 +82,26 @@ def follow_facts(feed: Feed, lookups: FactLookups) -> DataFrame:
             facts.append(without_known(revived, facts.read(), "log_id"))
         rejects.replace(still_rejected)
     feed.run(feed.stream("treasure_log"), LIVE_FACTS, apply)
+    facts.create()
     reasons = rejects.read().select("log_id", "reason")
-    return with_day_key(facts.read(), lookups.days).unionByName(reasons, allowMissingColumns=True)
+    stored = USER_VERSIONING.with_version_numbers(facts.read(), feed.warehouse.table(DIM_USER))
+    keys = "scd_version", "treasure_type_sk", "date", "rain_id"
+    keyed = with_day_key(stored.select("log_id", *keys, "duration"), lookups.days)
+    return keyed.unionByName(reasons, allowMissingColumns=True)
 
 
 def follow_city_activity(feed: Feed) -> DataFrame:
-    """Keep the counts of logs, finds and late logs per city and clock hour."""
+    """Keep the counts of logs, finds and late logs per city and clock hour.
+
+    Counts add up, so a batch needs no state: it notes its own, and a refresh adds them.
+    """
     table = feed.warehouse.table(CITY_ACTIVITY)
 
-    def apply(logs: DataFrame, batch: int) -> None:
+    def counts_of(logs: DataFrame) -> DataFrame:
         as_of_now = Sources(feed.sources.spark, feed.sources.folder)
         logs = with_treasure(with_values(logs, "log_time"), as_of_now, "city_id")
-        due = F.col("log_time") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-        counts = (
+        due = F.col("log_time") + _hours(LATE_AFTER_HOURS)
+        return (
             with_values(logs, "city_id")
             .groupBy("city_id", hour_start("log_time").alias("hour_start"))
             .agg(
@@ -106,12 +109,16 @@ def follow_city_activity(feed: Feed) -> DataFrame:
                 F.count_if(is_find()).alias("found_count"),
                 F.count_if(F.col("received_at") > due).alias("late_count"),
             )
-            .withColumn("month", month_start("hour_start"))
+            .withColumn("week", week_start("hour_start"))
         )
-        table.upsert(with_stored_totals(table, counts, _ACTIVITY_TOTALS), batch)
 
-    feed.run(feed.stream("treasure_log"), CITY_ACTIVITY, apply)
-    return table.read().drop("month")
+    def refresh(counts: DataFrame, batch: int) -> None:
+        weeks = table.partitions_of(counts) if table.is_loaded() else []
+        totals = combine(table.read(weeks).unionByName(counts), table.spec.key, _ACTIVITY_TOTALS)
+        table.replace_partitions(totals.hint("rebalance", "week"), weeks, batch)
+
+    changes = Changes(CITY_ACTIVITY.schema, counts_of)
+    return feed.keep(feed.stream("treasure_log"), CITY_ACTIVITY, changes, refresh).drop("week")
 
 
 def follow_hunter_tiers(feed: Feed) -> DataFrame:
@@ -127,29 +134,30 @@ def follow_hunter_tiers(feed: Feed) -> DataFrame:
         )
         .withColumn("experience_level", experience_level(F.col("found_count")))
     )
-    return feed.keep_totals(totals, HUNTER_TIERS)
+    changes = Changes(HUNTER_TIERS.schema, state_key="hunter_id")
+    return feed.keep(totals, HUNTER_TIERS, changes, feed.warehouse.table(HUNTER_TIERS).upsert)
 
 
 def follow_outings(feed: Feed) -> DataFrame:
     """Keep each hunter's outings; a late log may extend a stored one or bridge two.
 
-    Outings lie in the month of their last log, and months before a batch's logs are not read.
+    A refresh reads the weeks in which an outing near the new logs can have begun, and the few
+    outings of unusual length.
     """
     table = feed.warehouse.table(HUNT_OUTINGS)
 
-    def apply(logs: DataFrame, batch: int) -> None:
-        stretches = _stretches(logs)
+    def refresh(stretches: DataFrame, batch: int) -> None:
         if not table.is_loaded():
-            table.replace(_outings(stretches), batch)
+            table.upsert(_outings(stretches), batch)
             return
-        stretches = staged(stretches)
-        since = stretches.agg(month_start(F.min("first_log") - _gap())).first()[0]
-        touched = staged(_outings_near(table.read(F.col("last_month") >= since), stretches))
-        joined = _outings(touched.drop("last_month").unionByName(stretches))
-        table.upsert(joined, batch, cleared=touched)
+        earliest = F.col("first_log") - _gap() - _hours(USUAL_OUTING_HOURS)
+        around = F.array(week_start(earliest), week_start(F.col("last_log") + _gap()))
+        weeks = table.partitions_of(stretches.select(F.explode(around).alias("week")))
+        touched = staged(_outings_near(table.read([*weeks, NULL_PARTITION]), stretches))
+        table.upsert(_outings(touched.drop("week").unionByName(stretches)), batch, cleared=touched)
 
-    feed.run(feed.stream("treasure_log"), HUNT_OUTINGS, apply)
-    return table.read().drop("last_month")
+    changes = Changes(_STRETCH, _stretches)
+    return feed.keep(feed.stream("treasure_log"), HUNT_OUTINGS, changes, refresh).drop("week")
 
 
 def _stretches(logs: DataFrame) -> DataFrame:
@@ -177,8 +185,9 @@ def _outings(stretches: DataFrame) -> DataFrame:
     busy_until = F.max("last_log").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     numbered = stretches.withColumn("after_pause", F.col("first_log") > busy_until + _gap())
     numbered = numbered.withColumn("outing", F.count_if("after_pause").over(in_time))
+    is_usual = F.col("last_log") <= F.col("first_log") + _hours(USUAL_OUTING_HOURS)
     outings = combine(numbered, ["hunter_id", "outing"], _OUTING_TOTALS)
-    return outings.withColumn("last_month", month_start("last_log"))
+    return outings.withColumn("week", F.when(is_usual, week_start("first_log")))
 
 
 def _outings_near(outings: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -190,4 +199,8 @@ def _outings_near(outings: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _gap() -> Column:
-    return F.make_dt_interval(hours=F.lit(OUTING_GAP_HOURS))
+    return _hours(OUTING_GAP_HOURS)
+
+
+def _hours(count: int) -> Column:
+    return F.make_dt_interval(hours=F.lit(count))

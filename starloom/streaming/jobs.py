@@ -24,7 +24,7 @@ def stream_fact_treasure_found(
     """Load finds as they arrive, against the dimensions as stored when the stream starts."""
     feed = _feed(spark, data_dir, warehouse_dir, pace)
     lookups = load_dimensions(feed.sources, feed.warehouse)
-    return hex_ids(hunts.follow_facts(feed, lookups).drop("user_sk"))
+    return hex_ids(hunts.follow_facts(feed, lookups))
 
 
 def stream_city_activity(

@@ -2,113 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import local_time, month_start
-from starloom.operators.rows import first_per_key, with_values
+from starloom.functions.dates import week_start
+from starloom.operators.rows import with_values
 from starloom.operators.scd import VERSION_SCHEMA
 from starloom.plans.sales.loads import REP_VERSIONING
 from starloom.plans.sales.reports import money_total
-from starloom.sources.operational import SCHEMAS
 from starloom.sources.scratch import staged
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.batches import Feed, touched_partitions, with_stored_totals
+from starloom.streaming.batches import Changes, Feed
 
-# Ids are handed out in order, so a batch's ids lie close together. State is partitioned by ranges
-# of so many ids, and ranges share a partition only beyond this many.
-REPS_PER_RANGE, ORDERS_PER_RANGE = 1 << 12, 1 << 16
-MAX_ID_PARTITIONS = 1024
+# Reps are partitioned by ranges of so many ids, and ranges share a partition only beyond this many.
+REPS_PER_RANGE, MAX_ID_PARTITIONS = 1 << 12, 1024
 
-REP_EXTRACT_ROWS = TableSpec(
-    "live_sales_rep_rows", f"{SCHEMAS['sales_rep']}, day date", partition_by="day"
-)
 LIVE_REPS = TableSpec(
     "live_dim_sales_rep",
     f"sales_rep_id bigint, name string, office string, {VERSION_SCHEMA}, id_range bigint",
-    key=("id_range", "sales_rep_id"),
+    key=("sales_rep_id",),
     partition_by="id_range",
 )
 COUNTED_ORDERS = TableSpec(
     "live_counted_orders",
-    """order_id bigint, order_date date, sales_rep_id bigint, amount decimal(18,2),
-    entered_at timestamp_ntz, id_range bigint""",
-    key=("id_range", "order_id"),
-    partition_by="id_range",
+    "order_id bigint, order_date date, sales_rep_id bigint, amount decimal(18,2), week date",
+    key=("order_id",),
+    partition_by="week",
 )
 DAILY_REVENUE = TableSpec(
     "live_daily_revenue",
-    "order_date date, sales_rep_id bigint, order_count bigint, revenue decimal(28,2), month date",
-    key=("month", "order_date", "sales_rep_id"),
-    partition_by="month",
+    "order_date date, sales_rep_id bigint, order_count bigint, revenue decimal(28,2), week date",
+    key=("week", "order_date", "sales_rep_id"),
+    partition_by="week",
 )
 
-_REVENUE_TOTALS = {"order_count": F.sum, "revenue": F.sum}
+_REP_HISTORIES = Changes(
+    """sales_rep_id bigint,
+    history array<struct<extracted_at: timestamp_ntz, name: string, office: string>>""",
+    state_key="sales_rep_id",
+)
+_RECOUNTED_ORDERS = Changes(f"{COUNTED_ORDERS.schema}, weeks array<date>", state_key="order_id")
 
 
 def follow_reps(feed: Feed) -> DataFrame:
     """Keep the versions of each rep.
 
     Files do not always arrive in the order of their extracts, and a late row can split a version.
-    So the rows are kept, and a batch redoes its reps' versions from its earliest extract on.
+    So the state store has each rep's rows, one per extract, and their versions are redone from it.
     """
-    seen, versions = feed.warehouse.table(REP_EXTRACT_ROWS), feed.warehouse.table(LIVE_REPS)
+    table = feed.warehouse.table(LIVE_REPS)
+    history = F.collect_set(F.struct("extracted_at", "name", "office")).alias("history")
+    id_range = F.pmod(F.expr(f"sales_rep_id div {REPS_PER_RANGE}"), F.lit(MAX_ID_PARTITIONS))
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        seen.append(rows.withColumn("day", F.to_date("extracted_at")), batch)
-        if versions.is_loaded() and (earliest := rows.agg(F.min("extracted_at")).first()[0]):
-            is_redone = F.col("extracted_at") >= local_time(earliest)
-            stored = touched_partitions(versions, rows.withColumns(in_range))
-            settled = stored.withColumnRenamed("scd_start", "extracted_at").where(~is_redone)
-            redone = seen.read(F.col("day") >= earliest.date()).where(is_redone)
-            history = settled.select(*rows.columns).union(redone.select(*rows.columns))
-            rows = history.join(rows, "sales_rep_id", "left_semi")
-        versions.upsert(REP_VERSIONING.versions(rows).withColumns(in_range), batch)
+    def refresh(reps: DataFrame, batch: int) -> None:
+        versions = REP_VERSIONING.versions(reps.select("sales_rep_id", F.inline("history")))
+        table.upsert(versions.withColumn("id_range", id_range), batch)
 
-    in_range = _id_range("sales_rep_id", REPS_PER_RANGE)
-    feed.run(feed.stream("sales_rep"), LIVE_REPS, apply)
-    return versions.read().drop("id_range")
+    histories = feed.stream("sales_rep").groupBy("sales_rep_id").agg(history)
+    return feed.keep(histories, LIVE_REPS, _REP_HISTORIES, refresh).drop("id_range")
 
 
 def follow_daily_revenue(feed: Feed) -> DataFrame:
     """Keep orders and revenue per day and rep, counting each order by its first entered row.
 
-    A second table remembers that row, so that it can be taken out again if an earlier one turns
-    up. It is written last: a batch that is replayed after a stop then finds the same changes.
+    The state store has that row of each order, and the weeks of all its rows. Copies and later
+    corrections end there. A row that is its order's first so far takes the order out of whichever
+    of those weeks it was counted in, and the weeks are summed again.
     """
     counted, totals = feed.warehouse.table(COUNTED_ORDERS), feed.warehouse.table(DAILY_REVENUE)
-
-    def apply(orders: DataFrame, batch: int) -> None:
-        orders = orders.withColumns(_id_range("order_id", ORDERS_PER_RANGE))
-        orders = with_values(orders, "order_date", "sales_rep_id").select(*counted.columns)
-        known = touched_partitions(counted, orders)
-        changes = staged(
-            first_per_key(orders, ["order_id"], "entered_at")
-            .join(known.select("order_id", F.struct("*").alias("old")), "order_id", "left")
-            .where("old IS NULL OR entered_at < old.entered_at")
-        )
-        new = with_stored_totals(totals, _revenue_differences(changes), _REVENUE_TOTALS)
-        totals.upsert(new.where("order_count > 0"), batch, cleared=new.where("order_count = 0"))
-        counted.upsert(changes, batch)
-
-    feed.run(feed.stream("sales_order"), DAILY_REVENUE, apply)
-    return totals.read().drop("month")
-
-
-def _id_range(column: str, width: int) -> dict[str, Column]:
-    return {"id_range": F.pmod(F.expr(f"{column} div {width}"), F.lit(MAX_ID_PARTITIONS))}
-
-
-def _revenue_differences(changes: DataFrame) -> DataFrame:
-    """What the changed orders add to the totals, less what their `old` rows had added."""
-    added = changes.drop("old").withColumn("sign", F.lit(1))
-    removed = changes.where("old IS NOT NULL").select("old.*").withColumn("sign", F.lit(-1))
-    return (
-        added.unionByName(removed)
-        .withColumn("month", month_start("order_date"))
-        .groupBy(*DAILY_REVENUE.key)
-        .agg(
-            F.sum("sign").alias("order_count"),
-            money_total(F.col("sign") * F.col("amount")).alias("revenue"),
-        )
+    # Within a stream this is the time of the batch, also when that is replayed.
+    this_batch = F.current_timestamp()
+    row = F.struct("entered_at", "seen_at", *counted.columns)
+    firsts = (
+        with_values(feed.stream("sales_order"), "order_date", "sales_rep_id")
+        .withColumns({"week": week_start("order_date"), "seen_at": this_batch})
+        .groupBy("order_id")
+        .agg(F.min(row).alias("first"), F.collect_set("week").alias("weeks"))
+        .where(F.col("first.seen_at") == this_batch)
+        .select(*(f"first.{name}" for name in counted.columns), "weeks")
     )
+
+    def refresh(orders: DataFrame, batch: int) -> None:
+        orders = staged(orders)
+        places = orders.select("order_id", F.explode("weeks").alias("week"))
+        counted.upsert(orders, cleared=places)
+        weeks = totals.partitions_of(places)
+        sums = counted.read(weeks).groupBy(*DAILY_REVENUE.key)
+        sums = sums.agg(F.count("*").alias("order_count"), money_total("amount").alias("revenue"))
+        totals.replace_partitions(sums.hint("rebalance", "week"), weeks, batch)
+
+    return feed.keep(firsts, DAILY_REVENUE, _RECOUNTED_ORDERS, refresh).drop("week")

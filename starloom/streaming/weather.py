@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from starloom.functions.labels import NO_RAIN, RAIN, UNKNOWN_WEATHER
 from starloom.operators.rows import last_per_key
 from starloom.plans.weather.hours import REQUEST_KEY, WEATHER_HOURS, hourly_rows
+from starloom.sources.operational import SCHEMAS
 from starloom.sources.warehouse import TableSpec
-from starloom.streaming.batches import Feed, touched_partitions
+from starloom.streaming.batches import Changes, Feed
 
-LIVE_HOURS = replace(WEATHER_HOURS, name="live_weather_hours")
+LIVE_HOURS = replace(WEATHER_HOURS, name="live_weather_hours", partition_by="start_date")
 APPLIED_REPLIES = TableSpec(
     "live_weather_replies",
     "city_id binary, start_date date, fetched_at timestamp_ntz",
@@ -27,7 +28,7 @@ _ROW_COUNTS = {"rain_rows": RAIN, "dry_rows": NO_RAIN, "unknown_rows": UNKNOWN_W
 def follow_weather(feed: Feed) -> DataFrame:
     """Let each newer reply replace all stored hours of its request; returns counts per request.
 
-    The replies' times are recorded last, so a batch that is replayed picks the same replies.
+    The replies' times are recorded last, so a refresh that is repeated picks the same replies.
     """
     hours, applied = feed.warehouse.table(LIVE_HOURS), feed.warehouse.table(APPLIED_REPLIES)
     key = list(REQUEST_KEY)
@@ -39,13 +40,14 @@ def follow_weather(feed: Feed) -> DataFrame:
             .where("applied_at IS NULL OR fetched_at > applied_at")
         )
 
-    def apply(replies: DataFrame, batch: int) -> None:
-        known = touched_partitions(applied, replies)
+    def refresh(replies: DataFrame, batch: int) -> None:
+        known = applied.read(applied.partitions_of(replies) if applied.is_loaded() else [])
         requests = newer(replies.select(*applied.columns), known)
-        hours.upsert(hourly_rows(newer(replies, known)), batch, cleared=requests)
+        hours.upsert(hourly_rows(newer(replies, known)), cleared=requests)
         applied.upsert(requests, batch)
 
-    feed.run(feed.stream("weather_response"), LIVE_HOURS, apply)
+    changes = Changes(SCHEMAS["weather_response"])
+    requests = feed.keep(feed.stream("weather_response"), APPLIED_REPLIES, changes, refresh)
     label = F.col("weather_type")
     counts = [F.count_if(label == counted).alias(name) for name, counted in _ROW_COUNTS.items()]
-    return applied.read().join(hours.read().groupBy(key).agg(*counts), key, "left").fillna(0)
+    return requests.join(hours.read().groupBy(key).agg(*counts), key, "left").fillna(0)

@@ -5,7 +5,10 @@ import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -116,8 +119,8 @@ def planned_as_if_large(spark):
 
 
 @contextmanager
-def make_unreadable(folder):
-    """Blank the Parquet files under a folder for a while, to prove that nothing reads them.
+def make_unreadable(*folders):
+    """Blank the Parquet files under some folders for a while, to prove that nothing reads them.
 
     Their sizes and dates stay, so they still look the same in a listing.
     """
@@ -127,8 +130,9 @@ def make_unreadable(folder):
         path.write_bytes(content)
         os.utime(path, ns=(dates.st_atime_ns, dates.st_mtime_ns))
 
-    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet")}
-    assert contents
+    paths = [list(folder.rglob("*.parquet")) for folder in folders]
+    assert paths and all(paths)
+    contents = {path: path.read_bytes() for path in chain(*paths)}
     for path, content in contents.items():
         overwrite(path, bytes(len(content)))
     yield
@@ -137,7 +141,25 @@ def make_unreadable(folder):
 
 
 @contextmanager
-def stopped_after(table_name, commits=1):
+def measured(spark):
+    """Yields an object that afterwards says how much the jobs in this block read and shuffled."""
+    context, group, cost = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield cost
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = list(map(jvm_context.statusStore().lastStageAttempt, numbers))
+    cost.rows_read = sum(stage.inputRecords() for stage in stages)
+    cost.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    cost.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert stages
+
+
+@contextmanager
+def stopped_after(table_name, commits=1, error=InterruptedError):
     """The job in this block must die right after so many commits to the named table."""
     save, seen = Table._save, []
 
@@ -148,7 +170,7 @@ def stopped_after(table_name, commits=1):
             if len(seen) == commits:
                 raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped by the test"):
         patch.setattr(Table, "_save", save_and_maybe_stop)
         yield
 

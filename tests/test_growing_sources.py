@@ -1,7 +1,6 @@
 """Hand-worked rows for the loads, with sources that grow or are repaired between two runs."""
 
-from datetime import date, datetime, timedelta
-from decimal import Decimal
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +16,20 @@ from starloom.plans.sales.loads import REJECTED_ORDERS
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs as streams
 from tests.odd_tables import city_element
+from tests.small_star import (
+    ADA,
+    BO,
+    CY,
+    HARD,
+    LONG,
+    find,
+    jan,
+    log_id,
+    order,
+    rep,
+    user,
+    write_hunts,
+)
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -26,50 +39,10 @@ from tests.support import (
     write_tables,
 )
 
-ADA, BO, CY = uid(1), uid(2), uid(3)
-EASY, HARD, LONG = uid(11), uid(12), uid(13)
-
-
-def jan(day, hour=0):
-    return datetime(2024, 1, day, hour)
-
-
-def find(number, day, hunter=ADA, treasure=EASY, received=jan(20)):
-    """A hunt of one minute that ends at noon."""
-    times = {"log_time": jan(day, 12), "session_start": jan(day, 12) - timedelta(minutes=1)}
-    ids = {"id": uid(number), "hunter_id": hunter, "treasure_id": treasure}
-    return {**ids, **times, "log_type": 2, "received_at": received}
-
-
-def user(user_id, day, street="Elm"):
-    return {"id": user_id, "street": street, "extracted_at": jan(day)}
-
-
-def rep(rep_id, day, office):
-    return {"sales_rep_id": rep_id, "office": office, "extracted_at": jan(day)}
-
-
-def order(order_id, day, entered, rep_id=7, amount=5):
-    values = {"order_date": jan(day).date(), "sales_rep_id": rep_id, "amount": Decimal(amount)}
-    return {"order_id": order_id, **values, "entered_at": jan(entered)}
-
-
-def log_id(number):
-    return hex_of(uid(number))
-
 
 @pytest.fixture
 def data(tmp_path):
-    """Ada, a treasure of type 1, one of type 46, one with too many stages, and two finds."""
-    treasures = [EASY, HARD, LONG]
-    return write_tables(
-        tmp_path / "data",
-        user_table=[user(ADA, 1)],
-        treasure=[{"id": t, "difficulty": int(t == HARD), "terrain": 0} for t in treasures],
-        treasure_stages=[{"treasure_id": t, "stages_id": b"s"} for t in treasures + [LONG] * 3],
-        stage=[{"id": b"s", "visibility": 0}],
-        treasure_log=[find(1, 10), find(2, 11, hunter=BO)],
-    )
+    return write_hunts(tmp_path / "data", [user(ADA, 1)], [find(1, 10), find(2, 11, hunter=BO)])
 
 
 def grow(data):

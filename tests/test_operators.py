@@ -17,18 +17,14 @@ from starloom.operators.loads import Backlog, Schedule, load_times
 from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import cube_with_distinct, related_measure, truncated_mean
 from starloom.operators.rows import filter_all, first_per_key, last_per_key, top_rows
-from starloom.operators.scd import OPEN_END, STORED_VERSION_SCHEMA, Scd2, valid_at
+from starloom.operators.scd import OPEN_END, Scd2, valid_at
 from starloom.sources.inline import inline_rows
 from starloom.sources.scratch import staged
-from starloom.sources.warehouse import TableSpec, Warehouse
+from starloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, tuples
 
 OFFICES = Scd2("key", ("office",), "sk")
-DIMENSION = TableSpec(
-    "offices",
-    f"sk bigint, key int, name string, office string, {STORED_VERSION_SCHEMA}",
-    key=("key", "scd_version"),
-)
+DIMENSION = OFFICES.table_spec("offices", "sk bigint, key int, name string, office string")
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ import pytest
 
 from starloom.operators.quality import ConstraintError
 from starloom.operators.rows import hex_ids
+from starloom.operators.scd import BOOKKEEPING
 from starloom.plans.hunts import dimensions, facts, jobs, users
 from starloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -66,7 +67,7 @@ def test_the_build_stores_what_the_single_loads_store(star, data_sets):
     folder = data_sets["odd"]
     assert_matches_spec(public_facts(star), "fact_treasure_found", folder)
     assert_matches_spec(hex_ids(star.read(facts.REJECTED_FINDS)), "rejected_finds", folder)
-    versions = star.read(users.DIM_USER).drop("opened_at")
+    versions = star.read(users.DIM_USER).drop(*BOOKKEEPING)
     assert_matches_spec(hex_ids(versions), "dim_user_scd2", folder)
     summary = tuples(star.read(dimensions.TREASURE_TYPE_SUMMARY))
     assert sorted(summary) == [(d, t, 9, 9.0) for d in range(5) for t in range(5)]

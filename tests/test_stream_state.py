@@ -1,19 +1,18 @@
 """A stream's batch touches only its own part of the state, and streams see landed rows."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from starloom.operators.rows import hex_ids
 from starloom.plans.extracts.landing import land
 from starloom.plans.weather.jobs import fetch_weather, weather_hours
 from starloom.sources.operational import Sources
-from starloom.sources.warehouse import MAX_OPEN_UPSERTS, Warehouse
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs
 from starloom.streaming.batches import Pace
-from starloom.streaming.hunts import HUNTER_TIERS
 from starloom.streaming.weather import LIVE_HOURS
 from tests.odd_tables import weather_body
 from tests.support import (
@@ -21,6 +20,7 @@ from tests.support import (
     assert_matches_spec,
     assert_same_rows,
     make_unreadable,
+    stopped_after,
     uid,
     write_tables,
 )
@@ -58,18 +58,45 @@ def test_a_batch_does_not_read_untouched_partitions(spark, tmp_path, warehouse_d
     assert_matches_spec(result, name, data)
 
 
-def test_many_small_batches_neither_read_nor_rewrite_the_rest(spark, tmp_path, warehouse_dir):
-    hunters = [row_of("treasure_log", number**3, 1) for number in range(100_000)]
-    data = write_tables(tmp_path / "data", treasure_log=hunters)
-    jobs.stream_hunter_tiers(spark, data, warehouse_dir)
-    table = Warehouse(spark, warehouse_dir).table(HUNTER_TIERS)
-    (full_copy,) = table.folders()
-    for number in range(MAX_OPEN_UPSERTS + 2):
-        add_file(data, "treasure_log", [row_of("treasure_log", number % 3, 2)])
-    with make_unreadable(Path(table.path)):
-        result = jobs.stream_hunter_tiers(spark, data, warehouse_dir, Pace(files_per_batch=1))
-    assert table.folders()[0] == full_copy and len(table.folders()) < MAX_OPEN_UPSERTS
-    assert_matches_spec(result.toArrow(), "stream_hunter_tiers", data)
+@pytest.mark.parametrize(
+    "name, table, target",
+    [
+        ("stream_hunter_tiers", "treasure_log", "live_hunter_tiers"),
+        ("stream_city_activity", "treasure_log", "live_city_activity"),
+        ("stream_hunt_outings", "treasure_log", "live_hunt_outings"),
+        ("stream_sales_rep_scd2", "sales_rep", "live_dim_sales_rep"),
+        ("stream_daily_revenue", "sales_order", "live_daily_revenue"),
+    ],
+)
+def test_batches_between_refreshes_read_nothing_stored(spark, tmp_path, name, table, target):
+    def run():
+        return getattr(jobs, name)(spark, data, str(tmp_path / "stored"), Pace(files_per_batch=1))
+
+    rows = [row_of(table, number, 1) for number in range(1000)]
+    treasures = [{"id": b"t", "city_city_id": b"c"}]
+    data = write_tables(tmp_path / "data", treasure=treasures, **{table: rows})
+    run()
+    for number in (7, 1000, 1001):
+        add_file(data, table, [row_of(table, number, 1)])
+    stop = stopped_after(f"{target}_changes", 3, StreamingQueryException)
+    with make_unreadable(tmp_path / "stored"), stop:
+        run()
+    assert_matches_spec(run(), name, data)
+
+
+def test_an_outing_grows_across_weeks_and_a_late_order_moves_back(spark, tmp_path):
+    def log(number):
+        at = datetime(2024, 1, 7, 20) + number * timedelta(hours=2)
+        return {"id": uid(number), "hunter_id": b"h", "log_time": at, "received_at": at}
+
+    data = write_tables(tmp_path / "data")
+    for numbers, month in [((0, 1, 200), 3), (range(3, 199), 2), ((2,), 4), ((199,), 1)]:
+        add_file(data, "treasure_log", map(log, numbers))
+        add_file(data, "sales_order", [row_of("sales_order", 1, month)])
+    for name in ("stream_hunt_outings", "stream_daily_revenue"):
+        rows = getattr(jobs, name)(spark, data, pace=Pace(1, batches_per_refresh=1)).collect()
+        assert_matches_spec(rows, name, data)
+        assert len(rows) == 1
 
 
 def test_a_stream_counts_completed_landings_once(spark, tmp_path, warehouse_dir):
@@ -85,10 +112,21 @@ def test_a_stream_counts_completed_landings_once(spark, tmp_path, warehouse_dir)
     with pytest.raises(PySparkException):
         landed.append(logs.union(logs.where("raise_error('stopped by the test') IS NULL")))
     assert len(list(Path(landed.path).glob("write=*"))) == 1
-    landed.replace(landed.read())
+    landed.compact()
     assert finds() == [2]
 
 
+def test_a_replaced_landing_is_read_if_it_is_the_first_and_else_refused(spark, tmp_path):
+    data = write_tables(tmp_path / "data", treasure_log=[row_of("treasure_log", 1, 1)])
+    sources = Sources(spark, data)
+    logs, landed = sources.raw("treasure_log"), sources.landed("treasure_log")
+    landed.replace(logs)
+    assert jobs.stream_hunter_tiers(spark, data).first().found_count == 2
+    landed.replace(logs)
+    with pytest.raises(ValueError, match="cannot follow treasure_log"):
+        jobs.stream_hunter_tiers(spark, data)
+
+
 def test_fetched_replies_reach_the_weather_stream(spark, tmp_path, warehouse_dir):
     data = str(tmp_path / "data")
     add_file(data, "city", [{"city_id": uid(1), "latitude": 1.0, "longitude": 1.0}])

@@ -1,5 +1,7 @@
 """Stored tables and scratch space."""
 
+import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.session import run_together
-from starloom.sources import inline, warehouse
+from starloom.sources import inline
 from starloom.sources.inline import batch_labels, inline_rows
 from starloom.sources.scratch import scratch_folder, staged, temporary_stages
-from starloom.sources.warehouse import TableSpec, Warehouse
-from tests.support import assert_same_rows
+from starloom.sources.warehouse import NULL_PARTITION, TableSpec, Warehouse
+from tests.support import assert_same_rows, make_unreadable
 
 SPEC = TableSpec("things", "key int, value string", key=("key",))
 
@@ -79,9 +81,7 @@ def test_files_without_a_success_marker_are_not_read(table, rows):
     assert not table.has_reached(5) and len(table.obsolete_folders()) == 1
 
 
-@pytest.mark.parametrize("max_open_upserts", [1, 16])
-def test_an_upsert_replaces_all_rows_of_its_keys(table, rows, monkeypatch, max_open_upserts):
-    monkeypatch.setattr(warehouse, "MAX_OPEN_UPSERTS", max_open_upserts)
+def test_an_upsert_replaces_all_rows_of_its_keys(table, rows):
     table.upsert(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     table.upsert(rows((1, "f"), (4, "g"), (None, "h")))
     table.upsert(rows((4, "i"), (4, "j")), cleared=rows((2, None), (4, None)))
@@ -89,22 +89,39 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table, rows, monkeypatch, max_o
     assert_same_rows(table.read(), [(3, "d"), (4, "i"), (4, "j"), (None, "h")])
 
 
-def test_small_upserts_are_merged_without_the_large_copy(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_OPEN_UPSERTS", 2)
-    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
-    (full_copy,) = table.folders()
-    table.upsert(rows((1, "a")), cleared=rows((0, None)))
-    for value in "bcde":
-        table.upsert(rows((2, value)))
-    assert table.folders()[0] == full_copy and len(table.folders()) == 2
-    assert_same_rows(table.read().where("key < 3"), [(1, "a"), (2, "e")])
+def test_an_upsert_swaps_only_the_partitions_that_it_touches(spark, warehouse_dir, rows):
+    table = Warehouse(spark, warehouse_dir).table(replace(SPEC, partition_by="value"))
+    table.append(rows((1, "a"), (2, "b=1: /"), (3, None), (4, "kept")))
+    table.append(rows((5, "a")))
+    with make_unreadable(*Path(table.path).glob("*/value=kept")):
+        table.upsert(rows((2, "a"), (6, None)), position=7, cleared=rows((2, "b=1: /"), (1, "a")))
+    table.append(rows((7, "a")))
+    expected = [(2, "a"), (3, None), (4, "kept"), (5, "a"), (6, None), (7, "a")]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read([NULL_PARTITION, "b=1: /"]), [(3, None), (6, None)])
+
+    assert len(obsolete := table.obsolete_folders()) == 4
+    for folder in obsolete:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(table.read(), expected)
+    assert table.position() == 7
+
+
+def test_a_run_removes_only_the_superseded_writes_that_it_made(spark, table, rows, warehouse_dir):
+    table.replace(rows((1, "a")))
+    of_earlier_run, later = table.folders(), Warehouse(spark, warehouse_dir).table(SPEC)
+    for value in "bc":
+        later.replace(rows((1, value)))
+    later.remove_own_obsolete()
+    assert later.obsolete_folders() == of_earlier_run
+    assert_same_rows(later.read(), [(1, "c")])
 
 
 def test_compacting_keeps_rows_and_position_and_truncating_drops_both(table, rows):
-    table.upsert(rows((1, "a")), position=1)
-    table.upsert(rows((1, "b")), position=2)
+    table.append(rows((1, "a")), position=1)
+    table.append(rows((1, "b")), position=2)
     table.compact()
-    assert_same_rows(table.read(), [(1, "b")])
+    assert_same_rows(table.read(), [(1, "a"), (1, "b")])
     assert table.has_reached(2) and len(table.obsolete_folders()) == 2
     table.truncate()
     assert table.read().isEmpty() and table.read().columns == ["key", "value"]
