@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import decode_id, null_if_empty, to_number
 from starloom.operators.numbering import number_rows
 from starloom.plans.geography.strict_xml import parse_strictly
+from starloom.sources.folders import list_files, with_content
 
 # Everything is read as text: postal codes keep their zeros, and scripts repeat coordinates as sent.
 DOCUMENT_SCHEMA = """
@@ -39,18 +40,13 @@ _PLAIN_DOCUMENT = rf"^\x{{FEFF}}?(?:{_DECLARATION})?\s*+{_ROOT}\z".replace(r"\s"
 
 
 def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 `*.xml` files of a folder as `geo_file` rows, numbered in order of delivery.
+    """The `*.xml` files of a folder as `geo_file` rows, numbered in order of delivery.
 
-    Spark skips files of no length, so these get no row and no number.
+    A file that is not UTF-8 has a null text.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
-    order = ["modificationTime", "path"]
-    numbers = number_rows(found.select(*order), order, "file_id")
-    return found.join(numbers, "path").select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("xml_text"),
-    )
+    numbered = number_rows(list_files(spark, folder, ".xml"), ["modified", "file_name"], "file_id")
+    text = F.try_validate_utf8(F.col("content").cast("string")).alias("xml_text")
+    return with_content(numbered).select("file_id", "file_name", text)
 
 
 def parse_documents(files: DataFrame, *, any_root: bool = False) -> DataFrame:
@@ -61,8 +57,12 @@ def parse_documents(files: DataFrame, *, any_root: bool = False) -> DataFrame:
     text = F.col("xml_text")
     has_end = text.contains("</CountryList") | text.rlike("<CountryList[^<]*/>")
     is_unusual = F.ifnull((has_end | F.lit(any_root)) & ~text.rlike(_PLAIN_DOCUMENT), F.lit(False))
-    # Parsing costs far more than a shuffle, and XML packs so well that a scan has few tasks.
-    plain, unusual = (files.where(c).repartition("file_id") for c in (~is_unusual, is_unusual))
+    # Parsing costs far more than a shuffle, and XML packs so well that a scan has few tasks. The
+    # generator keeps the two filters above that shuffle, so both parsers read the same one.
+    marked = files.select("file_id", "file_name", text, is_unusual.alias("is_unusual"))
+    dealt = marked.repartition("file_id", "file_name")
+    dealt = dealt.withColumn("is_unusual", F.explode(F.array("is_unusual")))
+    plain, unusual = dealt.where("NOT is_unusual"), dealt.where("is_unusual")
     document = F.when(has_end, F.from_xml(text, DOCUMENT_SCHEMA, _XML_OPTIONS))
     is_well_formed = F.isnotnull("document") & F.isnull("document.unreadable")
     countries = F.when(is_well_formed, F.coalesce("document.country", F.array()))

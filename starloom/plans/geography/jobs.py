@@ -62,15 +62,16 @@ def xml_geography(
 
 
 def xml_folder_import(
-    spark: SparkSession, xml_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, xml_dir: str, warehouse_dir: str | None = None, subfolders: bool = False
 ) -> DataFrame:
     """Import the new XML files of a delivery folder, and report what every file held.
 
     Files are named by their id, like 17.xml; an XML file of another name stops the run before it
-    lands anything. Empty files and those that are not well-formed UTF-8 XML are set aside.
+    lands anything. Empty files and those that are not well-formed UTF-8 XML are set aside. With
+    `subfolders`, such as one for each day, those are searched too, and side by side.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries.import_folder(xml_dir, warehouse)
+    deliveries.import_folder(xml_dir, warehouse, subfolders)
     return deliveries.file_report(warehouse)
 
 

@@ -3,6 +3,8 @@
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starloom.plans.geography import deliveries, jobs
 from starloom.sources.warehouse import Warehouse
@@ -71,3 +73,35 @@ def test_a_file_without_an_id_stops_the_import(spark, folder):
     deliver(folder, {1: LISTING, "01": LISTING})
     with pytest.raises(ValueError, match="01.xml"):
         jobs.xml_folder_import(spark, str(folder))
+
+
+def test_subfolders_are_searched_on_request_and_ids_must_not_repeat(spark, folder):
+    contents = {1: LISTING, 2: b"", 3: LISTING}
+    for place, file_id in [("", 1), ("día 1/a%20b", 2), ("day 2", 3), ("_hidden", 4)]:
+        (folder / place).mkdir(parents=True, exist_ok=True)
+        deliver(folder / place, {file_id: contents.get(file_id, b"")})
+    assert_same_rows(jobs.xml_folder_import(spark, str(folder)), expected_report({1: LISTING}))
+    everywhere = jobs.xml_folder_import(spark, str(folder), subfolders=True)
+    assert_same_rows(everywhere, expected_report(contents))
+    deliver(folder, {3: LISTING})
+    with pytest.raises(ValueError, match="3.xml"):
+        jobs.xml_folder_import(spark, str(folder), subfolders=True)
+
+
+def test_no_list_of_files_passes_through_the_application(spark, folder, warehouse_dir):
+    def at_most_one_row(rows):
+        assert len(found := collect(rows)) <= 1
+        return found
+
+    collect, contents = DataFrame.collect, {}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "collect", at_most_one_row)
+        for name in ("inputFiles", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(DataFrame, name, None)
+        patch.setattr(SparkSession, "createDataFrame", None)
+        patch.setattr(DataFrameReader, "load", None)
+        for first in (0, 100):
+            contents |= {first + number: LISTING * (number % 3) for number in range(100)}
+            deliver(folder, contents)
+            report = jobs.xml_folder_import(spark, str(folder), warehouse_dir)
+    assert_same_rows(report, expected_report(contents))
