@@ -54,6 +54,11 @@ def responses_by_hour(responses: DataFrame) -> DataFrame:
     )
 
 
+def hours(responses: DataFrame) -> DataFrame:
+    """The hour of every date key."""
+    return responses.select("date_sk", "hoursofday").distinct()
+
+
 def daily_answers(responses: DataFrame) -> DataFrame:
     """Filled answers per project and active day, with the change from its previous active day."""
     day = ["year", "month", "dayofmonth"]

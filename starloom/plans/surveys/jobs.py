@@ -1,4 +1,8 @@
-"""Entry points of the dashboard on questionnaire responses."""
+"""Entry points of the dashboard on questionnaire responses.
+
+The reports read the star that `survey_warehouse_build` stored in `warehouse_dir`, where a response
+has the attributes of its members. Without one they answer straight from the flat responses.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.surveys import datasets, sheets, star
+from starloom.plans.surveys import dashboard, datasets, sheets, star
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import Warehouse
 
@@ -20,7 +24,11 @@ MAP_NAMES = {
 }
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _responses(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *attributes: str
+) -> DataFrame:
+    if warehouse_dir:
+        return star.responses(Warehouse(spark, warehouse_dir), *attributes)
     return Sources(spark, data_dir).read("survey_response")
 
 
@@ -36,52 +44,95 @@ def survey_warehouse_build(
     return star.member_totals(warehouse)
 
 
-def people_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    highlighted_topics: Collection[str] = HIGHLIGHTED_TOPICS,
+    highlighted_days: Collection[str] = HIGHLIGHTED_DAYS,
+    map_names: Mapping[str, str] = MAP_NAMES,
+) -> DataFrame:
+    """Answer all seven datasets and sheets from the stored star, one row per figure.
+
+    The star is built first if the warehouse has none; otherwise `data_dir` is not read.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.holds(star.FACT_SURVEY):
+        star.build_star(_responses(spark, data_dir), warehouse)
+    return dashboard.refresh(warehouse, highlighted_topics, highlighted_days, map_names)
+
+
+def people_by_date(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Distinct people per date key, with the name of the day."""
-    return datasets.people_by_date(_responses(spark, data_dir))
+    return datasets.people_by_date(_responses(spark, data_dir, warehouse_dir, "dayofweek"))
 
 
-def engaged_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def engaged_by_location(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Distinct participants per location, with the city cut from its text."""
-    return datasets.engaged_by_location(_responses(spark, data_dir))
+    responses = _responses(spark, data_dir, warehouse_dir, "role", "location")
+    return datasets.engaged_by_location(responses)
 
 
 def responses_by_topic(
-    spark: SparkSession, data_dir: str, highlighted: Collection[str] = HIGHLIGHTED_TOPICS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    highlighted: Collection[str] = HIGHLIGHTED_TOPICS,
 ) -> DataFrame:
     """Participants' responses per topic, with the highlighted topics marked."""
-    return sheets.topic_popularity(_responses(spark, data_dir), highlighted)
+    responses = _responses(spark, data_dir, warehouse_dir, "role", "title")
+    return sheets.topic_popularity(responses, highlighted)
 
 
-def responses_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_by_hour(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Participants' responses per hour of the day."""
-    return datasets.responses_by_hour(_responses(spark, data_dir))
+    responses = _responses(spark, data_dir, warehouse_dir, "role", "hoursofday")
+    return datasets.responses_by_hour(responses)
 
 
-def survey_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_hours(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The hour of every date key, for the dashboard's hour axis."""
-    return _responses(spark, data_dir).select("date_sk", "hoursofday").distinct()
+    return datasets.hours(_responses(spark, data_dir, warehouse_dir, "hoursofday"))
 
 
 def sheet_people_by_country(
-    spark: SparkSession, data_dir: str, map_names: Mapping[str, str] = MAP_NAMES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    map_names: Mapping[str, str] = MAP_NAMES,
 ) -> DataFrame:
     """Engaged people per country for the map; a location that has several keys counts once."""
-    return sheets.people_by_country(_responses(spark, data_dir), map_names)
+    responses = _responses(spark, data_dir, warehouse_dir, "role", "location", "country")
+    return sheets.people_by_country(responses, map_names)
 
 
 def sheet_people_by_weekday(
-    spark: SparkSession, data_dir: str, highlighted: Collection[str] = HIGHLIGHTED_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    highlighted: Collection[str] = HIGHLIGHTED_DAYS,
 ) -> DataFrame:
     """People per weekday, with the highlighted days marked."""
-    return sheets.people_by_weekday(_responses(spark, data_dir), highlighted)
+    responses = _responses(spark, data_dir, warehouse_dir, "dayofweek")
+    return sheets.people_by_weekday(responses, highlighted)
 
 
-def diff_from_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_from_previous(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How each project's filled answers change from one active day to the next."""
-    return datasets.daily_answers(_responses(spark, data_dir))
+    responses = _responses(spark, data_dir, warehouse_dir, "year", "month", "dayofmonth")
+    return datasets.daily_answers(responses)
 
 
-def survey_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_completion(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The share of questions that participants answered, per project, flow and topic."""
-    return datasets.completion(_responses(spark, data_dir))
+    return datasets.completion(_responses(spark, data_dir, warehouse_dir, "role"))

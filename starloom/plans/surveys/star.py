@@ -6,8 +6,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.text import joined_text
+from starloom.operators.lookup import hot_keys, lookup
 from starloom.operators.measures import sum_or_zero
 from starloom.session import run_together
 from starloom.sources.warehouse import Table, TableSpec, Warehouse
@@ -56,6 +58,22 @@ def _load_members(responses: DataFrame, table: Table) -> None:
     table.replace(variants.groupBy(key).agg(*latest, conflicts.alias("conflicts")))
 
 
+def responses(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """The stored facts with some attributes of their members, like the flat responses."""
+    return with_attributes(warehouse.read(FACT_SURVEY), warehouse, *attributes)
+
+
+def with_attributes(facts: DataFrame, warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """Add attributes to a scan of keys, joining only the dimensions that have one of them."""
+    rows = facts
+    for spec in DIMENSIONS.values():
+        key, *columns = StructType.fromDDL(spec.schema).names
+        if wanted := [name for name in attributes if name in columns]:
+            members = warehouse.read(spec).select(key, *wanted)
+            rows = lookup(rows, members, key, "inner", hot=hot_keys(facts, key, members))
+    return rows
+
+
 def member_totals(warehouse: Warehouse) -> DataFrame:
     """Every stored member with its attributes as text, its facts' totals and its conflicts."""
 
