@@ -1,18 +1,18 @@
 """Constraint checks and table comparisons, since Parquet enforces nothing by itself.
 
-Both count per value before they shuffle and then compare the counts, so they need no joins and a
+All count per value before they shuffle and then compare the counts, so they need no joins and a
 value that fills a third of a table costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DateType
 
 from starloom.operators.measures import combine, sum_or_zero
 from starloom.operators.rows import with_values
@@ -96,6 +96,52 @@ def _evidence(read: TableReader, number: int, rule: Rule) -> DataFrame:
     return counted(with_values(own, "value"), "1", "0").union(parents)
 
 
+@dataclass(frozen=True)
+class Reference:
+    """An integer or date `column` by which facts name `members`, whose surrogate key is `key`."""
+
+    column: str
+    members: DataFrame
+    key: str
+
+
+def audit_references(facts: DataFrame, references: Mapping[str, Reference]) -> DataFrame:
+    """How the facts fit each named `dimension`, from one scan of them.
+
+    Gives `fact_rows`, `members`, the `members_used` by a fact, the `bad_keys` that are null or
+    repeat another, and the `orphans`: facts whose reference is null or names no member.
+    """
+
+    def entry(dimension: str, kind: str, rows: DataFrame, column: str) -> Column:
+        is_date = rows.schema[column].dataType == DateType()
+        value = (F.unix_date(column) if is_date else F.col(column)).cast("bigint")
+        labels = F.lit(dimension).alias("dimension"), F.lit(kind).alias("kind")
+        return F.struct(*labels, value.alias("value"))
+
+    uses = [entry(name, "fact", facts, to.column) for name, to in references.items()]
+    evidence = facts.select(F.inline(F.array(*uses)))
+    for name, to in references.items():
+        own = entry(name, "member", to.members, to.column), entry(name, "key", to.members, to.key)
+        evidence = evidence.union(to.members.select(F.inline(F.array(*own))))
+    blanks = [(name, "", None) for name in references]
+    evidence = evidence.union(inline_rows(facts.sparkSession, blanks, evidence.schema.toDDL()))
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in ("fact", "member", "key"))
+    is_named = F.isnotnull("value")
+    is_matched = is_named & (F.col("fact") > 0) & (F.col("member") > 0)
+    return (
+        evidence.groupBy("dimension", "value")
+        .agg(*counts)
+        .groupBy("dimension")
+        .agg(
+            F.sum("fact").alias("fact_rows"),
+            F.sum("member").alias("members"),
+            sum_or_zero(F.when(is_matched, F.col("member"))).alias("members_used"),
+            (F.sum("member") - F.count_if(is_named & (F.col("key") > 0))).alias("bad_keys"),
+            sum_or_zero(F.when(~is_matched, F.col("fact"))).alias("orphans"),
+        )
+    )
+
+
 def reconcile(
     existing: DataFrame, imported: DataFrame, columns: Sequence[str], *, legacy: bool = False
 ) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.quality import count_violations, foreign_key, not_null, unique
 from starloom.operators.rows import hex_ids
 from starloom.operators.scd import extract_changes
-from starloom.plans.audits import losses
+from starloom.plans.audits import losses, stars
+from starloom.session import run_together
 from starloom.sources.operational import Sources
+from starloom.sources.warehouse import Warehouse
 
 SOURCE_RULES = (
     unique("treasure_log.id"),
@@ -34,6 +39,32 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(Sources(spark, data_dir).raw, SOURCE_RULES)
 
 
+def stored_star_audit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_dirs: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Check every stored fact, reloaded, appended, streamed or retried, against its dimensions.
+
+    A load's tables are in its entry of `load_dirs`, else in `warehouse_dir`, else in a new folder.
+    A load whose fact is not there is run first; the audit itself only reads.
+    """
+    folders = dict.fromkeys(stars.FACT_LOADS, warehouse_dir) | dict(load_dirs or {})
+    if len(folders) != len(stars.FACT_LOADS):
+        raise ValueError(f"the loads with facts are {', '.join(stars.FACT_LOADS)}")
+    warehouses = {name: Warehouse(spark, folder) for name, folder in folders.items()}
+
+    def load_into(root: str) -> None:
+        for name, warehouse in warehouses.items():
+            if warehouse.root == root:
+                stars.FACT_LOADS[name].ensure(data_dir, warehouse)
+
+    roots = {warehouse.root for warehouse in warehouses.values()}
+    run_together(spark, *(partial(load_into, root) for root in roots))
+    return stars.audit_stars(warehouses)
+
+
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which users appeared, vanished or changed from one extract to the next, and in what."""
     users = Sources(spark, data_dir).raw("user_table").withColumnRenamed("id", "user_id")
