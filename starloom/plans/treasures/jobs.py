@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.rows import hex_ids
-from starloom.plans.treasures import documents, networks
+from starloom.plans.treasures import documents, networks, snapshot
 from starloom.sources.exports import read_sharded_json, write_sharded_json
 from starloom.sources.operational import Sources
 from starloom.sources.warehouse import Warehouse
@@ -22,6 +24,21 @@ def treasure_documents(
     return hex_ids(documents.flattened(exported.drop("shard")))
 
 
+def treasure_month_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_month: date = date(2023, 8, 1),
+    last_month: date = date(2024, 3, 1),
+) -> DataFrame:
+    """Store each treasure's standing per month, to show which lie idle or are no longer found.
+
+    A month is named by any of its days. A later run corrects the months that late logs change.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return hex_ids(snapshot.load_snapshot(sources, warehouse, first_month, last_month))
+
+
 def treasure_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the walk along each treasure's stages."""
     return hex_ids(networks.routes(Sources(spark, data_dir)))
