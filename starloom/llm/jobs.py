@@ -59,13 +59,17 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = THRESH
 def repeated_spans(
     spark: SparkSession, data_dir: str, window: int = repeats.WINDOW_BYTES
 ) -> DataFrame:
-    """How much of each document repeats elsewhere, with a digest of the bytes that do not."""
+    """How much of each document repeats elsewhere, and the `text` that is left, with its digest.
+
+    The digest is of the bytes. In the text, a character that a cut divides becomes U+FFFD.
+    """
     return repeats.find_repeats(read_table(spark, data_dir, "documents"), window).select(
         "doc_id",
         "n_bytes",
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -44,8 +44,8 @@ def find_repeats(
     other. Texts of any length are cut into segments. `max_bucket` bounds the suffixes that a task
     sorts at once, and does not affect the result.
     """
-    marked = _with_spans(docs.select("doc_id", "text"), "spans", window, max_bucket)
-    return marked.select(
+    marked = _with_matches(docs.select("doc_id", "text"), "matches", window, max_bucket)
+    return marked.withColumn("spans", merged_spans(F.col("matches"))).select(
         "doc_id",
         F.octet_length(bytes_of()).cast("long").alias("n_bytes"),
         "spans",
@@ -58,9 +58,10 @@ def cut_repeats(
 ) -> DataFrame:
     """The documents with the spans of `find_repeats` cut out of `text`.
 
-    A span is cut if it has at least `min_bytes` bytes or at least `min_words` words, and shrinks to
-    whole characters. Documents without such a span stay as they are, null texts included. Those of
-    which only white space is left go. `n_chars`, if there is such a column, follows a cut text.
+    A match, a stretch in which every window repeats, is cut if it has at least `min_bytes` bytes or
+    `min_words` words by itself; short ones that merely touch do not add up. It shrinks to whole
+    characters. Documents without such a match stay as they are, null texts included. Those of which
+    only white space is left go. `n_chars`, if there is such a column, follows a cut text.
     """
     spans, rest = unused_name(docs, "spans"), unused_name(docs, "rest")
 
@@ -72,10 +73,11 @@ def cut_repeats(
             passage = _piece(data, span["start"], span["end"])
             return enough | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
 
-        cuts = F.transform(F.filter(spans, is_long), lambda span: _whole_characters(data, span))
+        long = let(F.filter(spans, is_long), merged_spans)
+        cuts = F.transform(long, lambda span: _whole_characters(data, span))
         return let(cuts, lambda cuts: F.when(F.size(cuts) > 0, _outside(data, cuts)))
 
-    marked = _with_spans(docs, spans, window, MAX_BUCKET_SUFFIXES)
+    marked = _with_matches(docs, spans, window, MAX_BUCKET_SUFFIXES)
     edits = {"text": F.coalesce(rest, "text")}
     if "n_chars" in docs.columns:
         length = F.length(rest).cast(docs.schema["n_chars"].dataType)
@@ -88,22 +90,24 @@ def cut_repeats(
     )
 
 
-def _with_spans(docs: DataFrame, name: str, window: int, max_bucket: int) -> DataFrame:
+def _with_matches(docs: DataFrame, name: str, window: int, max_bucket: int) -> DataFrame:
     if not 1 <= window <= _MAX_WINDOW_BYTES:
         raise ValueError(f"window must be between 1 and {_MAX_WINDOW_BYTES} bytes")
     texts = docs.select(row_key().alias("owner"), bytes_of().alias("bytes"))
     owner = unused_name(docs, "owner")
-    spans = _spans_by_owner(texts, window, max_bucket).toDF(owner, name)
+    spans = _matches_by_owner(texts, window, max_bucket).toDF(owner, name)
     joined = docs.join(spans, row_key() == F.col(owner), "left").drop(owner)
     return joined.withColumn(name, F.coalesce(name, F.expr(_NO_SPANS)))
 
 
 @materialized
-def _spans_by_owner(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:
+def _matches_by_owner(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:
+    """For each `owner`, the bytes that each unbroken run of repeated windows covers."""
     repeated = _repeated_runs(texts, window, max(1, 3 * window // 4), max_bucket)
-    end = F.col("start") + F.col("suffixes") + (window - 1)
-    spans = F.collect_set(F.struct("start", end.alias("end")))
-    return repeated.groupBy("owner").agg(merged_spans(spans).alias("spans"))
+    starts = F.struct("start", (F.col("start") + F.col("suffixes")).alias("end"))
+    runs = merged_spans(F.collect_set(starts))
+    matches = F.transform(runs, lambda run: run.withField("end", run["end"] + (window - 1)))
+    return repeated.groupBy("owner").agg(matches.alias("matches"))
 
 
 def _repeated_runs(texts: DataFrame, window: int, spread: int, max_bucket: int) -> DataFrame:

@@ -61,6 +61,21 @@ def test_a_passage_of_the_shortest_words_is_cut_from_51_words_on(spark, folder):
     assert dict(cut.select("doc_id", "text").collect()) == texts | {1: "<>", 2: "()"}
 
 
+def test_short_repeats_from_different_documents_do_not_add_up(spark, folder):
+    sentences = [" ".join(f"{stem}{number:05}" for number in range(18)) + ". " for stem in "abc"]
+    texts = dict(enumerate(["".join(sentences), *(f"<{sentence}>" for sentence in sentences)]))
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [*texts.items()]), folder)
+    assert dict(cut.select("doc_id", "text").collect()) == texts
+
+
+def test_a_run_encodes_what_all_stages_keep(spark, folder):
+    docs = documents(spark, [*(CLEAN | JUNK | PLANTED).items()])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    cut = {number: f"{prose(number, 200)}<>" for number in (201, 203)}
+    cut |= {number: f"(){prose(number, 200)}" for number in (202, 204)}
+    assert dict(bpe.decode(corpus_pipeline.run(spark, folder)).collect()) == CLEAN | cut
+
+
 def test_a_run_over_no_documents(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)

@@ -119,6 +119,7 @@ def test_the_job_on_the_sample(spark):
     rows = sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (kept.decode(errors="replace"),)
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
     assert_same_rows(jobs.repeated_spans(spark, SAMPLE_DIR), expected)
