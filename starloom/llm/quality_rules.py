@@ -3,6 +3,10 @@
 Each signal is summarised per group by a mergeable quantile sketch. A document is an outlier if it
 lies far beyond its group's quartiles (Tukey's fences). Unlike a fixed cutoff this suits code as
 well as prose, and unlike a cut at a percentile it takes nothing from a group that is clean.
+
+No fence is a constant. Where the quartiles coincide, as they do for a signal that is 0 in most
+documents, their range is taken to be one occurrence in a text of the group's median length. A high
+quantile would not do there: it lies in the junk as soon as a group has a few percent of it.
 """
 
 from __future__ import annotations
@@ -35,27 +39,40 @@ _SYMBOL = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. Its interquartile range is taken to be at least `min_range`.
-
-    Without that floor, a group in which most documents have the value 0 would allow no other.
-    """
+    """The ratio of two counts. One occurrence of what is counted adds `step` to the first."""
 
     name: str
     count: str
     per: str
-    min_range: float
+    step: int = 1
     has_lower_fence: bool = False
 
     def value(self) -> Column:
         """The ratio; null for a text without words."""
         return F.try_divide(self.count, self.per)
 
+    def sketch(self) -> Column:
+        """An aggregate: a group's `low` and `high` quartile, `spread`, and median `per`."""
+        quartiles = F.percentile_approx(self.value(), [0.25, 0.75], SKETCH_ACCURACY)
+        low, high = quartiles[0], quartiles[1]
+        per = F.percentile_approx(self.per, 0.5, SKETCH_ACCURACY)
+        spread = F.when(high > low, high - low).otherwise(F.try_divide(F.lit(self.step), per))
+        parts = {"low": low, "high": high, "spread": spread, "per": per}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def is_outside(self, sketch: Column) -> Column:
+        """Whether the ratio lies beyond a fence. That of a short text varies more, and may."""
+        shortness = F.greatest(F.try_divide(sketch["per"], self.per), F.lit(1.0))
+        margin = FENCE_RANGES * sketch["spread"] * F.sqrt(shortness)
+        is_low = F.lit(self.has_lower_fence) & (self.value() < sketch["low"] - margin)
+        return is_low | (self.value() > sketch["high"] + margin)
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", min_range=1.0, has_lower_fence=True),
-    Signal("symbol_rate", "n_symbols", "n_words", min_range=0.05),
-    Signal("dup_line_share", "n_dup_lines", "n_lines", min_range=0.2),
-    Signal("repeat_share", "n_repeat_words", "n_words", min_range=0.06),
+    Signal("word_length", "word_chars", "n_words", has_lower_fence=True),
+    Signal("symbol_rate", "n_symbols", "n_words"),
+    Signal("dup_line_share", "n_dup_lines", "n_lines"),
+    Signal("repeat_share", "n_repeat_words", "n_words", step=2 * REPEAT_WINDOW),
 )
 
 
@@ -100,15 +117,10 @@ def _verdicts(
 ) -> DataFrame:
     counted = staged(_counts(docs, groups))
     fences = staged(_fences(counted.where("NOT base_failed"), signals, min_group_rows))
-
-    def name_if_outside(signal: Signal) -> Column:
-        value, fence = signal.value(), F.col("fences")[signal.name]
-        return F.when((value < fence["low"]) | (value > fence["high"]), signal.name)
-
-    outlying = F.array_compact(F.array(*map(name_if_outside, signals)))
+    names = (F.when(s.is_outside(F.col("fences")[s.name]), s.name) for s in signals)
     return (
         lookup(counted, fences, "group")
-        .withColumn("outlying", outlying)
+        .withColumn("outlying", F.array_compact(F.array(*names)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outlying") == 0))
         .drop("fences")
     )
@@ -172,20 +184,14 @@ def _repeated_words(words: Column) -> Column:
 
 def _fences(counted: DataFrame, signals: Sequence[Signal], min_group_rows: int) -> DataFrame:
     """The `fences` of each `group`, from the narrowest level around it that has enough rows."""
-
-    def fence(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value(), [0.25, 0.75], SKETCH_ACCURACY)
-        margin = FENCE_RANGES * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.min_range))
-        low = quartiles[0] - margin if signal.has_lower_fence else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
-
+    sketches = (signal.sketch().alias(signal.name) for signal in signals)
     depths = F.sequence(F.lit(0), F.size("group"))
     level = F.explode(F.transform(depths, lambda depth: F.slice("group", 1, depth)))
     # Every task sketches its own rows, so a large group shuffles one sketch per task.
     levels = (
         counted.withColumn("level", level)
         .groupBy("level")
-        .agg(F.count("*").alias("rows"), F.struct(*map(fence, signals)).alias("fences"))
+        .agg(F.count("*").alias("rows"), F.struct(*sketches).alias("fences"))
         .where((F.col("rows") >= min_group_rows) | (F.size("level") == 0))
     )
     offers = staged(counted.select("group").distinct().withColumn("level", level))

@@ -1,6 +1,8 @@
 """The quality classifier by held-out accuracy, and the quality rules by hand and by SQL."""
 
+import math
 import zlib
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from starloom.llm import jobs
 from starloom.llm.quality_features import FEATURES
 from starloom.llm.quality_model import FactorisationMachine, fit_quality_model
-from starloom.llm.quality_rules import COUNTS, judge, keep_typical
+from starloom.llm.quality_rules import COUNTS, SIGNALS, judge, keep_typical
 from tests.llm.samples import (
     SAMPLE_DIR,
     assert_hands_through,
@@ -121,3 +123,31 @@ def test_rules_on_the_sample(spark):
     truth = dict(sample_rows("labels", "doc_id", "quality"))
     judged = [row for row in verdicts.collect() if row.doc_id in truth and not row.base_failed]
     assert sum(row.kept == truth[row.doc_id] for row in judged) >= 0.99 * len(judged)
+
+
+def test_verdicts_are_those_of_exact_quantiles(spark):
+    def fences_of(rows):
+        for signal in SIGNALS:
+            values = [row[signal.count] / row[signal.per] for row in rows]
+            low, high = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+            usual = np.quantile([row[signal.per] for row in rows], 0.5, method="inverted_cdf")
+            yield signal, low, high, 3 * (high - low or signal.step / usual), usual
+
+    def is_inside(row, signal, low, high, margin, usual):
+        margin *= math.sqrt(max(usual / row[signal.per], 1))
+        value = row[signal.count] / row[signal.per]
+        return value <= high + margin and (value >= low - margin or not signal.has_lower_fence)
+
+    # Sketches of so few rows are exact.
+    docs = sample_rows("documents", "doc_id", "text", "lang", "source")[:450] + odd_rows()
+    groups = {doc_id: tuple(group) or (None, None) for doc_id, _, *group in docs}
+    verdicts = judge(documents(spark, docs), min_group_rows=10).collect()
+    passing, levels = [row for row in verdicts if not row.base_failed], defaultdict(list)
+    for row in passing:
+        for depth in range(3):
+            levels[groups[row.doc_id][:depth]].append(row)
+    fences = {level: list(fences_of(rows)) for level, rows in levels.items() if len(rows) >= 10}
+    own = {g: fences.get(g) or fences.get(g[:1]) or fences[()] for g in groups.values()}
+    kept = [r for r in passing if all(is_inside(r, *fence) for fence in own[groups[r.doc_id]])]
+    assert [row for row in verdicts if row.kept] == kept != passing
+    assert all(len({fence[3] for fence in same}) > 3 for same in zip(*fences.values()))
