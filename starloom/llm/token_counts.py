@@ -2,7 +2,7 @@
 
 The cache is a Parquet folder of content digests and counts, partitioned by the digest of the
 tokenizer. Documents are reduced to their digests first. Only one document per missing digest is
-read again and encoded, so a run over known texts neither shuffles nor encodes any text.
+encoded. The others are dropped at the scan, so the text that is shuffled is that of the misses.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from starloom.llm.bpe import DEFAULT_TOKENIZER, ENCODE_BLOCK_BYTES, read_tokeniz
 from starloom.llm.byte_pairs import BytePairCodec, UnsupportedTokenizer, vocabulary_tables
 from starloom.llm.corpus import bytes_of
 from starloom.operators.lookup import lookup
+from starloom.operators.membership import narrowed
 from starloom.sources.files import make_folder
 from starloom.sources.scratch import materialized, staged
 
@@ -39,6 +40,7 @@ def count_tokens(docs: DataFrame, cache_dir: str, tokenizer: str = DEFAULT_TOKEN
     library version starts a partition of its own. Runs that stop or overlap can store a count
     twice, which does no harm.
     """
+    docs = docs.select("doc_id", "text")
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer)
     library = "sentencepiece" if tokenizer.endswith(".model") else "tokenizers"
     digest = hashlib.sha256(f"{library} {version(library)} ".encode() + definition).hexdigest()
@@ -55,7 +57,9 @@ def count_tokens(docs: DataFrame, cache_dir: str, tokenizer: str = DEFAULT_TOKEN
     )
     if not misses.isEmpty():
         key = F.struct("doc_id", _content_digest()).alias("key")
-        texts = docs.select(key, tokenizer_input().alias("bytes")).dropDuplicates(["key"])
+        # Hashed, because a null id must find its row too.
+        likely = narrowed(docs, F.xxhash64("doc_id"), misses.select(F.xxhash64("key.doc_id")))
+        texts = likely.select(key, tokenizer_input().alias("bytes")).dropDuplicates(["key"])
         missed = texts.join(misses, "key", "left_semi").select("key.content_digest", "bytes")
         _encoded_counts(missed, library, definition).write.mode("append").parquet(partition)
 

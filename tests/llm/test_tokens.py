@@ -15,8 +15,9 @@ from starloom.llm import bpe, jobs
 from starloom.llm.blocks import Strings
 from starloom.llm.byte_pairs import BytePairCodec, UnsupportedTokenizer, vocabulary_tables
 from starloom.llm.token_counts import count_tokens
-from tests.llm.samples import SAMPLE_DIR, documents, odd_rows, sample_rows
-from tests.support import assert_same_rows
+from starloom.sources.scratch import staged
+from tests.llm.samples import SAMPLE_DIR, documents, odd_rows, prose, sample_rows
+from tests.support import assert_same_rows, measured
 
 DEFINITION = bpe.read_tokenizer(bpe.DEFAULT_TOKENIZER)
 LIBRARY, CODEC = Tokenizer.from_buffer(DEFINITION), BytePairCodec(**vocabulary_tables(DEFINITION))
@@ -92,6 +93,15 @@ def test_counts_are_encoded_once_and_then_come_from_the_cache(spark, tmp_path, a
     assert pq.read_table(partition).num_rows == stored + 3
 
 
+def test_only_the_text_of_misses_is_shuffled(spark, tmp_path, as_if_large):
+    docs = staged(documents(spark, [(number, prose(number, 2000)) for number in range(100)]))
+    with measured(spark) as cold:
+        count_tokens(docs.where("doc_id > 0"), str(tmp_path))
+    with measured(spark) as warm:
+        count_tokens(docs, str(tmp_path))
+    assert warm.bytes_shuffled < cold.bytes_shuffled / 10
+
+
 def test_each_tokenizer_has_its_own_counts(spark, tmp_path):
     text = "Überraschung:\n\n\n12345 naïve WORDS"
     words = Tokenizer.from_buffer(bpe.read_tokenizer("word_bpe_49k.json"))
