@@ -29,6 +29,14 @@ _FURNITURE_WORDS = frozenset(
     masthead footer contentinfo cookie cookies consent notice newsletter subscribe popup modal
     share sharing social comment comments replies""".split()
 )
+# Words that only say what kind of box a piece of furniture is, or where it stands.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container content icons inline item left
+    link links list media posts right section slot stories tools top unit wrap wrapper""".split()
+)
+# What stands in one of these is a teaser or a reader's comment, even if it is marked as an article.
+_APART_ELEMENTS = frozenset("aside dialog footer nav template".split())
+_APART_WORDS = frozenset("comment comments replies related".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -59,12 +67,34 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     in_header: bool = False
     in_link: bool = False
-    has_class: bool = False
+    # A class, or a name with a furniture word, leaves it to differencing whether this is prose.
+    is_doubtful: bool = False
+    position: int = 0
+    may_hold_article: bool = True
+    # Where the outermost article around this opens, and the elements around that.
+    article: tuple[int, ...] = ()
 
 
 def read_page(html: str) -> tuple[str, list[Line]]:
-    """The title and the lines of a page, however broken its markup."""
-    page, position, title = _Page(), 0, ""
+    """The title and the lines of a page, however broken its markup.
+
+    What stands around the main article is not furniture, whatever it is called. That is the longest
+    article, if all articles seem to lie in furniture and it has more text than the rest.
+    """
+    title, lines = _read(html, ())
+    clean = [(text, block) for text, block, _ in lines if not block.is_furniture]
+    if not any(block.article for _, block in clean):
+        sizes = Counter({(): sum(len(text) for text, _ in clean)})
+        for text, block, _ in lines:
+            if block.article and block.may_hold_article:
+                sizes[block.article] += len(text)
+        if around_article := max(sizes, key=sizes.get):
+            title, lines = _read(html, around_article)
+    return title, _with_roles(lines)
+
+
+def _read(html: str, spared: tuple[int, ...]) -> tuple[str, list[tuple[str, _Element, bool]]]:
+    page, position, title = _Page(frozenset(spared)), 0, ""
     for found in _MARKUP.finditer(html):
         if found.start() > position:
             page.add_text(html[position : found.start()])
@@ -78,14 +108,14 @@ def read_page(html: str) -> tuple[str, list[Line]]:
             title = title or raw_text
     page.add_text(html[position:])
     page.end_line()
-    return title, _with_roles(page.lines)
+    return title, page.lines
 
 
 class _Page:
     """The open elements, and the lines read so far with their block and whether they only link."""
 
-    def __init__(self):
-        self.stack, self.open_names = [_Element()], Counter()
+    def __init__(self, spared: frozenset[int]):
+        self.stack, self.open_names, self.spared = [_Element()], Counter(), spared
         self.lines: list[tuple[str, _Element, bool]] = []
         self.pieces, self.only_links, self.after_break = [], True, False
 
@@ -114,7 +144,13 @@ class _Page:
             self.pieces.append(" ")
             self.after_break = True
         elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-            self.stack.append(_child(self.stack[-1], name, attributes, len(self.stack), position))
+            child = _child(self.stack[-1], name, attributes, len(self.stack), position)
+            if position in self.spared:
+                child = child._replace(is_furniture=False, in_header=False)
+            if child.region == _IN_ARTICLE and not child.article:
+                around = [element.position for element in self.stack if element.is_furniture]
+                child = child._replace(article=(position, *around))
+            self.stack.append(child)
             self.open_names[name] += 1
 
     def close(self, name: str) -> None:
@@ -137,27 +173,31 @@ def _decoded(text: str) -> str:
 
 
 def _child(parent: _Element, name: str, attributes: str, depth: int, position: int) -> _Element:
-    given, words = {}, frozenset()
+    given, names, words = {}, "", frozenset()
     if attributes and name not in ("html", "body"):
         given = dict(_ATTRIBUTE.findall(attributes.lower()))
-        names = (given.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        words = frozenset(_NAME_WORD.findall(" ".join(names)))
+        names = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop"))
+        words = frozenset(_NAME_WORD.findall(names))
     region = _OUTSIDE
     if name == "article" or "articlebody" in words:
         region = _IN_ARTICLE
     elif name == "main" or given.get("role", "").strip("\"'") == "main":
         region = _IN_MAIN
     is_header = name == "header" or "header" in words
+    is_named = is_suspect = not words.isdisjoint(_FURNITURE_WORDS)
+    if is_suspect and parent.region == _IN_ARTICLE:
+        is_named = name not in _HEADINGS and any(map(_names_only_furniture, names.split()))
+    is_hidden = "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
     is_furniture = region != _IN_MAIN and (
         parent.is_furniture
         or name in _FURNITURE_ELEMENTS
-        or not words.isdisjoint(_FURNITURE_WORDS)
+        or is_named
         or (is_header and parent.region == _OUTSIDE)
         # An article inside an article is a reader's comment.
         or (name == "article" and parent.region == _IN_ARTICLE)
-        or "hidden" in given
-        or ("style" in given and bool(_HIDING_STYLE.search(given["style"])))
+        or is_hidden
     )
+    is_apart = is_furniture and bool(is_hidden or name in _APART_ELEMENTS or words & _APART_WORDS)
     return _Element(
         name,
         depth if name in _BLOCKS else parent.block_depth,
@@ -166,10 +206,19 @@ def _child(parent: _Element, name: str, attributes: str, depth: int, position: i
         is_furniture,
         parent.in_header or is_header,
         parent.in_link or name == "a" and "href" in given,
-        "class" in given,
+        "class" in given or is_suspect,
+        position,
+        parent.may_hold_article and not is_apart,
+        parent.article,
     )
 
 
+def _names_only_furniture(name: str) -> bool:
+    """Whether a class or id is like `related-posts`, and not like `related-work`."""
+    topic = set(_NAME_WORD.findall(name)) - _LAYOUT_WORDS
+    return bool(topic) and topic <= _FURNITURE_WORDS
+
+
 def _with_roles(lines: list[tuple[str, _Element, bool]]) -> list[Line]:
     """If a page marks its article, all else is furniture and the article's main text is prose."""
     region = max((block.region for _, block, _ in lines if not block.is_furniture), default=0)
@@ -182,7 +231,7 @@ def _with_roles(lines: list[tuple[str, _Element, bool]]) -> list[Line]:
         is_byline = block.in_header and block.name not in _HEADINGS
         if block.is_furniture or block.region != region or is_byline:
             return FURNITURE
-        if region != _OUTSIDE and block.container in body and not block.has_class:
+        if region != _OUTSIDE and block.container in body and not block.is_doubtful:
             return PROSE
         return FURNITURE if only_links and block.name not in _HEADINGS else UNMARKED
 

@@ -12,6 +12,7 @@ where it is explicit: what it calls furniture goes, and what it calls the articl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -32,19 +33,26 @@ from starloom.sources.scratch import materialized, staged
 
 # Scheme, user, host, port, and path with query.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(?=[/?#]|$)([^#]*)"
+# Query parameters that say how a reader came to a page or sees it, and not which page it is.
+_INCIDENTAL_PARAMETER = re.compile(
+    r"(utm(_\w+)?|ref|referrer|source|from|share|[a-z]*clid|sid|\w*sess\w*|print|amp)(=|$)", re.I
+)
+# Pages with one title that share so much of their text show the same article.
+_VARIANT_SHARE = 0.9
 _LINES_AT_ONCE = 1 << 16
 _OUTLINE = pa.struct(
     {
         "digest": pa.binary(),
         "path": pa.string(),
-        "article": pa.int64(),
+        "title": pa.int64(),
         "content": pa.int64(),
         "hashes": pa.list_(pa.int64()),
+        "lengths": pa.list_(pa.int32()),
         "roles": pa.binary(),
     }
 )
-_OUTLINE_DDL = """struct<digest: binary, path: string, article: long, content: long,
-    hashes: array<long>, roles: binary>"""
+_OUTLINE_DDL = """struct<digest: binary, path: string, title: long, content: long,
+    hashes: array<long>, lengths: array<int>, roles: binary>"""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -53,9 +61,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. A null or empty page gives the empty text; a page of any length is read
     whole. Of a page's two neighbours the one with the longer common path is used, on a tie the
-    earlier one. Repeated pages count as one and each get their row. Pages that show the same
-    article are passed over, however many, and the next one is the neighbour. A page without
-    neighbour or host is cleaned by its markup alone.
+    earlier one. Repeated pages count as one and each get their row. Pages with the same text, or
+    the same address but for tracking parameters, are passed over, however many, and the next one is
+    the neighbour. A neighbour with the same title and nine tenths of the text deletes nothing. A
+    page without neighbour or host is cleaned by its markup alone.
     """
     url = F.make_valid_utf8(text_of("url"))
     located = over_all_cores(pages.select("page_id", "url", "html")).withColumns(
@@ -95,13 +104,13 @@ def _deletions(pages: DataFrame) -> DataFrame:
 
 def _runs(pages: DataFrame) -> DataFrame:
     """Each run of one article's variants, as the places `before` and `after` it."""
-    marks = pages.select("host", "place", "outline.article", "outline.content")
+    marks = pages.select("host", "place", "outline.path", "outline.content")
     shifted = marks.withColumn("place", F.col("place") + 1)
-    previous = shifted.toDF("host", "place", "previous_article", "previous_content")
+    previous = shifted.toDF("host", "place", "previous_path", "previous_content")
     # The outer join also leaves a border before a host's first page and after its last.
     borders = (
         marks.join(previous, ["host", "place"], "full")
-        .where("(article = previous_article OR content = previous_content) IS NOT TRUE")
+        .where("(path = previous_path OR content = previous_content) IS NOT TRUE")
         .select("host", "place")
     )
     return (
@@ -142,13 +151,18 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
+def _normalised(path: str) -> str:
+    folders, _, query = path.partition("?")
+    kept = [part for part in query.split("&") if part and not _INCIDENTAL_PARAMETER.match(part)]
+    return "?".join([folders.rstrip("/"), *sorted(kept)])
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def outline(path: str, digest: bytes, title: str, lines: list[Line]) -> tuple:
         content = [text for text, role in lines if role != FURNITURE]
-        longest = max(content, key=len, default="")
-        article = _hash(f"{title}\n{longest}") if title else None
+        page = _normalised(path), _hash(title) if title else None, _hash("\n".join(content))
         hashes, roles = [_hash(line.text) for line in lines], bytes(line.role for line in lines)
-        return digest, path, article, _hash("\n".join(content)), hashes, roles
+        return digest, *page, hashes, [len(line.text) for line in lines], roles
 
     for block in in_blocks(batches, "html"):
         pages = zip(block["path"].to_pylist(), _read(block))
@@ -175,15 +189,15 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _offers(place: int, own: dict, partner: int, other: dict) -> Iterator[dict]:
-    if own["article"] is not None and own["article"] == other["article"]:
-        return
     earlier, later = (own, other) if place < partner else (other, own)
     common_path = len(commonprefix([earlier["path"], later["path"]]))
     aligned = common_subsequence(np.array(earlier["hashes"]), np.array(later["hashes"]))
+    most = _VARIANT_SHARE if own["title"] is not None and own["title"] == other["title"] else 1
     for is_later, (page, shared) in enumerate(zip((earlier, later), aligned)):
         roles = np.frombuffer(page["roles"], np.uint8)
-        content = roles != FURNITURE
-        if (page is own or partner == place - 1) and not shared[content].all():
+        content, lengths = roles != FURNITURE, np.array(page["lengths"])
+        is_variant = lengths[content & shared].sum() >= most * lengths[content].sum()
+        if (page is own or partner == place - 1) and not is_variant:
             deleted = (shared & (roles == UNMARKED))[content].tolist()
             nearness = 2 * common_path + is_later
             yield {"digest": page["digest"], "nearness": nearness, "deleted": deleted}

@@ -53,6 +53,12 @@ def test_the_alignment_is_a_longest_common_subsequence(a, b):
         ('<body class="sidebar"><div class="has-sidebar">a</div><div id="comments">b', ["a"]),
         ('<div><a href="/">Home</a> <a href="/x">X</a></div><p>a <a href="/">b</a>', ["a b"]),
         ("<ul><li>a<li>b</ul></div></b><table><tr><td>c<td>d", ["a", "b", "c", "d"]),
+        ('<div class="content-sidebar-wrap"><article>a</article><div class="sidebar">b', ["a"]),
+        ('<div class="site nav-closed"><nav>n</nav><article><p>a</article><p>long aside', ["a"]),
+        ("<form><article>a<form>f</form></article><button>b</button></form>", ["a"]),
+        ('<p>a<div id="comments"><article>a longer comment</article></div>', ["a"]),
+        ('<article><section id="related-work"><h2 id="social">a</h2><p>b</section>', ["a", "b"]),
+        ('<article><p>a<div class="big share-buttons">s</div><p id="ad-slot-2">buy', ["a"]),
         ("a &#" + "9" * 5000 + "; <p", ["a �"]),
     ],
 )
@@ -111,6 +117,20 @@ def test_every_variant_of_an_article_loses_its_template(spark, as_if_large, vari
     assert_same_rows(found, [(i, url, text) for i, (url, _, text) in enumerate(cases)])
 
 
+def test_a_site_wide_title_does_not_make_stories_variants(spark):
+    def page(*lines):
+        blocks = ["Home and news", *lines, "A footer that is far longer than any of the stories"]
+        return "<title>The site</title>" + "".join(f"<div>{block}</div>" for block in blocks)
+
+    stories, long = [f"Story number {number}" for number in range(5)], prose("long", 200)
+    cases = [(f"//a.example/{n}", [story]) for n, story in enumerate(stories)]
+    cases += [(f"//b.example/read?id={n}&ref=x", [story]) for n, story in enumerate(stories)]
+    cases += [(f"//a.example/2-{copy}", [long, copy]) for copy in ("first", "again")]
+    rows = [(i, url, page(*lines)) for i, (url, lines) in enumerate(cases)]
+    expected = [(i, url, "\n\n".join(lines)) for i, (url, lines) in enumerate(cases)]
+    assert_same_rows(extract_main_text(pages(spark, rows)), expected)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
