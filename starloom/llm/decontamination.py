@@ -49,7 +49,8 @@ def find_overlaps(
 
     Null and empty texts have no words and are clean, as is everything if the benchmark is empty.
     Repeated documents each get their row. An id counts once however many items carry it, and an
-    item without id hits words but is not listed. A text of any length is searched whole.
+    item without id hits words but is not listed. A text of any length is searched whole, and a
+    leak takes time in proportion to its length unless the item repeats itself.
     """
     overlaps = _overlaps_by_key(docs, benchmark, window, one_word_in, block_bytes)
     return overlaps.select("key.doc_id", *overlaps.columns[1:])
@@ -175,7 +176,7 @@ class _Shard:
         items = self.items
         longest_at = np.zeros(self.bounds[-1], np.int64)
         pairs = [np.zeros(0, np.int64)]
-        for length, starts, low, high in self.suffixes.search(items.tokens):
+        for length, starts, low, high in self.suffixes.search(items.tokens, window):
             item = items.item_at[starts]
             needed = np.minimum(items.lengths[item], window)
             if not (counts := needed <= length).any():
@@ -211,7 +212,7 @@ class _Shard:
         """One row per item that shares a word with the shard, with its longest match."""
         items = self.items
         longest, start, place = np.zeros((3, len(items.ids)), np.int64)
-        for length, starts, low, _ in self.suffixes.search(items.tokens):
+        for length, starts, low, _ in self.suffixes.search(items.tokens, 1):
             item, first = np.unique(items.item_at[starts], return_index=True)
             longest[item], start[item] = length, starts[first]
             place[item] = self.suffixes.order[low[first]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,24 +36,31 @@ class SuffixArray:
             sorted_depth *= 2
 
     def search(
-        self, queries: np.ndarray
+        self, queries: np.ndarray, complete_until: float = math.inf
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Binary-search all suffixes of another such token array, one more token at a time.
 
         Yields each match length with the starts of the query suffixes that match so far, and for
         each the range `low` to `high` of `order` that holds its occurrences.
+
+        Beyond the length `complete_until`, a suffix is let go if all its occurrences lie within
+        those of the suffix before it. A long match is then followed once, and not from each word.
         """
         starts = np.flatnonzero(queries != BARRIER)
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        length = 0
-        while len(starts):
-            wanted = queries[starts + length]
+        # Suffixes that begin with the same token share their first search.
+        firsts = np.searchsorted(self.tokens[self.order], np.arange(queries.max(initial=0) + 2))
+        wanted, length, before = queries[starts], 1, None
+        low, high = firsts[wanted], firsts[wanted + 1]
+        while (found := (low < high) & (wanted != BARRIER)).any():
+            if length > complete_until:
+                follows = found[:-1] & (np.diff(starts) == 1)
+                found[1:] &= ~(follows & ((high - low)[:-1] == before[1:]))
+            starts, low, high = starts[found], low[found], high[found]
+            yield length, starts, low, high
+            wanted, before = queries[starts + length], high - low
             low = self._first_at_least(wanted, length, low, high)
             high = self._first_at_least(wanted + 1, length, low, high)
-            found = (low < high) & (wanted != BARRIER)
-            starts, low, high, length = starts[found], low[found], high[found], length + 1
-            if len(starts):
-                yield length, starts, low, high
+            length += 1
 
     def _first_at_least(
         self, wanted: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray

@@ -79,6 +79,25 @@ def test_a_search_finds_every_occurrence_of_every_substring(text, query):
     }
 
 
+@given(st.lists(st.integers(-1, 1), max_size=60), st.lists(st.integers(-1, 1), max_size=20))
+def test_letting_suffixes_go_shortens_the_reach_of_no_match(text, query):
+    def reach(*complete_until):
+        ends = np.zeros(len(text) + 1, int)
+        for length, _, lows, highs in suffixes.search(np.array([*query, BARRIER]), *complete_until):
+            for low, high in zip(lows, highs):
+                ends[suffixes.order[low:high]] = suffixes.order[low:high] + length
+        return np.maximum.accumulate(ends).tolist()
+
+    suffixes = SuffixArray(np.array([*text, BARRIER]), len(query))
+    assert reach(1) == reach(3) == reach()
+
+
+def test_a_long_leak_is_followed_from_its_first_word_only():
+    tokens = np.append(np.arange(5000), BARRIER)
+    followed = [len(starts) for _, starts, *_ in SuffixArray(tokens, 5000).search(tokens, 13)]
+    assert followed[13:] == [1] * (5000 - 13)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_overlaps_with_odd_rows_in_one_block_or_several(spark, block_bytes):
     rows = odd_rows() + [
