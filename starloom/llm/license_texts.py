@@ -15,11 +15,13 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
     "GPL-1.0-or-later": ["GNU General Public License", "GPL"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -120,7 +122,14 @@ def template_rows() -> list[tuple[str, str]]:
         for name in [license_id, *names]
         for wording in _WORDINGS
     ]
-    return [*STANDARD_TEXTS.items(), *notices]
+    # SPDX says of a GNU licence whether later versions may be used too. Both count as the licence.
+    ranged = [
+        (license_id, _WORDINGS[-1].format(f"{license_id}-{reach}"))
+        for license_id in _NAMES
+        for reach in ("only", "or-later")
+        if "GPL" in license_id and license_id[-1].isdigit()
+    ]
+    return [*STANDARD_TEXTS.items(), *notices, *ranged]
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:

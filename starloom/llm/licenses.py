@@ -8,6 +8,8 @@ nearest folder above it, found by joining each folder's ancestors to the folders
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,22 +25,16 @@ UNRECOGNISED = "NOASSERTION"
 # The templates' terms are broadcast, which this bound makes safe.
 MAX_TEMPLATE_TERMS = 2_000_000
 
-# A sentence, line or paragraph is read as a possible header if it holds one of these.
-_LEGAL_WORDS = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "permission",
-    "redistribut",
-    "warrant",
-    "public domain",
-    "creative commons",
-    "ed under",
-    "available under",
-)
 _LICENSE_FILE = r"^(\w+-)?((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A word, or a version number without a closing ".0".
-_TERM = r"(\p{L}+|\d+(?:\.[1-9]\d*)*)(?:\.0\b)?"
+_TERM = r"(\p{L}+|\d++(?:\.[1-9]\d*+)*+)(?:\.0\b)?"
+# The first version that a text states, in words or in an identifier such as gpl-2.0.
+_STATED_VERSION = r"(?:version[\s#*/]*+|v\.?\s*+|\p{L}-(?=\d\.\d))(\d(?:\.[1-9])?)(?:\.0)?(?!\d)"
+# How a passage was found. Of a file's matches, those of a lower kind come first.
+_TITLE, _STATEMENT, _CITATION = range(3)
+_TITLE_PARAGRAPHS = 2
+# A term's squared tf is never more than this many times its count.
+_MAX_SQUARE_PER_USE = 4 / math.e
 
 # A cited name runs to the word "license" or to the end of its clause, and takes its version along.
 _CLAUSE_END = (
@@ -47,6 +43,7 @@ _CLAUSE_END = (
 )
 _VERSION = r"(?:\s*\([^()]*\))?[\s,(#*/]*(?:version[\s#*/]*)?\d(?:\.\d+)?\b"
 _NAME = rf"(?s)(.*?(?:\blicen[cs]ed?\b|(?={_CLAUSE_END}))(?:{_VERSION})?)"
+_TITLE_NAME = rf"^\W*+{_NAME}"
 # Any name may follow a grant. After a weaker lead it counts only if it calls itself a licence.
 _GRANT = (
     r"(?:licen[cs]ed|released|distributed|published|provided|available)\W+under\b"
@@ -54,7 +51,9 @@ _GRANT = (
 )
 _LEAD = r"\b(?:under|uses|(?:governed|covered)\W+by|subject\W+to)\b"
 _COPULA = r"\b(?:is|are)\s(?!\s*(?:not?|never)\b)"
-_DENIAL = r"(?:not|n['’]t|\bnever|\bnor|\bno\W+longer)\s+(?:\w+\s+){0,2}?(?:under|uses|by|to)\b"
+_DENIAL = rf"(?:not|n['’]t|\bnever|\bnor|\bno\W+longer)\s+(?:\w+\s+){{0,2}}?{_LEAD}{_NAME}"
+_EXPRESSION = r"spdx-license-identifier:([^\n]*)"
+_OPERATOR = r"\s(?:and|or)\s|\swith\s++\S+"
 # Words in or beside a name that do not tell one licence from another.
 _FILLER = (
     r"\b(?:terms\W+and\W+conditions|permissive|liberal|standard|open\W+source|osi\W+approved"
@@ -69,6 +68,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of `doc_id`, `path` and `text`: `license`, `similarity`, `origin` and `declared_in`.
 
+    `licenses` lists, in order, the `license` and all others that the declaring file cites.
+
     `templates` holds `license` and `text`, any number of rows per licence; the built-in ones cover
     common notices and short licences. Headers are looked for in the whole text, however long. Of a
     file's matches, the one with the most matching weight wins, and any grant beats "All rights
@@ -76,7 +77,9 @@ def scan_licenses(
     by name, then to the first path.
 
     The name that a notice cites is also compared on its own, so any number of other words may stand
-    around it. Such a match counts where no whole sentence, line or paragraph matches a grant.
+    around it. Such a match counts where no whole sentence, line or paragraph matches a grant. The
+    title of a licence file beats everything else in it. A licence that is denied does not match,
+    nor does a template that states another version than the passage, nor a lone word or number.
 
     `origin` is `own`, `inherited` or `none`, and `declared_in` the path of the declaring file. A
     licence file that matches no template is `NOASSERTION`, and hides those above it. Null and
@@ -92,8 +95,13 @@ def scan_licenses(
         F.ifnull(F.lower(name).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         text_of().alias("text"),
     )
-    matches = staged(_best_matches(_passages(over_all_cores(texts)), templates, min_similarity))
-    unmatched = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(0.0).alias("similarity"))
+    index = _Index.of(templates, min_similarity)
+    matches = staged(_best_matches(_passages(over_all_cores(texts), index), index))
+    unmatched = F.struct(
+        F.lit(UNRECOGNISED).alias("license"),
+        F.lit(0.0).alias("similarity"),
+        F.lit([UNRECOGNISED]).alias("licenses"),
+    )
     own = F.coalesce("match", F.when(F.col("declares"), unmatched))
     rows = staged(
         texts.withColumn("declares", F.col("is_license_file") & F.col("text").rlike(r"\S"))
@@ -123,36 +131,58 @@ def _citations(text: Column) -> Column:
             names_after(_GRANT),
             F.filter(names_after(_LEAD), lambda name: name.rlike(r"\blicen[cs]e\b")),
             F.filter(names_after(_COPULA), lambda name: name.rlike(r"\blicen[cs]ed$")),
+            F.split(F.regexp_extract(plain, _EXPRESSION, 1), _OPERATOR),
             F.regexp_extract_all(plain, F.lit(r"all\W+rights\W+reserved"), 0),
         )
 
-    return let(F.regexp_replace(F.regexp_replace(text, _DENIAL, ";"), _FILLER, " "), stretches)
+    return let(F.regexp_replace(text, _FILLER, " "), stretches)
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """Each `passage` to compare, and whether it `is_citation`.
+def _passages(texts: DataFrame, index: _Index) -> DataFrame:
+    """Each `passage` to compare, with its `kind` and the `version` that it or its title states.
 
-    The others are the legal sentences, lines and paragraphs, and all of them as one.
+    Statements are the sentences, lines and paragraphs with a key term, and all of them as one.
     """
+    is_license_file = F.col("is_license_file")
 
-    def is_legal(text: Column) -> Column:
-        return F.exists(F.lit(list(_LEGAL_WORDS)), lambda word: text.contains(word))
+    def marked(passages: Column, kind: int, of_file: Column) -> Column:
+        def mark(passage: Column) -> Column:
+            version = F.coalesce(_stated_version(passage), of_file).alias("version")
+            return F.struct(passage.alias("passage"), F.lit(kind).alias("kind"), version)
 
-    def marked(passages: Column, is_citation: bool) -> Column:
-        mark = F.lit(is_citation).alias("is_citation")
-        return F.transform(passages, lambda passage: F.struct(passage.alias("passage"), mark))
+        return F.transform(F.array_distinct(passages), mark)
 
     def candidates(text: Column) -> Column:
-        paragraphs = F.filter(F.split(text, r"\n\s*\n"), is_legal)
-        whole = F.when(F.col("is_license_file"), text).otherwise(F.array_join(paragraphs, "\n"))
-        lines = F.filter(F.split(text, "\n"), is_legal)
-        sentences = F.filter(F.split(text, r"\.\s|\n"), is_legal)
-        found = F.array_distinct(F.concat(F.array(whole), paragraphs, lines, sentences))
-        cited = F.flatten(F.transform(F.array_union(paragraphs, lines), _citations))
-        passages = F.concat(marked(found, False), marked(F.array_distinct(cited), True))
-        return F.when(F.col("is_license_file") | is_legal(text), passages)
+        paragraphs, lines, sentences = (
+            F.filter(F.split(text, border), index.has_key_term)
+            for border in (r"\n\s*\n", r"\n", r"\.\s|\n")
+        )
+        whole = F.when(is_license_file, text).otherwise(F.array_join(paragraphs, "\n"))
+        headings = F.slice(paragraphs, 1, F.when(is_license_file, _TITLE_PARAGRAPHS).otherwise(0))
+        openings = F.transform(headings, lambda part: F.regexp_extract(part, _TITLE_NAME, 1))
+        kinds = {
+            _TITLE: F.filter(openings, lambda name: name.rlike(r"\d|licen[cs]e")),
+            _STATEMENT: F.concat(F.array(whole), paragraphs, lines, sentences),
+            _CITATION: F.flatten(F.transform(F.array_union(paragraphs, lines), _citations)),
+        }
+        return let(
+            F.when(is_license_file, _stated_version(F.array_join(headings, " "))),
+            lambda version: F.concat(*(marked(kinds[kind], kind, version) for kind in kinds)),
+        )
+
+    def if_any(text: Column) -> Column:
+        return F.when(index.has_key_term(text), let(_without_denials(text), candidates))
+
+    passages = texts.select("file", F.inline(let(F.lower("text"), if_any)))
+    return passages.where(index.may_match(F.col("passage")))
+
+
+def _without_denials(text: Column) -> Column:
+    return F.regexp_replace(text, _DENIAL, ";")
+
 
-    return texts.select("file", F.inline(let(F.lower("text"), candidates)))
+def _stated_version(text: Column) -> Column:
+    return F.nullif(F.regexp_extract(text, _STATED_VERSION, 1), F.lit(""))
 
 
 def _term_weights(text: Column) -> Column:
@@ -174,61 +204,108 @@ def _term_weights(text: Column) -> Column:
     return let(F.sort_array(F.regexp_extract_all(text, F.lit(_TERM), 1)), weigh)
 
 
-def _index(templates: DataFrame) -> tuple[DataFrame, float]:
-    """Per `term` its `idf` and its `postings` in unit template vectors; and other terms' idf.
+@dataclass(frozen=True)
+class _Index:
+    """The templates as `terms`: per `term` its `idf` and its `postings` in unit vectors.
 
-    Rarity is counted over licences, so a file's result does not depend on the other files.
+    Rarity is counted over licences, so a file's result does not depend on the other files. Terms of
+    no template have `top_idf`. Without its key terms no template reaches `min_similarity`, so texts
+    that have none are not compared (Bayardo, Ma and Srikant, "Scaling up all pairs similarity
+    search", 2007). They are a template's weightiest terms, the long ones first, since those are
+    rare in other text.
     """
-    terms = staged(
-        templates.select("license", "text")
-        .dropna()
-        .distinct()
-        .select("license", F.xxhash64("text").alias("variant"), F.lower("text").alias("text"))
-        .select("license", "variant", F.inline(_term_weights(F.col("text"))))
-    )
-    entries, licenses = terms.agg(F.count("*"), F.count_distinct("license")).first()
-    if entries > MAX_TEMPLATE_TERMS:
-        raise ValueError(f"the templates have {entries} terms; at most {MAX_TEMPLATE_TERMS} fit")
-    having_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "variant")))
-    index = (
-        terms.withColumn("idf", F.log((licenses + 1) / having_term))
-        .withColumn("weight", weight / norm)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "variant", "weight")).alias("postings"))
-    )
-    return staged(index), math.log(licenses + 1)
 
+    terms: DataFrame
+    top_idf: float
+    is_key: dict[str, bool]
+    min_similarity: float
+
+    @classmethod
+    def of(cls, templates: DataFrame, min_similarity: float) -> _Index:
+        """Index templates of `license` and `text`."""
+        text = _without_denials(F.lower("text"))
+        variant = F.xxhash64("text").alias("variant"), _stated_version(text).alias("stated")
+        distinct = templates.select("license", "text").dropna().distinct()
+        terms = staged(distinct.select("license", *variant, F.inline(_term_weights(text))))
+        entries, licenses = terms.agg(F.count("*"), F.count_distinct("license")).first()
+        if entries > MAX_TEMPLATE_TERMS:
+            raise ValueError(f"the templates have {entries} terms; {MAX_TEMPLATE_TERMS} fit")
+        having_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+        weight, of_template = F.col("weight"), Window.partitionBy("license", "variant")
+        least_first = of_template.orderBy(weight * F.length("term"), "term")
+        postings = F.collect_list(F.struct("license", "variant", "stated", "weight"))
+        terms = staged(
+            terms.withColumn("idf", F.log((licenses + 1) / having_term))
+            .withColumn("weight", F.col("tf") * F.col("idf"))
+            .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(of_template)))
+            .withColumn("reach", F.round(F.sqrt(F.sum(weight * weight).over(least_first)), 6))
+            .groupBy("term", "idf")
+            .agg(postings.alias("postings"), (F.max("reach") >= min_similarity).alias("is_key"))
+        )
+        is_key = dict(terms.select("term", "is_key").collect())
+        return cls(terms, math.log(licenses + 1), is_key, min_similarity)
+
+    def has_key_term(self, text: Column) -> Column:
+        """Whether a word of a lower-case text begins with a key term."""
+        keys = sorted(term for term, is_key in self.is_key.items() if is_key)
+        branches = "|".join(
+            f"{first}(?:{'|'.join(term[1:] for term in terms)})"
+            for first, terms in groupby(keys, key=lambda term: term[0])
+        )
+        return text.rlike(rf"(?:(?<![a-z])|(?=\d))(?:{branches})") & F.lit(bool(keys))
+
+    def may_match(self, passage: Column) -> Column:
+        """Whether enough of a passage's weight can lie in terms of templates."""
+        share = self.min_similarity**2
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The `match` (`license`, `similarity`) of each `file` that has one."""
-    index, top_idf = _index(templates)
+        def is_enough(terms: Column) -> Column:
+            def beside(foreign: Column) -> Column:
+                known = _MAX_SQUARE_PER_USE * (F.size(terms) - F.size(foreign))
+                return (known > 0) & (known >= share * (known + F.size(F.array_distinct(foreign))))
+
+            return let(F.filter(terms, lambda term: ~term.isin(*self.is_key)), beside)
+
+        return let(F.regexp_extract_all(passage, F.lit(_TERM), 1), is_enough)
+
+
+def _best_matches(passages: DataFrame, index: _Index) -> DataFrame:
+    """The `match` (`license`, `similarity`, `licenses`) of each `file` that has one."""
+    top_idf, about = index.top_idf, ("file", "kind", "version")
     # Row numbers keep repeated rows apart, and are stored before they are used.
     vectors = passages.withColumn("terms", _term_weights(F.col("passage"))).select(
-        "file",
-        "is_citation",
+        *about,
         F.monotonically_increasing_id().alias("passage"),
         F.aggregate("terms.tf", F.lit(0.0), lambda total, tf: total + tf * tf).alias("squares"),
         "terms",
     )
-    terms = staged(vectors).select("file", "is_citation", "passage", "squares", F.inline("terms"))
+    terms = staged(vectors).select(*about, "passage", "squares", F.inline("terms"))
 
     # Only terms of templates are shuffled. All others enter the norm with the highest idf.
     tf, idf = F.col("tf"), F.col("idf")
     excess = F.sum(tf * tf * (top_idf**2 - idf * idf)).over(Window.partitionBy("passage"))
     products = (
-        terms.join(F.broadcast(index.select("term", "idf")), "term")
+        terms.join(F.broadcast(index.terms.select("term", "idf")), "term")
         .withColumn("norm", F.sqrt(F.col("squares") * top_idf**2 - excess))
-        .join(F.broadcast(index.select("term", F.inline("postings"))), "term")
-        .groupBy("passage", "file", "is_citation", "norm", "license", "variant")
-        .agg(F.sum(tf * idf * F.col("weight")).alias("product"))
+        .join(F.broadcast(index.terms.select("term", F.inline("postings"))), "term")
+        .where("(version = stated) IS NOT FALSE")
+        .groupBy("passage", "file", "kind", "norm", "license", "variant")
+        .agg(
+            F.round(F.sum(tf * idf * F.col("weight")), 9).alias("product"),
+            F.count_if(~F.col("term").rlike(r"^\d")).alias("words"),
+        )
+        .where(F.col("words") >= F.when(F.col("kind") == _CITATION, 1).otherwise(2))
         .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
-        .where(F.col("similarity") >= min_similarity)
-        .select("file", "is_citation", "product", F.struct("license", "similarity").alias("match"))
+        .where(F.col("similarity") >= index.min_similarity)
     )
-    order = F.col("match.license") == NO_GRANT, "is_citation", -F.round("product", 6), "match"
-    return first_per_key(products, ["file"], *order).drop("is_citation", "product")
+    match, is_grant = F.struct("license", "similarity"), F.col("license") != NO_GRANT
+    order = F.struct(~is_grant, "kind", -F.col("product"), match)
+    best = F.min_by(match, order)
+    cited = F.collect_set(F.when(is_grant & (F.col("kind") == _CITATION), F.col("license")))
+    # The text of a licence may cite others without granting them.
+    others = F.when(F.min_by("kind", order) != _TITLE, cited).otherwise(F.array())
+    licenses = F.sort_array(F.array_union(others, F.array(best["license"])))
+    per_passage = first_per_key(products, ["passage"], order)
+    return per_passage.groupBy("file").agg(best.withField("licenses", licenses).alias("match"))
 
 
 def _nearest_declarations(rows: DataFrame) -> DataFrame:

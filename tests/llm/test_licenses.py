@@ -56,8 +56,13 @@ def test_notices_are_recognised_among_other_words(spark):
         "Released under the ISC License.\nIts parser came under the Apache License 2.0.": "ISC",
         "This project is not licensed under the MIT License.": None,
         "This project is not MIT licensed.": None,
+        "This work is not licensed under the MIT License.": None,
+        "Not licensed under the Apache License, Version 2.0.": None,
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "/* SPDX-License-Identifier: LGPL-3.0-or-later */": "LGPL-3.0",
         "This project is licensed under the Apache License, Version 1.1.": None,
         "This project is licensed under the Example Public License.": None,
+        "0. Preamble\nKomm. Mit. Uns.": None,
         "The album was released under a new license.": None,
         "She studied under MIT, then lost her driving license at MIT.": None,
     }
@@ -109,5 +114,38 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert_same_rows(found.select("license", "similarity"), [("A", round(cosine, 6))] * 2)
 
 
+def test_a_title_names_a_full_text_and_an_expression_names_all_its_licences(spark):
+    # Under the real titles, the bodies are made up for the test.
+    body = f"{prose(1, 900)}\n\nYou may convey it under the GNU General Public License, version 3."
+    body += "\n\n" + STANDARD_TEXTS["LGPL-2.1"].replace("version 2.1 of", "that of")
+    titles = {
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999": "LGPL-2.1",
+        "  MOZILLA PUBLIC LICENSE\n    Version 1.1": "MPL-1.1",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+    }
+    cases = [(f"{name}/LICENSE", f"{title}\n\n{body}", [name]) for title, name in titles.items()]
+    cases += [
+        ("a.c", "// SPDX-License-Identifier: MIT AND GPL-3.0", ["GPL-3.0", "MIT"]),
+        ("b.c", "SPDX-License-Identifier: (MPL-2.0 WITH a-waiver) OR ISC", ["ISC", "MPL-2.0"]),
+    ]
+    found = scan_licenses(files(spark, [(1, *case) for case in cases])).select("path", "licenses")
+    assert dict(found.collect()) == {path: names for path, _, names in cases}
+
+
+def test_long_runs_overflow_no_pattern(spark):
+    runs = ["1.", "a-", " ", "\n ", "(", "not ", "under ", "is ", "v ", "# ", "license "]
+    rows = [(n, "LICENSE", f"see the license {run * 5000}1") for n, run in enumerate(runs)]
+    assert {row.license for row in scan_licenses(files(spark, rows)).collect()} == {"NOASSERTION"}
+
+
+def test_a_template_needs_no_legal_words_to_match_a_header(spark):
+    # The terms are made up for the test.
+    terms = {"Tea": "Do as you please and buy us a tea", "Mine": "Hands off, this is ours"}
+    known = spark.createDataFrame(list(terms.items()), "license string, text string")
+    rows = [(1, "a.py", f"{prose(1, 50)}\n# {terms['Tea']}.\ncode"), (2, "b.py", "buy a hat")]
+    found = scan_licenses(files(spark, rows), known).select("doc_id", "license")
+    assert dict(found.collect()) == {1: "Tea", 2: None}
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(files(spark, [])).collect() == []
