@@ -33,6 +33,8 @@ _STATED_VERSION = r"(?:version[\s#*/]*+|v\.?\s*+|\p{L}-(?=\d\.\d))(\d(?:\.[1-9])
 # How a passage was found. Of a file's matches, those of a lower kind come first.
 _TITLE, _STATEMENT, _CITATION = range(3)
 _TITLE_PARAGRAPHS = 2
+# Shorter words, such as "by" and "nd" of an identifier, also meet by chance in ordinary text.
+_LONG_WORD = 5
 # A term's squared tf is never more than this many times its count.
 _MAX_SQUARE_PER_USE = 4 / math.e
 
@@ -50,6 +52,8 @@ _GRANT = (
     r"|licen[cs]e(?:-identifier)?:"
 )
 _LEAD = r"\b(?:under|uses|(?:governed|covered)\W+by|subject\W+to)\b"
+# Every citation has a word that begins in one of these ways.
+_CITATION_STEMS = {"licen", "under"}
 _COPULA = r"\b(?:is|are)\s(?!\s*(?:not?|never)\b)"
 _DENIAL = rf"(?:not|n['’]t|\bnever|\bnor|\bno\W+longer)\s+(?:\w+\s+){{0,2}}?{_LEAD}{_NAME}"
 _EXPRESSION = r"spdx-license-identifier:([^\n]*)"
@@ -80,6 +84,7 @@ def scan_licenses(
     around it. Such a match counts where no whole sentence, line or paragraph matches a grant. The
     title of a licence file beats everything else in it. A licence that is denied does not match,
     nor does a template that states another version than the passage, nor a lone word or number.
+    Unless it is cited, a passage must also share a word of five or more letters with the template.
 
     `origin` is `own`, `inherited` or `none`, and `declared_in` the path of the declaring file. A
     licence file that matches no template is `NOASSERTION`, and hides those above it. Null and
@@ -114,7 +119,7 @@ def scan_licenses(
         F.when(F.isnotnull("own"), "own").when(F.isnotnull("above"), "inherited").otherwise("none")
     )
     return (
-        lookup(rows, _nearest_declarations(rows), "folder")
+        lookup(rows, staged(_nearest_declarations(rows)), "folder")
         .withColumns({"found": F.coalesce("own", "above"), "origin": origin})
         .select("file.doc_id", "file.path", "found.*", "origin")
     )
@@ -212,7 +217,7 @@ class _Index:
     no template have `top_idf`. Without its key terms no template reaches `min_similarity`, so texts
     that have none are not compared (Bayardo, Ma and Srikant, "Scaling up all pairs similarity
     search", 2007). They are a template's weightiest terms, the long ones first, since those are
-    rare in other text.
+    rare in other text. If that takes a short one, all its long words serve instead.
     """
 
     terms: DataFrame
@@ -233,26 +238,32 @@ class _Index:
         having_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
         weight, of_template = F.col("weight"), Window.partitionBy("license", "variant")
         least_first = of_template.orderBy(weight * F.length("term"), "term")
-        postings = F.collect_list(F.struct("license", "variant", "stated", "weight"))
+        postings = F.collect_list(F.struct("license", "variant", "stated", "weight", "is_long"))
+        length, is_long = F.length("term"), F.col("is_long")
+        long_enough = F.least(F.max(length).over(of_template), F.lit(_LONG_WORD))
+        is_weighty = F.col("reach") >= min_similarity
+        takes_short_one = F.bool_or(is_weighty & ~is_long).over(of_template)
         terms = staged(
             terms.withColumn("idf", F.log((licenses + 1) / having_term))
             .withColumn("weight", F.col("tf") * F.col("idf"))
             .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(of_template)))
             .withColumn("reach", F.round(F.sqrt(F.sum(weight * weight).over(least_first)), 6))
+            .withColumn("is_long", length >= long_enough)
+            .withColumn("is_key", is_long & (is_weighty | takes_short_one))
             .groupBy("term", "idf")
-            .agg(postings.alias("postings"), (F.max("reach") >= min_similarity).alias("is_key"))
+            .agg(postings.alias("postings"), F.bool_or("is_key").alias("is_key"))
         )
         is_key = dict(terms.select("term", "is_key").collect())
         return cls(terms, math.log(licenses + 1), is_key, min_similarity)
 
     def has_key_term(self, text: Column) -> Column:
-        """Whether a word of a lower-case text begins with a key term."""
-        keys = sorted(term for term, is_key in self.is_key.items() if is_key)
+        """Whether a word of a lower-case text begins like a key term."""
+        stems = {term[:_LONG_WORD] for term, is_key in self.is_key.items() if is_key}
         branches = "|".join(
             f"{first}(?:{'|'.join(term[1:] for term in terms)})"
-            for first, terms in groupby(keys, key=lambda term: term[0])
+            for first, terms in groupby(sorted(stems | _CITATION_STEMS), key=lambda term: term[0])
         )
-        return text.rlike(rf"(?:(?<![a-z])|(?=\d))(?:{branches})") & F.lit(bool(keys))
+        return text.rlike(f"(?<![a-z])(?:{branches})")
 
     def may_match(self, passage: Column) -> Column:
         """Whether enough of a passage's weight can lie in terms of templates."""
@@ -292,8 +303,9 @@ def _best_matches(passages: DataFrame, index: _Index) -> DataFrame:
         .agg(
             F.round(F.sum(tf * idf * F.col("weight")), 9).alias("product"),
             F.count_if(~F.col("term").rlike(r"^\d")).alias("words"),
+            F.bool_or("is_long").alias("has_long_word"),
         )
-        .where(F.col("words") >= F.when(F.col("kind") == _CITATION, 1).otherwise(2))
+        .where(f"IF(kind = {_CITATION}, words > 0, words > 1 AND has_long_word)")
         .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
         .where(F.col("similarity") >= index.min_similarity)
     )

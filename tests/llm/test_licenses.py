@@ -62,7 +62,7 @@ def test_notices_are_recognised_among_other_words(spark):
         "/* SPDX-License-Identifier: LGPL-3.0-or-later */": "LGPL-3.0",
         "This project is licensed under the Apache License, Version 1.1.": None,
         "This project is licensed under the Example Public License.": None,
-        "0. Preamble\nKomm. Mit. Uns.": None,
+        "0. Preamble\nKomm. Mit. Uns. The nd is by.": None,
         "The album was released under a new license.": None,
         "She studied under MIT, then lost her driving license at MIT.": None,
     }
