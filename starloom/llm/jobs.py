@@ -59,17 +59,18 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = THRESH
 def repeated_spans(
     spark: SparkSession, data_dir: str, window: int = repeats.WINDOW_BYTES
 ) -> DataFrame:
-    """How much of each document repeats elsewhere, and the `text` that is left, with its digest.
+    """How many bytes of each document lie in repeated windows, with a digest of the others.
 
-    The digest is of the bytes. In the text, a character that a cut divides becomes U+FFFD.
+    `text` is the document to train on. It also lacks repeated passages of over 50 words that are
+    shorter than the window, and is cut at whole characters.
     """
-    return repeats.find_repeats(read_table(spark, data_dir, "documents"), window).select(
+    return repeats.find_passages(read_table(spark, data_dir, "documents"), window).select(
         "doc_id",
         "n_bytes",
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "text",
     )
 
 

@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from starloom.llm import radix
 from starloom.llm.corpus import bytes_of, let, merged_spans, row_key, unused_name
 from starloom.operators.lookup import lookup
+from starloom.operators.membership import narrowed
 from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 WINDOW_BYTES = 400
+# A passage of short words counts from this many words on, even if it does not fill that window.
+PASSAGE_WORDS = 51
 MAX_BUCKET_SUFFIXES = 1 << 20
 _MAX_WINDOW_BYTES = 1 << 20
 # Each further deal cuts the number of stretches that a minimizer is chosen from by this factor.
@@ -44,13 +47,32 @@ def find_repeats(
     other. Texts of any length are cut into segments. `max_bucket` bounds the suffixes that a task
     sorts at once, and does not affect the result.
     """
-    marked = _with_matches(docs.select("doc_id", "text"), "matches", window, max_bucket)
-    return marked.withColumn("spans", merged_spans(F.col("matches"))).select(
-        "doc_id",
-        F.octet_length(bytes_of()).cast("long").alias("n_bytes"),
-        "spans",
-        let(bytes_of(), lambda data: _outside(data, F.col("spans"))).cast("binary").alias("kept"),
-    )
+    matches = _matches_by_owner(_texts(docs), window, max_bucket)
+    return _measured(_with_matches(docs.select("doc_id", "text"), matches, "matches"))
+
+
+def find_passages(
+    docs: DataFrame, window: int = WINDOW_BYTES, min_words: int = PASSAGE_WORDS
+) -> DataFrame:
+    """The rows of `find_repeats`, with the `text` that is left without any repeated passage.
+
+    A passage has `window` bytes or `min_words` words, so the text may lack more than the spans. It
+    is cut as by `cut_repeats`, but a document that this empties keeps its row. The search with the
+    full window needs only the documents in which that with a smaller one found so long a match.
+    """
+    texts = _texts(docs)
+    short = _matches_by_owner(texts, min(window, least_bytes(min_words)), MAX_BUCKET_SUFFIXES)
+    fills_window = F.exists("matches", lambda match: match["end"] - match["start"] >= window)
+    likely = narrowed(texts, F.col("owner"), staged(short.where(fills_window).select("owner")))
+    both = short.join(_matches_by_owner(likely, window, MAX_BUCKET_SUFFIXES), "owner", "left")
+    marked = _with_matches(docs.select("doc_id", "text"), both, "passages", "matches")
+    rest = _without_passages(F.col("passages"), window, min_words)
+    return _measured(marked, F.coalesce(rest, "text").alias("text"))
+
+
+def least_bytes(words: int) -> int:
+    """The window that any so many words fill: one byte each, and one between them."""
+    return 2 * words - 1
 
 
 def cut_repeats(
@@ -64,45 +86,63 @@ def cut_repeats(
     only white space is left go. `n_chars`, if there is such a column, follows a cut text.
     """
     spans, rest = unused_name(docs, "spans"), unused_name(docs, "rest")
-
-    def remainder(data: Column) -> Column:
-        def is_long(span: Column) -> Column:
-            enough = span["end"] - span["start"] >= min_bytes
-            if min_words is None:
-                return enough
-            passage = _piece(data, span["start"], span["end"])
-            return enough | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
-
-        long = let(F.filter(spans, is_long), merged_spans)
-        cuts = F.transform(long, lambda span: _whole_characters(data, span))
-        return let(cuts, lambda cuts: F.when(F.size(cuts) > 0, _outside(data, cuts)))
-
-    marked = _with_matches(docs, spans, window, MAX_BUCKET_SUFFIXES)
+    matches = _matches_by_owner(_texts(docs), window, MAX_BUCKET_SUFFIXES)
     edits = {"text": F.coalesce(rest, "text")}
     if "n_chars" in docs.columns:
         length = F.length(rest).cast(docs.schema["n_chars"].dataType)
         edits["n_chars"] = F.coalesce(length, "n_chars")
     return (
-        marked.withColumn(rest, F.when(F.size(spans) > 0, let(bytes_of(), remainder)))
+        _with_matches(docs, matches, spans)
+        .withColumn(rest, _without_passages(F.col(spans), min_bytes, min_words))
         .where(F.ifnull(F.col(rest).rlike(r"\S"), F.lit(True)))
         .withColumns(edits)
         .drop(spans, rest)
     )
 
 
-def _with_matches(docs: DataFrame, name: str, window: int, max_bucket: int) -> DataFrame:
-    if not 1 <= window <= _MAX_WINDOW_BYTES:
-        raise ValueError(f"window must be between 1 and {_MAX_WINDOW_BYTES} bytes")
-    texts = docs.select(row_key().alias("owner"), bytes_of().alias("bytes"))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("owner"), bytes_of().alias("bytes"))
+
+
+def _with_matches(docs: DataFrame, by_owner: DataFrame, *names: str) -> DataFrame:
     owner = unused_name(docs, "owner")
-    spans = _matches_by_owner(texts, window, max_bucket).toDF(owner, name)
-    joined = docs.join(spans, row_key() == F.col(owner), "left").drop(owner)
-    return joined.withColumn(name, F.coalesce(name, F.expr(_NO_SPANS)))
+    joined = docs.join(by_owner.toDF(owner, *names), row_key() == F.col(owner), "left").drop(owner)
+    return joined.withColumns({name: F.coalesce(name, F.expr(_NO_SPANS)) for name in names})
+
+
+def _measured(marked: DataFrame, *more: Column) -> DataFrame:
+    return marked.withColumn("spans", merged_spans(F.col("matches"))).select(
+        "doc_id",
+        F.octet_length(bytes_of()).cast("long").alias("n_bytes"),
+        "spans",
+        let(bytes_of(), lambda data: _outside(data, F.col("spans"))).cast("binary").alias("kept"),
+        *more,
+    )
+
+
+def _without_passages(matches: Column, min_bytes: int, min_words: int | None) -> Column:
+    """The text without the matches that are long enough; null if there is none."""
+
+    def remainder(data: Column) -> Column:
+        def is_long(span: Column) -> Column:
+            enough = span["end"] - span["start"] >= min_bytes
+            if min_words is None:
+                return enough
+            passage = _piece(data, span["start"], span["end"])
+            return enough | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
+
+        long = let(F.filter(matches, is_long), merged_spans)
+        cuts = F.transform(long, lambda span: _whole_characters(data, span))
+        return let(cuts, lambda cuts: F.when(F.size(cuts) > 0, _outside(data, cuts)))
+
+    return F.when(F.size(matches) > 0, let(bytes_of(), remainder))
 
 
 @materialized
 def _matches_by_owner(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:
     """For each `owner`, the bytes that each unbroken run of repeated windows covers."""
+    if not 1 <= window <= _MAX_WINDOW_BYTES:
+        raise ValueError(f"window must be between 1 and {_MAX_WINDOW_BYTES} bytes")
     repeated = _repeated_runs(texts, window, max(1, 3 * window // 4), max_bucket)
     starts = F.struct("start", (F.col("start") + F.col("suffixes")).alias("end"))
     runs = merged_spans(F.collect_set(starts))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import jobs
 from starloom.llm.radix import tied_suffixes
-from starloom.llm.repeats import cut_repeats, find_repeats
+from starloom.llm.repeats import cut_repeats, find_passages, find_repeats
 from tests.llm.samples import (
     SAMPLE_DIR,
     assert_hands_through,
@@ -109,6 +109,16 @@ def test_cutting_keeps_whole_characters_and_spares_short_spans(spark):
     }
 
 
+def test_passages_of_short_words_leave_the_text_but_not_the_kept_bytes(spark, as_if_large):
+    long, wordy = prose("passage", 100), " ".join(f"w{number}" for number in range(51))
+    rows = [(1, f"<{long}>"), (2, f"({long})[{wordy}]"), (3, wordy), (4, wordy[:-4] + ".")]
+    rows += [(5, None), *odd_rows()]
+    found = find_passages(documents(spark, rows))
+    assert_same_rows(plain(found), list(brute_force(rows, 400)))
+    texts = dict(found.where("doc_id BETWEEN 1 AND 5").select("doc_id", "text").collect())
+    assert texts == {1: "<>", 2: "()[]", 3: "", 4: rows[3][1], 5: None}
+
+
 def test_an_empty_table_and_a_bad_window(spark):
     assert find_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
@@ -119,7 +129,6 @@ def test_the_job_on_the_sample(spark):
     rows = sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        + (kept.decode(errors="replace"),)
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
-    assert_same_rows(jobs.repeated_spans(spark, SAMPLE_DIR), expected)
+    assert_same_rows(jobs.repeated_spans(spark, SAMPLE_DIR).drop("text"), expected)
