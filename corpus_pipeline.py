@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. All but the last return the columns that they were given, whatever those are called. Null
-texts count as empty, null and repeated ids are carried along, and no documents give no rows.
+texts count as empty, null and repeated ids are carried along, and no documents give no rows. Every
+stage reads a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -15,12 +16,6 @@ from starloom.llm.corpus import read_table
 from starloom.llm.quality_model import fit_on_training_fold
 from starloom.sources.scratch import materialized, staged
 
-# A passage of short words is cut from this many words on, even if it is under the usual length in
-# bytes. To see such passages, repeats are searched with a window that they all fill: words of one
-# byte, with one byte between them.
-PASSAGE_WORDS = 51
-SEARCH_WINDOW_BYTES = 2 * PASSAGE_WORDS - 1
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the `labels` table rejects."""
@@ -34,9 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages of 400 bytes or over 50 words, and drop documents that this empties."""
-    return repeats.cut_repeats(
-        docs, SEARCH_WINDOW_BYTES, min_bytes=repeats.WINDOW_BYTES, min_words=PASSAGE_WORDS
-    )
+    window = repeats.least_bytes(repeats.PASSAGE_WORDS)
+    return repeats.cut_repeats(docs, window, repeats.WINDOW_BYTES, repeats.PASSAGE_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
