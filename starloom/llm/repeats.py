@@ -184,8 +184,9 @@ def _repeated_runs(texts: DataFrame, window: int, spread: int, max_bucket: int)
     return placed.select("owner", (F.col("start") + F.col("shift")).alias("start"), "suffixes")
 
 
-def _segments(texts: DataFrame, window: int, spread: int) -> DataFrame:
-    """The text of each run whose bucket has two anchors; a lone anchor's windows all differ."""
+@materialized
+def _shared_runs(texts: DataFrame, window: int, spread: int) -> DataFrame:
+    """Each `owner`'s `runs` whose bucket has two anchors; a lone anchor's windows all differ."""
     owner_type = texts.schema["owner"].dataType.simpleString()
     runs = staged(
         over_all_cores(texts).mapInArrow(
@@ -194,12 +195,17 @@ def _segments(texts: DataFrame, window: int, spread: int) -> DataFrame:
         )
     )
     shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("anchors")).where("anchors > 1")
-    wanted = (
+    return (
         lookup(runs, shared.select("bucket"), "bucket", "left_semi")
         .groupBy("owner")
         .agg(F.collect_set(F.struct("bucket", "start", "suffixes")).alias("runs"))
     )
 
+
+def _segments(texts: DataFrame, window: int, spread: int) -> DataFrame:
+    """The text of each of the `_shared_runs`."""
+    wanted = _shared_runs(texts, window, spread)
+
     def cut_out(data: Column) -> Column:
         def segment(run: Column) -> Column:
             text = F.substring(data, run["start"] + 1, run["suffixes"] + (window - 1))
