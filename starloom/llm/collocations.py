@@ -72,7 +72,8 @@ def count_phrases(
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), bytes_of().alias("bytes"))
     plan = partition_prefixes(texts, max_words, budget)
-    shared = docs.sparkSession.sparkContext.broadcast(plan)
+    # Unlike a closure, a broadcast does not take the code of its classes along.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(plan))
     parcels = over_all_cores(texts).mapInArrow(
         partial(subtrees.deal_suffixes, partitioning=shared),
         "group int, lang binary, suffixes binary, counts binary",

@@ -119,14 +119,14 @@ def weigh_prefixes(
 
 
 def deal_suffixes(
-    batches: Iterator[pa.RecordBatch], partitioning: Broadcast[Partitioning]
+    batches: Iterator[pa.RecordBatch], partitioning: Broadcast[dict]
 ) -> Iterator[pa.RecordBatch]:
     """For texts (`lang`, `bytes`), parcels of the distinct suffixes per block, `group` and `lang`.
 
     In `suffixes` each takes `depth` words, every one followed by a space. `counts` has their
     occurrences as 32-bit integers.
     """
-    plan = partitioning.value
+    plan = Partitioning(**partitioning.value)
     for block in in_blocks(batches, "bytes", _BLOCK_BYTES):
         suffixes = _Suffixes(block, len(plan.groups))
         counts = suffixes.merge_equal()
@@ -149,14 +149,14 @@ def deal_suffixes(
 
 
 def count_phrases(
-    batches: Iterator[pa.RecordBatch], partitioning: Broadcast[Partitioning], min_count: int
+    batches: Iterator[pa.RecordBatch], partitioning: Broadcast[dict], min_count: int
 ) -> Iterator[pa.RecordBatch]:
     """For parcels in order of their group, the nodes of each group's subtrees with their `count`.
 
     A node above the group's prefixes has more leaves in other groups, so it is returned whatever
     its count. The others are returned only from `min_count` on.
     """
-    plan = partitioning.value
+    plan = Partitioning(**partitioning.value)
     for group, runs in groupby(_runs_of_groups(batches), key=itemgetter(0)):
         tree = _Subtrees(pa.concat_batches([parcels for _, parcels in runs]), len(plan.groups))
         for depth, totals in enumerate(tree.totals):
