@@ -152,7 +152,7 @@ def _matches_by_owner(texts: DataFrame, window: int, max_bucket: int) -> DataFra
 
 def _repeated_runs(texts: DataFrame, window: int, spread: int, max_bucket: int) -> DataFrame:
     """Runs (`owner`, `start`, `suffixes`) that hold just the suffixes whose window repeats."""
-    places = staged(_segments(texts, window, spread))
+    places = _segments(texts, window, spread)
     segments = staged(
         places.groupBy("digest", "bucket", "suffixes", "bytes").agg(
             (F.count("*") > 1).alias("is_copied")
@@ -202,6 +202,7 @@ def _shared_runs(texts: DataFrame, window: int, spread: int) -> DataFrame:
     )
 
 
+@materialized
 def _segments(texts: DataFrame, window: int, spread: int) -> DataFrame:
     """The text of each of the `_shared_runs`."""
     wanted = _shared_runs(texts, window, spread)
