@@ -37,7 +37,7 @@ UNKNOWN_LANGUAGE = "und"
 BUDGET_SUFFIXES = 1 << 20
 # The slots for prefixes of each length. The plan, which is broadcast, takes four bytes for each.
 MIN_SLOTS, MAX_SLOTS = 1 << 12, 1 << 22
-_RANKING_FAN_IN = 256
+_RANKING_FAN_IN = 8
 
 
 def find_collocations(
@@ -64,8 +64,8 @@ def count_phrases(
     at spaces and tabs. All occurrences within a piece count, overlapping ones too. The empty phrase
     is always there, and counts a language's words. A null language is `und`, null and blank texts
     add nothing, repeated rows each count, and texts of any length are read whole. `budget` does not
-    affect the result. Groups outgrow it only beyond `MAX_SLOTS` times half as many words, where
-    they stop pruning rare phrases instead; raise it for such a corpus.
+    affect the result. Raise it for a corpus of over `MAX_SLOTS` times half as many words: there all
+    slots are over budget and shared by several groups, which then cannot prune rare phrases.
     """
     if max_words < 1 or min_count < 1:
         raise ValueError("a phrase needs at least one word and one occurrence")
