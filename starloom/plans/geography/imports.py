@@ -66,7 +66,7 @@ def load_geography(accepted: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merge_cities(existing: DataFrame, delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the last delivery of each city into the stored copy of `existing`.
 
-    Returns the merged table with the `action` taken on each city. Only changed cities are written.
+    Returns the merged table with the `action` taken on each city.
     """
     table = warehouse.table(MERGED_CITIES)
     run_together(

@@ -64,6 +64,8 @@ class _Write(NamedTuple):
     @classmethod
     def of(cls, folder: str) -> _Write:
         number, mode, position, _ = _write_name(folder).split("_")
+        if mode not in ("append", "replace", "partitions", "compact"):
+            raise ValueError(f"{folder} is in a format that is no longer read; load the table anew")
         return cls(int(number), mode, int(position) if position else None, folder)
 
 
