@@ -1,18 +1,18 @@
 """Scores of documents by masked pseudo-likelihood.
 
 Every token is hidden in turn and predicted from both sides, and a document's score is the sum of
-these log-probabilities (Salazar et al., "Masked language model scoring", 2020). The softmax is
-factored by classes (Goodman, "Classes for fast maximum entropy training", 2001): the network
-predicts one of the commonest tokens or else the class of the token's first letters, and within
-a class tokens are as likely as they are frequent. The vocabulary thus has no cap and grows with the
-corpus. Frequent tokens are broadcast, and the counts of all others are joined.
+these log-probabilities (Salazar et al., "Masked language model scoring", 2020). The network chooses
+a leaf of a tree over the whole vocabulary. Each frequent token has a leaf of its own, and their
+counts are broadcast. Tokens rarer than one in two million are dealt to further leaves by hash, and
+those that meet in one divide it by their counts, which are joined. The vocabulary thus has no cap.
 
 A token is an ASCII sign, or a run of other characters between signs and white space, with A-Z in
-lower case. It is known by a hash whose low bits come from its first two bytes.
+lower case. It is known by a 64-bit hash of all its bytes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,19 +27,21 @@ from pyspark.sql import functions as F
 
 from starloom.llm.blocks import Strings, byte_class, in_blocks, lists, offsets, run_sums
 from starloom.llm.corpus import bytes_of
+from starloom.llm.token_tree import TokenTree
 from starloom.llm.training import averaged_pass
-from starloom.llm.window_network import CLASSES, INPUTS, WindowNetwork, initial_weights
+from starloom.llm.window_network import CLASSES, INPUTS, WindowNetwork, initial_weights, weight_rows
 from starloom.operators.lookup import lookup
 from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 # A token is frequent if it makes up one in so many of all. There cannot be more such tokens.
 FREQUENT_ONE_IN = 1 << 21
+MAX_SHARED_LEAVES = 1 << 16
 _SIGNS = byte_class(rb"[!-/:-@\[-`{-~]")
-_SPELLING_INPUTS, _SPELLING_CLASSES = 1024, 64
-_OWN_INPUTS, _OWN_CLASSES = INPUTS - _SPELLING_INPUTS, CLASSES - _SPELLING_CLASSES
 # An epoch reads the corpus in growing shares, so that tasks agree before they run for long.
 _SHARE_BOUNDS = (0, 1, 4, 16)
+# A share is dealt to shards, which grow in number and size alike between these sizes in tokens.
+_SMALL_SHARD, _LARGE_SHARD = 1 << 16, 1 << 24
 _LEARNING_RATE = 0.1
 _COUNTING_BLOCK_BYTES = 4 << 20
 
@@ -63,64 +65,84 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, epochs: int = 1, frequent_one_in: int = FREQUENT_ONE_IN
+    docs: DataFrame,
+    epochs: int = 1,
+    frequent_one_in: int = FREQUENT_ONE_IN,
+    max_shared_leaves: int = MAX_SHARED_LEAVES,
 ) -> LanguageModel:
     """Count every token of the documents, and train the network on every one in each epoch.
 
-    Repeated rows count as often as they occur, and without any token the network stays untrained.
-    The weights depend a little on how the documents are split into tasks.
+    A row that is repeated, id and all, counts as often as it occurs but is trained on once. Without
+    any token the network stays untrained. Rows are dealt to tasks and ordered by their content, so
+    but for rounding the model is the same however they are stored and however many cores there are.
     """
-    texts = over_all_cores(docs.select("doc_id", bytes_of().alias("bytes")))
-    counts = _token_counts(texts)
-    spelling = F.col("token").bitwiseAND(_SPELLING_CLASSES - 1)
-    totals = dict(counts.groupBy(spelling).sum("count").collect())
-    is_frequent = F.col("count") >= sum(totals.values()) / frequent_one_in
-    head = counts.where(is_frequent).toArrow()
+    texts = docs.select("doc_id", bytes_of().alias("bytes"))
+    counts = _token_counts(over_all_cores(texts))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    is_frequent = F.col("count") >= total / frequent_one_in
+    head, rare = counts.where(is_frequent).toArrow(), counts.where(~is_frequent)
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
-    class_totals = np.array([totals.get(number, 0) for number in range(_SPELLING_CLASSES)])
+    shared = _shared_leaves(rare, max_shared_leaves)
     frequent = docs.sparkSession.sparkContext.broadcast(
-        (head["token"].to_numpy(), head["count"].to_numpy(), class_totals)
+        (head["token"].to_numpy(), head["count"].to_numpy(), shared)
     )
 
-    weights, draw = initial_weights(), F.pmod(F.xxhash64("doc_id"), F.lit(_SHARE_BOUNDS[-1]))
+    weights, texts = initial_weights(), _without_repeats(texts)
     for number, (low, high) in enumerate([*pairwise(_SHARE_BOUNDS)] * epochs, start=1):
         learn = partial(_learn, frequent=frequent, rate=_LEARNING_RATE / number**0.5)
-        weights = averaged_pass(texts.where(draw.between(low, high - 1)), weights, learn)
-    return LanguageModel(weights, frequent, counts.where(~is_frequent))
+        weights = averaged_pass(_share(texts, low, high, total), weights, learn)
+    return LanguageModel(weights, frequent, rare)
+
+
+def _shared_leaves(rare: DataFrame, most: int) -> np.ndarray:
+    """The count of each leaf that rare tokens are dealt to, with one more for those never met."""
+    counts = np.ones(min(max(rare.count(), CLASSES), most), np.int64)
+    leaves, sums = rare.groupBy(F.pmod("token", F.lit(len(counts)))).sum("count").toArrow().columns
+    counts[leaves.to_numpy()] += sums.to_numpy()
+    return counts
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """Repeats of a row would crowd one shard. The ids alone show whether there can be any."""
+    shared_ids = texts.groupBy("doc_id").count().where("count > 1")
+    return texts if shared_ids.isEmpty() else texts.distinct()
+
+
+def _share(texts: DataFrame, low: int, high: int, total_tokens: int) -> DataFrame:
+    """The rows between two share bounds, in partitions and an order set by their content."""
+    tokens = total_tokens * (high - low) / _SHARE_BOUNDS[-1]
+    shards = math.ceil(max(1, math.sqrt(tokens / _SMALL_SHARD), tokens / _LARGE_SHARD))
+    return (
+        texts.select("bytes", F.xxhash64("doc_id", "bytes").alias("draw"))
+        .where(F.pmod("draw", F.lit(_SHARE_BOUNDS[-1])).between(low, high - 1))
+        .repartitionById(shards, F.pmod(F.hash("draw"), F.lit(shards)))
+        .sortWithinPartitions("draw")
+    )
 
 
 def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens of a block, each token's index among them, and the texts' bounds."""
     words, bounds = Strings.of(block["bytes"]).lower().words(alone=_SIGNS)
     distinct, index = words.distinct()
-    first = distinct.bounds[:-1]
-    second = np.minimum(first + 1, distinct.bounds[1:] - 1)
-    spelling = distinct.data[first] * np.int64(37) + distinct.data[second]
-    return distinct.hashes() & -_SPELLING_INPUTS | spelling % _SPELLING_INPUTS, index, bounds
+    return distinct.hashes(), index, bounds
 
 
 class _Vocabulary:
-    """What a task knows of the frequent tokens, which come most frequent first."""
+    """What a task knows: the frequent tokens, most frequent first, and the shared leaves."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, class_totals: np.ndarray):
-        self.tokens = pd.Index(tokens)
-        # The last entry serves rare tokens, whose own count is added by a join.
-        self.log_counts = np.append(np.log(counts), 0)
-        own = tokens[:_OWN_CLASSES] % _SPELLING_CLASSES, counts[:_OWN_CLASSES]
-        self.log_totals = np.log(class_totals - np.bincount(*own, _SPELLING_CLASSES) + 1)
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, shared: np.ndarray):
+        self.tokens, self.log_shared = pd.Index(tokens), np.log(shared)
+        self.tree = TokenTree(np.concatenate([counts, shared]), CLASSES)
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each token: its input, its class, its log share of that, and whether it is rare."""
-        rank = self.tokens.get_indexer(tokens)
-        is_rare, spelling = rank < 0, tokens % _SPELLING_CLASSES
-        has_class = ~is_rare & (rank < _OWN_CLASSES)
-        has_input = ~is_rare & (rank < _OWN_INPUTS)
-        return (
-            np.where(has_input, rank, _OWN_INPUTS + tokens % _SPELLING_INPUTS),
-            np.where(has_class, rank, _OWN_CLASSES + spelling),
-            np.where(has_class, 0, self.log_counts[rank] - self.log_totals[spelling]),
-            is_rare,
-        )
+        """For each token: its input, its leaf, its log share of that, and whether it is rare.
+
+        The share of a rare token is that of one occurrence; its own count is added by a join.
+        """
+        rank, shared = self.tokens.get_indexer(tokens), tokens % len(self.log_shared)
+        is_rare = rank < 0
+        leaves = np.where(is_rare, len(self.tokens) + shared, rank)
+        return weight_rows(leaves, INPUTS), leaves, -self.log_shared[shared] * is_rare, is_rare
 
 
 @materialized
@@ -137,12 +159,12 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 def _learn(
     weights: np.ndarray, batches: Iterator[pa.RecordBatch], frequent: Broadcast, rate: float
 ) -> int:
-    network, squares = WindowNetwork(weights), WindowNetwork(np.ones_like(weights))
     vocabulary, seen = _Vocabulary(*frequent.value), 0
+    network, squares = WindowNetwork(weights, vocabulary.tree), WindowNetwork(np.ones_like(weights))
     for block in in_blocks(batches, "bytes"):
         tokens, index, bounds = _tokens(block)
-        inputs, classes, *_ = vocabulary.look_up(tokens)
-        network.learn(inputs[index], classes[index], bounds, squares, rate)
+        inputs, leaves, *_ = vocabulary.look_up(tokens)
+        network.learn(inputs[index], leaves[index], bounds, squares, rate)
         seen += len(index)
     return seen
 
@@ -152,11 +174,12 @@ def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     frequent, weights = model.frequent, docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, vocabulary = WindowNetwork(weights.value), _Vocabulary(*frequent.value)
+        vocabulary = _Vocabulary(*frequent.value)
+        network = WindowNetwork(weights.value, vocabulary.tree)
         for block in in_blocks(batches, "bytes"):
             tokens, index, bounds = _tokens(block)
-            inputs, classes, shares, is_rare = (x[index] for x in vocabulary.look_up(tokens))
-            known = network.log_probabilities(inputs, classes, bounds) + shares
+            inputs, leaves, shares, is_rare = (x[index] for x in vocabulary.look_up(tokens))
+            known = network.log_probabilities(inputs, leaves, bounds) + shares
             rare = lists(tokens[index[is_rare]], offsets(run_sums(is_rare, bounds, np.int64)))
             columns = [block["doc_id"], np.diff(bounds), run_sums(known, bounds), rare]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "known", "rare"])

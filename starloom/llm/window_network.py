@@ -1,8 +1,9 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The softmax has two levels: a class's probability is that of its group times its own within the
-group (Morin and Bengio, "Hierarchical probabilistic neural network language model", 2005). Every
-class has weights of its own and all sum to 1, but a token needs the logits of only one group.
+The softmax is a tree over the vocabulary (Morin and Bengio, "Hierarchical probabilistic neural
+network language model", 2005). The context chooses one of 8 groups, one of its 16 classes, and then
+a side at every fork of the `TokenTree` down to the token. A fork starts from the odds of the counts
+below it and learns how the context shifts them. The probabilities of all leaves sum to 1.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.blocks import owners
+from starloom.llm.blocks import owners, run_sums
+from starloom.llm.token_tree import Paths, TokenTree
 from starloom.llm.training import adagrad_step, parts, sum_by_row
 
 # Tokens read on each side.
 REACH = 2
-INPUTS = 8192
+# Rows of weights for the tokens in a window, and for the forks; see `weight_rows`.
+INPUTS, FORK_ROWS = 1 << 15, 1 << 16
 CLASSES = 128
 _GROUPS = 8
 _MEMBERS = CLASSES // _GROUPS
 # The input that stands for "beyond the end of the text".
 _EDGE = INPUTS
 _EMBEDDING, _HIDDEN = 16, 32
+# Forks read the first so many hidden units.
+_FORK_UNITS = 8
 _SIDES = [offset for offset in range(2 * REACH + 1) if offset != REACH]
 # Weights and biases of the hidden layer, of the groups, and of each group's members.
 _LAYERS = [
@@ -32,7 +37,7 @@ _LAYERS = [
     *[(_GROUPS, _HIDDEN), (_GROUPS, 1)],
     *[(_GROUPS, _MEMBERS, _HIDDEN), (_GROUPS, _MEMBERS)],
 ]
-_SHAPES = [(INPUTS + 1, _EMBEDDING), (sum(map(math.prod, _LAYERS)),)]
+_SHAPES = [(INPUTS + 1, _EMBEDDING), (FORK_ROWS, _FORK_UNITS), (sum(map(math.prod, _LAYERS)),)]
 _BATCH_TOKENS = 1024
 # Scores do not depend on the size of a batch, and larger ones take fewer calls.
 _SCORED_AT_ONCE = 4000
@@ -42,9 +47,21 @@ _NEIGHBOURS = _PLACES[:, None] + _SIDES
 
 
 def initial_weights() -> np.ndarray:
-    """Small random weights, the same on every call."""
+    """Small random weights, the same on every call, with forks that follow the counts alone."""
     size = sum(map(math.prod, _SHAPES))
-    return np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
+    weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
+    WindowNetwork(weights).forks[:] = 0
+    return weights
+
+
+def weight_rows(numbers: np.ndarray, rows: int) -> np.ndarray:
+    """Low numbers, the common ones, own half of the rows, and all others share the second half.
+
+    Weights thus have one size for any vocabulary (Weinberger et al., "Feature hashing for large
+    scale multitask learning", 2009). `rows` is a power of two, at most 2 to the 16th.
+    """
+    half = rows // 2
+    return np.minimum(numbers, half | numbers & half - 1).astype(np.uint16)
 
 
 class _Softmax:
@@ -65,6 +82,24 @@ class _Softmax:
         self._powers.ravel()[self._cells] -= 1
 
 
+class _Turns(NamedTuple):
+    """Each fork above a batch's tokens: its weights, what they read, and the turn's log-odds."""
+
+    paths: Paths
+    rows: np.ndarray
+    weights: np.ndarray
+    units: np.ndarray
+    margins: np.ndarray
+
+    def log_probabilities(self) -> np.ndarray:
+        each = np.minimum(self.margins, 0) - np.log(1 + np.exp(-np.abs(self.margins)))
+        return np.bincount(self.paths.owners, each, len(self.paths.bounds) - 1)
+
+    def errors(self) -> np.ndarray:
+        """The gradient of the loss by the forks' logits, as a column."""
+        return ((np.tanh(self.margins / 2) - 1) * self.paths.signs / 2)[:, None]
+
+
 class _Activations(NamedTuple):
     """A batch's tokens sorted by group: their `places` in it, and each group's stretch of them."""
 
@@ -77,53 +112,60 @@ class _Activations(NamedTuple):
     outputs: np.ndarray
     group: _Softmax
     member: _Softmax
+    turns: _Turns
 
 
 class WindowNetwork:
     """A view of flat weights: embeddings, one tanh layer over the window, and the softmax.
 
-    Texts are given as each token's input number and class, with the bounds between the texts.
+    Texts are given as each token's input number and leaf, with the bounds between the texts.
+    Without a `tree`, each class is one leaf.
     """
 
-    def __init__(self, weights: np.ndarray):
-        self.embeddings, self.layers = parts(weights, _SHAPES)
+    def __init__(self, weights: np.ndarray, tree: TokenTree | None = None):
+        self.tree = tree or TokenTree(np.ones(CLASSES, np.int64), CLASSES)
+        # The last entry serves the edges.
+        self._class_of = np.append(self.tree.class_of, -1)
+        self.embeddings, self.forks, self.layers = parts(weights, _SHAPES)
         self.hidden, self.hidden_bias, *output = parts(self.layers, _LAYERS)
         self.groups, self.group_bias, self.members, self.member_bias = output
         self._of_layers = np.zeros_like(self.layers)
         self._of_each = parts(self._of_layers, _LAYERS)
 
     def log_probabilities(
-        self, inputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray
+        self, inputs: np.ndarray, leaves: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
-        """For each token, the log-probability of its class given its neighbours."""
+        """For each token, the log-probability of its leaf given its neighbours."""
         found = [np.zeros(0)]
-        for context, wanted in _batches(inputs, classes, bounds, _SCORED_AT_ONCE):
-            places, *_, group, member = self._forward(context, wanted)
+        for context, wanted in _batches(inputs, leaves, bounds, _SCORED_AT_ONCE):
+            places, *_, group, member, turns = self._forward(context, wanted)
             scores = np.zeros(len(wanted))
-            scores[places] = group.log_probabilities() + member.log_probabilities()
+            scores[places] = sum(level.log_probabilities() for level in (group, member, turns))
             found.append(scores[wanted >= 0])
         return np.concatenate(found)
 
     def learn(
         self,
         inputs: np.ndarray,
-        classes: np.ndarray,
+        leaves: np.ndarray,
         bounds: np.ndarray,
         squares: WindowNetwork,
         rate: float,
     ) -> None:
         """Take one AdaGrad step for each batch of tokens; `squares` holds AdaGrad's sums."""
-        for context, wanted in _batches(inputs, classes, bounds, _BATCH_TOKENS):
-            of_layers, met, of_embeddings = self.gradients(context, wanted)
+        for context, wanted in _batches(inputs, leaves, bounds, _BATCH_TOKENS):
+            of_layers, met, of_embeddings, passed, of_forks = self.gradients(context, wanted)
             adagrad_step(self.layers, squares.layers, of_layers, rate)
-            adagrad_step(self.embeddings, squares.embeddings, of_embeddings, rate, met)
-
-    def gradients(
-        self, context: np.ndarray, wanted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of a batch's summed loss: that of the layers, the inputs met, and that of their rows."""
-        forward = self._forward(context, wanted)
-        places, stretches, in_group, windows, hidden, output_weights, outputs, *levels = forward
+            _step_rows(self.embeddings, squares.embeddings, of_embeddings, rate, met)
+            _step_rows(self.forks, squares.forks, of_forks, rate, passed)
+
+    def gradients(self, context: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of a batch's summed loss: that of the layers, then of the inputs and of the forks.
+
+        The last two are each given as the rows that were used, and the gradient of those rows.
+        """
+        *dense, turns = self._forward(context, wanted)
+        places, stretches, in_group, windows, hidden, output_weights, outputs, *levels = dense
         of_hidden, of_bias, of_groups, of_group_bias, of_members, of_member_bias = self._of_each
         for level in levels:
             level.leave_errors()
@@ -134,6 +176,9 @@ class WindowNetwork:
         of_groups[:], of_members[:] = of_output[:, :_GROUPS].sum(axis=0), of_output[:, _GROUPS:]
         outputs[:_GROUPS].sum(axis=1, keepdims=True, out=of_group_bias)
         np.matmul(in_group, outputs[_GROUPS:].T, out=of_member_bias)
+        at_forks = turns.errors()
+        of_units = run_sums(_in_pairs(at_forks * turns.weights), turns.paths.bounds)
+        errors[:, :_FORK_UNITS] += of_units.view(errors.dtype)
         errors *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         np.matmul(windows.T, errors, out=of_hidden)
         np.matmul(np.ones(len(errors), errors.dtype), errors, out=of_bias)
@@ -149,11 +194,12 @@ class WindowNetwork:
         for number, side in enumerate(_SIDES):
             rows = first_row[2 * REACH - side :][: len(context)]
             of_context += of_neighbours[number:].take(rows, axis=0)
-        return self._of_layers.copy(), *sum_by_row(context, of_context)
+        of_forks = _sum_rows(turns.rows, at_forks * turns.units)
+        return self._of_layers.copy(), *_sum_rows(context, of_context), *of_forks
 
     def _forward(self, context: np.ndarray, wanted: np.ndarray) -> _Activations:
         # As a byte, the group of an edge is 255 and sorts last.
-        groups = (wanted // _MEMBERS).astype(np.uint8)
+        groups = (self._class_of.take(wanted) // _MEMBERS).astype(np.uint8)
         cuts = [0, *np.bincount(groups, minlength=_GROUPS)[:_GROUPS].cumsum().tolist()]
         places = groups.argsort(kind="stable")[: cuts[-1]]
         stretches, wanted = list(map(slice, cuts, cuts[1:])), wanted.take(places)
@@ -174,18 +220,48 @@ class WindowNetwork:
             in_group[number, tokens] = 1
         logits[:_GROUPS] += self.group_bias
         logits[_GROUPS:] += self.member_bias.T @ in_group
-        levels = map(_Softmax, (logits[:_GROUPS], logits[_GROUPS:]), divmod(wanted, _MEMBERS))
-        return _Activations(places, stretches, in_group, windows, hidden, weights, logits, *levels)
+        chosen = divmod(self._class_of.take(wanted), _MEMBERS)
+        levels = map(_Softmax, (logits[:_GROUPS], logits[_GROUPS:]), chosen)
+        dense = places, stretches, in_group, windows, hidden, weights, logits, *levels
+        return _Activations(*dense, self._turns(hidden, wanted))
+
+    def _turns(self, hidden: np.ndarray, leaves: np.ndarray) -> _Turns:
+        paths = self.tree.paths(leaves)
+        rows = weight_rows(paths.forks, FORK_ROWS)
+        weights = self.forks.take(rows, axis=0)
+        units = hidden[:, :_FORK_UNITS].take(paths.owners, axis=0)
+        logits = np.einsum("ij,ij->i", weights, units) + paths.log_odds
+        return _Turns(paths, rows, weights, units, logits * paths.signs)
+
+
+def _in_pairs(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as complex numbers. NumPy sums runs by column, and these have half as many."""
+    return vectors.view(np.result_type(vectors, 1j))
+
+
+def _sum_rows(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, sums = sum_by_row(rows, _in_pairs(vectors))
+    return distinct, sums.view(vectors.dtype)
+
+
+def _step_rows(
+    weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float, rows: np.ndarray
+) -> None:
+    """`adagrad_step` for many short rows, which are copied out and back as single items."""
+    used, row = (weights.take(rows, axis=0), squares.take(rows, axis=0)), f"V{weights.strides[0]}"
+    adagrad_step(*used, gradient, rate)
+    for table, moved in zip((weights, squares), used):
+        table.view(row).put(rows, moved.view(row))
 
 
 def _batches(
-    inputs: np.ndarray, classes: np.ndarray, bounds: np.ndarray, size: int
+    inputs: np.ndarray, leaves: np.ndarray, bounds: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretches of classes with the inputs around them. Edges, of class -1, part the texts."""
+    """Stretches of leaves with the inputs around them. Edges, of leaf -1, part the texts."""
     places = np.arange(len(inputs)) + REACH * owners(bounds)
     wanted = np.full(places.max(initial=-1) + 1, -1)
     context = np.full(len(wanted) + 2 * REACH, _EDGE, np.uint16)
-    wanted[places], context[places + REACH] = classes, inputs
+    wanted[places], context[places + REACH] = leaves, inputs
     for first in range(0, len(wanted), size):
         last = first + size
         yield context[first : last + 2 * REACH], wanted[first:last]

@@ -2,14 +2,21 @@
 
 import math
 import random
+import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from starloom.llm import jobs
 from starloom.llm.language_model import fit_language_model
-from starloom.llm.window_network import CLASSES, WindowNetwork, initial_weights
-from tests.llm.samples import SAMPLE_DIR, documents, odd_rows, sample_rows
+from starloom.llm.token_tree import TokenTree
+from starloom.llm.window_network import CLASSES, FORK_ROWS, INPUTS, WindowNetwork, initial_weights
+from tests.llm.samples import SAMPLE_DIR, documents, odd_rows, prose, sample_rows
 
 WORDS = [f"{a}{b}" for a in "bcdfghjklm" for b in "aeiouwxy"]
 
@@ -20,6 +27,89 @@ def recital(seed, length=60):
     return [WORDS[(start + step) % len(WORDS)] for step in range(length)]
 
 
+def random_network(leaves):
+    rng = np.random.default_rng(leaves)
+    tree = TokenTree(rng.integers(1, 50, leaves), CLASSES)
+    return WindowNetwork(rng.normal(0, 0.2, len(initial_weights())), tree)
+
+
+def tokens_of(text):
+    signs = rb"!-/:-@\[-`{-~"
+    found = re.findall(rb"[%b]|[^%b\s]+" % (signs, signs), (text or "").encode().lower())
+    return [int.from_bytes(xxhash.xxh3_64_digest(token), signed=True) for token in found]
+
+
+def plain_scorer(texts, weights, frequent_one_in):
+    """A function from a text to its log-likelihood, one token and one fork at a time."""
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    least = counts.total() / frequent_one_in
+    frequent = sorted((t for t in counts if counts[t] >= least), key=lambda t: (-counts[t], t))
+    ranks = {token: rank for rank, token in enumerate(frequent)}
+    shared = max(len(counts) - len(ranks), CLASSES)
+
+    def leaf_of(token):
+        return ranks.get(token, len(ranks) + token % shared)
+
+    def row_of(number, rows):
+        return number if number < rows else rows // 2 + number % (rows // 2)
+
+    masses = [0] * len(ranks) + [1] * shared
+    for token, count in counts.items():
+        masses[leaf_of(token)] += count
+    net = WindowNetwork(weights.astype(np.float64), TokenTree(np.array(masses), CLASSES))
+
+    @cache
+    def mass(first, size, node):
+        if node >= size:
+            return masses[first + node - size]
+        return mass(first, size, 2 * node) + mass(first, size, 2 * node + 1)
+
+    @cache
+    def log_probability(token, *around):
+        rows = [INPUTS if other is None else row_of(leaf_of(other), INPUTS) for other in around]
+        hidden = np.tanh(net.embeddings[rows].ravel() @ net.hidden + net.hidden_bias)
+        leaf = leaf_of(token)
+        number = net.tree.class_of[leaf]
+        group, member = divmod(number, 16)
+        groups = np.exp(net.groups @ hidden + net.group_bias[:, 0])
+        members = np.exp(net.members[group] @ hidden + net.member_bias[group])
+        chance = groups[group] / groups.sum() * members[member] / members.sum()
+        first, last = net.tree.bounds[number : number + 2].tolist()
+        size = last - first
+        node = size + leaf - first
+        while node > 1:
+            node, side = divmod(node, 2)
+            pull = math.exp(net.forks[row_of(first + node, FORK_ROWS)] @ hidden[:8])
+            sides = mass(first, size, 2 * node), mass(first, size, 2 * node + 1) * pull
+            chance *= sides[side] / sum(sides)
+        return math.log(chance * max(counts[token], 1) / masses[leaf])
+
+    def log_likelihood(text):
+        padded = [None, None, *tokens_of(text), None, None]
+        windows = zip(*(padded[shift:] for shift in (2, 0, 1, 3, 4)))
+        return sum(log_probability(*window) for window in windows)
+
+    return log_likelihood
+
+
+@given(st.lists(st.integers(1, 10**12), min_size=1, max_size=60), st.integers(1, 8))
+def test_untrained_forks_give_each_leaf_its_share_of_the_class(counts, classes):
+    tree = TokenTree(np.array(counts), classes)
+    paths = tree.paths(np.arange(len(counts)))
+    turns = -np.logaddexp(0, -paths.signs * paths.log_odds)
+    expected = np.log(counts / np.bincount(tree.class_of, counts)[tree.class_of])
+    assert np.bincount(paths.owners, turns, len(counts)) == pytest.approx(expected, abs=1e-4)
+    assert len(set(tree.class_of)) == min(classes, len(counts))
+
+
+@pytest.mark.parametrize("leaves", [129, 1000, 70_000])
+def test_the_probabilities_of_all_leaves_sum_to_one(leaves):
+    texts = np.stack([np.zeros(leaves, int), np.arange(leaves)], axis=1).ravel()
+    bounds = np.arange(0, len(texts) + 1, 2)
+    found = random_network(leaves).log_probabilities(np.full(len(texts), 7), texts, bounds)
+    assert np.exp(found[1::2]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_a_token_is_predicted_from_both_sides_and_never_from_itself():
     network, bounds = WindowNetwork(initial_weights()), np.array([0, 1, 1, 8])
 
@@ -44,9 +134,11 @@ def test_a_text_scores_the_same_alone_as_among_many_long_and_empty_ones():
     assert len(together) == 9000 and together[8990:] == pytest.approx(alone, abs=1e-4)
 
 
-@pytest.mark.parametrize("wanted", [[1, 2, 3, 1], [127, 2, 40, 113]])
-def test_gradients_match_finite_differences(wanted):
-    network = WindowNetwork(initial_weights().astype(np.float64))
+@pytest.mark.parametrize(
+    "leaves, wanted", [(128, [1, 2, 3, 1]), (128, [127, 2, 40, 113]), (900, [899, 2, 400, 898])]
+)
+def test_gradients_match_finite_differences(leaves, wanted):
+    network = random_network(leaves)
     edge = len(network.embeddings) - 1
     inputs, classes = np.array([4, 7, 4, 9]), np.array(wanted)
 
@@ -55,7 +147,11 @@ def test_gradients_match_finite_differences(wanted):
         values[index] += 1e-7
         return (before - network.log_probabilities(inputs, classes, np.array([0, 4])).sum()) / 1e-7
 
-    of_layers, met, of_rows = network.gradients(np.pad(inputs, 2, constant_values=edge), classes)
+    context = np.pad(inputs, 2, constant_values=edge)
+    of_layers, met, of_rows, passed, of_forks = network.gradients(context, classes)
+    assert bool(len(passed)) == (leaves > CLASSES)
+    for row, number in enumerate(passed):
+        assert slope(network.forks[number], 5) == pytest.approx(of_forks[row, 5], abs=1e-4)
     for index in range(0, len(of_layers), 31):
         assert slope(network.layers, index) == pytest.approx(of_layers[index], abs=1e-4)
     for row, number in enumerate(met):
@@ -78,7 +174,7 @@ def test_held_out_text_beats_its_shuffle_and_odd_rows_get_scores(spark):
 
 def test_the_counts_of_rare_tokens_are_joined(spark, as_if_large):
     rows = [(i, " ".join(recital(i))) for i in range(100)] + [(100, "zzonce" + " zzsix" * 6)]
-    model = fit_language_model(documents(spark, rows), frequent_one_in=500)
+    model = fit_language_model(documents(spark, rows), frequent_one_in=500, max_shared_leaves=1)
     assert sorted(row["count"] for row in model.rare.collect()) == [1, 6]
     probes = documents(spark, [(1, "ba zzonce bi"), (6, "ba zzsix bi"), (0, "ba zznever bi")])
     scores = {row.doc_id: row.log_likelihood for row in model.score(probes).collect()}
@@ -86,6 +182,48 @@ def test_the_counts_of_rare_tokens_are_joined(spark, as_if_large):
     assert scores[0] == pytest.approx(scores[1], abs=1e-4)
 
 
+@pytest.mark.parametrize("frequent_one_in", [1 << 21, 400])
+def test_context_tells_apart_rarer_words_that_begin_alike(spark, frequent_one_in):
+    common = [f"w{number}" for number in range(200)]
+    rows = [(i, " ".join(random.Random(i).choices(common, k=200))) for i in range(3000)]
+    rows += [(-i, "on rails zztrain" if i % 2 else "in orbit zzprobe") for i in range(1, 2401)]
+    model = fit_language_model(documents(spark, rows), 2, frequent_one_in)
+    texts = [f"{lead} zz{word}" for lead in ("on rails", "in orbit") for word in ("train", "probe")]
+    found = model.score(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    right, wrong, also_wrong, also_right = (row.log_likelihood for row in found)
+    assert right > wrong + 1 and also_right > also_wrong + 1
+
+
+def test_context_chooses_between_two_leaves_of_one_fork():
+    network = WindowNetwork(initial_weights(), TokenTree(np.ones(4096, np.int64), CLASSES))
+    squares = WindowNetwork(np.ones_like(initial_weights()))
+    texts = np.tile([1, 4094, 2, 4095], 20_000)
+    network.learn(texts, texts, np.arange(0, len(texts) + 1, 2), squares, 0.1)
+    probes = np.array([1, 4094, 1, 4095, 2, 4094, 2, 4095])
+    chances = np.exp(network.log_probabilities(probes, probes, np.arange(0, 9, 2))[1::2])
+    assert chances == pytest.approx([1, 0, 0, 1], abs=0.1)
+
+
+def test_scores_do_not_depend_on_how_the_rows_are_split(spark):
+    docs = documents(spark, [(i, prose(i, 200)) for i in range(1500)] + [(7, prose(7, 200))] * 50)
+
+    def scores(rows):
+        return sorted(row.log_likelihood for row in fit_language_model(rows).score(rows).collect())
+
+    assert scores(docs.repartition(2)) == pytest.approx(scores(docs.repartition(32)), rel=1e-6)
+
+
+def test_scores_equal_a_token_by_token_computation(spark, as_if_large):
+    known = [(i, prose(i, 150) + ". " + " ".join(recital(i))) for i in range(200)] + odd_rows()
+    rows = [*known, (300, "Never met, before: BA be")]
+    model = fit_language_model(documents(spark, known), frequent_one_in=20_000)
+    plain = plain_scorer([text for _, text in known], model.weights, 20_000)
+    expected = sorted((str(i), len(tokens_of(text)), plain(text)) for i, text in rows)
+    found = sorted((str(i), n, x) for i, n, x, _ in model.score(documents(spark, rows)).collect())
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-5)
+
+
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
     assert fit_language_model(nothing).score(nothing).collect() == []
