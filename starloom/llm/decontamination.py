@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards, builds a word-level suffix array per shard, and
 binary-searches every suffix of every benchmark item in it. The corpus is never shuffled. The
-benchmark is broadcast in blocks of bounded size, with one pass over the corpus for each.
+benchmark is broadcast whole if it is within a bound, and else in blocks of that size, with one pass
+over the corpus for each.
 
 Words are runs of a-z, digits and non-ASCII characters, after A-Z is lower-cased.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm.blocks import Strings, byte_class, in_blocks, lists, owners, ranges
 from starloom.llm.corpus import bytes_of, merged_spans, row_key, total_length, unused_name
-from starloom.llm.suffix_array import BARRIER, SuffixArray
+from starloom.llm.suffix_array import BARRIER, SortedQueries, SuffixArray, tokens_per_key
 from starloom.operators.rows import over_all_cores
 from starloom.sources.scratch import materialized, staged
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words is hit.
 ONE_WORD_IN = 20
-BENCHMARK_BLOCK_BYTES = 8 << 20
+BENCHMARK_BLOCK_BYTES = 32 << 20
 _SHARD_BYTES = 4 << 20
 _WORD = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
@@ -158,7 +160,19 @@ class _Items:
         self.ids, self.vocabulary = table["item_id"].combine_chunks(), vocabulary.to_arrow()
         self.lengths = np.diff(bounds)
         self.tokens, self.bounds = _with_barriers(tokens, bounds)
-        self.item_at = owners(self.bounds)
+        self.item_at = owners(self.bounds).astype(np.int32)
+        self._sorted: dict[int, list[SortedQueries]] = {}
+
+    def sorted_suffixes(self, window: int) -> list[SortedQueries]:
+        """The suffixes, sorted by as many words as fit in a key and in their item's windows."""
+        if window not in self._sorted:
+            words = len(self.vocabulary)
+            lengths = np.clip(self.lengths, 1, min(window, tokens_per_key(words)))
+            self._sorted[window] = [
+                SortedQueries(self.tokens, (lengths == length)[self.item_at], length, words)
+                for length in np.unique(lengths).tolist()
+            ]
+        return self._sorted[window]
 
 
 class _Shard:
@@ -176,7 +190,8 @@ class _Shard:
         items = self.items
         longest_at = np.zeros(self.bounds[-1], np.int64)
         pairs = [np.zeros(0, np.int64)]
-        for length, starts, low, high in self.suffixes.search(items.tokens, window):
+        searches = (self.suffixes.search_sorted(q, window) for q in items.sorted_suffixes(window))
+        for length, starts, low, high in chain.from_iterable(searches):
             item = items.item_at[starts]
             needed = np.minimum(items.lengths[item], window)
             if not (counts := needed <= length).any():
@@ -185,7 +200,7 @@ class _Shard:
             distinct, first = np.unique(low[counts], return_index=True)
             sizes = high[counts][first] - distinct
             places = self.suffixes.order[ranges(distinct, sizes)]
-            longest_at[places] = length
+            longest_at[places] = np.maximum(longest_at[places], length)
             if (is_window := needed == length).any():
                 seen = _distinct(range=np.repeat(distinct, sizes), doc=self._doc_at(places))
                 met = seen.join(

@@ -7,11 +7,45 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from starloom.llm.blocks import changes
+from starloom.llm.blocks import changes, ranges
 
 # The token that matches nothing, not even itself. It ends every text.
 BARRIER = -1
 
+# A match length, the starts of the query suffixes that match so far, and their ranges.
+Matches = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
+
+def tokens_per_key(vocabulary: int) -> int:
+    """How many tokens of a vocabulary of this size fit in one 64-bit number."""
+    return 63 // max(vocabulary.bit_length(), 1)
+
+
+def _packed(tokens: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """For each suffix a number that sorts like its first tokens, up to a barrier."""
+    keys, goes_on = np.zeros(len(tokens), np.int64), tokens[:-1] != BARRIER
+    for shift in range(0, length * bits, bits):
+        keys[:-1] = (np.left_shift(tokens[:-1] + 1, shift, dtype=np.int64) | keys[1:]) * goes_on
+    return keys
+
+
+class SortedQueries:
+    """The `chosen` suffixes of a token array, sorted by their first `length` tokens.
+
+    They are sorted once for all shards. Those that begin alike then share one search in each, and
+    searches in ascending order stay in the cache. Suffixes under that length are left out.
+    """
+
+    def __init__(self, tokens: np.ndarray, chosen: np.ndarray, length: int, vocabulary: int):
+        self.tokens, self.length, self.bits = tokens, length, vocabulary.bit_length()
+        keys = _packed(tokens, length, self.bits)
+        starts = np.flatnonzero(chosen & (keys % (1 << self.bits) > 0)).astype(np.int32)
+        keys = keys[starts]
+        self.starts = starts[keys.argsort()]
+        keys.sort()
+        first = np.flatnonzero(changes(keys))
+        self.keys, self.bounds = keys[first], np.append(first, len(keys)).astype(np.int32)
+
 
 class SuffixArray:
     """The suffixes of a token array that ends in a barrier, in order through `depth` tokens.
@@ -35,9 +69,7 @@ class SuffixArray:
             self.order[tied], opens = suffixes[by_key], changes(keys[by_key])
             sorted_depth *= 2
 
-    def search(
-        self, queries: np.ndarray, complete_until: float = math.inf
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def search(self, queries: np.ndarray, complete_until: float = math.inf) -> Iterator[Matches]:
         """Binary-search all suffixes of another such token array, one more token at a time.
 
         Yields each match length with the starts of the query suffixes that match so far, and for
@@ -49,8 +81,29 @@ class SuffixArray:
         starts = np.flatnonzero(queries != BARRIER)
         # Suffixes that begin with the same token share their first search.
         firsts = np.searchsorted(self.tokens[self.order], np.arange(queries.max(initial=0) + 2))
-        wanted, length, before = queries[starts], 1, None
-        low, high = firsts[wanted], firsts[wanted + 1]
+        low, high = firsts[queries[starts]], firsts[queries[starts] + 1]
+        return self._follow(queries, (1, starts, low, high), complete_until)
+
+    def search_sorted(
+        self, queries: SortedQueries, complete_until: float = math.inf
+    ) -> Iterator[Matches]:
+        """`search`, from the length by which the queries are sorted, in one step up to there."""
+        keys = _packed(self.tokens, queries.length, queries.bits)[self.order]
+        low = keys.searchsorted(queries.keys)
+        found = np.flatnonzero(keys.take(low, mode="clip") == queries.keys)
+        low, high = low[found], keys.searchsorted(queries.keys[found], "right")
+        alike = queries.bounds[found + 1] - queries.bounds[found]
+        starts = queries.starts[ranges(queries.bounds[found], alike)]
+        in_order = starts.argsort()
+        low, high = low.repeat(alike)[in_order], high.repeat(alike)[in_order]
+        matches = queries.length, starts[in_order], low, high
+        return self._follow(queries.tokens, matches, max(complete_until, queries.length))
+
+    def _follow(
+        self, queries: np.ndarray, matches: Matches, complete_until: float
+    ) -> Iterator[Matches]:
+        length, starts, low, high = matches
+        wanted, before = queries[starts], None
         while (found := (low < high) & (wanted != BARRIER)).any():
             if length > complete_until:
                 follows = found[:-1] & (np.diff(starts) == 1)

@@ -1,5 +1,6 @@
 """Benchmark overlap against a lookup of every window."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import jobs
 from starloom.llm.decontamination import drop_contaminated, find_overlaps, longest_matches
-from starloom.llm.suffix_array import BARRIER, SuffixArray
+from starloom.llm.suffix_array import BARRIER, SortedQueries, SuffixArray, tokens_per_key
 from tests.llm.samples import (
     SAMPLE_DIR,
     assert_hands_through,
@@ -92,6 +93,44 @@ def test_letting_suffixes_go_shortens_the_reach_of_no_match(text, query):
     assert reach(1) == reach(3) == reach()
 
 
+@given(
+    st.lists(st.integers(-1, 2), max_size=60),
+    st.lists(st.integers(-1, 2), max_size=20),
+    st.integers(1, 5),
+    st.sampled_from([3, 4, (1 << 21) - 1, 1 << 21]),
+)
+def test_sorted_queries_find_every_occurrence_from_their_length_on(text, query, length, vocabulary):
+    def highest(tokens):
+        return np.array([t if t == BARRIER else vocabulary - 1 - t for t in [*tokens, BARRIER]])
+
+    length = min(length, tokens_per_key(vocabulary))
+    queries = SortedQueries(highest(query), np.ones(len(query) + 1, bool), length, vocabulary)
+    suffixes = SuffixArray(highest(text), len(query))
+    found = {
+        (start, size, place)
+        for size, *ranges in suffixes.search_sorted(queries)
+        for start, low, high in zip(*ranges)
+        for place in suffixes.order[low:high]
+    }
+    assert found == {
+        (start, end - start, place)
+        for end in range(len(query) + 1)
+        for start in range(end - length + 1)
+        for place in range(len(text))
+        if text[place : place + end - start] == query[start:end] and BARRIER not in query[start:end]
+    }
+
+
+def test_random_texts_of_few_words_against_items_of_every_length(spark):
+    draw = random.Random(0)
+    rows = [(i, " ".join(draw.choices("abz", [9, 9, 1], k=draw.randrange(200)))) for i in range(99)]
+    items = [(i, " ".join(draw.choices("ab", k=6 + i))) for i in range(25)]
+    items += [(30, "z z"), (31, "a z b z"), (32, " ".join(f"w{n}" for n in range(300)))]
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items))
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    assert_same_rows(found.select(*columns), list(brute_force(rows, items)))
+
+
 def test_a_long_leak_is_followed_from_its_first_word_only():
     tokens = np.append(np.arange(5000), BARRIER)
     followed = [len(starts) for _, starts, *_ in SuffixArray(tokens, 5000).search(tokens, 13)]
