@@ -1,6 +1,7 @@
 """Licence matches against a dense cosine, and inheritance by hand."""
 
 import math
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -147,5 +148,43 @@ def test_a_template_needs_no_legal_words_to_match_a_header(spark):
     assert dict(found.collect()) == {1: "Tea", 2: None}
 
 
+def test_a_random_tree_against_dense_cosines_and_a_walk_to_the_root(spark):
+    draw, words = random.Random(0), [f"{a}{b}term" for a in "bcdfgh" for b in "aeiou"]
+    templates = {name: draw.choices(words, k=12) for name in "ABCDE"}
+
+    def vector(terms):
+        having = [max(sum(word in other for other in templates.values()), 1) for word in words]
+        uses = [terms.count(word) for word in words]
+        return [n and (1 + math.log(n)) * math.log(6 / m) for n, m in zip(uses, having)]
+
+    def cosine(a, b):
+        return sum(x * y for x, y in zip(a, b)) / (math.hypot(*a) * math.hypot(*b) or 1)
+
+    tree, own = {}, {}
+    for number in range(200):
+        name = draw.choice(["LICENSE", *[f"{number}.c"] * 4])
+        terms = draw.sample(templates[draw.choice("ABCDE")], draw.choice([0, 5, 9, 12]))
+        terms += draw.choices(words, k=draw.randrange(4))
+        tree["/".join([*draw.choices("xyz", k=draw.randint(2, 4)), name])] = terms
+    for path, terms in tree.items():
+        best, name = max((cosine(vector(terms), vector(templates[n])), n) for n in templates)
+        if best >= 0.75:
+            own[path] = name, round(best, 6), path
+        elif terms and path.endswith("LICENSE"):
+            own[path] = "NOASSERTION", 0.0, path
+
+    def declaration(path):
+        steps = path.split("/")
+        above = ["/".join([*steps[:depth], "LICENSE"]) for depth in reversed(range(len(steps)))]
+        return next((own[other] for other in [path, *above] if other in own), (None, None, None))
+
+    rows = [(None, path, " ".join(terms) or None) for path, terms in tree.items()] * 2
+    texts = [(name, " ".join(terms)) for name, terms in templates.items()]
+    found = scan_licenses(files(spark, rows), spark.createDataFrame(texts, ["license", "text"]))
+    expected = [(path, *declaration(path)) for _, path, _ in rows]
+    assert_same_rows(found.select("path", "license", "similarity", "declared_in"), expected)
+    assert {row.origin for row in found.collect()} == {"own", "inherited", "none"}
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(files(spark, [])).collect() == []

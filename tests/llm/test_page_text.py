@@ -1,8 +1,10 @@
 """Main text of pages: lines, their alignment, and differencing. All pages are made up."""
 
 import html
+import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +133,28 @@ def test_a_site_wide_title_does_not_make_stories_variants(spark):
     assert_same_rows(extract_main_text(pages(spark, rows)), expected)
 
 
+def test_random_unmarked_sites_against_plain_differencing(spark):
+    # Template lines keep their order, so the longest common subsequence is all that pages share.
+    draw, sites = random.Random(0), {f"h{number}.example": {} for number in range(12)}
+    for number in range(300):
+        (host,) = draw.choices(list(sites), [1.7**n for n in range(len(sites))])
+        lines = [f"template line {n}" for n in range(12) if draw.random() < 0.6]
+        lines.insert(draw.randint(0, len(lines)), f"story {number}")
+        sites[host][f"/{'/'.join(draw.choices('abc', k=2))}/{number}"] = lines
+
+    cases = [(None, None, None, ""), (None, "//empty.example/", "", ""), (0, None, "x", "x")]
+    for host, site in sites.items():
+        paths = sorted(site)
+        for place, path in enumerate(paths):
+            around = paths[:place][-1:] + paths[place + 1 :][:1]
+            nearest = max(around, key=lambda other: len(commonprefix([path, other])), default=None)
+            text = "\n\n".join(line for line in site[path] if line not in site.get(nearest, []))
+            markup = "".join(f"<div>{line}</div>" for line in site[path])
+            cases += [(len(cases), f"https://{host}{path}", markup, text)] * draw.randint(1, 2)
+    found = extract_main_text(pages(spark, cases))
+    assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in cases])
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 

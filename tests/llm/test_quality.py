@@ -2,14 +2,15 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 
 from starloom.llm import jobs
-from starloom.llm.quality_features import FEATURES
+from starloom.llm.quality_features import FEATURES, METADATA_FEATURES, WORD_FEATURES
 from starloom.llm.quality_model import FactorisationMachine, fit_quality_model
 from starloom.llm.quality_rules import COUNTS, SIGNALS, judge, keep_typical
 from tests.llm.samples import (
@@ -34,6 +35,49 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, label int")
 
 
+def plain_features(text, n_chars):
+    """The number and value of each feature of a row."""
+    data = (text or "").encode()
+    words = data.lower().split()
+    size = max(len(words), 1)
+    slots = Counter(xxhash.xxh3_64_intdigest(word) % WORD_FEATURES for word in words)
+    yield from ((slot, math.sqrt(count / size)) for slot, count in slots.items())
+
+    shifted = [words, [None, *words], [None, None, *words]]
+    statistics = [math.log1p(len(words)) / 12, sum(map(len, words)) / size / 16]
+    statistics.append(sum(word == previous for word, previous in zip(*shifted[:2])) / size)
+    statistics += [(len(words) - len(set(zip(*shifted[:n])))) / size for n in (1, 2, 3)]
+    classes = [range(65, 91), b"0123456789", b".,;:", b"!?", rb"#*$%&|<>=_~^\{}[]", b"\n"]
+    for members in [*classes, range(128, 256)]:
+        count = sum(map(data.count, members))
+        statistics += [math.sqrt(count / max(len(data), 1)), count / size]
+    for number, value in enumerate(statistics):
+        own = WORD_FEATURES + METADATA_FEATURES + 9 * number
+        yield from [(own, min(value, 1)), (own + 1 + min(int(8 * value), 7), 0.25)]
+
+    code = xxhash.xxh64_intdigest(b"n_chars", 42)
+    if n_chars is not None:
+        code = xxhash.xxh64_intdigest(np.float64(round(math.asinh(n_chars))).tobytes(), code)
+    yield WORD_FEATURES + code % METADATA_FEATURES, 0.25
+
+
+def test_scores_equal_a_sum_over_all_pairs_of_plain_features(spark):
+    rows = [(i, prose(i, 61) + " BUY now!!! $5\n" * (i % 2 * 4), "en", "a", i) for i in range(60)]
+    rows += [(*row, None, None, None) for row in odd_rows()]
+    docs = documents(spark, rows)
+    model = fit_quality_model(docs, labels(spark, [(i, 1 - i % 2) for i in range(40)]), ["n_chars"])
+    machine = FactorisationMachine(model.weights.astype(np.float64))
+
+    def plain_score(text, n_chars):
+        terms = np.array([machine.table[slot] * x for slot, x in plain_features(text, n_chars)])
+        pairs = sum((terms[:n, 1:] @ term[1:]).sum() for n, term in enumerate(terms))
+        return 1 / (1 + math.exp(-machine.bias[0] - terms[:, 0].sum() - pairs))
+
+    expected = sorted((str(row[0]), plain_score(row[1], row[4])) for row in rows)
+    found = sorted((str(doc_id), score) for doc_id, score in model.score(docs).collect())
+    assert found == [(doc_id, pytest.approx(score, abs=1e-4)) for doc_id, score in expected]
+
+
 def test_the_linear_time_score_is_the_sum_over_all_pairs():
     machine = random_machine()
     terms = machine.table[ROW[0]] * ROW[1][:, None]
