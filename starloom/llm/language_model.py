@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starloom.llm.blocks import Strings, byte_class, in_blocks, lists, offsets, run_sums
 from starloom.llm.corpus import bytes_of
 from starloom.llm.token_tree import TokenTree
-from starloom.llm.training import averaged_pass
+from starloom.llm.training import sharded_pass
 from starloom.llm.window_network import CLASSES, INPUTS, WindowNetwork, initial_weights, weight_rows
 from starloom.operators.lookup import lookup
 from starloom.operators.rows import over_all_cores
@@ -87,10 +87,13 @@ def fit_language_model(
         (head["token"].to_numpy(), head["count"].to_numpy(), shared)
     )
 
-    weights, texts = initial_weights(), _without_repeats(texts)
+    drawn = _without_repeats(texts).select("bytes", F.xxhash64("doc_id", "bytes").alias("draw"))
+    weights, lot = initial_weights(), F.pmod("draw", F.lit(_SHARE_BOUNDS[-1]))
     for number, (low, high) in enumerate([*pairwise(_SHARE_BOUNDS)] * epochs, start=1):
         learn = partial(_learn, frequent=frequent, rate=_LEARNING_RATE / number**0.5)
-        weights = averaged_pass(_share(texts, low, high, total), weights, learn)
+        tokens = total * (high - low) / _SHARE_BOUNDS[-1]
+        shards = math.ceil(max(1, math.sqrt(tokens / _SMALL_SHARD), tokens / _LARGE_SHARD))
+        weights = sharded_pass(drawn.where(lot.between(low, high - 1)), shards, weights, learn)
     return LanguageModel(weights, frequent, rare)
 
 
@@ -108,18 +111,6 @@ def _without_repeats(texts: DataFrame) -> DataFrame:
     return texts if shared_ids.isEmpty() else texts.distinct()
 
 
-def _share(texts: DataFrame, low: int, high: int, total_tokens: int) -> DataFrame:
-    """The rows between two share bounds, in partitions and an order set by their content."""
-    tokens = total_tokens * (high - low) / _SHARE_BOUNDS[-1]
-    shards = math.ceil(max(1, math.sqrt(tokens / _SMALL_SHARD), tokens / _LARGE_SHARD))
-    return (
-        texts.select("bytes", F.xxhash64("doc_id", "bytes").alias("draw"))
-        .where(F.pmod("draw", F.lit(_SHARE_BOUNDS[-1])).between(low, high - 1))
-        .repartitionById(shards, F.pmod(F.hash("draw"), F.lit(shards)))
-        .sortWithinPartitions("draw")
-    )
-
-
 def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens of a block, each token's index among them, and the texts' bounds."""
     words, bounds = Strings.of(block["bytes"]).lower().words(alone=_SIGNS)

@@ -8,11 +8,13 @@ the structured perceptron", 2010). Only weights travel, and a lost task is simpl
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.llm.blocks import changes
 
@@ -21,6 +23,8 @@ LocalTraining = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
 
 # Models are summed in a tree, about so many at a time.
 _MODELS_PER_MERGE = 8
+_SHARDS_PER_MERGE = 4
+_MEAN_CHANGE = "task int, examples long, change binary"
 
 
 def averaged_pass(rows: DataFrame, weights: np.ndarray, learn: LocalTraining) -> np.ndarray:
@@ -44,6 +48,48 @@ def averaged_pass(rows: DataFrame, weights: np.ndarray, learn: LocalTraining) ->
     return weights + total[:-1] / total[-1] if total[-1] else weights
 
 
+def sharded_pass(
+    rows: DataFrame, shards: int, weights: np.ndarray, learn: LocalTraining
+) -> np.ndarray:
+    """`averaged_pass` for larger models, over shards that the column `draw` deals and orders.
+
+    The models are merged by the Python workers that trained them, so executors keep no second pool.
+    """
+    start = rows.sparkSession.sparkContext.broadcast(weights)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = start.value.copy()
+        examples = learn(local, batches)
+        yield from _as_row(examples, local - start.value)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _as_row(*_mean_change(row for batch in batches for row in batch.to_pylist()))
+
+    dealt = rows.repartitionById(shards, F.pmod(F.hash("draw"), F.lit(shards)))
+    models = dealt.sortWithinPartitions("draw").mapInArrow(train, _MEAN_CHANGE)
+    while shards > _SHARDS_PER_MERGE:
+        shards = math.ceil(shards / _SHARDS_PER_MERGE)
+        models = models.repartitionById(shards, F.col("task") % shards)
+        models = models.mapInArrow(merge, _MEAN_CHANGE)
+    _, change = _mean_change(models.collect())
+    start.destroy()
+    return weights + change
+
+
+def _as_row(examples: int, change: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if examples:
+        task = pa.array([TaskContext.get().partitionId()], pa.int32())
+        yield pa.record_batch({"task": task, "examples": [examples], "change": [change.tobytes()]})
+
+
+def _mean_change(models: Iterable[Mapping]) -> tuple[int, np.ndarray]:
+    examples, total = 0, np.zeros(1)
+    for model in models:
+        examples += model["examples"]
+        total = total + np.frombuffer(model["change"], np.float32) * np.float64(model["examples"])
+    return examples, (total / max(examples, 1)).astype(np.float32)
+
+
 def parts(weights: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
     """Views of consecutive stretches of a flat vector, in the given shapes."""
     stretches = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
