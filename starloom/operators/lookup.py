@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,8 +21,8 @@ HotKeys = dict[int, int]
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
-# A key outside the heaviest thousand holds under a thousandth of the rows and is joined as usual.
-MAX_HOT_KEYS = 1000
+# So many of the heaviest keys come with the total. If all are hot, a second pass finds the rest.
+_KEYS_AT_FIRST = 1000
 # A hot key is cut into pieces of about an eighth of an average shuffle partition.
 PIECES_PER_PARTITION = 8
 _MIN_SAMPLED_ROWS_PER_PIECE = 2
@@ -90,14 +91,21 @@ def key_sample(rows: DataFrame) -> DataFrame:
 def hot_keys_of_sample(
     sample: DataFrame, on: str | Sequence[str], weight: Column | int = 1
 ) -> HotKeys:
-    """`hot_keys` from a `key_sample` that is shared, joined, or counted into rows of a `weight`."""
+    """`hot_keys` from a `key_sample` that is shared, joined, or counted into rows of a `weight`.
+
+    A hot key has over half the rows of an average shuffle partition, so there are fewer than twice
+    as many of them as partitions. All are returned.
+    """
     keyed = sample.select(F.xxhash64(*_names(on)).alias("key"), F.lit(weight).alias("weight"))
     counts = keyed.rollup("key").agg(F.sum("weight").alias("count"))
-    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(_KEYS_AT_FIRST + 1))
     total = heaviest.pop(None, 0)
     partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = max(total / (partitions * PIECES_PER_PARTITION), _MIN_SAMPLED_ROWS_PER_PIECE)
-    return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > 4 * piece}
+    tolerated = piece * PIECES_PER_PARTITION / 2
+    if len(heaviest) == _KEYS_AT_FIRST and min(heaviest.values()) > tolerated:
+        heaviest = dict(counts.where(F.isnotnull("key") & (F.col("count") > tolerated)).collect())
+    return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > tolerated}
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -129,11 +137,21 @@ def _row_identity(rows: DataFrame) -> Column:
 
 
 def _pieces(on: str | Sequence[str], hot: HotKeys) -> Column:
+    """How many pieces a row's key has. Keys of about equal weight all take the most of any.
+
+    Spark searches a map entry by entry, so the keys stand in one hash set per doubling instead.
+    """
     if not hot:
         return F.lit(1)
-    key_hash = F.xxhash64(*_names(on))
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(list(hot)), pieces[key_hash]).otherwise(1)
+    classes = defaultdict(list)
+    for key, pieces in hot.items():
+        classes[pieces.bit_length()].append(key)
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in _names(on))})"
+    cases = (
+        f"WHEN {key_hash} IN ({', '.join(f'{k}L' for k in keys)}) THEN {max(map(hot.get, keys))}"
+        for keys in classes.values()
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
