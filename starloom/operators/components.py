@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import SALT, hot_keys, lookup, salted
+from starloom.operators.lookup import SALT, hot_keys, hot_keys_of_sample, lookup, salted
 from starloom.sources.scratch import staged
 
 # Tasks receive this module's code with their closure, so executors need not have the package.
@@ -71,13 +71,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node).alias(f"priority_of_{node}")
 
     both_ways = edges.union(edges.select("b", "a"))
-    by_node = salted(both_ways, "a", hot_keys(both_ways, "a"), "b").repartition("a", SALT)
-    proposals = by_node.select("a", "b", priority("a"), priority("b")).mapInArrow(
+    proposals = _by_node(both_ways).select("a", "b", priority("a"), priority("b")).mapInArrow(
         _propose_leaders, edges.toDF("node", "leader").schema
     )
     return proposals.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
 
+def _by_node(edges: DataFrame) -> DataFrame:
+    """The edges dealt by their node `a`. All degrees are counted, so every hub is split."""
+    return salted(edges, "a", hot_keys_of_sample(edges, "a"), "b").repartition("a", SALT)
+
+
 def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

@@ -79,6 +79,12 @@ def test_components_of_a_long_chain_and_a_hub(spark, as_if_large, monkeypatch):
     assert_same_rows(actual, brute_components(nodes, edges))
 
 
+def test_a_hub_too_small_for_a_sample_is_split(spark, as_if_large):
+    edges = staged(spark.range(600).selectExpr("if(id < 300, -1, id) AS a", "id AS b"))
+    tasks = components._by_node(edges).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 600 and max(Counter(tasks).values()) < 150
+
+
 def test_pagerank_with_a_hub_that_has_half_of_all_edges(spark, as_if_large):
     weights = {(0, node): 1 + node % 3 for node in range(1, 3000)}
     weights |= {(node, node * 7 % 3000): 2 for node in range(1, 2900)}
