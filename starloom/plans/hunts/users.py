@@ -149,10 +149,15 @@ def user_versions(sources: Sources, *attributes: str) -> DataFrame:
     return versions.select("user_id", *attributes, *VERSION_COLUMNS)
 
 
+@temporary_stages()
 def load_users(
     sources: Sources, warehouse: Warehouse, *, initial_only: bool = False, stepwise: bool = True
 ) -> DataFrame:
-    """Merge the rows that `dim_user` has not seen, or only the first extract; see `Scd2`."""
+    """Merge the rows that `dim_user` has not seen, or only the first extract; see `Scd2`.
+
+    A dimension that is loaded a second time gets a `LogTally` of its users' finds. From then on a
+    load reads only the finds since the load before.
+    """
     table = warehouse.table(DIM_USER)
     backlog = Backlog(table, sources.read("user_table"))
     if initial_only:
@@ -160,7 +165,11 @@ def load_users(
 
     def extracts_of(loads: Sequence[datetime]) -> DataFrame:
         users = backlog.rows_of(loads)
-        activity = logs_per_load(sources.finds(), Schedule(users, loads))
+        schedule = Schedule(users, loads)
+        if table.is_loaded():
+            activity = LogTally(table, sources.finds()).advance(schedule, loads)
+        else:
+            activity = logs_per_load(sources.finds(), schedule)
         extracts = _extracts_with_activity(sources, users, activity)
         return _dimension_extracts(extracts, [backlog.first])
 

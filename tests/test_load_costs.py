@@ -119,16 +119,41 @@ def test_the_tenth_snapshot_costs_no_more_than_the_second(spark, tmp_path, wareh
     assert_matches_spec(versions.toArrow(), "dim_user_snapshot", data)
 
 
-def test_the_tally_counts_early_late_and_withdrawn_logs_right(spark, tmp_path, warehouse_dir):
+def test_a_later_merge_does_not_open_the_finds_that_it_has_counted(spark, tmp_path, warehouse_dir):
+    def move_on(day):
+        add_file(data, "user_table", [user(ADA, day, f"Lane {day}"), user(BO, day)])
+        add_file(data, "treasure_log", [find(day, day - 1), find(day + 1, day - 1, BO)])
+        return hunts.dim_user_scd2(spark, data, warehouse_dir)
+
+    notes = [find(100 + n, 1) | {"log_type": 0} for n in range(20)]
+    data = write_hunts(tmp_path / "data", [], [find(1, 1), *notes])
+    move_on(2)
+    move_on(4)
+    with make_unreadable(Path(data, "treasure_log.parquet")):
+        versions = move_on(6).toArrow()
+    assert "Professional" in versions["experience_level"].to_pylist()
+    assert_matches_spec(versions, "dim_user_scd2", data)
+
+
+@pytest.mark.parametrize(
+    "load, dimension, first_tier",
+    [
+        (hunts.dim_user_snapshot, "dim_user_snapshot", "Amateur"),
+        (hunts.dim_user_scd2, "dim_user", "Starter"),
+    ],
+)
+def test_the_tally_counts_early_late_and_withdrawn_logs_right(
+    spark, tmp_path, warehouse_dir, load, dimension, first_tier
+):
     def tier_on(day, *finds):
-        add_file(data, "user_table", [user(ADA, day)])
+        add_file(data, "user_table", [user(ADA, day, f"Lane {day}")])
         add_file(data, "treasure_log", finds)
-        active = hunts.dim_user_snapshot(spark, data, warehouse_dir).where("scd_active")
+        active = load(spark, data, warehouse_dir).where("scd_active")
         return active.first().experience_level
 
     data = write_hunts(tmp_path / "data", [], [find(1, 1), find(2, 3), find(3, 3)])
-    assert [tier_on(2), tier_on(4)] == ["Amateur", "Amateur"]
-    with stopped_after("dim_user_snapshot_log_totals"):
+    assert [tier_on(2), tier_on(4)] == [first_tier, "Amateur"]
+    with stopped_after(f"{dimension}_log_totals"):
         tier_on(6, find(4, 1))
     assert [tier_on(8), tier_on(10)] == ["Professional", "Professional"]
     Path(data, "treasure_log.parquet", "part-003.parquet").unlink()
