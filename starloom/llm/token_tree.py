@@ -36,18 +36,23 @@ class TokenTree:
     def __init__(self, counts: np.ndarray, classes: int):
         self.bounds = _equal_shares(counts, classes)
         self.class_of = owners(self.bounds)
-        self._origins = self.bounds[self.class_of]
-        self._nodes = np.arange(len(counts)) - self._origins + np.diff(self.bounds)[self.class_of]
-        self._depths = np.frexp(self._nodes)[1] - 1
+        origins, sizes = self.bounds[self.class_of], np.diff(self.bounds)[self.class_of]
+        nodes = np.arange(len(counts)) - origins + sizes
+        # What a path needs of its leaf lies side by side, to be fetched from memory at once.
+        facts = [np.frexp(nodes)[1] - 1, nodes, origins, np.zeros_like(nodes)]
+        self._leaves = np.stack(facts, axis=1).astype(np.int32)
         per_class = [_log_odds(counts[first:last]) for first, last in pairwise(self.bounds)]
         self._log_odds = np.concatenate(per_class, dtype=np.float32)
 
     def paths(self, leaves: np.ndarray) -> Paths:
         """The way from each leaf up to its class."""
-        depths = self._depths.take(leaves)
+        facts = self._leaves.take(leaves, axis=0)
+        depths = facts[:, 0].astype(np.int64)
         bounds, owner = offsets(depths), np.arange(len(leaves)).repeat(depths)
-        nodes = self._nodes.take(leaves).take(owner) >> np.arange(len(owner)) - bounds.take(owner)
-        forks = self._origins.take(leaves).take(owner) + (nodes >> 1)
+        facts[:, 3] = bounds[:-1]
+        _, leaf_nodes, origins, starts = facts.take(owner, axis=0).T.copy()
+        nodes = leaf_nodes >> np.arange(len(owner), dtype=np.int32) - starts
+        forks = origins + (nodes >> 1)
         signs = (nodes & 1).astype(np.float32) * 2 - 1
         return Paths(bounds, owner, forks, signs, self._log_odds.take(forks))
 

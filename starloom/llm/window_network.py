@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.blocks import owners, run_sums
+from starloom.llm.blocks import changes, owners
 from starloom.llm.token_tree import Paths, TokenTree
-from starloom.llm.training import adagrad_step, parts, sum_by_row
+from starloom.llm.training import parts
 
 # Tokens read on each side.
 REACH = 2
@@ -41,6 +41,8 @@ _SHAPES = [(INPUTS + 1, _EMBEDDING), (FORK_ROWS, _FORK_UNITS), (sum(map(math.pro
 _BATCH_TOKENS = 1024
 # Scores do not depend on the size of a batch, and larger ones take fewer calls.
 _SCORED_AT_ONCE = 4000
+# Tall matrices are multiplied so many rows at a time, which BLAS does without copying them first.
+_PANEL_ROWS = 256
 _PLACES = np.arange(max(_BATCH_TOKENS, _SCORED_AT_ONCE))
 # For each place in a batch, where its neighbours stand in the batch's context.
 _NEIGHBOURS = _PLACES[:, None] + _SIDES
@@ -93,11 +95,12 @@ class _Turns(NamedTuple):
 
     def log_probabilities(self) -> np.ndarray:
         each = np.minimum(self.margins, 0) - np.log(1 + np.exp(-np.abs(self.margins)))
-        return np.bincount(self.paths.owners, each, len(self.paths.bounds) - 1)
+        return _run_totals(each.astype(np.float64), self.paths.bounds)
 
     def errors(self) -> np.ndarray:
-        """The gradient of the loss by the forks' logits, as a column."""
-        return ((np.tanh(self.margins / 2) - 1) * self.paths.signs / 2)[:, None]
+        """The gradient of the loss by the forks' logits, repeated for each of their weights."""
+        each = (np.tanh(self.margins * 0.5) - 1) * self.paths.signs * 0.5
+        return each.repeat(_FORK_UNITS).reshape(-1, _FORK_UNITS)
 
 
 class _Activations(NamedTuple):
@@ -125,7 +128,7 @@ class WindowNetwork:
     def __init__(self, weights: np.ndarray, tree: TokenTree | None = None):
         self.tree = tree or TokenTree(np.ones(CLASSES, np.int64), CLASSES)
         # The last entry serves the edges.
-        self._class_of = np.append(self.tree.class_of, -1)
+        self._class_of = np.append(self.tree.class_of, CLASSES).astype(np.uint8)
         self.embeddings, self.forks, self.layers = parts(weights, _SHAPES)
         self.hidden, self.hidden_bias, *output = parts(self.layers, _LAYERS)
         self.groups, self.group_bias, self.members, self.member_bias = output
@@ -155,7 +158,7 @@ class WindowNetwork:
         """Take one AdaGrad step for each batch of tokens; `squares` holds AdaGrad's sums."""
         for context, wanted in _batches(inputs, leaves, bounds, _BATCH_TOKENS):
             of_layers, met, of_embeddings, passed, of_forks = self.gradients(context, wanted)
-            adagrad_step(self.layers, squares.layers, of_layers, rate)
+            _step(self.layers, squares.layers, of_layers, rate)
             _step_rows(self.embeddings, squares.embeddings, of_embeddings, rate, met)
             _step_rows(self.forks, squares.forks, of_forks, rate, passed)
 
@@ -177,15 +180,16 @@ class WindowNetwork:
         outputs[:_GROUPS].sum(axis=1, keepdims=True, out=of_group_bias)
         np.matmul(in_group, outputs[_GROUPS:].T, out=of_member_bias)
         at_forks = turns.errors()
-        of_units = run_sums(_in_pairs(at_forks * turns.weights), turns.paths.bounds)
-        errors[:, :_FORK_UNITS] += of_units.view(errors.dtype)
+        pulls = _in_pairs(np.multiply(turns.weights, at_forks, out=turns.weights))
+        errors[:, :_FORK_UNITS] += _run_totals(pulls, turns.paths.bounds).view(errors.dtype)
+        of_forks = _sum_rows(turns.rows, np.multiply(turns.units, at_forks, out=at_forks))
         errors *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        np.matmul(windows.T, errors, out=of_hidden)
+        of_hidden[:] = sum(windows[rows].T @ errors[rows] for rows in _panels(len(errors)))
         np.matmul(np.ones(len(errors), errors.dtype), errors, out=of_bias)
 
         # Each place in the context gathers from the tokens that see it, and zeros from the edges.
         of_windows = np.empty((len(places) + 1, len(self.hidden)), errors.dtype)
-        np.matmul(errors, self.hidden.T, out=of_windows[:-1])
+        _multiply(errors, self.hidden.T.copy(), of_windows[:-1])
         of_windows[-1] = 0
         of_neighbours = of_windows.reshape(-1, _EMBEDDING)
         first_row = np.full(len(context) + 2 * REACH, len(places) * len(_SIDES))
@@ -194,19 +198,20 @@ class WindowNetwork:
         for number, side in enumerate(_SIDES):
             rows = first_row[2 * REACH - side :][: len(context)]
             of_context += of_neighbours[number:].take(rows, axis=0)
-        of_forks = _sum_rows(turns.rows, at_forks * turns.units)
         return self._of_layers.copy(), *_sum_rows(context, of_context), *of_forks
 
     def _forward(self, context: np.ndarray, wanted: np.ndarray) -> _Activations:
-        # As a byte, the group of an edge is 255 and sorts last.
-        groups = (self._class_of.take(wanted) // _MEMBERS).astype(np.uint8)
+        # The group of an edge sorts last.
+        classes = self._class_of.take(wanted)
+        groups = classes // _MEMBERS
         cuts = [0, *np.bincount(groups, minlength=_GROUPS)[:_GROUPS].cumsum().tolist()]
         places = groups.argsort(kind="stable")[: cuts[-1]]
         stretches, wanted = list(map(slice, cuts, cuts[1:])), wanted.take(places)
 
         neighbours = context.take(_NEIGHBOURS.take(places, axis=0))
         windows = self.embeddings.take(neighbours, axis=0).reshape(-1, len(self.hidden))
-        hidden = windows @ self.hidden
+        hidden = np.empty((len(places), _HIDDEN), windows.dtype)
+        _multiply(windows, self.hidden, hidden)
         hidden += self.hidden_bias
         np.tanh(hidden, out=hidden)
 
@@ -215,12 +220,13 @@ class WindowNetwork:
         weights[:, :_GROUPS], weights[:, _GROUPS:] = self.groups, self.members
         in_group = np.zeros((_GROUPS, len(places)), hidden.dtype)
         logits = np.empty((_GROUPS + _MEMBERS, len(places)), hidden.dtype)
+        by_column = weights.mT.copy().mT
         for number, tokens in enumerate(stretches):
-            np.matmul(weights[number], hidden[tokens].T, out=logits[:, tokens])
+            np.matmul(by_column[number], hidden[tokens].T, out=logits[:, tokens])
             in_group[number, tokens] = 1
         logits[:_GROUPS] += self.group_bias
         logits[_GROUPS:] += self.member_bias.T @ in_group
-        chosen = divmod(self._class_of.take(wanted), _MEMBERS)
+        chosen = np.array([groups, classes - groups * _MEMBERS], np.int64).take(places, axis=1)
         levels = map(_Softmax, (logits[:_GROUPS], logits[_GROUPS:]), chosen)
         dense = places, stretches, in_group, windows, hidden, weights, logits, *levels
         return _Activations(*dense, self._turns(hidden, wanted))
@@ -230,26 +236,57 @@ class WindowNetwork:
         rows = weight_rows(paths.forks, FORK_ROWS)
         weights = self.forks.take(rows, axis=0)
         units = hidden[:, :_FORK_UNITS].take(paths.owners, axis=0)
-        logits = np.einsum("ij,ij->i", weights, units) + paths.log_odds
+        logits = (weights * units) @ np.ones(_FORK_UNITS, units.dtype) + paths.log_odds
         return _Turns(paths, rows, weights, units, logits * paths.signs)
 
 
+def _panels(rows: int) -> list[slice]:
+    return [slice(first, first + _PANEL_ROWS) for first in range(0, rows, _PANEL_ROWS)]
+
+
+def _multiply(tall: np.ndarray, small: np.ndarray, out: np.ndarray) -> None:
+    for rows in _panels(len(tall)):
+        np.matmul(tall[rows], small, out=out[rows])
+
+
 def _in_pairs(vectors: np.ndarray) -> np.ndarray:
     """The vectors as complex numbers. NumPy sums runs by column, and these have half as many."""
     return vectors.view(np.result_type(vectors, 1j))
 
 
+def _run_totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run, as a difference of running totals: the faster way for short runs."""
+    running = np.empty((len(values) + 1, *values.shape[1:]), values.dtype)
+    running[0] = 0
+    np.add.accumulate(values, out=running[1:])
+    at_bounds = running.take(bounds, axis=0)
+    return at_bounds[1:] - at_bounds[:-1]
+
+
 def _sum_rows(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, sums = sum_by_row(rows, _in_pairs(vectors))
-    return distinct, sums.view(vectors.dtype)
+    """The distinct row numbers, and for each the sum of its vectors."""
+    order = rows.argsort(stable=True)
+    in_order = rows.take(order)
+    (first,) = changes(in_order).nonzero()
+    sums = _run_totals(_in_pairs(vectors.take(order, axis=0)), np.append(first, len(rows)))
+    return in_order.take(first).astype(np.int64), sums.view(vectors.dtype)
+
+
+def _step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """One AdaGrad step in place, which uses up the gradient."""
+    scale = np.square(gradient)
+    squares += scale
+    gradient *= rate
+    gradient /= np.sqrt(squares, out=scale)
+    weights -= gradient
 
 
 def _step_rows(
     weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float, rows: np.ndarray
 ) -> None:
-    """`adagrad_step` for many short rows, which are copied out and back as single items."""
+    """`_step` for many short rows, which are copied out and back as single items."""
     used, row = (weights.take(rows, axis=0), squares.take(rows, axis=0)), f"V{weights.strides[0]}"
-    adagrad_step(*used, gradient, rate)
+    _step(*used, gradient, rate)
     for table, moved in zip((weights, squares), used):
         table.view(row).put(rows, moved.view(row))
 
