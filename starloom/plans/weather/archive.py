@@ -26,7 +26,17 @@ UNITS = {
     "timeformat": "iso8601",
 }
 
-FETCHED_REPLIES = TableSpec("weather_response", SCHEMAS["weather_response"])
+# Over half of a body is the list of its month's hours. In large Zstandard pages, neighbouring
+# replies for one month store it only once. Nothing filters on bodies, so they need no statistics.
+FETCHED_REPLIES = TableSpec(
+    "weather_response",
+    SCHEMAS["weather_response"],
+    file_options=(
+        ("compression", "zstd"),
+        ("parquet.page.size", str(8 << 20)),
+        ("parquet.column.statistics.enabled#body", "false"),
+    ),
+)
 UNSENDABLE_REQUESTS = TableSpec(
     "unsendable_weather_requests",
     "city_id binary, latitude double, longitude double, start_date date, end_date date",
@@ -111,5 +121,5 @@ def send_requests(
     for number in range(lots):
         first, end = (n * _HASH_RANGE // lots for n in (number, number + 1))
         in_lot = planned.where(F.col("lot").between(first, end - 1))
-        answers = fetch_all(in_lot, transport, connections)
+        answers = fetch_all(in_lot, transport, connections, order=["start_date"])
         replies.append(answers.withColumn("fetched_at", local_time(fetched_at)))

@@ -46,6 +46,7 @@ class TableSpec:
     """A table's name, its columns as DDL, the key that upserts match on, and its layout.
 
     Files are sorted by the column `sort_by`, so that a filter on it can skip most of their pages.
+    `file_options` are pairs of a Parquet writer option and its value.
     """
 
     name: str
@@ -53,6 +54,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: str | None = None
+    file_options: tuple[tuple[str, str], ...] = ()
 
 
 class _Write(NamedTuple):
@@ -272,7 +274,7 @@ class Table:
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [partition, self.spec.sort_by]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(unfinished, partitionBy=partition)
+        writer.options(**dict(self.spec.file_options)).parquet(unfinished, partitionBy=partition)
         if emptied:
             # A partition that is left without rows is replaced by an empty folder.
             filled = map(_partition_name, files.matching_paths(self.spark, f"{unfinished}/*=*"))

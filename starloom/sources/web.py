@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from email.utils import parsedate_to_datetime
 from http.client import HTTPException
@@ -73,9 +73,12 @@ def _seconds_until(retry_after: str) -> float:
         return 0
 
 
-def fetch_all(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
+def fetch_all(
+    requests: DataFrame, transport: Transport, connections: int, order: Sequence[str] = ()
+) -> DataFrame:
     """Add the `status_code` and `body` for each row's `url`, over that many parallel tasks.
 
+    Each task sends its requests in the given `order`, which sorts replies without moving a body.
     Spark sends the requests again whenever it computes the result again, so store it at once.
     """
 
@@ -89,4 +92,5 @@ def fetch_all(requests: DataFrame, transport: Transport, connections: int) -> Da
                 yield rows.append_column("body", pa.array(bodies, pa.string()))
 
     schema = StructType(list(requests.schema)).add("status_code", "integer").add("body", "string")
-    return requests.repartition(connections, "url").mapInArrow(fetch, schema)
+    dealt = requests.repartition(connections, "url")
+    return (dealt.sortWithinPartitions(*order) if order else dealt).mapInArrow(fetch, schema)

@@ -2,6 +2,7 @@
 
 import io
 import json
+import random
 import uuid
 from collections import defaultdict
 from datetime import date, datetime
@@ -127,6 +128,29 @@ def test_fetching_again_asks_only_for_what_failed(spark, tmp_path, warehouse_dir
     }
 
 
+def test_replies_are_stored_whole_in_a_fraction_of_their_size(spark, tmp_path, warehouse_dir):
+    def reply(url):
+        """A reply made up for the test: every hour asked for, with showers of its own."""
+        asked, draw = dict(parse_qsl(urlparse(url).query)), random.Random(url)
+        month, days = asked["end_date"][:7], range(1, int(asked["end_date"][8:]) + 1)
+        times = [f"{month}-{day:02d}T{hour:02d}:00" for day in days for hour in range(24)]
+        rain = draw.choices([0.0, 1.5], [50, 1], k=len(times))
+        return 200, json.dumps({"url": url, "hourly": {"time": times, "precipitation": rain}})
+
+    data = write_tables(
+        tmp_path / "data",
+        city=[{"city_id": uid(n), "latitude": n, "longitude": 1.0} for n in range(50)],
+        treasure=[{"id": uid(n), "city_city_id": uid(n)} for n in range(50)],
+    )
+    plan = {"archive_url": "", "start_year": 2023, "today": date(2024, 1, 1), "connections": 2}
+    stored = fetch_weather(spark, data, warehouse_dir, transport=reply, **plan)
+    bodies = [row.body for row in stored.collect()]
+    assert len(set(bodies)) == len(bodies) == 600
+    assert all(body == reply(json.loads(body)["url"])[1] for body in bodies)
+    files = Path(warehouse_dir, "weather_response").rglob("*.parquet")
+    assert sum(path.stat().st_size for path in files) < sum(map(len, bodies)) / 30
+
+
 def test_a_running_month_fetched_into_the_data_folder_grows_day_by_day(spark, tmp_path):
     add_file(tmp_path, "city", [{"city_id": uid(1), "latitude": 1.0, "longitude": 1.0}])
     add_file(tmp_path, "treasure", [{"id": uid(1), "city_city_id": uid(1)}])
