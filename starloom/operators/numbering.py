@@ -23,16 +23,18 @@ def number_rows(
     name: str,
     after: int = 0,
     partition_by: str | None = None,
+    *,
+    dense: bool = False,
 ) -> DataFrame:
     """Add the numbers `after + 1`, `after + 2`, ... without gaps, in the given order.
 
     The rows are range-sorted and staged with their place in their partition. Adding the sizes of
     the partitions before it gives the number. Since the places are stored, a lost executor cannot
     change them. `order` should end in a unique column, which also splits hot values. A filter
-    on the column `partition_by` reads only its own part of the stage.
+    on the column `partition_by` reads only its own part of the stage; see `staged` for `dense`.
     """
     ordered = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    placed = staged(ordered, partition_by)
+    placed = staged(ordered, partition_by, dense=dense)
     partition = F.shiftright("_place", _INDEX_BITS).cast("int")
     # One count per partition comes back, and a single file needs none.
     sizes = dict(placed.groupBy(partition).count().collect()) if placed.inputFiles()[1:] else {}

@@ -47,13 +47,16 @@ def stored_star_audit(
 ) -> DataFrame:
     """Check every stored fact, reloaded, appended, streamed or retried, against its dimensions.
 
-    A load's tables are in its entry of `load_dirs`, else in `warehouse_dir`, else in a new folder.
-    A load whose fact is not there is run first; the audit itself only reads.
+    A load's tables are in its entry of `load_dirs`, else in `warehouse_dir`, else in a new folder,
+    which the build and the stream share since they have the same dimensions. A load whose fact is
+    not there is run first; the audit itself only reads.
     """
     folders = dict.fromkeys(stars.FACT_LOADS, warehouse_dir) | dict(load_dirs or {})
     if len(folders) != len(stars.FACT_LOADS):
         raise ValueError(f"the loads with facts are {', '.join(stars.FACT_LOADS)}")
     warehouses = {name: Warehouse(spark, folder) for name, folder in folders.items()}
+    if not (folders["hunt_warehouse_build"] or folders["stream_fact_treasure_found"]):
+        warehouses["stream_fact_treasure_found"] = warehouses["hunt_warehouse_build"]
 
     def load_into(root: str) -> None:
         for name, warehouse in warehouses.items():

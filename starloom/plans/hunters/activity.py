@@ -17,7 +17,7 @@ from starloom.operators.scd import Scd2, valid_at
 from starloom.plans.hunts.users import find_totals, latest_users, with_home
 from starloom.plans.logs import with_treasure
 from starloom.plans.weather.hours import current_hours
-from starloom.plans.weather.rain import hot_city_days, rain_days, with_rain
+from starloom.plans.weather.rain import hot_city_months, rain_months, with_rain
 from starloom.sources.operational import Sources, is_find, is_search
 from starloom.sources.scratch import staged
 
@@ -97,9 +97,9 @@ def finds_between_countries(sources: Sources) -> DataFrame:
 def find_rate_by_rain_terrain(sources: Sources) -> DataFrame:
     """How searches spread over the terrains, and how often they succeed, in each weather."""
     searches = with_values(sources.read("treasure_log").where(is_search()), "log_time")
-    days = rain_days(current_hours(sources.read("weather_response")))
-    hot = hot_city_days(key_sample(searches), sources.read("treasure"))
-    searches = with_rain(with_treasure(searches, sources, "terrain", "city_id"), days, hot)
+    rain = rain_months(current_hours(sources.read("weather_response")))
+    hot = hot_city_months(key_sample(searches), sources.read("treasure"))
+    searches = with_rain(with_treasure(searches, sources, "terrain", "city_id"), rain, hot)
     in_category = F.sum("search_count").over(Window.partitionBy("rain_category"))
     return (
         searches.groupBy("terrain", "rain_category")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.quality import enforce, foreign_key, not_null, unique
 from starloom.plans.hunts import dependents, dimensions, facts, users
 from starloom.plans.weather.hours import WEATHER_HOURS, current_hours, load_hours
-from starloom.plans.weather.rain import rain_days
+from starloom.plans.weather.rain import rain_months
 from starloom.session import run_together
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged, temporary_stages
@@ -64,7 +64,7 @@ def load_dimensions(
     def rain() -> DataFrame:
         dimensions.load_rain(warehouse)
         hours = weather() if weather else current_hours(sources.read("weather_response"))
-        return staged(rain_days(hours))
+        return staged(rain_months(hours), dense=True)
 
     loaded = run_together(
         sources.spark,

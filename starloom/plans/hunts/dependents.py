@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.membership import among, without_known
 from starloom.operators.numbering import number_rows
 from starloom.plans.hunts.dimensions import DIM_DAY, DIM_TREASURE_TYPE, FORMER_TYPES, TYPE_EDITIONS
-from starloom.plans.hunts.facts import FACT_TREASURE_FOUND
+from starloom.plans.hunts.facts import FACT_FILES, FACT_TREASURE_FOUND
 from starloom.plans.hunts.users import DIM_USER, USER_VERSIONING
 from starloom.sources.intake import waiting_rows
 from starloom.sources.operational import FOUND, Sources
@@ -29,6 +29,7 @@ FACT_BY_ARRIVAL = TableSpec(
     treasure_type_sk bigint, type_edition bigint, duration bigint""",
     partition_by="batch_month",
     sort_by="log_id",
+    file_options=FACT_FILES,
 )
 FACT_BY_RUN = TableSpec(
     "fact_by_run",
@@ -36,6 +37,7 @@ FACT_BY_RUN = TableSpec(
     duration bigint, seen_month date, first_reason string, loaded_month date""",
     partition_by="loaded_month",
     sort_by="log_id",
+    file_options=FACT_FILES,
 )
 LIVE_FACTS = TableSpec(
     "live_fact_treasure_found",
@@ -44,6 +46,7 @@ LIVE_FACTS = TableSpec(
     session_month date""",
     key=("log_id",),
     partition_by="session_month",
+    file_options=FACT_FILES,
 )
 
 _FIND = """log_id binary, hunter_id binary, treasure_id binary, log_time timestamp_ntz,

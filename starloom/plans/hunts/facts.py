@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,7 +19,7 @@ from starloom.operators.scd import valid_at
 from starloom.plans.hunts import dimensions
 from starloom.plans.hunts.users import USER_ATTRIBUTES, user_versions
 from starloom.plans.weather.hours import current_hours
-from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_days, rain_days, with_rain
+from starloom.plans.weather.rain import DRY_ID, UNKNOWN_ID, hot_city_months, rain_months, with_rain
 from starloom.session import run_together
 from starloom.sources.operational import Sources
 from starloom.sources.scratch import staged
@@ -34,6 +35,7 @@ _REQUIRED = {
     "log_time": "log_time",
 }
 
+FACT_FILES = (("compression", "zstd"),)
 # `city_id` and `log_time` are kept so that the rain key can be restated without the sources, and
 # `date` because `day_sk` goes stale if the calendar is extended before the next reload.
 FACT_TREASURE_FOUND = TableSpec(
@@ -44,6 +46,7 @@ FACT_TREASURE_FOUND = TableSpec(
     date date, session_month date""",
     key=("log_id",),
     partition_by="session_month",
+    file_options=FACT_FILES,
 )
 WORKING_COLUMNS = ("city_id", "log_time", "date", "session_month")
 REJECTED_FINDS = TableSpec(
@@ -56,7 +59,7 @@ class FactLookups:
     """What a log is matched against to become a fact.
 
     `users` has either one row per `user_id` or its dated versions, `treasures` comes from
-    `typed_treasures`, `days` is the calendar and `rain`, if wanted, comes from `rain_days`.
+    `typed_treasures`, `days` is the calendar and `rain`, if wanted, comes from `rain_months`.
     """
 
     users: DataFrame
@@ -85,7 +88,7 @@ class FactLookups:
         def rain() -> DataFrame | None:
             if {"rain_id", "rain_category"}.isdisjoint(columns):
                 return None
-            return staged(rain_days(current_hours(sources.read("weather_response"))))
+            return staged(rain_months(current_hours(sources.read("weather_response"))))
 
         days = partial(dimensions.hunt_days, sources)
         return cls(*run_together(sources.spark, users, treasures, days, rain))
@@ -105,42 +108,64 @@ class FactLookups:
         )
         return cls(*found)
 
-    def resolve(self, logs: DataFrame, *, every_version: bool = False) -> DataFrame:
+    def resolve(
+        self, logs: DataFrame, *, every_version: bool = False, stored: Collection[str] = ()
+    ) -> DataFrame:
         """Each log with the columns of all lookups, its `duration`, and a `reason`.
 
         `reason` names the first lookup that failed and is null for a fact. A log gets the user
         version valid at its time, or is repeated for each of them with `every_version`.
+
+        A load names the columns of its facts as `stored`. The other columns of a log are then kept
+        only if it is rejected, so that the facts do not carry them through shuffles and stages.
         """
         is_dated = "scd_version" in self.users.columns and not every_version
-        hot_hunters, hot_treasures, hot_days = self._hot_keys(logs)
+        hot_hunters, hot_treasures, hot_months = self._hot_keys(logs)
         # A stream's batch has no files, so its rows have no place in one to be salted by.
         spread = () if logs.inputFiles() else ("log_id",)
-        rows = lookup(
-            logs,
-            self.users.withColumn("hunter_id", F.col("user_id")),
-            "hunter_id",
-            spread_by=spread,
-            where=valid_at(F.col("log_time")) if is_dated else None,
-            hot=hot_hunters,
-        )
+        hunter = F.col("hunter_id")
+        if stored and (strangers := self._few_strangers(logs)) is not None:
+            rows = lookup(logs, strangers, "hunter_id", hot={})
+            rows = rows.withColumn("user_id", F.when(F.isnull("_unknown"), hunter)).drop("_unknown")
+        else:
+            rows = lookup(
+                logs,
+                self.users.withColumn("hunter_id", F.col("user_id")),
+                "hunter_id",
+                spread_by=spread,
+                where=valid_at(F.col("log_time")) if is_dated else None,
+                hot=hot_hunters,
+            )
+        # A known hunter's id crosses the next shuffle only once, as `user_id`.
+        rows = rows.withColumn("hunter_id", F.when(F.isnull("user_id"), hunter))
         rows = lookup(rows, self.treasures, "treasure_id", spread_by=spread, hot=hot_treasures)
+        rows = judged(rows.withColumn("hunter_id", F.coalesce("user_id", hunter)), self.days)
+        if stored:
+            kept = {*stored, *(() if self.rain is None else ["log_time", *spread])}
+            rows = _only_if_rejected(rows, [name for name in logs.columns if name not in kept])
         if self.rain is not None:
-            rows = with_rain(rows, self.rain, hot_days, spread)
-        rows = rows.withColumn("date", F.to_date("session_start"))
-        return rows.join(F.broadcast(self.days), "date", "left").withColumns(
-            {
-                "duration": duration_seconds(F.col("session_start"), F.col("log_time")),
-                "session_month": month_start("date"),
-                "reason": F.coalesce(*(F.when(F.isnull(c), why) for why, c in _REQUIRED.items())),
-            }
-        )
+            rows = with_rain(rows, self.rain, hot_months, spread)
+        return rows.withColumn("session_month", month_start("date"))
 
     def facts(self, logs: DataFrame, *, every_version: bool = False) -> DataFrame:
         """The rows of `resolve` that passed every lookup."""
         return with_values(self.resolve(logs, every_version=every_version), *_REQUIRED.values())
 
+    def _few_strangers(self, logs: DataFrame) -> DataFrame | None:
+        """The hunters that are no users, if joining them instead spares the logs a shuffle.
+
+        It does if the users have nothing but their ids and are too many to broadcast, while the
+        unknown hunters are not. Only distinct ids are shuffled to find out.
+        """
+        if self.users.columns != ["user_id"] or is_small(self.users) or is_small(logs):
+            return None
+        hunters = logs.select("hunter_id").distinct()
+        unknown = hunters.join(self.users.toDF("hunter_id"), "hunter_id", "left_anti")
+        strangers = staged(unknown.withColumn("_unknown", F.lit(True)))
+        return strangers if is_small(strangers) else None
+
     def _hot_keys(self, logs: DataFrame) -> list[HotKeys]:
-        """The hot hunters, treasures and city days, from one sample that costs one scan."""
+        """The hot hunters, treasures and city months, from one sample that costs one scan."""
         tables = self.users, self.treasures, self.rain
         shuffled = [table is not None and not is_small(table) for table in tables]
         if not any(shuffled) or is_small(logs):
@@ -149,7 +174,7 @@ class FactLookups:
         searches = (
             partial(hot_keys_of_sample, sample, "hunter_id"),
             partial(hot_keys_of_sample, sample, "treasure_id"),
-            partial(hot_city_days, sample, self.treasures),
+            partial(hot_city_months, sample, self.treasures),
         )
         needed = (search if wanted else dict for search, wanted in zip(searches, shuffled))
         return run_together(logs.sparkSession, *needed)
@@ -159,24 +184,48 @@ def _known_users(sources: Sources) -> DataFrame:
     return staged(sources.read("user_table").select("user_id").distinct())
 
 
+def judged(logs: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the day, the `duration` and the `reason` to logs that have their user and type."""
+    dated = logs.withColumn("date", F.to_date("session_start"))
+    return lookup(dated, F.broadcast(days), "date", hot={}).withColumns(
+        {
+            "duration": duration_seconds(F.col("session_start"), F.col("log_time")),
+            "reason": F.coalesce(*(F.when(F.isnull(c), why) for why, c in _REQUIRED.items())),
+        }
+    )
+
+
+def _only_if_rejected(resolved: DataFrame, columns: Collection[str]) -> DataFrame:
+    return resolved.withColumns({c: F.when(F.isnotnull("reason"), F.col(c)) for c in columns})
+
+
 def load_facts(
     finds: DataFrame, lookups: FactLookups, warehouse: Warehouse, load_time: datetime
 ) -> None:
-    """Replace the stored facts and rejected finds.
+    """Replace the stored facts and rejected finds. The finds are resolved once for both tables."""
+    resolved = lookups.resolve(finds, stored=warehouse.table(FACT_TREASURE_FOUND).columns)
+    store_facts(resolved, lookups.days, warehouse, load_time)
+
+
+def store_facts(
+    resolved: DataFrame, days: DataFrame, warehouse: Warehouse, load_time: datetime
+) -> None:
+    """Make resolved finds the stored facts and rejects. Rejects sort last, so the facts get 1 to n.
 
-    The finds are resolved once for both tables. Rejected ones sort last, so the facts get 1 to n.
+    What follows from the date is left out of the sort, and added again as the facts are written.
     """
     facts, rejects = warehouse.table(FACT_TREASURE_FOUND), warehouse.table(REJECTED_FINDS)
-    resolved = lookups.resolve(finds)
     needed = [name for name in resolved.columns if name in facts.columns + rejects.columns]
+    narrow = resolved.select(*needed).drop("day_sk", "session_month")
+    narrow = _only_if_rejected(narrow, ["hunter_id", "treasure_id"])
     is_rejected = F.isnotnull("reason")
-    only_if_rejected = {c: F.when(is_rejected, F.col(c)) for c in ("hunter_id", "treasure_id")}
-    resolved = resolved.select(*needed).withColumns(only_if_rejected)
-    numbered = number_rows(resolved, [is_rejected, *FACT_ORDER], "treasure_found_id")
+    numbered = number_rows(narrow, [is_rejected, *FACT_ORDER], "treasure_found_id", dense=True)
+    passed = numbered.where(~is_rejected).withColumn("session_month", month_start("date"))
+    passed = passed.join(F.broadcast(days.select("date", "day_sk")), "date")
     audit = {"creation_date": local_time(load_time), "constant": F.lit(1)}
     run_together(
         warehouse.spark,
-        lambda: facts.replace(numbered.where(~is_rejected).withColumns(audit)),
+        lambda: facts.replace(passed.withColumns(audit)),
         lambda: rejects.replace(numbered.where(is_rejected)),
     )
 

@@ -31,7 +31,7 @@ from starloom.plans.hunts.parking import ParkingLoad
 from starloom.plans.hunts.rebuild import rebuild_star
 from starloom.plans.hunts.star import LiveStar, Star, StoredStar, SummedStar
 from starloom.plans.weather.hours import REQUEST_KEY, current_hours, hourly_rows
-from starloom.plans.weather.rain import rain_days
+from starloom.plans.weather.rain import rain_months
 from starloom.session import run_together
 from starloom.sources.intake import start_over
 from starloom.sources.operational import Sources
@@ -290,11 +290,13 @@ def fact_rain_restatement(
     if not stored.is_loaded():
         first_hours = hourly_rows(first_per_key(replies, REQUEST_KEY, "fetched_at"))
         lookups, rain = run_together(
-            spark, lambda: FactLookups.from_sources(sources), lambda: staged(rain_days(first_hours))
+            spark,
+            lambda: FactLookups.from_sources(sources),
+            lambda: staged(rain_months(first_hours)),
         )
         stored.replace(replace(lookups, rain=rain).facts(sources.finds()))
     restatements = warehouse.table(upkeep.RAIN_RESTATEMENTS)
-    upkeep.restate_rain(stored, rain_days(current_hours(replies)), restatements)
+    upkeep.restate_rain(stored, rain_months(current_hours(replies)), restatements)
     return hex_ids(restatements.read())
 
 

@@ -91,7 +91,7 @@ class ParkingLoad:
             same_months = F.col("seen_month").isin(batch_labels(finds, "seen_month"))
             finds = without_known(finds, self.outcomes().where(same_months), "log_id")
         needed = [name for name in self.parked.columns if name in finds.columns]
-        return staged(finds.select(*needed, run_month), partition_by="run_month")
+        return staged(finds.select(*needed, run_month), partition_by="run_month", dense=True)
 
     def _unseen_users(self, extracts: DataFrame, run_month: Column) -> DataFrame:
         users = extracts.groupBy("user_id").agg(run_month)
@@ -106,7 +106,8 @@ class ParkingLoad:
         first_reason = F.coalesce("first_reason", "reason")
         outcome = {"first_reason": first_reason, "loaded_month": F.lit(month)}
         needed = dict.fromkeys(self.fact.columns + self.parked.columns)
-        tested = staged(lookups.resolve(finds).withColumns(outcome).select(*needed))
+        resolved = lookups.resolve(finds, stored=self.fact.columns)
+        tested = staged(resolved.withColumns(outcome).select(*needed), dense=True)
         self.fact.append(tested.where("reason IS NULL"))
         begin = datetime.combine(month, time())
         position = None if self.parked.has_reached(begin) else begin

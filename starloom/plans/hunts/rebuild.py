@@ -20,7 +20,7 @@ from starloom.plans.hunts.facts import FACT_TREASURE_FOUND, FactLookups, load_fa
 from starloom.plans.hunts.upkeep import FACT_WEATHER
 from starloom.plans.hunts.users import DIM_USER
 from starloom.plans.weather.hours import WEATHER_HOURS
-from starloom.plans.weather.rain import rain_days
+from starloom.plans.weather.rain import rain_months
 from starloom.session import run_together
 from starloom.sources.inline import inline_rows
 from starloom.sources.operational import Sources
@@ -86,7 +86,7 @@ def _stored_lookups(sources: Sources, warehouse: Warehouse) -> FactLookups:
     treasures, rain = run_together(
         warehouse.spark,
         lambda: staged(dimensions.typed_treasures(sources, dimensions.load_types(warehouse))),
-        lambda: staged(rain_days(warehouse.read(WEATHER_HOURS))),
+        lambda: staged(rain_months(warehouse.read(WEATHER_HOURS)), dense=True),
     )
     days = warehouse.read(dimensions.DIM_DAY)
     return FactLookups(warehouse.read(DIM_USER), treasures, days, rain)

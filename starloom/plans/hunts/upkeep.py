@@ -56,12 +56,12 @@ def append_new_facts(sources: Sources, warehouse: Warehouse) -> DataFrame:
     if after := highest_key(table, "treasure_found_id"):
         finds = staged(without_known(finds, table.read(table.partitions_of(finds)), "log_id"))
 
-    resolved = lookups.resolve(finds).select(
+    resolved = lookups.resolve(finds, stored=[*table.columns, *FACT_ORDER]).select(
         *finds.columns, "date", "treasure_type_sk", "type_edition", "duration", "reason"
     )
     # Rejected finds sort last, so that the facts' numbers have no gaps.
     order = [F.isnotnull("reason"), "batch_month", *FACT_ORDER]
-    numbered = number_rows(resolved, order, "treasure_found_id", after, partition_by="batch_month")
+    numbered = number_rows(resolved, order, "treasure_found_id", after, "batch_month", dense=True)
     facts = numbered.where("reason IS NULL")
     for month in batch_labels(facts, "batch_month"):
         table.append(facts.where(F.col("batch_month") == month))
@@ -118,7 +118,7 @@ def _totals_by_batch(facts: DataFrame) -> DataFrame:
 
 
 def restate_rain(facts: Table, rain: DataFrame, restatements: Table) -> None:
-    """Correct the `rain_id` of the stored facts to the given `rain_days`, and record each change.
+    """Correct the `rain_id` of the stored facts to the given `rain_months`, and record each change.
 
     Only months with a change are rewritten. The record comes first, so that after a stop in between
     the same changes are found and recorded again rather than lost.

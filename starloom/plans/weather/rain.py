@@ -1,7 +1,7 @@
 """Whether it rained at a given city and hour.
 
 Hours are packed into two 24-bit masks per city and day before they are shuffled. The lookup table
-is then 24 times smaller than the hourly one, and a busy city still spreads over its days.
+holds a month of them in each row, so it spends its bytes on the weather and not on keys.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from starloom.operators.lookup import HotKeys, hot_keys_of_sample, lookup
 DRY_ID, WET_ID, UNKNOWN_ID = 1, 2, 3
 RAIN_CATEGORIES = {DRY_ID: "No Rain", WET_ID: "With Rain", UNKNOWN_ID: "Unknown"}
 
-_CITY_DAY = ("city_id", "weather_date")
+_CITY_MONTH = ("city_id", "weather_month")
 
 
 def _hour_bit(moment: str) -> Column:
@@ -40,33 +40,53 @@ def rain_days(hours: DataFrame) -> DataFrame:
     )
 
 
+def rain_months(hours: DataFrame) -> DataFrame:
+    """Per city and month, the masks of `rain_days` as arrays of 31; 0 for a day without rows."""
+
+    def by_day(mask: str) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.lit(31)),
+            lambda day: F.coalesce(F.try_element_at("masks", day)[mask], F.lit(0)),
+        ).alias(f"{mask}s")
+
+    # Placeholders of a reply without a date have no day, and a map takes no null key.
+    day_of_month = F.coalesce(F.dayofmonth("weather_date"), F.lit(0))
+    entry = F.struct(day_of_month, F.struct("wet_mask", "known_mask"))
+    return (
+        rain_days(hours)
+        .groupBy("city_id", month_start("weather_date").alias("weather_month"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("masks"))
+        .select(*_CITY_MONTH, by_day("wet_mask"), by_day("known_mask"))
+    )
+
+
 def with_rain(
-    logs: DataFrame, days: DataFrame, hot: HotKeys | None = None, spread_by: Sequence[str] = ()
+    logs: DataFrame, months: DataFrame, hot: HotKeys | None = None, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `rain_id` and `rain_category` for each log's `city_id` and `log_time`; see `lookup`."""
-    dated = logs.withColumn("weather_date", F.to_date("log_time"))
-    bit = _hour_bit("log_time")
+    dated = logs.withColumn("weather_month", month_start("log_time"))
+    day, bit = F.dayofmonth("log_time"), _hour_bit("log_time")
     rain_id = (
-        F.when(F.col("wet_mask").bitwiseAND(bit) != 0, WET_ID)
-        .when(F.col("known_mask").bitwiseAND(bit) != 0, DRY_ID)
+        F.when(F.element_at("wet_masks", day).bitwiseAND(bit) != 0, WET_ID)
+        .when(F.element_at("known_masks", day).bitwiseAND(bit) != 0, DRY_ID)
         .otherwise(UNKNOWN_ID)
     )
     category = pick(rain_id - 1, list(RAIN_CATEGORIES.values()))
     return (
-        lookup(dated, days, _CITY_DAY, spread_by=spread_by, hot=hot)
+        lookup(dated, months, _CITY_MONTH, spread_by=spread_by, hot=hot)
         .withColumns({"rain_id": rain_id.cast("bigint"), "rain_category": category})
-        .drop("weather_date", "wet_mask", "known_mask")
+        .drop("weather_month", "wet_masks", "known_masks")
     )
 
 
-def hot_city_days(sample: DataFrame, treasures: DataFrame) -> HotKeys:
+def hot_city_months(sample: DataFrame, treasures: DataFrame) -> HotKeys:
     """The `hot` keys for `with_rain`, from a `key_sample` of logs and their treasures' cities.
 
-    The sample is counted per treasure and day first, so a hot treasure does not skew this join.
+    The sample is counted per treasure and month first, so a hot treasure does not skew this join.
     """
-    counts = sample.groupBy("treasure_id", F.to_date("log_time").alias("weather_date")).count()
+    counts = sample.groupBy("treasure_id", month_start("log_time").alias("weather_month")).count()
     placed = counts.join(treasures, "treasure_id", "left")
-    return hot_keys_of_sample(placed, _CITY_DAY, F.col("count"))
+    return hot_keys_of_sample(placed, _CITY_MONTH, F.col("count"))
 
 
 def monthly_rain(days: DataFrame) -> DataFrame:

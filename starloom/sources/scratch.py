@@ -16,6 +16,7 @@ from starloom.sources.files import locate
 
 _SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DENSE_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -36,13 +37,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None, *, dense: bool = False) -> DataFrame:
     """Compute the rows once into Parquet and read them back.
 
     Later steps then read only the columns and partitions that they need, and Spark knows the
-    true size when it chooses a join strategy.
+    true size when it chooses a join strategy. A `dense` stage spends some CPU on smaller files.
     """
-    return _read_stage(rows, _write_stage(rows, partition_by))
+    return _read_stage(rows, _write_stage(rows, partition_by, dense))
 
 
 def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -65,9 +66,9 @@ def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def _write_stage(rows: DataFrame, partition_by: str | None = None) -> str:
+def _write_stage(rows: DataFrame, partition_by: str | None = None, dense: bool = False) -> str:
     folder = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.options(**(_DENSE_FILES if dense else {})).parquet(folder, partitionBy=partition_by)
     return folder
 
 

@@ -63,7 +63,7 @@ def follow_facts(feed: Feed, lookups: FactLookups) -> DataFrame:
 
     def resolve(finds: DataFrame) -> tuple[DataFrame, DataFrame]:
         columns = dict.fromkeys(facts.columns + rejects.columns)
-        rows = staged(lookups.resolve(finds).select(*columns))
+        rows = staged(lookups.resolve(finds, stored=facts.columns).select(*columns), dense=True)
         return rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
 
     def apply(logs: DataFrame, batch: int) -> None:
