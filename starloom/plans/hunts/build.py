@@ -33,6 +33,12 @@ STAR_TABLES = (
     facts.REJECTED_FINDS,
 )
 
+# What a load needs of a find under any limits, besides the values that pick its treasure's type.
+_MATCHED = (
+    *("log_id", "hunter_id", "treasure_id", "log_time", "session_start"),
+    *("user_sk", "scd_version", "city_id", "rain_id"),
+)
+
 _DIMENSION_KEYS = {
     "dim_day": "day_sk",
     "dim_treasure_type": "treasure_type_sk",
@@ -51,15 +57,21 @@ STAR_RULES = [unique("fact_treasure_found.treasure_found_id")] + [
 
 
 def load_dimensions(
-    sources: Sources, warehouse: Warehouse, weather: Callable[[], DataFrame] | None = None
+    sources: Sources,
+    warehouse: Warehouse,
+    weather: Callable[[], DataFrame] | None = None,
+    *,
+    untyped: bool = False,
 ) -> facts.FactLookups:
     """Bring all dimensions up to date, side by side, and return them ready for a fact load.
 
     `weather` is the step that yields the hourly rows; by default they are parsed but not stored.
+    `untyped` is as for `typed_treasures`.
     """
 
     def treasures() -> DataFrame:
-        return staged(dimensions.typed_treasures(sources, dimensions.load_types(warehouse)))
+        types = dimensions.load_types(warehouse)
+        return staged(dimensions.typed_treasures(sources, types, untyped=untyped))
 
     def rain() -> DataFrame:
         dimensions.load_rain(warehouse)
@@ -85,9 +97,38 @@ def build_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> N
     check_keys(warehouse)
 
 
+def build_reloadable_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    """`build_star` for a caller that goes on to other limits; returns finds for `load_matched`.
+
+    A find's user version, treasure and rain do not depend on the calendar or the types. They are
+    staged, so that the three large joins are done once for both loads.
+    """
+    lookups = load_dimensions(
+        sources, warehouse, lambda: load_hours(sources, warehouse), untyped=True
+    )
+    matched = lookups.resolve(sources.finds()).select(*_MATCHED, *dimensions.TYPE_DOMAINS)
+    matched = staged(matched, dense=True)
+    load_matched(matched, warehouse, load_time)
+    check_keys(warehouse)
+    return matched
+
+
+def load_matched(matched: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:
+    """Replace the facts and rejects, judging matched finds by the stored types and calendar."""
+    types, days = dimensions.load_types(warehouse), warehouse.read(dimensions.DIM_DAY)
+    finds = matched.withColumn("user_id", F.when(F.isnotnull("user_sk"), F.col("hunter_id")))
+    finds = finds.join(F.broadcast(types), list(dimensions.TYPE_DOMAINS), "left")
+    facts.store_facts(facts.judged(finds, days), days, warehouse, load_time)
+
+
+def has_star(warehouse: Warehouse) -> bool:
+    """Whether all tables of the star are stored."""
+    return all(map(warehouse.holds, STAR_TABLES))
+
+
 def ensure_star(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
     """Build the star unless all its tables are stored; the sources are then not looked at."""
-    if not all(map(warehouse.holds, STAR_TABLES)):
+    if not has_star(warehouse):
         build_star(sources, warehouse, load_time)
 
 

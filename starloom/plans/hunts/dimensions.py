@@ -75,9 +75,13 @@ def treasure_shapes(sources: Sources) -> DataFrame:
     return sources.read("treasure").join(shapes, "treasure_id", "left")
 
 
-def typed_treasures(sources: Sources, types: DataFrame) -> DataFrame:
-    """The treasures that match one of the `types`, with their city and that type's columns."""
-    typed = treasure_shapes(sources).join(F.broadcast(types), list(TYPE_DOMAINS))
+def typed_treasures(sources: Sources, types: DataFrame, *, untyped: bool = False) -> DataFrame:
+    """The treasures that match one of the `types`, with their city and that type's columns.
+
+    With `untyped` the others are there too, with their own values and no key.
+    """
+    how = "left" if untyped else "inner"
+    typed = treasure_shapes(sources).join(F.broadcast(types), list(TYPE_DOMAINS), how)
     return typed.select("treasure_id", "city_id", *types.columns)
 
 

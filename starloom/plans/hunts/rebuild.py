@@ -50,7 +50,9 @@ def rebuild_star(
         raise ValueError(f"a calendar cannot run from {first_day} to {last_day}")
     domains = dimensions.all_domains(domains)
     types = dimensions.treasure_types(warehouse.spark, domains)
-    build.ensure_star(sources, warehouse, load_time)
+    matched = None
+    if not build.has_star(warehouse):
+        matched = build.build_reloadable_star(sources, warehouse, load_time)
 
     fact, former = warehouse.table(FACT_TREASURE_FOUND), warehouse.table(FORMER_FACTS)
     record, limits = warehouse.table(LAST_REBUILD), f"{first_day} to {last_day}, {domains}"
@@ -74,7 +76,10 @@ def rebuild_star(
     dimensions.replace_types(warehouse, types)
     for growing in GROWING_FACTS:
         growing.follow_rebuilds(sources, warehouse)
-    load_facts(sources.finds(), _stored_lookups(sources, warehouse), warehouse, load_time)
+    if matched is None:
+        load_facts(sources.finds(), _stored_lookups(sources, warehouse), warehouse, load_time)
+    else:
+        build.load_matched(matched, warehouse, load_time)
     build.check_keys(warehouse)
     note(newest_write())
 

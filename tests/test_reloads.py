@@ -7,7 +7,7 @@ import pytest
 
 from starloom.plans.hunts import jobs as hunts
 from starloom.plans.hunts.dimensions import TREASURE_TYPE_SUMMARY
-from starloom.plans.hunts.facts import FACT_TREASURE_FOUND, REJECTED_FINDS
+from starloom.plans.hunts.facts import FACT_TREASURE_FOUND, REJECTED_FINDS, FactLookups
 from starloom.plans.hunts.users import DIM_USER
 from starloom.plans.surveys import jobs as surveys
 from starloom.plans.surveys.star import FACT_SURVEY
@@ -113,6 +113,25 @@ def test_a_rebuild_recovers_and_rejects_finds_however_often_it_stops(spark, data
     assert_same_rows(rebuild().where("recovered").select("log_id"), [(log_id(3),), (log_id(4),)])
 
 
+def test_a_rebuild_that_builds_its_star_joins_the_log_once(spark, data, warehouse_dir, monkeypatch):
+    resolve, resolved = FactLookups.resolve, []
+
+    def noted(lookups, logs, **options):
+        resolved.append(logs)
+        return resolve(lookups, logs, **options)
+
+    monkeypatch.setattr(FactLookups, "resolve", noted)
+    facts = hunts.hunt_warehouse_rebuild(spark, data, warehouse_dir, first_day=date(2024, 1, 10))
+    assert len(resolved) == 1
+    assert_same_rows(
+        facts.select("treasure_found_id", "log_id", "treasure_type_sk", "day_sk", "recovered"),
+        [(1, log_id(1), 1, 1, False), (2, log_id(2), 1, 2, False), (3, log_id(5), 10, 4, True)],
+    )
+    rejected = Warehouse(spark, warehouse_dir).read(REJECTED_FINDS)
+    assert_same_rows(rejected.select("log_id", "reason"), [(uid(3), "day"), (uid(4), "day")])
+    assert all(row.hunter_id and row.treasure_id for row in rejected.collect())
+
+
 @pytest.mark.parametrize(
     "limits",
     [{"last_day": date(1999, 1, 1)}, {"domains": {"size": range(0)}}, {"domains": {"x": range(2)}}],
