@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import staged
+
 Combiners = Mapping[str, Callable[[str], Column]]
 
+# About so many rows, one per cell of a member and subset, are grouped in the memory of one task.
+CUBE_ROWS_PER_TASK = 1_000_000
+
 
 def exact_sum(column: str) -> Column:
     """The sum of integers as a decimal, which cannot overflow where a bigint sum would."""
@@ -61,13 +67,18 @@ def cube_with_distinct(
     with a distinct count shuffles every row once per subset. Here the rows are summed per member
     and finest cell and brought together by member, so each task expands its members to all
     subsets on its own and only finished counts are shuffled again.
+
+    Spark would size those tasks by the bytes before the expansion, so their number is taken from
+    the count of the cells instead: more input makes more tasks, not larger ones.
     """
-    cells = rows.groupBy(member, *attributes).agg(
-        F.count("*").alias("row_count"), exact_sum(measure).alias("total")
-    )
+    sums = F.count("*").alias("row_count"), exact_sum(measure).alias("total")
+    cells = staged(rows.groupBy(member, *attributes).agg(*sums))
+    needed = math.ceil(cells.count() * 2 ** len(attributes) / CUBE_ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    by_member = cells.repartition(max(needed, cores), member)
     subsets = F.lit([list(kept) for kept in product([True, False], repeat=len(attributes))])
     masked = {a: F.when(F.col("_kept")[index], F.col(a)) for index, a in enumerate(attributes)}
-    expanded = cells.repartition(member).withColumn("_kept", F.explode(subsets)).withColumns(masked)
+    expanded = by_member.withColumn("_kept", F.explode(subsets)).withColumns(masked)
     per_member = combine(expanded, [member, *attributes], {"row_count": F.sum, "total": F.sum})
     return per_member.groupBy(*attributes).agg(
         F.sum("row_count").alias("row_count"),

@@ -1,5 +1,6 @@
 """Joins, numbering, versioning, measures and checks, each against a plain equivalent."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 from itertools import product
@@ -10,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import local_time
-from starloom.operators import numbering, quality
+from starloom.operators import measures, numbering, quality
 from starloom.operators.dimensions import calendar, combinations
 from starloom.operators.effects import EffectsModel
 from starloom.operators.loads import Backlog, Schedule, load_times
@@ -193,6 +194,20 @@ def test_the_cube_equals_the_built_in_one(spark):
     assert_same_rows(cube_with_distinct(rows, ["a", "b"], "member", "id"), expected)
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_a_larger_cube_takes_more_tasks_and_not_larger_ones(
+    spark, monkeypatch, capsys, tasks_per_core
+):
+    monkeypatch.setattr(measures, "CUBE_ROWS_PER_TASK", 400)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * tasks).selectExpr("id", "id % 2 a", "id % 3 b", "id div 5 AS member")
+    cube = cube_with_distinct(rows, ["a", "b"], "member", "id")
+    cube.explain()
+    assert re.search(rf"hashpartitioning\(member#\w+, {tasks}\)", capsys.readouterr().out)
+    expected = rows.cube("a", "b").agg(F.count("*"), F.sum("id"), F.count_distinct("member"))
+    assert_same_rows(cube, expected)
+
+
 def test_broken_rules_are_counted_and_named(spark):
     tables = {
         "child": inline_rows(spark, [(1,), (1,), (2,), (2,), (2,), (None,)], "parent_id int"),
