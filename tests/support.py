@@ -149,9 +149,14 @@ def measured(spark):
     context.setLocalProperty("spark.jobGroup.id", None)
     tracker, jvm_context = context.statusTracker(), context._jsc.sc()
     jvm_context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    numbers = {number for job in jobs for number in job.stageIds}
-    stages = list(map(jvm_context.statusStore().lastStageAttempt, numbers))
+    store, stages = jvm_context.statusStore(), {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets skipped stages first. None that ran may be missing.
+        known = {n: store.lastStageAttempt(n) for n in job.stageIds if tracker.getStageInfo(n)}
+        completed = sum(stage.status().name() == "COMPLETE" for stage in known.values())
+        assert completed >= store.job(job.jobId).numCompletedStages()
+        stages |= known
+    stages = list(stages.values())
     cost.rows_read = sum(stage.inputRecords() for stage in stages)
     cost.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     cost.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)

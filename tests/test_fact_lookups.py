@@ -57,8 +57,7 @@ def test_finds_are_not_shuffled_just_to_tell_the_unknown_hunters(spark, small_br
 
 def test_one_row_holds_the_rain_of_a_month(spark):
     wet, dry = datetime(2024, 1, 31, 23), datetime(2024, 1, 1)
-    hours = inline_rows(
-        spark,
+    hours = spark.createDataFrame(
         [(1, wet, RAIN), (1, dry, NO_RAIN), (2, None, RAIN)],
         "city_id int, observed_at timestamp_ntz, weather_type string",
     )
@@ -66,7 +65,7 @@ def test_one_row_holds_the_rain_of_a_month(spark):
     assert months.where("city_id = 1").count() == 1
     unknown = [datetime(2024, 1, 30, 23), datetime(2024, 3, 31, 23), None]
     expected = [(1, wet, WET_ID), (1, dry, DRY_ID), *((1, time, UNKNOWN_ID) for time in unknown)]
-    logs = inline_rows(spark, [row[:2] for row in expected], "city_id int, log_time timestamp_ntz")
+    logs = spark.createDataFrame([e[:2] for e in expected], "city_id int, log_time timestamp_ntz")
     assert_same_rows(with_rain(logs, months, hot={}).drop("rain_category"), expected)
 
 
