repeated_spans: shuffle a text segment once

Symptom: Each candidate segment was shuffled by digest to collapse copies, again by bucket to be sorted, and then joined back to its documents by digest.
Evidence: On the small input (0.10 GB) the job wrote and read 942 MB of shuffle, about 430 MB of it in those steps.
Fix: A segment takes its document and offset to its bucket, where the sorting task recognises copies by their bytes. Only buckets of over 256 anchors still collapse copies first, so a common passage cannot swamp a task.
Effect: at 0.6 GB of input CPU 949 -> 852 s, shuffle 6.41 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 5.85 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 7251 -> 6337 s, shuffle 94.00 -> 57.14 GB, spill 3.70 -> 3.70 GB, read 90.80 -> 65.29 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 559 -> 590 s, shuffle 1.64 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -93,24 +93,50 @@ def _joined_runs(
 
 
 def sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """For buckets of `segments` (`digest`, `bytes`), the runs of suffixes whose window repeats."""
+    """For buckets of `segments` (`owner`, `start`, `bytes`), the runs whose windows repeat.
+
+    All windows of a copied segment repeat. One of its copies joins the sort, and only if the bucket
+    has a segment without any.
+    """
     for block in in_blocks(batches, "suffixes", _SUFFIXES_PER_SORT):
         segments = block["segments"].flatten()
-        texts = Strings.of(segments.field("bytes"))
-        counts = texts.lengths - window + 1
-        buckets = np.repeat(pc.list_parent_indices(block["segments"]).to_numpy(), counts)
-        suffixes = ranges(texts.bounds[:-1], counts)
-        tied = np.sort(tied_suffixes(texts.data, suffixes, changes(buckets), window))
-
-        segment = np.searchsorted(texts.bounds, tied, "right") - 1
-        first = np.flatnonzero(changes(tied - np.arange(len(tied))) | changes(segment))
-        yield pa.record_batch(
-            {
-                "digest": segments.field("digest").take(segment[first]),
-                "start": (tied - texts.bounds[segment])[first].astype(np.int32),
-                "suffixes": np.diff(first, append=len(tied)).astype(np.int32),
-            }
-        )
+        buckets = pc.list_parent_indices(block["segments"]).to_numpy()
+        variant = segments.field("bytes").dictionary_encode().indices.to_numpy()
+        is_copied = np.bincount(variant)[variant] > 1
+        copied = segments.filter(is_copied)
+        yield _runs_in(copied, 0, pc.binary_length(copied.field("bytes")).to_numpy() - window + 1)
+
+        distinct = np.sort(np.unique(variant, return_index=True)[1])
+        unsettled = distinct[np.isin(buckets[distinct], buckets[~is_copied])]
+        if len(unsettled):
+            which, shifts, sizes = _tied_runs(segments.take(unsettled), buckets[unsettled], window)
+            tied = unsettled[which]
+            yield _runs_in(segments.take(tied), shifts, sizes).filter(~is_copied[tied])
+
+
+def _tied_runs(
+    segments: pa.StructArray, buckets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of suffixes that tie within their bucket: its segment, offset and length."""
+    texts = Strings.of(segments.field("bytes"))
+    counts = texts.lengths - window + 1
+    suffixes, opens = ranges(texts.bounds[:-1], counts), changes(np.repeat(buckets, counts))
+    tied = np.sort(tied_suffixes(texts.data, suffixes, opens, window))
+    segment = np.searchsorted(texts.bounds, tied, "right") - 1
+    first = np.flatnonzero(changes(tied - np.arange(len(tied))) | changes(segment))
+    return segment[first], (tied - texts.bounds[segment])[first], np.diff(first, append=len(tied))
+
+
+def _runs_in(
+    segments: pa.StructArray, shifts: np.ndarray | int, sizes: np.ndarray
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "owner": segments.field("owner"),
+            "start": (segments.field("start").to_numpy() + shifts).astype(np.int32),
+            "suffixes": sizes.astype(np.int32),
+        }
+    )
 
 
 def tied_suffixes(

@@ -8,8 +8,9 @@ The first digit deals the suffixes to buckets across the cluster. Leading bytes
 suffix its own way, at `window` times the size of the corpus. The digit is therefore the window's
 minimizer, which equal windows share and so do long runs of neighbours: a run travels as one
 segment of text, and only if its bucket has a second anchor. A task sorts a bucket by the bytes
-themselves, so hashes decide where a suffix goes but never whether it repeats. A bucket that is too
-large for a task is dealt again by a longer minimizer.
+themselves, so hashes decide where a suffix goes but never whether it repeats. A segment takes its
+place along, so it is shuffled once. Only a crowded bucket is first cleared of copies, and dealt
+again by a longer minimizer if it is still too large for a task.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ WINDOW_BYTES = 400
 PASSAGE_WORDS = 51
 MAX_BUCKET_SUFFIXES = 1 << 20
 _MAX_WINDOW_BYTES = 1 << 20
+# A bucket of more segments is crowded: its copies are collapsed before they meet in one task.
+_MAX_BUCKET_SEGMENTS = 1 << 8
 # Each further deal cuts the number of stretches that a minimizer is chosen from by this factor.
 _NARROWING = 8
 _NO_SPANS = "cast(array() as array<struct<start: int, end: int>>)"
@@ -152,7 +155,15 @@ def _matches_by_owner(texts: DataFrame, window: int, max_bucket: int) -> DataFra
 
 def _repeated_runs(texts: DataFrame, window: int, spread: int, max_bucket: int) -> DataFrame:
     """Runs (`owner`, `start`, `suffixes`) that hold just the suffixes whose window repeats."""
-    places = _segments(texts, window, spread)
+    places = _segments(texts, window, spread, max_bucket)
+    found, crowded = _sorted(places.where("NOT is_crowded"), window), places.where("is_crowded")
+    if crowded.isEmpty():
+        return found
+    return found.union(_crowded_runs(crowded, window, spread, max_bucket))
+
+
+def _crowded_runs(places: DataFrame, window: int, spread: int, max_bucket: int) -> DataFrame:
+    """`_repeated_runs` in buckets of any size, where one segment is searched for all its copies."""
     segments = staged(
         places.groupBy("digest", "bucket", "suffixes", "bytes").agg(
             (F.count("*") > 1).alias("is_copied")
@@ -168,14 +179,15 @@ def _repeated_runs(texts: DataFrame, window: int, spread: int, max_bucket: int)
     )
 
     def segments_in(chosen: DataFrame, **options) -> DataFrame:
-        return lookup(segments, chosen.select("bucket"), "bucket", "left_semi", **options)
+        wanted = lookup(segments, chosen.select("bucket"), "bucket", "left_semi", **options)
+        return wanted.withColumns({"owner": F.col("digest"), "start": F.lit(0)})
 
     copied = segments.where("is_copied").select("digest", F.lit(0).alias("start"), "suffixes")
     large, small = buckets.where("is_large"), buckets.where("NOT is_large")
     if large.isEmpty():
         found = copied.union(_sorted(segments_in(small, hot={}), window))
     else:
-        crowd = staged(segments_in(large).select(F.col("digest").alias("owner"), "bytes"))
+        crowd = staged(segments_in(large).select("owner", "bytes"))
         deeper = _repeated_runs(crowd, window, max(1, spread // _NARROWING), max_bucket)
         found = copied.union(_sorted(segments_in(small), window)).union(deeper)
 
@@ -185,7 +197,7 @@ def _repeated_runs(texts: DataFrame, window: int, spread: int, max_bucket: int)
 
 
 @materialized
-def _shared_runs(texts: DataFrame, window: int, spread: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, window: int, spread: int, max_bucket: int) -> DataFrame:
     """Each `owner`'s `runs` whose bucket has two anchors; a lone anchor's windows all differ."""
     owner_type = texts.schema["owner"].dataType.simpleString()
     runs = staged(
@@ -194,18 +206,21 @@ def _shared_runs(texts: DataFrame, window: int, spread: int) -> DataFrame:
             f"owner {owner_type}, bucket long, start int, suffixes int, anchors int",
         )
     )
+    # A run of several anchors is cut after a window's length, and its last adds at most a spread.
+    most_runs = min(_MAX_BUCKET_SEGMENTS, max_bucket // (window + spread))
     shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("anchors")).where("anchors > 1")
+    shared = shared.select("bucket", (F.col("anchors") > most_runs).alias("is_crowded"))
     return (
-        lookup(runs, shared.select("bucket"), "bucket", "left_semi")
+        lookup(runs, shared, "bucket", "inner")
         .groupBy("owner")
-        .agg(F.collect_set(F.struct("bucket", "start", "suffixes")).alias("runs"))
+        .agg(F.collect_set(F.struct("bucket", "is_crowded", "start", "suffixes")).alias("runs"))
     )
 
 
 @materialized
-def _segments(texts: DataFrame, window: int, spread: int) -> DataFrame:
-    """The text of each of the `_shared_runs`."""
-    wanted = _shared_runs(texts, window, spread)
+def _segments(texts: DataFrame, window: int, spread: int, max_bucket: int) -> DataFrame:
+    """The text of each of the `_shared_runs`, with its `digest` if the bucket is crowded."""
+    wanted = _shared_runs(texts, window, spread, max_bucket)
 
     def cut_out(data: Column) -> Column:
         def segment(run: Column) -> Column:
@@ -215,7 +230,7 @@ def _segments(texts: DataFrame, window: int, spread: int) -> DataFrame:
         return F.transform("runs", segment)
 
     cut = texts.join(wanted, "owner").select("owner", F.inline(let(F.col("bytes"), cut_out)))
-    return cut.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
+    return cut.withColumn("digest", F.when(F.col("is_crowded"), F.unhex(F.sha2("bytes", 256))))
 
 
 def _sorted(segments: DataFrame, window: int) -> DataFrame:
@@ -223,12 +238,13 @@ def _sorted(segments: DataFrame, window: int) -> DataFrame:
         segments.repartition("bucket")
         .groupBy("bucket")
         .agg(
-            F.collect_list(F.struct("digest", "bytes")).alias("segments"),
+            F.collect_list(F.struct("owner", "start", "bytes")).alias("segments"),
             F.sum("suffixes").alias("suffixes"),
         )
     )
     sort = partial(radix.sort_buckets, window=window)
-    return buckets.mapInArrow(sort, "digest binary, start int, suffixes int")
+    owner_type = segments.schema["owner"].dataType.simpleString()
+    return buckets.mapInArrow(sort, f"owner {owner_type}, start int, suffixes int")
 
 
 def _piece(data: Column, start: Column, end: Column) -> Column:

@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starloom.llm import jobs
-from starloom.llm.radix import tied_suffixes
+from starloom.llm.radix import bucket_runs, tied_suffixes
 from starloom.llm.repeats import cut_repeats, find_passages, find_repeats
 from tests.llm.samples import (
     SAMPLE_DIR,
@@ -21,7 +22,7 @@ from tests.llm.samples import (
     prose,
     sample_rows,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 
 def brute_force(rows, window):
@@ -81,6 +82,26 @@ def test_crowded_buckets_are_dealt_again_with_the_same_result(spark, as_if_large
     assert_same_rows(plain(found), list(brute_force(rows, 40)))
 
 
+def test_segments_of_small_buckets_are_shuffled_once(spark, as_if_large):
+    rows = [(i, prose(i // 2, 300) + prose(-i, 20)) for i in range(2, 42)]
+    with measured(spark) as cost:
+        found = plain(find_repeats(documents(spark, rows), window=40))
+    assert_same_rows(found, list(brute_force(rows, 40)))
+    texts = pa.record_batch({"owner": range(len(rows)), "bytes": [t.encode() for _, t in rows]})
+    segments = sum(map(len, bucket_runs([texts], window=40, spread=30)))
+    # Each is counted, learns that its bucket is shared, and goes there with its text.
+    assert cost.rows_shuffled < 3.5 * segments
+
+
+def test_rare_and_common_copies_among_null_and_repeated_ids(spark, as_if_large):
+    common, rare = prose("common", 30), prose("rare", 30)
+    rows = [(i, common) for i in range(10, 310)] + [(1, "<" + common[7:90] + ">")]
+    rows += [(None, rare), (None, rare), (2, "(" + rare[5:80] + ")"), (2, prose("alone", 30))]
+    rows += [(3, prose("twice", 30))] * 2 + [(4, None), (None, None), (5, "")]
+    found = find_repeats(documents(spark, rows), window=40)
+    assert_same_rows(plain(found), list(brute_force(rows, 40)))
+
+
 def test_cutting_keeps_whole_characters_and_spares_short_spans(spark):
     long, wordy = "L" + prose(1, 40), "a b c d e f g h i j k l m n"
     short = "0123456789" * 2 + "-+*/"
